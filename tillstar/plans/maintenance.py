@@ -1,0 +1,159 @@
+"""Jobs that keep the star and the tables derived from it in shape."""
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tillstar.functions.measures import FACTS, REVENUE, UNITS, month_label
+from tillstar.operators.groups import added_to, first_per_key, narrowed_to, summarize
+from tillstar.operators.records import keyed_sales
+from tillstar.operators.star_joins import Star, sales_with
+from tillstar.plans.star import set_up_star
+from tillstar.schema import DIM_DATE, FACT_SALES
+from tillstar.sources.tables import Tables, read_messages
+from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse, save_table
+from tillstar.sources.workspace import materialize, temporary_tables
+
+DAILY_SUMMARY = "daily_store_summary"
+SUMMARIZED_EVENTS = "daily_store_summary_events"
+FLAT_SALES = "flat_sales"
+
+# The entry of the saved state with the highest fact id that the summary was first built from.
+_SUMMARY_BASE = "daily_store_summary_base"
+_IMPORT_APPENDS = 3
+
+_FLAT_ATTRIBUTES = """
+    customer_email customer_age customer_country customer_pet_type seller_email seller_country
+    store_name store_city store_country supplier_name supplier_country
+    product_name product_category product_brand product_price
+""".split()
+
+
+class CompactionMismatch(RuntimeError):
+    """The rewritten facts differ from the stored ones; nothing was committed."""
+
+
+def export_flat_sales(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write the facts with their members' attributes to ``flat_sales``, one folder per month.
+
+    A later run replaces the export in one commit.
+    """
+    wide = sales_with(Tables(spark, tables_dir), "sale_date", *_FLAT_ATTRIBUTES).selectExpr(
+        "fact_id",
+        "event_id",
+        "sale_date",
+        f"{month_label('sale_date')} AS sale_month",
+        "sale_quantity",
+        "sale_total_price",
+        *_FLAT_ATTRIBUTES,
+    )
+    return save_table(wide, FLAT_SALES, output, partition_by="sale_month")
+
+
+def refresh_daily_summary(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Bring ``daily_store_summary`` up to date with the waiting messages, late sales included.
+
+    The first run summarises the stored facts. Every run then rewrites only the days and stores of
+    events that are not counted yet, so the same messages never count twice.
+    """
+    star = Tables(spark, tables_dir)
+    transaction = output_warehouse(spark, output).begin()
+    if DAILY_SUMMARY not in transaction:
+        _summarize_stored_facts(transaction, star)
+    with temporary_tables(spark):
+        _add_new_sales(transaction, star, read_messages(spark, tables_dir))
+    transaction.commit()
+    return transaction.read(DAILY_SUMMARY)
+
+
+def compact_fact_sales(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rewrite the facts into few files per sale month; gives the content of each month's folder.
+
+    With a star as ``output``, that star is compacted. Otherwise the facts of ``tables_dir`` are
+    first brought into ``output`` in several appends, as a stream leaves them.
+    """
+    target = output_warehouse(spark, output)
+    if FACT_SALES.name not in target.snapshot():
+        _import_in_appends(Tables(spark, tables_dir), target)
+    return summarize(
+        compact_facts(target).selectExpr("*", "_metadata.file_path AS data_file"),
+        ["sale_month"],
+        facts=FACTS,
+        min_fact_id="min(fact_id)",
+        max_fact_id="max(fact_id)",
+        source_files="count(DISTINCT source_file)",
+        revenue=REVENUE,
+        data_files="count(DISTINCT data_file)",
+    )
+
+
+def compact_facts(star: Warehouse) -> DataFrame:
+    """Replace the fact table by the same rows in one folder per month, and return those.
+
+    The new layout is committed only if it holds the same rows. Until then readers see the old one.
+    """
+    transaction = star.begin()
+    before = _fingerprint(transaction.read(FACT_SALES.name))
+    by_month = sales_with(transaction, "sale_date").selectExpr(
+        *FACT_SALES.columns, f"{month_label('sale_date')} AS sale_month"
+    )
+    rewritten = transaction.replace(FACT_SALES.name, by_month, partition_by="sale_month")
+    after = _fingerprint(rewritten)
+    if after != before:
+        raise CompactionMismatch(f"facts were {before} and would become {after}")
+    transaction.commit()
+    return rewritten
+
+
+def _fingerprint(facts: DataFrame) -> Row:
+    """A row count and an order-free checksum. The flags are there because hashing skips nulls."""
+    values = ", ".join(f"{column}, {column} IS NULL" for column in FACT_SALES.columns)
+    checksum = f"sum(CAST(xxhash64({values}) AS decimal(38,0)))"
+    return facts.selectExpr("count(*) AS facts", f"{checksum} AS checksum").first()
+
+
+def _import_in_appends(given: Tables, target: Warehouse) -> None:
+    set_up_star(target, given, [DIM_DATE], copy=False)
+    transaction = target.begin()
+    for part in range(_IMPORT_APPENDS):
+        share = f"pmod(xxhash64(fact_id), {_IMPORT_APPENDS}) = {part}"
+        transaction.append(FACT_SALES.name, given.read(FACT_SALES.name).where(share))
+    transaction.commit()
+
+
+def _summarize_stored_facts(transaction: Transaction, star: Star) -> None:
+    summary = summarize(
+        sales_with(star, "sale_date", "store_key", how="inner"),
+        ["sale_date", "store_key"],
+        facts=FACTS,
+        new_facts="0L",
+        units=UNITS,
+        revenue=REVENUE,
+    )
+    transaction.replace(DAILY_SUMMARY, summary)
+    transaction.create(SUMMARIZED_EVENTS, "event_id string")
+    transaction.state[_SUMMARY_BASE] = star.read("fact_sales").selectExpr("max(fact_id)").first()[0]
+
+
+def _add_new_sales(transaction: Transaction, star: Star, messages: DataFrame) -> None:
+    keys = ["sale_date", "store_key"]
+    sales = keyed_sales(messages).selectExpr(
+        "_event_id AS event_id",
+        "msg_offset",
+        *keys,
+        "sale_quantity AS units",
+        "sale_total_price AS revenue",
+    )
+    firsts = materialize(first_per_key(sales, ["event_id"], "msg_offset"))
+    count = firsts.count()
+    base = transaction.state[_SUMMARY_BASE]
+    summarized = star.read("fact_sales").where("false" if base is None else f"fact_id <= {base}")
+    counted = summarized.select("event_id").union(transaction.read(SUMMARIZED_EVENTS))
+    counted = narrowed_to(counted, firsts.select("event_id"), count)
+    fresh = materialize(firsts.join(counted, "event_id", "left_anti"))
+    additions = fresh.selectExpr(*keys, "1L AS facts", "1L AS new_facts", "units", "revenue")
+    totals = added_to(transaction.read(DAILY_SUMMARY), additions, keys, count)
+    transaction.upsert(DAILY_SUMMARY, totals, keys)
+    transaction.append(SUMMARIZED_EVENTS, fresh.select("event_id"))
