@@ -1,9 +1,16 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from tests.made_up import arrow_table, odd_tables, write_tables
+from tillstar.schema import TOPIC_SCHEMA
 from tillstar.session import build_session
+from tillstar.sources.topics import FolderTopic
+from tillstar.sources.warehouse import Transaction, Warehouse
+from tillstar.streaming.drills import PlannedCrash
+from tillstar.streaming.runner import Progress
 
 
 @pytest.fixture(scope="session")
@@ -53,3 +60,58 @@ def as_if_large(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def odd() -> dict[str, list[dict]]:
+    """The rows of small, deliberately awkward input tables."""
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd)
+
+
+@pytest.fixture
+def topic(spark, tmp_path) -> FolderTopic:
+    """An empty topic that streams one segment per batch."""
+    return FolderTopic(spark, str(tmp_path / "topic"), segments_per_batch=1)
+
+
+@pytest.fixture
+def deliver(spark, topic):
+    """Add rows of messages to ``topic``, to be streamed in a given number of batches."""
+
+    def append(rows: list[dict], batches: int = 1) -> None:
+        topic.append(spark.createDataFrame(arrow_table("topic_messages", rows), TOPIC_SCHEMA), batches)
+
+    return append
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def progress(tmp_path) -> Progress:
+    return Progress(str(tmp_path / "progress"))
+
+
+@pytest.fixture
+def crash_after_next_commit(monkeypatch):
+    """A block whose stream dies after committing a batch but before Spark has noted that."""
+    commit = Transaction.commit
+
+    def commit_and_crash(transaction: Transaction) -> None:
+        commit(transaction)
+        raise PlannedCrash
+
+    @contextmanager
+    def crashing():
+        with monkeypatch.context() as patch, pytest.raises(PlannedCrash):
+            patch.setattr(Transaction, "commit", commit_and_crash)
+            yield
+
+    return crashing

@@ -13,7 +13,8 @@ from tillstar.schema import FOREIGN_KEYS, STAR, StarTable
 from tillstar.sources.csv_folder import CsvFolder
 from tillstar.sources.file_archive import restored_folder
 from tillstar.sources.tables import Tables, read_messages
-from tillstar.sources.warehouse import Warehouse, output_warehouse
+from tillstar.sources.targets import Target
+from tillstar.sources.warehouse import output_warehouse
 from tillstar.sources.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def backfill_star_from_csv(
     return loaded_sales(transaction).drop("fact_id")
 
 
-def load_messages(messages: DataFrame, target: Warehouse) -> int:
+def load_messages(messages: DataFrame, target: Target) -> int:
     """Load a batch of messages in one commit. Returns the number of accepted messages."""
     set_up_star(target)
     transaction = target.begin()
@@ -82,7 +83,7 @@ def load_messages(messages: DataFrame, target: Warehouse) -> int:
     return loaded
 
 
-def load_csv_folder(files: CsvFolder, target: Warehouse) -> int:
+def load_csv_folder(files: CsvFolder, target: Target) -> int:
     """Load CSV files in one commit, with the result of publishing and then streaming them.
 
     Unloadable records are listed in ``rejected_records`` by file, row and reason. Returns the
@@ -94,6 +95,7 @@ def load_csv_folder(files: CsvFolder, target: Warehouse) -> int:
     with temporary_tables(files.spark):
         judged = materialize(records.drop("product_ref"))
         rejected = judged.where("reason IS NOT NULL").select("source_file", "row_no", "reason")
+        transaction.create(REJECTED_RECORDS, "row_no bigint, source_file string, reason string")
         transaction.upsert(REJECTED_RECORDS, rejected, ["source_file", "row_no"])
         sales = judged.where("reason IS NULL").withColumnRenamed("seq", "msg_offset")
         loaded = merge_sales(transaction, sales)

@@ -62,7 +62,7 @@ def publish_folder(
     """Send every record, valid or not, as a JSON object with ``_source_file`` and ``_event_id``.
 
     All files are parsed before the first message goes out, so a broken file sends nothing. Returns
-    ``seq``, ``source_file``, ``event_id`` and ``payload`` of what was sent, and logs the counts.
+    ``seq``, ``source_file``, ``event_id`` and ``payload`` of what was sent.
     """
     messages = files.messages().selectExpr("*", "to_json(members) AS payload")
     numbered = files.in_arrival_order(messages).select("seq", "source_file", "event_id", "payload")
@@ -72,9 +72,7 @@ def publish_folder(
         _publish_paced(outbox, total, topic, messages_per_second)
     elif total:
         topic.publish(outbox, total, delivery)
-    if log.isEnabledFor(logging.INFO):
-        for name, count in sent_report(files.record_counts()).toLocalIterator():
-            log.info("%s: %d messages sent", name, count)
+    log.info("%d messages sent", total)
     return outbox
 
 

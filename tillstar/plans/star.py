@@ -23,7 +23,7 @@ from tillstar.schema import (
 )
 from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
-from tillstar.sources.warehouse import Transaction, Warehouse
+from tillstar.sources.targets import Target, TargetTransaction
 from tillstar.sources.workspace import materialize
 
 QUARANTINE = "rejected_messages"
@@ -34,7 +34,7 @@ LAST_IDS = "last_ids"
 
 
 def set_up_star(
-    target: Warehouse,
+    target: Target,
     existing: Tables | None = None,
     tables: Sequence[StarTable] = STAR,
     copy: bool = True,
@@ -83,7 +83,7 @@ def prepare_messages(messages: DataFrame, tables: Sequence[StarTable] = STAR) ->
 
 
 def merge_messages(
-    transaction: Transaction, messages: DataFrame, tables: Sequence[StarTable] = STAR
+    transaction: TargetTransaction, messages: DataFrame, tables: Sequence[StarTable] = STAR
 ) -> int:
     """Merge the accepted messages, set the others aside, and return the number of the accepted."""
     prepared = materialize(prepare_messages(messages, tables))
@@ -94,7 +94,7 @@ def merge_messages(
     return side_by_side(transaction.spark, lambda step: step(), steps)[0]
 
 
-def set_aside(transaction: Transaction, judged: DataFrame) -> None:
+def set_aside(transaction: TargetTransaction, judged: DataFrame) -> None:
     """Keep the rejected messages unchanged, once per offset however often they are delivered."""
     rejected = judged.where("reason IS NOT NULL")
     if not rejected.isEmpty():
@@ -103,7 +103,7 @@ def set_aside(transaction: Transaction, judged: DataFrame) -> None:
 
 
 def merge_sales(
-    transaction: Transaction, sales: DataFrame, tables: Sequence[StarTable] = STAR
+    transaction: TargetTransaction, sales: DataFrame, tables: Sequence[StarTable] = STAR
 ) -> int:
     """Upsert the dimensions, supplier before product, then insert the facts that are absent.
 
@@ -137,7 +137,7 @@ def merge_sales(
     return count
 
 
-def highest_ids(transaction: Transaction) -> dict[str, int]:
+def highest_ids(transaction: TargetTransaction) -> dict[str, int]:
     """Per table the highest id that it holds or that points to it.
 
     Counting foreign keys keeps a new member from inheriting the facts of one that went missing.

@@ -32,12 +32,16 @@ class Database:
     def __init__(self, spark: SparkSession, url: str, max_connections: int = 8, **options: str):
         self.spark = spark
         self.url = url
-        self.max_connections = max_connections
+        self.max_connections = int(max_connections)
         self.options = options
 
     def begin(self) -> "DatabaseTransaction":
         return DatabaseTransaction(self)
 
+    def snapshot(self) -> "Database":
+        """The tables as they are now. Unlike a warehouse's, they move on with later commits."""
+        return self
+
     def table_names(self) -> set[str]:
         """The tables of the connection's default schema, in lower case."""
         with self.connect() as connection:
@@ -154,7 +158,7 @@ class DatabaseTransaction:
                     run(statement)
                 self._save_state(connection)
                 for stage, (name, rows, key) in stages.items():
-                    run(_apply_statement(name, stage, rows.columns, key))
+                    run(_apply_statement(name, stage, dict(rows.dtypes), key))
         finally:
             database.execute(*(f"DROP TABLE {stage}" for stage in stages))
         self.version += 1
@@ -210,14 +214,19 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 Database(spark, f"jdbc:derby:{home}/star;shutdown=true").execute()
 
 
-def _apply_statement(name: str, stage: str, columns: Sequence[str], key: Sequence[str]) -> str:
+def _apply_statement(name: str, stage: str, types: dict[str, str], key: Sequence[str]) -> str:
     """Move staged rows into their table: a plain insert, or with a ``key`` an upsert."""
-    names = [_quoted(column) for column in columns]
+    names = [_quoted(column) for column in types]
     keys = [_quoted(column) for column in key]
     values = ", ".join(f"staged.{column}" for column in names)
     if not keys:
         return f"INSERT INTO {name} ({', '.join(names)}) SELECT {values} FROM {stage} staged"
-    same_key = " AND ".join(f"kept.{column} = staged.{column}" for column in keys)
+
+    def comparable(side: str, column: str) -> str:
+        value = f"{side}.{_quoted(column)}"
+        return f"CAST({value} AS VARCHAR(32000))" if types[column] == "string" else value
+
+    same_key = " AND ".join(f"{comparable('kept', each)} = {comparable('staged', each)}" for each in key)
     updates = ", ".join(f"{column} = staged.{column}" for column in names if column not in keys)
     return f"""
         MERGE INTO {name} kept USING {stage} staged ON {same_key}
