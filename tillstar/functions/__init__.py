@@ -1 +1 @@
-"""Scalar rules, each built as Spark SQL expression text for ``selectExpr`` or ``expr``."""
+"""Scalar rules and shared aggregates, each a ``Column`` made of built-in Spark functions."""

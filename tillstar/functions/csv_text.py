@@ -4,7 +4,8 @@ Cells are separated by commas and records by LF or CRLF. A double quote at the s
 encloses commas, line breaks and doubled quotes; anywhere else it is plain text, as is a backslash.
 """
 
-from tillstar.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The cell texts that stand for a missing value.
 MISSING_TOKENS = (
@@ -29,7 +30,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# All repetitions are possessive, so a text of any length is matched without backtracking.
 _IN_QUOTES = r'(?>[^"]+|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _PLAIN_QUOTE = r'(?<=[^,\n])"'
@@ -40,42 +41,47 @@ _QUOTED_PART = rf'\A"({_IN_QUOTES})"'
 _WHOLE_NUMBER = r"\A0*([0-9]+)(?:\.0)?\z"
 
 
-def split_records(content: str) -> str:
+def split_records(content: Column) -> Column:
     """The records of a whole file, header first, without byte-order mark and empty lines."""
-    text = f"if(startswith({content}, '{_BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
-    return f"regexp_extract_all({text}, {literal(_RECORD)}, 0)"
+    has_mark = content.startswith("\N{BYTE ORDER MARK}")
+    text = F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_in_quotes(text: str, starts_in_quotes: bool = False) -> str:
+def is_empty_line(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
+def ends_in_quotes(text: Column, starts_in_quotes: bool = False) -> Column:
     """Whether a quoted cell is still open at the end of the text."""
     start = rf'\A{_IN_QUOTES}"' if starts_in_quotes else r"\A"
-    still_open = f"NOT {text} RLIKE {literal(start + _ALL_CLOSED)}"
-    return f"""if(contains({text}, '"'), {still_open}, {starts_in_quotes})"""
+    return F.when(text.contains('"'), ~text.rlike(start + _ALL_CLOSED)).otherwise(starts_in_quotes)
 
 
-def unclosed_quote_error(source_file: str) -> str:
+def unclosed_quote_error(source_file: Column | str) -> Column:
     """Fails the job, naming the file."""
-    return f"raise_error(concat({source_file}, ': a quote is never closed'))"
+    return F.raise_error(F.format_string("%s: a quote is never closed", source_file))
 
 
-def split_cells(record: str) -> str:
+def split_cells(record: Column) -> Column:
     """The cells of a record, unquoted and untrimmed."""
-    text = rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
-    unquoted = f"""replace(regexp_replace(cell, {literal(_QUOTED_PART)}, '$1'), '""', '"')"""
-    quote_aware = f"""
-        transform(regexp_extract_all(concat({text}, ','), {literal(_CELL)}, 1),
-                  cell -> if(startswith(cell, '"'), {unquoted}, cell))
-    """
-    return f"""if(contains({record}, '"'), {quote_aware}, split({text}, ','))"""
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    as_written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_CELL), 1)
+    quote_aware = F.transform(as_written, _unquoted)
+    return F.when(record.contains('"'), quote_aware).otherwise(F.split(text, ","))
 
 
-def with_nulls(cells: str) -> str:
-    """The cells with null in place of every text that stands for a missing value."""
-    missing = ", ".join(map(literal, MISSING_TOKENS))
-    return f"transform({cells}, cell -> if(cell IN ({missing}), NULL, cell))"
+def null_if_missing(cell: Column) -> Column:
+    """The cell, or null if its text stands for a missing value."""
+    return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
 
-def event_id(source_file: str, row_id: str) -> str:
+def event_id(source_file: Column | str, row_id: Column | str) -> Column:
     """``file:id``, where ``007`` and ``7.0`` are written ``7`` and a missing id ``None``."""
-    plain_id = f"regexp_replace({row_id}, {literal(_WHOLE_NUMBER)}, '$1')"
-    return f"concat({source_file}, ':', coalesce({plain_id}, 'None'))"
+    plain_id = F.regexp_replace(row_id, _WHOLE_NUMBER, "$1")
+    return F.concat(source_file, F.lit(":"), F.ifnull(plain_id, F.lit("None")))
+
+
+def _unquoted(cell: Column) -> Column:
+    content = F.replace(F.regexp_replace(cell, _QUOTED_PART, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), content).otherwise(cell)

@@ -7,18 +7,23 @@ value, and it passes fractions through a double, so that ``1.50`` comes out as `
 
 from collections.abc import Iterable
 
-from tillstar.functions.text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_STANDARD_ONLY = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'malformed')"
-)
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_STANDARD_ONLY = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
-_STRING_CONTENT = r'[^"\\]*(?:\\.[^"\\]*)*+'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_NEXT_NUMBER = rf'\G((?>[^"\d-]+|"{_STRING_CONTENT}")*+)({_NUMBER})(?=\s*[,}}\]])'
-# What a double would respell: a trailing zero, five decimals, under 0.001, eight digits, or -0.
-_FRAGILE_NUMBER = r"[.-](?:(?<=\.)(?:\d{5}|\d+0(?!\d)|000|(?<=\d{8}\.))|(?<=-)0(?![\d.]))"
+_UP_TO_NEXT_NUMBER = rf'\G((?>[^"\d-]+|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
+# What a double would respell: five decimals, a trailing zero, under 0.001, eight digits, or -0.
+_FRAGILE = r"\.(?:\d{5}|\d+0(?!\d)|000|(?<=\d{8}\.))|-0(?![\d.])"
+# Anchored, so that the text is read in one sweep instead of being searched from every position.
+_NOTHING_FRAGILE = rf"\A(?>[^.-]+|(?!{_FRAGILE})[.-])*+\z"
 
 # Names that no sender uses; they frame the text while it is parsed.
 _FRAME = "_tillstar_frame"
@@ -28,56 +33,70 @@ _FRAME_END = "_tillstar_frame_end"
 _STRING_MARK = "\r\t\r"
 
 
-def numbers_as_written(json: str) -> str:
+def numbers_as_written(json: Column) -> Column:
     """The JSON text with its numbers quoted, if parsing might respell one of them."""
-    quoted = f"""regexp_replace({json}, {literal(_NEXT_NUMBER)}, '$1"$2"')"""
-    return f"CASE WHEN {json} RLIKE {literal(_FRAGILE_NUMBER)} THEN {quoted} ELSE {json} END"
+    quoted = F.regexp_replace(json, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.when(json.rlike(_NOTHING_FRAGILE), json).otherwise(quoted)
 
 
-def parse_framed(json: str, fields: Iterable[str]) -> str:
+def parse_framed(json: Column, fields: Iterable[str]) -> Column:
     """Parse the text as the first item of a list whose second item marks the end.
 
-    The end mark is reached in second place only if the text is exactly one value. Pass the result
-    to ``sole_object``.
+    The end mark is reached in second place only if the text is exactly one value. All ``fields``
+    are read as text. Pass the result to ``sole_object``.
     """
-    framed = f"""concat('{{"{_FRAME}":[', {json}, ',{{"{_FRAME_END}":""}}]}}')"""
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), json, F.lit(f',{{"{_FRAME_END}":""}}]}}'))
     members = ", ".join(f"{field}: string" for field in (*fields, _FRAME_END))
     schema = f"{_FRAME} array<struct<{members}>>, malformed string"
-    return f"from_json({framed}, '{schema}', {_STANDARD_ONLY})"
+    return F.from_json(framed, schema, _STANDARD_ONLY | _ANY_LENGTH)
 
 
-def sole_object(parsed: str) -> str:
+def sole_object(parsed: Column) -> Column:
     """An array holding the one object that ``parse_framed`` found, or null for any other text."""
-    items = f"{parsed}.{_FRAME}"
-    return f"""
-        CASE WHEN {parsed}.malformed IS NULL AND size({items}) = 2
-              AND get({items}, 0) IS NOT NULL AND get({items}, 1).{_FRAME_END} IS NOT NULL
-        THEN slice({items}, 1, 1) END
-    """
+    items = parsed[_FRAME]
+    is_one_object = (
+        parsed["malformed"].isNull()
+        & (F.size(items) == 2)
+        & F.get(items, 0).isNotNull()
+        & F.get(items, 1)[_FRAME_END].isNotNull()
+    )
+    return F.when(is_one_object, F.slice(items, 1, 1))
+
+
+def members(json: Column | str) -> Column:
+    """A valid object as a map from key to text."""
+    return F.from_json(json, "map<string,string>", _ANY_LENGTH)
 
 
-def marked_members(json: str) -> str:
-    """A valid object as a map, repeats kept, in which keys and strings start with a mark.
+def null_count(members: Column | str) -> Column:
+    """How many values of a map are null."""
+    return F.size(members) - F.size(F.array_compact(F.map_values(members)))
+
+
+def marked_members(json: Column | str) -> Column:
+    """Like ``members``, but keys and strings start with a mark. Repeated keys are kept.
 
     The mark is what tells the string ``"true"`` from the word ``true``; see ``json_type``.
     """
-    marked = f"""replace({json}, '"', '"{_STRING_MARK}')"""
-    return f"from_json({marked}, 'map<string,string>', map('allowUnquotedControlChars', 'true'))"
+    marked = F.replace(json, F.lit('"'), F.lit('"' + _STRING_MARK))
+    options = {"allowUnquotedControlChars": "true"} | _ANY_LENGTH
+    return F.from_json(marked, "map<string,string>", options)
 
 
-def unmarked(key: str) -> str:
+def unmarked(key: Column) -> Column:
     """A key of ``marked_members`` as it was sent."""
-    return f"""replace(substr({key}, {len(_STRING_MARK) + 1}), '"{_STRING_MARK}', '"')"""
+    after_mark = F.substr(key, F.lit(len(_STRING_MARK) + 1))
+    return F.replace(after_mark, F.lit('"' + _STRING_MARK), F.lit('"'))
 
 
-def json_type(value: str) -> str:
+def json_type(value: Column) -> Column:
     """The name of the JSON type of a value of ``marked_members``."""
-    return f"""
-        CASE WHEN {value} IS NULL THEN 'null'
-             WHEN startswith({value}, '{_STRING_MARK}') THEN 'string'
-             WHEN startswith({value}, '[') THEN 'array'
-             WHEN startswith({value}, '{{') THEN 'object'
-             WHEN {value} IN ('true', 'false') THEN 'boolean'
-             WHEN {value} RLIKE '^-?[0-9]+$' THEN 'integer'
-             ELSE 'float' END
-    """
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_STRING_MARK), "string")
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "object")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike("^-?[0-9]+$"), "integer")
+        .otherwise("float")
+    )

@@ -1,4 +1,7 @@
-"""The sums and labels that reports share. Sums skip nulls and are 0 when there is nothing to add."""
+"""The sums and labels that reports share. Sums skip nulls and are 0 when nothing is added."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MONEY = "decimal(22,2)"
 
@@ -6,26 +9,41 @@ MONEY = "decimal(22,2)"
 _SKETCH_BITS = 14
 
 
-def money(amount: str) -> str:
+def fact_count() -> Column:
+    """The aggregate ``facts``."""
+    return F.count("*").alias("facts")
+
+
+def total_units(quantity: str = "sale_quantity") -> Column:
+    """The aggregate ``units``."""
+    return F.zeroifnull(F.sum(quantity)).alias("units")
+
+
+def total_revenue(amount: str = "sale_total_price") -> Column:
+    """The aggregate ``revenue``."""
+    return money(F.sum(amount)).alias("revenue")
+
+
+def sums(*columns: str) -> list[Column]:
+    """Aggregates that add up counts made earlier, under the same names."""
+    return [F.sum(column).alias(column) for column in columns]
+
+
+def money(amount: Column | str) -> Column:
     """An amount in the type of summed prices; null becomes 0."""
-    return f"CAST(coalesce({amount}, 0) AS {MONEY})"
+    return F.zeroifnull(amount).cast(MONEY)
 
 
-def ratio(part: str, whole: str) -> str:
+def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, null unless ``whole`` is positive."""
-    return f"CASE WHEN {whole} > 0 THEN CAST({part} AS double) / CAST({whole} AS double) END"
+    return F.when(whole > 0, part.cast("double") / whole.cast("double"))
 
 
-def month_label(date: str) -> str:
+def month_label(date: str) -> Column:
     """The month of a date as ``yyyy-MM``, or ``unknown`` without one."""
-    return f"coalesce(left(CAST({date} AS string), 7), 'unknown')"
-
-
-def distinct_sketch(value: str) -> str:
-    """A mergeable HyperLogLog sketch of the non-null values of a whole-number expression."""
-    return f"hll_sketch_agg({value}, {_SKETCH_BITS})"
+    return F.ifnull(F.substring(F.col(date).cast("string"), 1, 7), F.lit("unknown"))
 
 
-FACTS = "count(*)"
-UNITS = "coalesce(sum(sale_quantity), 0)"
-REVENUE = money("sum(sale_total_price)")
+def distinct_sketch(value: Column | str) -> Column:
+    """A mergeable HyperLogLog sketch of the non-null values of a whole-number column."""
+    return F.hll_sketch_agg(value, _SKETCH_BITS)

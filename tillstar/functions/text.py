@@ -3,41 +3,40 @@
 from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Unicode white space, no-break spaces included, and the separators U+001C to U+001F. The
 # zero-width space U+200B is not among them; U+3000 is the highest.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+KEY_SEPARATOR = "|"
 
 
-def literal(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def stripped(text: str) -> str:
+def stripped(text: Column | str) -> Column:
     """The text without white space at either end; null becomes empty."""
-    return f"btrim(coalesce({text}, ''), {literal(WHITE_SPACE)})"
+    return F.btrim(F.ifnull(text, F.lit("")), F.lit(WHITE_SPACE))
 
 
-def comparable(text: str) -> str:
+def comparable(text: Column | str) -> Column:
     """An e-mail or phone number stripped and with A to Z lowered; null when nothing is left."""
-    return f"nullif(translate({stripped(text)}, '{ascii_uppercase}', '{ascii_lowercase}'), '')"
+    return F.nullif(F.translate(stripped(text), ascii_uppercase, ascii_lowercase), F.lit(""))
 
 
-def key_pieces(fields: Iterable[str]) -> str:
+def key_pieces(fields: Iterable[str]) -> Column:
     """The array of stripped fields that identifies a member."""
-    return f"array({', '.join(map(stripped, fields))})"
+    return F.array(*map(stripped, fields))
 
 
-def key_text(fields: Iterable[str]) -> str:
+def key_text(fields: Iterable[str]) -> Column:
     """The stripped fields joined by ``|``. A ``|`` inside a field is not escaped."""
-    return f"concat_ws('|', {', '.join(map(stripped, fields))})"
+    return F.concat_ws(KEY_SEPARATOR, *map(stripped, fields))
 
 
-def hash_key(fields: Iterable[str]) -> str:
+def hash_key(fields: Iterable[str]) -> Column:
     """The MD5 hex digest that serves as natural key of a member without an identifier."""
-    return f"md5({key_text(fields)})"
+    return F.md5(key_text(fields))
 
 
-def product_hash(article: str, supplier: str) -> str:
+def product_hash(article: str, supplier: str) -> Column:
     """The key of an article, given as its ``key_text``, from one supplier; null without one."""
-    return f"md5(concat({article}, '|', CAST({supplier} AS string)))"
+    return F.md5(F.concat(article, F.lit(KEY_SEPARATOR), F.col(supplier).cast("string")))

@@ -1,25 +1,46 @@
-"""Strict conversion of text to numbers and dates. Text that does not convert gives null."""
+"""Strict conversion of text to numbers and dates. Text that does not convert gives null.
 
-from tillstar.functions.text import literal
+A bare cast is more lenient than the star: it accepts tabs around a number, non-ASCII digits and
+other date layouts. So each conversion first matches the text against the accepted spelling.
+"""
 
-_MANTISSA = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
-_DECIMAL_LITERAL = rf"\A *(?>{_MANTISSA})(?:[eE][+-]?[0-9]+)? *\z"
-# Literals that are zero at any scale but whose exponent a decimal cast refuses or chokes on.
-_VANISHING = rf"\A *(?:[+-]?[0.]+[eE][+-]?[0-9]+|(?>{_MANTISSA})[eE]-0*[1-9][0-9]{{4,}}) *\z"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MANTISSA = r"[+-]?(?>[0-9]+\.?[0-9]*|\.[0-9]+)"
+_EXPONENT = r"[eE][+-]?[0-9]+"
+_PLAIN_NUMBER = rf"\A *{_MANTISSA} *\z"
+_SCIENTIFIC_NUMBER = rf"\A *{_MANTISSA}{_EXPONENT} *\z"
+# Literals such as 0e99 and 1e-999999: zero at any scale, but their exponents defeat a decimal cast.
+_VANISHING_NUMBER = rf"\A *(?:[+-]?[0.]+{_EXPONENT}|{_MANTISSA}[eE]-0*[1-9][0-9]{{4,}}) *\z"
 
 _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/(?: (?=[0-9]/))?([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
-def to_number(text: str, type_: str) -> str:
+def to_number(text: Column, type_: str) -> Column:
     """A decimal literal rounded once, half away from zero, to ``type_``; null on overflow."""
-    exact_type = type_ if type_.startswith("decimal") else "decimal(19,0)"
-    castable = f"regexp_replace({text}, {literal(_VANISHING)}, '0')"
-    value = f"try_cast(try_cast({castable} AS {exact_type}) AS {type_})"
-    return f"CASE WHEN {text} RLIKE {literal(_DECIMAL_LITERAL)} THEN {value} END"
+    scientific = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 0)
+    literal = F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(
+        F.regexp_replace(scientific, _VANISHING_NUMBER, "0")
+    )
+    if type_.startswith("decimal"):
+        return literal.try_cast(type_)
+    # The decimal rounds the fraction, which a cast to a whole number would refuse.
+    return literal.try_cast("decimal(19,0)").try_cast(type_)
 
 
-def to_date(text: str) -> str:
+def to_date(text: Column) -> Column:
     """A real calendar day written month/day/year with a four-digit year and nothing around it."""
-    pattern = literal(_MONTH_DAY_YEAR)
-    iso_text = f"regexp_replace({text}, {pattern}, '$3-$1-$2')"
-    return f"CASE WHEN {text} RLIKE {pattern} THEN try_cast({iso_text} AS date) END"
+    iso_text = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    return F.when(text.rlike(_MONTH_DAY_YEAR), iso_text.try_cast("date"))
+
+
+def calendar_parts(date: Column | str) -> dict[str, Column]:
+    """The attributes of the date dimension. Weekdays run from Monday, 1, to Sunday, 7."""
+    return {
+        "day_num": F.dayofmonth(date),
+        "month_num": F.month(date),
+        "year_num": F.year(date),
+        "quarter_num": F.quarter(date),
+        "day_of_week_num": F.weekday(date) + 1,
+    }

@@ -1,34 +1,37 @@
 """Clusters of rows that share values, directly or through chains of any length."""
 
-from itertools import count
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize, materialize_and_measure
 
 
-def cluster_by_shared_values(rows: DataFrame, row_id: str, values: list[str]) -> DataFrame:
+def cluster_by_shared_values(rows: DataFrame, row_id: str, values: Sequence[Column]) -> DataFrame:
     """Add ``cluster``, the id of some row in the cluster, the same for all its rows.
 
-    Two rows are linked when one of the expressions in ``values`` gives both the same non-null
-    value. The holders of a value are linked to the lowest of them and not to each other, so a value
-    that a million rows share costs a million links.
+    Two rows are linked when one of ``values`` gives both the same non-null value. The holders of a
+    value are linked to the lowest of them, its hub, and not to each other. So a value that a
+    million rows share costs a million links.
     """
-    held = rows.selectExpr(
-        f"{row_id} AS node", f"posexplode(array({', '.join(values)})) AS (kind, value)"
-    ).where("value IS NOT NULL")
-    shared = summarize(held, ["kind", "value"], hub="min(node)", last="max(node)").where("hub < last")
-    hubs = materialize(
-        summarize(held.join(materialize(shared), ["kind", "value"]), ["node"], hubs="collect_set(hub)")
+    held = rows.select(row_id, F.posexplode(F.array(*values)).alias("kind", "value")).dropna()
+    shared = (
+        held.groupBy("kind", "value")
+        .agg(F.min(row_id).alias("hub"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
-    # A row with one hub simply follows it. Only rows that bridge hubs make edges.
-    bridges = hubs.selectExpr("array_min(hubs) AS a", "explode(hubs) AS b")
-    followers = hubs.selectExpr(f"node AS {row_id}", "array_min(hubs) AS node")
+    linked = materialize(
+        held.join(materialize(shared), ["kind", "value"])
+        .groupBy(row_id)
+        .agg(F.min("hub").alias("node"), F.collect_set("hub").alias("hubs"))
+    )
+    # A row follows its lowest hub. Only rows with several hubs, one per kind at most, make edges.
+    bridges = linked.select(F.col("node").alias("a"), F.explode("hubs").alias("b"))
     return (
-        rows.join(followers, row_id, "left")
+        rows.join(linked, row_id, "left")
         .join(connected_components(bridges), "node", "left")
-        .selectExpr(*rows.columns, f"coalesce(component, node, {row_id}) AS cluster")
+        .select(*rows.columns, F.coalesce("component", "node", row_id).alias("cluster"))
     )
 
 
@@ -39,29 +42,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest-hashing of itself and its neighbours, until no edge is left. The graph shrinks by a
     constant factor each time, so even a long chain takes a logarithmic number of steps.
     """
-    merges = []
-    for step in count():
-        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(edges.distinct())
-        if edges.isEmpty():
+    steps = []
+    while True:
+        between_nodes = edges.where(F.col("a") != F.col("b"))
+        simple = between_nodes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges, measured = materialize_and_measure(simple.distinct(), edges=F.count("*"))
+        if not measured["edges"]:
             break
-        choices = edges.selectExpr(
-            f"if(xxhash64({step}, a) <= xxhash64({step}, b), a, b) AS choice",
-            "explode(array(a, b)) AS node",
-        )
-        merged = materialize(
-            summarize(choices, ["node"], component=f"min_by(choice, xxhash64({step}, choice))")
-        )
-        merges.append(merged)
-        for end in ("a", "b"):
-            moved = edges.join(merged.withColumnRenamed("node", end), end)
-            edges = moved.drop(end).withColumnRenamed("component", end)
-    if not merges:
-        return edges.selectExpr("a AS node", "b AS component")
-    components = merges.pop()
-    for earlier in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = earlier.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+        steps.append(materialize(_merge_targets(edges, seed=len(steps))))
+        edges = _relabelled(_relabelled(edges, "a", steps[-1]), "b", steps[-1])
+
+    components = steps.pop() if steps else edges.toDF("node", "component")
+    for earlier in reversed(steps):
+        components = _relabelled(earlier, "component", components)
     return components
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` the ``component`` that it merges into in this step."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
+    return (
+        edges.select(lower_end.alias("choice"), F.explode(F.array("a", "b")).alias("node"))
+        .groupBy("node")
+        .agg(F.min_by("choice", priority("choice")).alias("component"))
+    )
+
+
+def _relabelled(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` that have merged by the components they merged into."""
+    joined = rows.join(merges.toDF(column, "_merged_into"), column, "left")
+    return joined.withColumn(column, F.ifnull("_merged_into", column)).select(*rows.columns)

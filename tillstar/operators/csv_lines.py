@@ -1,19 +1,17 @@
 """Finding the records of large CSV files whose lines were read by many tasks.
 
-A task cannot know whether its block begins inside a quoted cell. So each block is worked through
-under both assumptions, and one row per block then settles which of the two holds.
+A task cannot know whether its block of lines begins inside a quoted cell. So each block is traced
+under both assumptions, in columns that end in ``_outside`` and ``_inside``. One row per block then
+settles which of the two holds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
-from tillstar.operators.groups import last_per_key, summarize
 from tillstar.sources.workspace import materialize
 
-_LINES_OF_BLOCK = "PARTITION BY source_file, block ORDER BY line_no"
-_BLOCKS_OF_FILE = "PARTITION BY source_file ORDER BY block"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_STARTS = {"outside": "false", "inside": "true"}
+_STARTS_IN_QUOTES = {"outside": False, "inside": True}
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
@@ -22,84 +20,85 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     Gives ``source_file``, ``row_no`` and ``text``, the header being row 0.
     """
     traced = materialize(_trace_blocks(lines))
-    located = traced.join(materialize(_settle_blocks(traced)), ["source_file", "block"]).selectExpr(
-        "source_file",
-        "block",
-        "line_no",
-        "text",
-        "if(starts_inside, begun_inside, begun_outside) + begun_before - 1 AS row_no",
-        "if(starts_inside, partial_inside, partial_outside) AS partial",
-    )
-    whole = located.where(r"NOT partial AND text NOT IN ('', '\r')")
-    joined = summarize(
-        located.where("partial"),
-        ["source_file", "row_no"],
-        text=r"array_join(sort_array(collect_list(struct(block, line_no, text))).text, '\n')",
+    located = traced.join(materialize(_settle_blocks(traced)), ["source_file", "block"])
+    located = located.withColumn("row_no", F.col("begun_before") + _as_settled("begun") - 1)
+    is_partial = _as_settled("partial")
+
+    one_liners = located.where(~is_partial & ~csv_text.is_empty_line(F.col("text")))
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))
+    rejoined = (
+        located.where(is_partial)
+        .groupBy("source_file", "row_no")
+        .agg(F.array_join(pieces["text"], "\n").alias("text"))
     )
-    return whole.select(joined.columns).union(joined)
+    return one_liners.select(*rejoined.columns).union(rejoined)
 
 
 def _trace_blocks(lines: DataFrame) -> DataFrame:
-    """Per line and assumption: is a quote open after it, and how many records has the block begun?"""
-    alone = lines.selectExpr(
-        "*",
-        f"{csv_text.ends_in_quotes('text')} AS from_outside",
-        f"{csv_text.ends_in_quotes('text', starts_in_quotes=True)} AS from_inside",
-    )
-    columns = []
-    for start, in_quotes in _STARTS.items():
-        continues = f"lag(open_{start}, 1, {in_quotes}) OVER ({_LINES_OF_BLOCK})"
-        columns += [f"open_{start}", f"{continues} AS continues_{start}"]
-    traced = _chain(alone, _LINES_OF_BLOCK).selectExpr(*lines.columns, *columns)
-    columns = []
-    for start in _STARTS:
-        begins = rf"NOT continues_{start} AND text NOT IN ('', '\r')"
-        columns += [
-            f"open_{start}",
-            f"open_{start} OR continues_{start} AS partial_{start}",
-            f"count_if({begins}) OVER ({_LINES_OF_BLOCK} {_SO_FAR}) AS begun_{start}",
-        ]
-    return traced.selectExpr(*lines.columns, *columns)
+    """Per line and assumption: is a quote ``open`` after it, is it only a ``partial`` record, and
+    how many records has the block ``begun`` so far?
+    """
+    text = F.col("text")
+    in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
+    alone = {
+        f"open_{start}": csv_text.ends_in_quotes(text, in_quotes)
+        for start, in_quotes in _STARTS_IN_QUOTES.items()
+    }
+    continues, counts = {}, {}
+    for start, in_quotes in _STARTS_IN_QUOTES.items():
+        continues[f"continues_{start}"] = F.lag(f"open_{start}", 1, in_quotes).over(in_block)
+        begins = ~F.col(f"continues_{start}") & ~csv_text.is_empty_line(text)
+        counts[f"begun_{start}"] = F.count_if(begins).over(_so_far(in_block))
+        counts[f"partial_{start}"] = F.col(f"open_{start}") | F.col(f"continues_{start}")
+    chained = _chain(lines.withColumns(alone), in_block)
+    return chained.withColumns(continues).withColumns(counts).drop(*continues)
 
 
 def _settle_blocks(traced: DataFrame) -> DataFrame:
-    """Per block: does it really start inside quotes, and how many records began before it?"""
-    line_ends = traced.selectExpr(
-        "source_file",
-        "block",
-        "line_no",
-        "open_outside AS from_outside",
-        "open_inside AS from_inside",
-        "begun_outside",
-        "begun_inside",
+    """Per block: whether it really ``starts_inside`` quotes, and the records ``begun_before`` it."""
+    at_end = [f"{name}_{start}" for name in ("open", "begun") for start in _STARTS_IN_QUOTES]
+    blocks = traced.groupBy("source_file", "block").agg(
+        *(F.max_by(column, "line_no").alias(column) for column in at_end)
     )
-    blocks = _chain(last_per_key(line_ends, ["source_file", "block"], "line_no"), _BLOCKS_OF_FILE)
-    unclosed = f"open_outside AND lead(block) OVER ({_BLOCKS_OF_FILE}) IS NULL"
-    starts_inside = f"lag(open_outside, 1, false) OVER ({_BLOCKS_OF_FILE})"
-    failure = csv_text.unclosed_quote_error("source_file")
-    begun = "if(starts_inside, begun_inside, begun_outside)"
-    return blocks.selectExpr(
-        "*", f"if({unclosed}, {failure}, {starts_inside}) AS starts_inside"
-    ).selectExpr(
-        "source_file",
-        "block",
-        "starts_inside",
-        f"sum({begun}) OVER ({_BLOCKS_OF_FILE} {_SO_FAR}) - {begun} AS begun_before",
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    open_at_end_of_file = F.col("open_outside") & F.lead("block").over(in_file).isNull()
+    starts_inside = F.when(
+        open_at_end_of_file, csv_text.unclosed_quote_error("source_file")
+    ).otherwise(F.lag("open_outside", 1, False).over(in_file))
+    begun_before = F.sum(_as_settled("begun")).over(_so_far(in_file)) - _as_settled("begun")
+    return (
+        _chain(blocks, in_file)
+        .withColumn("starts_inside", starts_inside)
+        .select("source_file", "block", "starts_inside", begun_before.alias("begun_before"))
     )
 
 
-def _chain(pieces: DataFrame, window: str) -> DataFrame:
-    """Chain pieces of text whose ``from_outside`` and ``from_inside`` say if each ends in quotes.
+def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make the ``open`` columns, which describe each piece of text alone, cover all pieces so far.
 
-    Adds ``open_outside`` and ``open_inside``, which say the same of all pieces so far. A piece
-    keeps the state, flips it or forces it, so the state is the last forced one plus later flips.
+    A piece keeps the state of the quotes, flips it, or forces it whatever it was. So the state is
+    the last forced one, or the assumed start, plus the flips since.
     """
-    so_far = f"OVER ({window} {_SO_FAR})"
-    flipped = f"count_if(from_outside AND NOT from_inside) {so_far} % 2 = 1"
-    forced = f"last(if(from_outside = from_inside, from_outside != flipped, NULL), true) {so_far}"
-    states = (f"coalesce(forced, {value}) != flipped AS open_{name}" for name, value in _STARTS.items())
+    from_outside, from_inside = F.col("open_outside"), F.col("open_inside")
+    flipped = F.count_if(from_outside & ~from_inside).over(_so_far(order)) % 2 == 1
+    forces = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
+    states = {
+        f"open_{start}": F.ifnull("forced", F.lit(in_quotes)) != F.col("flipped")
+        for start, in_quotes in _STARTS_IN_QUOTES.items()
+    }
     return (
-        pieces.selectExpr("*", f"{flipped} AS flipped")
-        .selectExpr("*", f"{forced} AS forced")
-        .selectExpr(*pieces.columns, *states)
+        pieces.withColumn("flipped", flipped)
+        .withColumn("forced", F.last(forces, ignorenulls=True).over(_so_far(order)))
+        .withColumns(states)
+        .drop("flipped", "forced")
     )
+
+
+def _as_settled(name: str) -> Column:
+    """The traced column of that name under the assumption that holds for the block."""
+    inside, outside = F.col(f"{name}_inside"), F.col(f"{name}_outside")
+    return F.when(F.col("starts_inside"), inside).otherwise(outside)
+
+
+def _so_far(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

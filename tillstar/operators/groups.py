@@ -1,82 +1,82 @@
 """Per-key results that never gather the rows of one key in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.sources.workspace import materialize
 
-# Up to this many keys of a batch are broadcast, which spares a large stored table its shuffle.
-BROADCAST_KEYS = 500_000
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
-def summarize(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Group by ``keys`` and compute named SQL aggregates."""
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return rows.groupBy(*map(F.expr, keys)).agg(*columns)
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Column) -> DataFrame:
+    """The whole row with the lowest ``order`` per key, and ``extras`` aggregated over the key."""
+    return _one_per_key(rows, keys, F.min_by, order, extras)
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: str) -> DataFrame:
-    """The whole row with the lowest ``order`` per key, plus aggregates over all rows of the key."""
-    return _one_per_key(rows, keys, "min_by", order, aggregates)
 
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Column) -> DataFrame:
+    """Like ``first_per_key`` for the highest ``order``. The row's nulls stay null."""
+    return _one_per_key(rows, keys, F.max_by, order, extras)
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: str) -> DataFrame:
-    """The whole row with the highest ``order`` per key, nulls included, plus aggregates."""
-    return _one_per_key(rows, keys, "max_by", order, aggregates)
 
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Give every row aggregates of its group. Null is a key like any other.
 
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], pick: str, order: str, aggregates: dict[str, str]
-) -> DataFrame:
-    """Each task keeps one row per key before the shuffle, so a hot key costs no more than others."""
-    others = ", ".join(column for column in rows.columns if column not in keys)
-    picked = summarize(rows, keys, _picked=f"{pick}(struct({others}), {order})", **aggregates)
-    return picked.selectExpr(*keys, "_picked.*", *aggregates)
+    A window would move a whole group to one task. Here the totals are aggregated in parts, written
+    and joined back, a join that Spark either broadcasts or splits where a key is hot.
+    """
+    rows = materialize(rows)
+    groups = materialize(rows.groupBy(F.col(key).alias("_group")).agg(*totals))
+    return rows.join(groups, F.equal_null(key, "_group")).drop("_group")
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], row_id: str, **totals: tuple[str, str]
-) -> DataFrame:
-    """Give every row totals of its group, as a window over ``keys`` would, but salted.
+def narrowed_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``stored`` with at least the rows whose keys, all non-null, occur in ``wanted``.
 
-    Each total is ``(function, expression)`` with ``sum``, ``min`` or ``max`` as function. A group
-    is cut by ``row_id`` into as many parts as there are shuffle partitions; only the parts' totals
-    meet in one task. Null is a key like any other.
+    This spares a large table its shuffle when a small batch is merged into it. While the batch's
+    keys are under Spark's broadcast threshold they filter the scan; beyond it both sides are
+    shuffled, as the merge would do anyway. A table that is small itself is left as it is.
     """
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = materialize(rows).selectExpr("*", f"pmod(xxhash64({row_id}), {parts}) AS _salt")
-    per_part = summarize(
-        salted,
-        [*keys, "_salt"],
-        **{name: f"{function}({value})" for name, (function, value) in totals.items()},
-    )
-    group = f"OVER (PARTITION BY {', '.join(keys)})"
-    combined = [f"{function}({name}) {group} AS {name}" for name, (function, _) in totals.items()]
-    part = f"struct({', '.join(keys)}, _salt) AS _part"
-    joined = salted.selectExpr("*", part).join(per_part.selectExpr(part, *combined), "_part")
-    return joined.selectExpr(*rows.columns, *totals)
-
-
-def narrowed_to(stored: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFrame:
-    """``stored``, cut down during its scan to the keys in ``wanted`` if those are provably few."""
-    if wanted_rows > BROADCAST_KEYS:
+    if _fits_broadcast(stored):
         return stored
-    return stored.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return stored.join(wanted.distinct(), wanted.columns, "left_semi")
 
 
-def added_to(
-    stored: DataFrame, additions: DataFrame, keys: Sequence[str], addition_rows: int
-) -> DataFrame:
+def added_to(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table of sums that ``additions`` touch, with the additions summed in.
 
-    ``additions`` has the table's columns, any number of rows per key and ``addition_rows`` at most.
+    ``additions`` has the table's columns and any number of rows per key.
     """
-    measures = {name: type_ for name, type_ in stored.dtypes if name not in keys}
-    earlier = narrowed_to(stored, additions.select(*keys), addition_rows)
-    both = earlier.selectExpr("*", "false AS _added").unionByName(
-        additions.selectExpr("*", "true AS _added")
+    earlier = narrowed_to(stored, additions.select(*keys))
+    totals = [
+        F.zeroifnull(F.sum(name)).cast(type_).alias(name)
+        for name, type_ in stored.dtypes
+        if name not in keys
+    ]
+    return (
+        union_all([earlier, additions.withColumn("_touched", F.lit(True))])
+        .groupBy(*keys)
+        .agg(*totals, F.max("_touched").alias("_touched"))
+        .where("_touched")
+        .drop("_touched")
     )
-    sums = {name: f"CAST(coalesce(sum({name}), 0) AS {type_})" for name, type_ in measures.items()}
-    return summarize(both, keys, _added="max(_added)", **sums).where("_added").drop("_added")
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable, order: str, extras: Sequence[Column]
+) -> DataFrame:
+    """Each task keeps one row per key before the shuffle, so a hot key costs no more than others."""
+    others = F.struct(*(column for column in rows.columns if column not in keys))
+    picked = rows.groupBy(*keys).agg(pick(others, order).alias("_row"), *extras)
+    return picked.select(*("_row.*" if column == "_row" else column for column in picked.columns))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimate <= settings.autoBroadcastJoinThreshold()

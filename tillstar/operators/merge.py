@@ -1,150 +1,151 @@
 """What one batch of accepted sales changes in the star, as if applied one by one in offset order.
 
-The sales are typed, carry the keys of ``records.with_keys`` and are numbered by
-``number_arrivals``. A dimension member takes all attributes of its last sale, nulls included; an
-event takes those of its first. A new row's id is the table's last id plus the arrival number of
-its first sale, so ids need no coordination between tasks and a retried task repeats them exactly.
+A dimension member takes all attributes of its last sale, nulls included; an event takes those of
+its first. A new row's id is the table's last id plus the arrival number of its first sale, so ids
+need no coordination between tasks and a retried task repeats them exactly.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillstar.functions.text import product_hash
-from tillstar.operators.groups import first_per_key, last_per_key, narrowed_to, summarize
+from tillstar.functions.typed import calendar_parts
+from tillstar.operators.groups import first_per_key, last_per_key, narrowed_to, union_all
 from tillstar.operators.ordered import in_order, number_rows
-from tillstar.operators.star_joins import Star
-from tillstar.schema import (
-    DIM_PRODUCT,
-    DIM_SUPPLIER,
-    FACT_FOREIGN_KEYS,
-    FACT_SALES,
-    StarTable,
-)
-from tillstar.session import side_by_side
-from tillstar.sources.workspace import materialize
+from tillstar.operators.star_joins import with_member_ids
+from tillstar.schema import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, StarTable
 
 # Offsets are used as they are while they span less than this, or leave gaps no wider on average.
 _HARMLESS_SPAN = 1 << 32
-_HARMLESS_GAP = 1024
-
-PRODUCT_KEY = f"{product_hash('article', 'supplier_id')} AS product_key"
+_HARMLESS_GAP = 1 << 17
 
 
 @dataclass(frozen=True)
-class Batch:
-    """Accepted sales with an ``arrival`` column that runs from 1 to at most ``last_arrival``."""
+class NewRows:
+    """How a load identifies the rows that it adds to one table."""
 
-    sales: DataFrame
-    count: int
-    last_arrival: int
+    last_id: int
     loaded_at: datetime
 
+    @property
+    def id(self) -> Column:
+        return F.col("arrival") + self.last_id
+
+    @property
+    def created_at(self) -> Column:
+        return F.lit(f"{self.loaded_at:%Y-%m-%d %H:%M:%S.%f}").cast("timestamp_ntz")
+
+    def fill_in(self, rows: DataFrame, table: StarTable) -> DataFrame:
+        """Give an id and ``created_at`` to the rows that have no id; others keep theirs."""
+        created_at = F.nvl2(table.id, "created_at", self.created_at)
+        return rows.withColumns({table.id: F.ifnull(table.id, self.id), "created_at": created_at})
+
 
 def number_arrivals(
-    sales: DataFrame, count: int, first_offset: int, last_offset: int, loaded_at: datetime
-) -> Batch:
-    """Number sales by their distance from the first offset, or by rank if that would waste ids."""
+    sales: DataFrame, count: int, first_offset: int, last_offset: int
+) -> tuple[DataFrame, int]:
+    """Add ``arrival``, which rises with ``msg_offset`` from 1, and say how high it may go.
+
+    It is the distance from the first offset, or the rank if that would waste too many ids.
+    """
     span = last_offset - first_offset + 1
     if span <= max(_HARMLESS_SPAN, count * _HARMLESS_GAP):
-        numbered = sales.selectExpr("*", f"msg_offset - ({first_offset}) + 1 AS arrival")
-        return Batch(numbered, count, span, loaded_at)
-    return Batch(number_rows(in_order(sales, "msg_offset"), "arrival"), count, count, loaded_at)
+        return sales.withColumn("arrival", F.col("msg_offset") - first_offset + 1), span
+    return number_rows(in_order(sales, "msg_offset"), "arrival"), count
 
 
-def touched_members(batch: Batch, table: StarTable, stored: DataFrame, last_id: int) -> DataFrame:
-    """The new state of every member that the batch names, in any dimension but the product's."""
-    return _with_ids(_latest(batch, table, [table.key.source]), batch, table, stored, last_id)
+def members_sent(sales: DataFrame, table: StarTable) -> DataFrame:
+    """What each sale says about its member: the natural key and the attributes, as ``sent``."""
+    if table is DIM_DATE:
+        sales = sales.withColumns(calendar_parts(table.key_field))
+    order = ["msg_offset", "arrival"]
+    members = sales.select(*order, *table.sources.values()).toDF(*order, *table.sources)
+    return members.select(table.key, *order, F.struct(*table.attributes).alias("sent"))
 
 
-def touched_products(
-    batch: Batch, suppliers: DataFrame, stored: DataFrame, last_id: int
-) -> DataFrame:
-    """Like ``touched_members`` for products, whose keys hash the ids of the batch's ``suppliers``."""
-    articles = _latest(batch, DIM_PRODUCT, ["article", "supplier_key"])
-    supplied = articles.join(suppliers.select("supplier_key", "supplier_id"), "supplier_key")
-    return _with_ids(supplied.selectExpr("*", PRODUCT_KEY), batch, DIM_PRODUCT, stored, last_id)
-
+def products_sent(sales: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """``members_sent`` for products, whose keys hash the ids that ``suppliers`` gives.
 
-def new_facts(
-    batch: Batch, members: dict[StarTable, DataFrame], stored: DataFrame, last_id: int
-) -> DataFrame:
-    """A fact for the first sale of each event that is not stored, pointing to its ``members``."""
-    keys = [key.parent.key.source for key in FACT_FOREIGN_KEYS if key.parent != DIM_PRODUCT]
-    sales = batch.sales.selectExpr(*FACT_SALES.fields, *keys, "article", "arrival")
-    known = narrowed_to(
-        stored.selectExpr("event_id AS _event_id"), sales.select("_event_id"), batch.count
-    )
-    facts = first_per_key(sales, ["_event_id"], "arrival").join(known, "_event_id", "left_anti")
-    return with_member_ids(facts, members).selectExpr(
-        f"{last_id} + arrival AS {FACT_SALES.id}",
-        *_star_columns(FACT_SALES),
-        f"{_timestamp(batch.loaded_at)} AS created_at",
+    Sales are first reduced to one row per article and supplier, which keeps that join small. The
+    row has the attributes of the last sale and the arrival of the first.
+    """
+    product = ["article", "supplier_key"]
+    fields = F.struct(*DIM_PRODUCT.message_fields)
+    articles = sales.groupBy(*product).agg(
+        F.min("msg_offset").alias("msg_offset"),
+        F.min("arrival").alias("arrival"),
+        F.max_by(fields, "arrival").alias("last"),
     )
+    keyed = with_member_ids(articles.select("*", "last.*"), {DIM_SUPPLIER: suppliers})
+    return members_sent(keyed, DIM_PRODUCT)
 
 
-def with_member_ids(sales: DataFrame, members: dict[StarTable, DataFrame]) -> DataFrame:
-    """Add the fact's id column for each dimension in ``members``, null where no member matches.
+def touched_members(
+    sent: DataFrame, table: StarTable, stored: DataFrame, new_rows: NewRows
+) -> DataFrame:
+    """The new state of every member in ``sent``, as rows of ``table``.
 
-    Each dimension must have one row per natural key, and products need their suppliers. Both sides
-    of each join come straight from a shuffle, which lets adaptive execution split a hot member.
+    Only key, id and ``created_at`` are read from ``stored``, which may hold a member several times.
+    One aggregation picks the last write and finds the stored id, and each task reduces a hot member
+    to one row before the shuffle.
     """
-    for key in FACT_FOREIGN_KEYS:
-        table = key.parent
-        if table not in members:
-            continue
-        ids = members[table].selectExpr(
-            f"{table.key.name} AS {table.key.source}", f"{table.id} AS {key.column}"
+    identities = stored.select(table.key, table.id, "created_at")
+    merged = (
+        union_all([sent, narrowed_to(identities, sent.select(table.key))])
+        .groupBy(table.key)
+        .agg(
+            F.max_by("sent", "arrival").alias("sent"),
+            F.min("arrival").alias("arrival"),
+            F.min(table.id).alias(table.id),
+            F.min_by("created_at", table.id).alias("created_at"),
         )
-        sales = sales.join(ids, table.key.source, "left")
-        if table == DIM_SUPPLIER:
-            sales = sales.selectExpr("*", PRODUCT_KEY)
-    return sales
-
-
-def ids_by_key(stored: DataFrame, table: StarTable) -> DataFrame:
-    """One id per natural key: the lowest, should a table that was taken over repeat a key."""
-    return summarize(stored, [table.key.name], **{table.id: f"min({table.id})"})
-
-
-def stored_ids(star: Star, *tables: StarTable) -> dict[StarTable, DataFrame]:
-    """The ``ids_by_key`` of some tables, written so that joins with them can split hot keys."""
-
-    def write_ids(table: StarTable) -> DataFrame:
-        return materialize(ids_by_key(star.read(table.name), table))
-
-    return dict(zip(tables, side_by_side(star.spark, write_ids, tables)))
-
-
-def _latest(batch: Batch, table: StarTable, keys: list[str]) -> DataFrame:
-    columns = dict.fromkeys([*keys, *table.fields, "arrival"])
-    return last_per_key(
-        batch.sales.selectExpr(*columns), keys, "arrival", first_arrival="min(arrival)"
+        .where(F.isnotnull("arrival"))
     )
+    return new_rows.fill_in(merged, table).select(table.id, table.key, "sent.*", "created_at")
 
 
-def _with_ids(
-    latest: DataFrame, batch: Batch, table: StarTable, stored: DataFrame, last_id: int
+def merged_dimension(
+    sent: DataFrame, table: StarTable, stored: DataFrame, new_rows: NewRows
 ) -> DataFrame:
-    key = table.key.source
-    identities = stored.selectExpr(f"{table.key.name} AS {key}", table.id, "created_at")
-    known = summarize(
-        narrowed_to(identities, latest.select(key), batch.count),
-        [key],
-        stored_id=f"min({table.id})",
-        stored_at=f"min_by(created_at, {table.id})",
+    """The whole dimension after the merge, with what happened to each member.
+
+    Beside the table's columns are its ``outcome`` (``inserted``, ``updated`` or ``unchanged``), its
+    ``stored_id`` from before, and the ``first_offset`` at which it was sent.
+    """
+    firsts = F.min("msg_offset").alias("first_offset"), F.min("arrival").alias("first_arrival")
+    latest = last_per_key(sent, [table.key], "arrival", *firsts)
+    before = stored.select(
+        table.key, table.id, "created_at", F.struct(*table.attributes).alias("stored")
     )
-    return latest.join(known, key, "left").selectExpr(
-        f"coalesce(stored_id, {last_id} + first_arrival) AS {table.id}",
-        *_star_columns(table),
-        f"if(stored_id IS NULL, {_timestamp(batch.loaded_at)}, stored_at) AS created_at",
+    outcome = (
+        F.when(F.isnull(table.id), "inserted")
+        .when(F.col("sent") != F.col("stored"), "updated")
+        .otherwise("unchanged")
+    )
+    merged = before.join(latest, table.key, "full").withColumns(
+        {
+            "outcome": outcome,
+            "stored_id": F.col(table.id),
+            "arrival": F.col("first_arrival"),
+            "final": F.ifnull("sent", "stored"),
+        }
+    )
+    return new_rows.fill_in(merged, table).select(
+        table.id, table.key, "final.*", "created_at", "outcome", "stored_id", "first_offset"
     )
 
 
-def _star_columns(table: StarTable) -> list[str]:
-    return [f"{column.source} AS {column.name}" for column in (table.key, *table.attributes)]
-
-
-def _timestamp(moment: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'"
+def new_facts(
+    sales: DataFrame, members: dict[StarTable, DataFrame], stored: DataFrame, new_rows: NewRows
+) -> DataFrame:
+    """A fact for the first sale of each event that is not stored, pointing to its ``members``."""
+    event = FACT_SALES.key_field
+    keys = [table.key_field for table in members if table is not DIM_PRODUCT]
+    lines = sales.select(*FACT_SALES.message_fields, *keys, "article", "arrival")
+    known = narrowed_to(stored.select(FACT_SALES.key).toDF(event), lines.select(event))
+    absent = first_per_key(lines, [event], "arrival").join(known, event, "left_anti")
+    facts = with_member_ids(absent, members)
+    columns = new_rows.id, *FACT_SALES.sources.values(), new_rows.created_at
+    return facts.select(*columns).toDF(*FACT_SALES.columns)

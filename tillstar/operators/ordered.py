@@ -2,8 +2,8 @@
 
 A window puts a whole group in one task. Here ``in_order`` first cuts the sorted rows into range
 partitions, called slices, so a large group spans many. Windows then run inside a slice, and what
-a group carries from one slice into the next is joined on. Only one group can cross each border
-between slices, so the carried rows are at most as many as the shuffle partitions.
+a group carries from earlier slices is joined on. Only one group can cross each border between
+slices, so what is carried, broadcast or collected is at most one row per shuffle partition.
 
 Every function that takes a ``group`` expects it to be a prefix of the sort order.
 """
@@ -11,54 +11,54 @@ Every function that takes a ``group`` expects it to be a prefix of the sort orde
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
 from tillstar.sources.workspace import materialize
 
 SLICE = "_slice"
 POSITION = "_position"
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort into slices by an order without ties. They are written, so their borders stay fixed.
 
-def in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Sort into slices by an order without ties. They are written, so their borders stay fixed."""
+    ``rows`` is read twice, first to sample the borders; materialize it if it is costly.
+    """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = f"spark_partition_id() AS {SLICE}", f"monotonically_increasing_id() AS {POSITION}"
-    return materialize(ranges.selectExpr("*", *places))
+    places = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places))
 
 
 def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     """Number the unfiltered result of ``in_order`` 1, 2, ... without another shuffle."""
-    sizes = summarize(ordered, [SLICE], start=f"min({POSITION})", total="count(*)")
-    slices = sorted(sizes.collect())
-    numbers = accumulate((each.total for each in slices), initial=1)
-    shifts = {each[SLICE]: number - each.start for each, number in zip(slices, numbers)}
-    return ordered.selectExpr("*", f"{POSITION} + {_by_slice(shifts)} AS {name}")
+    slices = sorted(ordered.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect())
+    first_numbers = accumulate((size for _, _, size in slices), initial=1)
+    shifts = {index: number - start for (index, start, _), number in zip(slices, first_numbers)}
+    return ordered.withColumn(name, F.col(POSITION) + _by_slice(shifts))
 
 
-def sum_before(ordered: DataFrame, group: Sequence[str], name: str, value: str) -> DataFrame:
+def sum_before(ordered: DataFrame, group: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the group, 0 for its first row."""
-    local = f"coalesce(sum({value}) {_window([SLICE, *group], POSITION)}, 0)"
-    totals = summarize(ordered, [SLICE, *group], _total=f"coalesce(sum({value}), 0)")
+    local = F.zeroifnull(F.sum(value).over(_earlier([SLICE, *group], POSITION)))
+    totals = ordered.groupBy(SLICE, *group).agg(F.zeroifnull(F.sum(value)).alias("_total"))
     if not group:
-        slices = dict(sorted(totals.collect()))
-        carried = dict(zip(slices, accumulate(slices.values(), initial=0)))
-        return ordered.selectExpr("*", f"{local} + {_by_slice(carried)} AS {name}")
-    carry = f"sum(_total) {_window(group, SLICE)}"
-    return _combine(ordered, group, local, totals, carry, f"_local + coalesce(_carry, 0) AS {name}")
+        per_slice = dict(sorted(totals.collect()))
+        carried = dict(zip(per_slice, accumulate(per_slice.values(), initial=0)))
+        return ordered.withColumn(name, local + _by_slice(carried))
+    carry = F.sum("_total").over(_earlier(group, SLICE))
+    combined = _with_carry(ordered.withColumn(name, local), group, totals, carry)
+    return combined.withColumn(name, F.col(name) + F.zeroifnull("_carry")).drop("_carry")
 
 
-def last_before(ordered: DataFrame, group: Sequence[str], name: str, value: str) -> DataFrame:
+def last_before(ordered: DataFrame, group: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the nearest non-null ``value`` among the earlier rows of the group."""
-    return _nearest(ordered, group, name, value, direction="ASC", edge="max_by")
+    return _nearest(ordered, group, name, value, direction=1)
 
 
-def first_after(ordered: DataFrame, group: Sequence[str], name: str, value: str) -> DataFrame:
+def first_after(ordered: DataFrame, group: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the nearest non-null ``value`` among the later rows of the group."""
-    return _nearest(ordered, group, name, value, direction="DESC", edge="min_by")
+    return _nearest(ordered, group, name, value, direction=-1)
 
 
 def with_rank(
@@ -69,8 +69,9 @@ def with_rank(
     ``row_id`` spreads a large tie over several slices; it does not affect the rank.
     """
     ordered = in_order(rows, *group, F.asc(by) if ascending else F.desc(by), row_id)
-    counted = sum_before(sum_before(ordered, group, "_earlier", "1"), [*group, by], "_tied", "1")
-    return counted.selectExpr(*rows.columns, f"_earlier - _tied + 1 AS {name}")
+    ordered = sum_before(ordered, group, "_earlier", F.lit(1))
+    ordered = sum_before(ordered, [*group, by], "_tied", F.lit(1))
+    return ordered.select(*rows.columns, (F.col("_earlier") - F.col("_tied") + 1).alias(name))
 
 
 def exact_median(rows: DataFrame, key: str, value: str, sizes: DataFrame) -> DataFrame:
@@ -78,42 +79,46 @@ def exact_median(rows: DataFrame, key: str, value: str, sizes: DataFrame) -> Dat
 
     ``sizes`` is a written table of the wanted keys, each with the ``size`` of its non-null values.
     """
-    copies = summarize(rows.where(f"{value} IS NOT NULL"), [key, value], copies="count(*)")
-    placed = sum_before(in_order(copies, key, value), [key], "below", "copies").join(sizes, key)
-    middle = placed.where("below <= size DIV 2 AND below + copies > (size - 1) DIV 2")
-    return summarize(middle, [key], median=f"double(min({value}) + max({value})) / 2")
+    copies = rows.where(F.isnotnull(value)).groupBy(key, value).count()
+    placed = sum_before(in_order(copies, key, value), [key], "below", F.col("count"))
+    # One value reaches the middle from both sides, or two values meet there.
+    half = F.col("size") / 2
+    in_the_middle = half.between(F.col("below"), F.col("below") + F.col("count"))
+    return (
+        placed.join(sizes, key)
+        .where(in_the_middle)
+        .groupBy(key)
+        .agg(((F.min(value) + F.max(value)).cast("double") / 2).alias("median"))
+    )
 
 
 def _nearest(
-    ordered: DataFrame, group: Sequence[str], name: str, value: str, direction: str, edge: str
+    ordered: DataFrame, group: Sequence[str], name: str, value: Column, direction: int
 ) -> DataFrame:
-    local = f"last({value}, true) {_window([SLICE, *group], f'{POSITION} {direction}')}"
-    known_at = f"CASE WHEN {value} IS NOT NULL THEN {POSITION} END"
-    edges = summarize(ordered, [SLICE, *group], _edge=f"{edge}({value}, {known_at})")
-    carry = f"last(_edge, true) {_window(group, f'{SLICE} {direction}')}"
-    return _combine(ordered, group, local, edges, carry, f"coalesce(_local, _carry) AS {name}")
-
-
-def _combine(
-    ordered: DataFrame,
-    group: Sequence[str],
-    local: str,
-    per_slice: DataFrame,
-    carry: str,
-    result: str,
+    position = F.col(POSITION) * direction
+    local = F.last(value, ignorenulls=True).over(_earlier([SLICE, *group], position))
+    edge = F.max_by(value, F.when(value.isNotNull(), position))
+    edges = ordered.groupBy(SLICE, *group).agg(edge.alias("_edge"))
+    carry = F.last("_edge", ignorenulls=True).over(_earlier(group, F.col(SLICE) * direction))
+    combined = _with_carry(ordered.withColumn(name, local), group, edges, carry)
+    return combined.withColumn(name, F.ifnull(name, "_carry")).drop("_carry")
+
+
+def _with_carry(
+    rows: DataFrame, group: Sequence[str], per_slice: DataFrame, carry: Column
 ) -> DataFrame:
-    """Compute ``result`` from ``_local``, a window in the slice, and the slice's ``_carry``."""
-    part = f"struct({', '.join([SLICE, *group])}) AS _part"
-    carried = per_slice.selectExpr(part, f"{carry} AS _carry").where("_carry IS NOT NULL")
-    within = ordered.selectExpr("*", part, f"{local} AS _local")
-    return within.join(F.broadcast(carried), "_part", "left").selectExpr(*ordered.columns, result)
+    """Add ``_carry``, which is null unless the row's group began in another slice."""
+    # Inside a struct, null keys join like any other.
+    part = F.struct(SLICE, *group).alias("_part")
+    crossing = per_slice.select(part, carry.alias("_carry")).where(F.isnotnull("_carry"))
+    return rows.select("*", part).join(F.broadcast(crossing), "_part", "left").drop("_part")
 
 
-def _window(partition: Sequence[str], order: str) -> str:
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {_EARLIER_ROWS})"
+def _earlier(partition: Sequence[str], order: Column | str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _by_slice(numbers: dict) -> str:
-    """An expression that picks the number given for the row's slice."""
-    listed = (str(numbers.get(index, 0)) for index in range(max(numbers, default=0) + 1))
-    return f"array({', '.join(listed)})[{SLICE}]"
+def _by_slice(numbers: dict) -> Column:
+    """The number given for the row's slice."""
+    listed = [numbers.get(index, 0) for index in range(max(numbers, default=0) + 1)]
+    return F.get(F.lit(listed), SLICE)

@@ -10,10 +10,10 @@ prevent that, and none of them loses a pair:
 * What remains of a large basket is cut into tiles, so no task holds or expands a whole basket.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize, materialize_and_measure
 
 TILE_ITEMS = 200
 OVERSIZED_BASKET = 2000
@@ -26,86 +26,97 @@ def frequent_pairs(
     tile_items: int = TILE_ITEMS,
     oversized: int = OVERSIZED_BASKET,
 ) -> DataFrame:
-    """``a`` < ``b`` and the baskets they are ``together`` in.
+    """``a`` < ``b`` and the number of baskets that they are ``together`` in.
 
     ``contents`` holds distinct rows of ``basket`` and ``item``; ``supports`` holds each ``item``
     with its number of ``baskets``.
     """
-    common = contents.join(supports.where(f"baskets >= {min_baskets}"), "item", "left_semi")
-    sizes = summarize(common, ["basket"], size="count(*)")
-    large = materialize(sizes.where(f"size > {tile_items}"))
-    largest = large.selectExpr("coalesce(max(size), 0)").first()[0]
-    if not largest:
-        return _counted(_pairs_of_small(common)).where(f"together >= {min_baskets}")
-
-    small_pairs = _pairs_of_small(common.join(large, "basket", "left_anti"))
-    in_large = materialize(common.join(large, "basket"))
-    if largest <= oversized:
-        counted = _counted(small_pairs.union(_pairs_by_tiles(in_large, tile_items)))
-        return counted.where(f"together >= {min_baskets}")
-
-    largest_first = "row_number() OVER (PARTITION BY item ORDER BY size DESC, basket)"
-    ranked = in_large.where(f"size > {oversized}").selectExpr("*", f"{largest_first} AS place")
-    deferred = materialize(ranked.where(f"place < {min_baskets}").select("basket", "item"))
-    expanded = in_large.join(deferred, ["basket", "item"], "left_anti")
-    proposed = _counted(small_pairs.union(_pairs_by_tiles(expanded, tile_items)))
-    return _with_deferred(proposed, deferred, in_large, min_baskets)
+    common = contents.join(supports.where(F.col("baskets") >= min_baskets), "item", "left_semi")
+    sizes = common.groupBy("basket").agg(F.count("*").alias("size"))
+    large, measured = materialize_and_measure(
+        sizes.where(F.col("size") > tile_items), largest=F.max("size")
+    )
+    if measured["largest"] is None:
+        counted = _counted(_pairs_of_small(common))
+    else:
+        small_pairs = _pairs_of_small(common.join(large, "basket", "left_anti"))
+        in_large = materialize(common.join(large, "basket"))
+        if measured["largest"] <= oversized:
+            counted = _counted(small_pairs.union(_pairs_by_tiles(in_large, tile_items)))
+        else:
+            deferred = _largest_baskets(in_large.where(F.col("size") > oversized), min_baskets - 1)
+            expanded = in_large.join(deferred, ["basket", "item"], "left_anti")
+            proposed = _counted(small_pairs.union(_pairs_by_tiles(expanded, tile_items)))
+            counted = _with_deferred(proposed, deferred, in_large, min_baskets)
+    return counted.where(F.col("together") >= min_baskets)
 
 
 def _pairs_of_small(contents: DataFrame) -> DataFrame:
-    baskets = summarize(contents, ["basket"], items="collect_list(item)").where("size(items) > 1")
+    baskets = contents.groupBy("basket").agg(F.collect_list("item").alias("items"))
     return (
-        baskets.selectExpr("explode(items) AS a", "items")
-        .selectExpr("a", "explode(items) AS b")
-        .where("a < b")
+        baskets.where(F.size("items") > 1)
+        .select(F.explode("items").alias("a"), "items")
+        .select("a", F.explode("items").alias("b"))
+        .where(F.col("a") < F.col("b"))
     )
 
 
 def _pairs_by_tiles(contents: DataFrame, tile_items: int) -> DataFrame:
-    sized = contents.selectExpr("basket", "item", f"ceil(size / {tile_items}) AS tiles")
-    tiles = summarize(
-        sized, ["basket", "tiles", "pmod(xxhash64(item), tiles) AS tile"], items="collect_list(item)"
-    )
-    lower = tiles.selectExpr(
-        "basket", "tile AS low", "explode(sequence(tile, tiles - 1)) AS high", "items AS low_items"
-    )
-    upper = tiles.selectExpr(
-        "basket", "explode(sequence(0L, tile)) AS low", "tile AS high", "items AS high_items"
+    """Hash each basket's items into tiles, and let every two of its tiles meet in some task."""
+    tiles = (
+        contents.withColumn("tiles", F.ceil(F.col("size") / tile_items))
+        .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
+        .agg(F.collect_list("item").alias("items"))
     )
+    from_here = F.explode(F.sequence("tile", F.col("tiles") - 1))
+    up_to_here = F.explode(F.sequence(F.lit(0), "tile"))
+    meeting = ["basket", "low", "high"]
+    lower = tiles.select("basket", "tile", from_here, "items").toDF(*meeting, "low_items")
+    upper = tiles.select("basket", up_to_here, "tile", "items").toDF(*meeting, "high_items")
     # Tiles are small in bytes and costly to expand, so their partitions must not be coalesced.
     tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meeting = ["basket", "low", "high"]
     return (
         lower.repartition(tasks, *meeting)
         .join(upper.hint("merge"), meeting)
-        .selectExpr("low < high AS apart", "explode(low_items) AS one", "high_items")
-        .selectExpr("apart", "one", "explode(high_items) AS other")
-        .where("apart OR one < other")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+        .withColumn("one", F.explode("low_items"))
+        .withColumn("other", F.explode("high_items"))
+        .where((F.col("low") < F.col("high")) | (F.col("one") < F.col("other")))
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return summarize(pairs, ["a", "b"], together="count(*)")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
+
+
+def _largest_baskets(contents: DataFrame, per_item: int) -> DataFrame:
+    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    ranked = contents.withColumn("place", F.row_number().over(largest_first))
+    return materialize(ranked.where(F.col("place") <= per_item).select("basket", "item"))
 
 
 def _with_deferred(
     proposed: DataFrame, deferred: DataFrame, contents: DataFrame, min_baskets: int
 ) -> DataFrame:
     """Add to each proposed pair the baskets that one item deferred and that hold the other too."""
-    skipped = materialize(summarize(deferred, ["item"], baskets="collect_list(basket)"))
-    for end in ("a", "b"):
-        of_end = skipped.selectExpr(f"item AS {end}", f"baskets AS of_{end}")
-        proposed = proposed.join(of_end, end, "left")
-    lookups = """concat(
-        transform(coalesce(of_a, array()), basket -> struct(basket AS basket, b AS item)),
-        transform(coalesce(array_except(of_b, of_a), of_b, array()),
-                  basket -> struct(basket AS basket, a AS item)))"""
-    hopeful = proposed.selectExpr("a", "b", "together", f"{lookups} AS lookups").where(
-        f"together + size(lookups) >= {min_baskets}"
+
+    def lookups(baskets: Column, item: str) -> Column:
+        return F.transform(
+            baskets, lambda basket: F.struct(basket.alias("basket"), F.col(item).alias("item"))
+        )
+
+    per_item = materialize(deferred.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
+    of_a, of_b = F.ifnull("of_a", F.array()), F.ifnull("of_b", F.array())
+    hopeful = (
+        proposed.join(per_item.toDF("a", "of_a"), "a", "left")
+        .join(per_item.toDF("b", "of_b"), "b", "left")
+        .withColumn("open", F.concat(lookups(of_a, "b"), lookups(F.array_except(of_b, of_a), "a")))
+        .where(F.col("together") + F.size("open") >= min_baskets)
     )
-    found = hopeful.selectExpr("a", "b", "together", "inline_outer(lookups)").join(
-        contents.selectExpr("basket", "item", "true AS held"), ["basket", "item"], "left"
+    held = contents.select("basket", "item", F.lit(True).alias("held"))
+    return (
+        hopeful.select("a", "b", "together", F.inline_outer("open"))
+        .join(held, ["basket", "item"], "left")
+        .groupBy("a", "b")
+        .agg((F.max("together") + F.count("held")).alias("together"))
     )
-    totals = summarize(found, ["a", "b"], together="max(together) + count(held)")
-    return totals.where(f"together >= {min_baskets}")

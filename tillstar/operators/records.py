@@ -1,8 +1,14 @@
-"""From JSON message to typed sale: decode, judge and derive keys. Nothing here shuffles."""
+"""From JSON message to typed sale: decode, judge and derive keys. Nothing here shuffles.
+
+Every function works on batch and streaming DataFrames alike.
+"""
 
 from collections.abc import Iterable
+from functools import cache, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text, json_text, typed
 from tillstar.functions.text import hash_key, key_text, product_hash
@@ -16,9 +22,13 @@ from tillstar.schema import (
 )
 
 REQUIRED_FIELDS = ("_event_id", "customer_email", "seller_email", "sale_date")
-JUDGED_FIELDS = tuple(dict.fromkeys((*REQUIRED_FIELDS, *DATE_FIELDS, *NUMBER_TYPES)))
+TYPED_FIELDS = (*DATE_FIELDS, *NUMBER_TYPES)
+JUDGED_FIELDS = tuple(dict.fromkeys((*REQUIRED_FIELDS, *TYPED_FIELDS)))
 IDENTITY_FIELDS = (*STORE_IDENTITY, *SUPPLIER_IDENTITY, *ARTICLE_IDENTITY)
 
+# The name under which query listeners and stream progress reports get the counts of ``judge``.
+VERDICT_METRICS = "verdicts"
+
 
 def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
     """Add ``decoded`` and the text of each field in ``payload``.
@@ -28,15 +38,15 @@ def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataF
     costly step of most jobs, and fields that are not asked for are skipped.
     """
     fields = list(dict.fromkeys(fields))
-    parsed = json_text.parse_framed(json_text.numbers_as_written("payload"), fields)
-    # Filters stop at a generator. Below a projection each one would parse the payload again.
-    unpacked = f"posexplode_outer({json_text.sole_object('_parsed')}) AS (_found, _record)"
+    payload = json_text.numbers_as_written(F.col("payload")) if fields else F.col("payload")
+    # Filters stop at a generator. Pushed below a projection, each would parse the payload again.
+    unpacked = F.posexplode_outer(json_text.sole_object(F.col("_parsed")))
     return (
-        messages.selectExpr("*", f"{parsed} AS _parsed")
-        .selectExpr(*messages.columns, unpacked)
-        .selectExpr(
+        messages.withColumn("_parsed", json_text.parse_framed(payload, fields))
+        .select(*messages.columns, unpacked.alias("_place", "_record"))
+        .select(
             *messages.columns,
-            "_found IS NOT NULL AS decoded",
+            F.isnotnull("_place").alias("decoded"),
             *(f"_record.{field}" for field in fields),
         )
     )
@@ -46,21 +56,41 @@ def judge(records: DataFrame) -> DataFrame:
     """Give numbers and dates their star types, and add the ``reason`` to reject a record, if any.
 
     The reason is the first that applies: ``bad_json``, ``missing_key``, ``bad_date`` or
-    ``bad_number``. Records that did not come as JSON need no ``decoded`` column.
+    ``bad_number``.
     """
-    conversions = {field: typed.to_date(field) for field in DATE_FIELDS}
-    conversions |= {field: typed.to_number(field, type_) for field, type_ in NUMBER_TYPES.items()}
-    converted = ", ".join(f"{value} AS _typed_{field}" for field, value in conversions.items())
-    faults = {
-        "bad_json": ["NOT decoded" if "decoded" in records.columns else "false"],
-        "missing_key": [*(f"{field} IS NULL" for field in REQUIRED_FIELDS), "sale_date = ''"],
-        "bad_date": [f"{field} != '' AND _typed_{field} IS NULL" for field in DATE_FIELDS],
-        "bad_number": [f"{field} IS NOT NULL AND _typed_{field} IS NULL" for field in NUMBER_TYPES],
-    }
-    cases = " ".join(f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in faults.items())
-    columns = [f"_typed_{name} AS {name}" if name in conversions else name for name in records.columns]
-    return records.selectExpr("*", f"inline(array(struct({converted})))").selectExpr(
-        *columns, f"CASE {cases} END AS reason"
+    judged = (
+        records.withColumns(_conversions())
+        .withColumn("reason", _reason())
+        .drop(*TYPED_FIELDS)
+        .withColumnsRenamed({_typed(field): field for field in TYPED_FIELDS})
+    )
+    # Observing also keeps later filters on the reason from repeating all the conversions.
+    return judged.observe(
+        VERDICT_METRICS, F.count("*").alias("records"), F.count("reason").alias("rejected")
+    )
+
+
+def field_faults(records: DataFrame) -> DataFrame:
+    """One row per decoded record and faulty ``field``, with the ``reason`` and the field's ``text``.
+
+    Where ``judge`` stops at the first reason, this lists all that a sender would have to repair.
+    """
+    faults = [
+        F.when(
+            test,
+            F.struct(
+                F.lit(reason).alias("reason"),
+                F.lit(field).alias("field"),
+                F.col(field).alias("text"),
+            ),
+        )
+        for reason, tests in _fault_tests().items()
+        for field, test in tests.items()
+    ]
+    return (
+        records.where("decoded")
+        .withColumns(_conversions())
+        .select(*records.columns, F.inline(F.array_compact(F.array(*faults))))
     )
 
 
@@ -70,18 +100,18 @@ def with_keys(records: DataFrame) -> DataFrame:
     ``article`` is the identifying text of a product, whoever supplies it. ``product_ref`` hashes it
     with the supplier's key and so names a product without any surrogate id.
     """
-    return records.selectExpr(
-        "*",
-        f"{hash_key(STORE_IDENTITY)} AS store_key",
-        f"{hash_key(SUPPLIER_IDENTITY)} AS supplier_key",
-        f"{key_text(ARTICLE_IDENTITY)} AS article",
-    ).selectExpr("*", f"{product_hash('article', 'supplier_key')} AS product_ref")
+    product_ref = product_hash("article", "supplier_key")
+    return records.withColumns(_keys()).withColumn("product_ref", product_ref)
 
 
 def judged_records(records: DataFrame) -> DataFrame:
     """CSV records with their lineage fields, typed and judged as their messages would be."""
-    event_id = csv_text.event_id("source_file", "id")
-    return judge(records.selectExpr("*", f"{event_id} AS _event_id", "source_file AS _source_file"))
+    as_decoded = {
+        "decoded": F.lit(True),
+        "_event_id": csv_text.event_id("source_file", "id"),
+        "_source_file": F.col("source_file"),
+    }
+    return judge(records.withColumns(as_decoded))
 
 
 def judged_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
@@ -91,9 +121,53 @@ def judged_messages(messages: DataFrame, fields: Iterable[str] = ()) -> DataFram
 
 def accepted_sales(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """The ``judged_messages`` that the star accepts."""
-    return judged_messages(messages, fields).where("reason IS NULL")
+    return judged_messages(messages, fields).where(F.isnull("reason"))
 
 
-def keyed_sales(messages: DataFrame) -> DataFrame:
+def keyed_sales(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """The ``accepted_sales`` with their identifying fields and the keys of ``with_keys``."""
-    return with_keys(accepted_sales(messages, IDENTITY_FIELDS))
+    return with_keys(accepted_sales(messages, (*IDENTITY_FIELDS, *fields)))
+
+
+def _typed(field: str) -> str:
+    return f"_typed_{field}"
+
+
+# The expressions below take hundreds of calls into the JVM to build, so each is built once.
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    dates = {_typed(field): typed.to_date(F.col(field)) for field in DATE_FIELDS}
+    return dates | {
+        _typed(field): typed.to_number(F.col(field), type_) for field, type_ in NUMBER_TYPES.items()
+    }
+
+
+@cache
+def _fault_tests() -> dict[str, dict[str, Column]]:
+    """Per reason, in order of precedence, the test for each field that can cause it."""
+    missing = {field: F.isnull(field) for field in REQUIRED_FIELDS}
+    missing["sale_date"] |= F.col("sale_date") == ""
+    return {
+        "missing_key": missing,
+        "bad_date": {name: (F.col(name) != "") & F.isnull(_typed(name)) for name in DATE_FIELDS},
+        "bad_number": {name: F.isnotnull(name) & F.isnull(_typed(name)) for name in NUMBER_TYPES},
+    }
+
+
+@cache
+def _reason() -> Column:
+    first = F.when(~F.col("decoded"), "bad_json")
+    for reason, tests in _fault_tests().items():
+        first = first.when(reduce(or_, tests.values()), reason)
+    return first
+
+
+@cache
+def _keys() -> dict[str, Column]:
+    return {
+        "store_key": hash_key(STORE_IDENTITY),
+        "supplier_key": hash_key(SUPPLIER_IDENTITY),
+        "article": key_text(ARTICLE_IDENTITY),
+    }

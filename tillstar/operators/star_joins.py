@@ -1,10 +1,21 @@
-"""Joining facts with the attributes of the members they point to."""
+"""Joining facts with the members they point to, and sales with the ids of the members they name."""
 
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.schema import FACT_FOREIGN_KEYS
+from tillstar.functions.text import product_hash
+from tillstar.schema import DIM_SUPPLIER, FACT_FOREIGN_KEYS, FACT_SALES, StarTable
+from tillstar.sources.workspace import materialize
+
+_SHOWN_FACT_COLUMNS = """
+    fact_id event_id source_file source_row_id sale_quantity sale_total_price
+""".split()
+_SHOWN_MEMBER_FIELDS = """
+    customer_email customer_age seller_email seller_postal_code store_key store_name
+    supplier_key supplier_contact product_name product_price sale_date
+""".split()
 
 
 class Star(Protocol):
@@ -25,39 +36,50 @@ def with_members(facts: DataFrame, star: Star, *fields: str, how: str = "left")
     There are no hints, because the dimensions grow with the data. Spark broadcasts one while it is
     under its size threshold; beyond that it shuffles, and splits the partitions of hot members.
     """
-    for key in FACT_FOREIGN_KEYS:
-        table = key.parent
-        wanted = [
-            f"{column.name} AS {column.source}"
-            for column in (table.key, *table.attributes)
-            if column.source in fields
-        ]
+    for _, id_column, table in FACT_FOREIGN_KEYS:
+        wanted = {column: field for column, field in table.sources.items() if field in fields}
         if wanted:
-            members = star.read(table.name).selectExpr(f"{table.id} AS {key.column}", *wanted)
-            facts = facts.join(members, key.column, how)
+            members = star.read(table.name).select(table.id, *wanted)
+            facts = facts.join(members.toDF(id_column, *wanted.values()), id_column, how)
     return facts
 
 
 def sales_with(star: Star, *fields: str, how: str = "left") -> DataFrame:
     """The fact table with the member attributes that ``with_members`` adds."""
-    return with_members(star.read("fact_sales"), star, *fields, how=how)
+    return with_members(star.read(FACT_SALES.name), star, *fields, how=how)
 
 
-def with_sales(members: DataFrame, sales: DataFrame, member_id: str) -> DataFrame:
-    """Every member beside its row of ``sales`` figures, which are 0 for a member without one."""
-    figures = (
-        f"CAST(coalesce({name}, 0) AS {type_}) AS {name}"
-        for name, type_ in sales.dtypes
-        if name != member_id
-    )
-    return members.join(sales, member_id, "left").selectExpr(*members.columns, *figures)
+def with_figures(members: DataFrame, figures: DataFrame, *keys: str) -> DataFrame:
+    """Every member beside its row of ``figures``, which are 0 for a member without one."""
+    filled = {name: F.zeroifnull(name) for name in figures.columns if name not in keys}
+    return members.join(figures, list(keys), "left").withColumns(filled)
 
 
 def loaded_sales(star: Star) -> DataFrame:
     """Each fact with the natural keys and some telling attributes of its six members."""
-    members = """
-        customer_email customer_age seller_email seller_postal_code store_key store_name
-        supplier_key supplier_contact product_name product_price sale_date
-    """.split()
-    own = "fact_id event_id source_file source_row_id sale_quantity sale_total_price".split()
-    return sales_with(star, *members).selectExpr(*own, *members)
+    sales = sales_with(star, *_SHOWN_MEMBER_FIELDS)
+    return sales.select(*_SHOWN_FACT_COLUMNS, *_SHOWN_MEMBER_FIELDS)
+
+
+def with_member_ids(sales: DataFrame, members: dict[StarTable, DataFrame]) -> DataFrame:
+    """Add the fact's id column for each dimension in ``members``, null where no member matches.
+
+    Each dimension must have one row per natural key. The supplier's id also settles the sale's
+    ``product_key``, so products can only be looked up together with suppliers.
+    """
+    for _, id_column, table in FACT_FOREIGN_KEYS:
+        if table in members:
+            ids = members[table].select(table.key, table.id).toDF(table.key_field, id_column)
+            sales = sales.join(ids, table.key_field, "left")
+            if table is DIM_SUPPLIER:
+                sales = sales.withColumn("product_key", product_hash("article", "supplier_id"))
+    return sales
+
+
+def stored_ids(star: Star, table: StarTable) -> DataFrame:
+    """One id per natural key: the lowest, should a table that was taken over repeat a key.
+
+    The result is written, because Spark cannot split the hot keys of a join with an aggregate.
+    """
+    ids = star.read(table.name).groupBy(table.key).agg(F.min(table.id).alias(table.id))
+    return materialize(ids)

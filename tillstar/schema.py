@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 # The fields of one sale, as they are named in CSV headers and JSON messages.
 RECORD_FIELDS = tuple(
     """
@@ -36,6 +38,10 @@ NUMBER_TYPES = {
 }
 DATE_FIELDS = ("product_release_date", "product_expiry_date", "sale_date")
 
+# Fields that a load derives: the parts of the sale date, and the ids of the sale's members.
+CALENDAR_FIELDS = ("day_num", "month_num", "year_num", "quarter_num", "day_of_week_num")
+MEMBER_IDS = ("customer_id", "seller_id", "store_id", "product_id", "supplier_id", "sale_date_id")
+
 # The fields that identify a store, a supplier and an article, in the order they are hashed.
 STORE_IDENTITY = (
     "store_name",
@@ -56,26 +62,30 @@ ARTICLE_IDENTITY = (
     "product_material",
 )
 
+RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in RECORD_FIELDS])
 TOPIC_SCHEMA = "msg_offset bigint, published_at timestamp_ntz, payload string"
 FILE_ARCHIVE_SCHEMA = "file_name string, modified_at timestamp_ntz, content string"
 
-
-class Attribute(NamedTuple):
-    """A star column and the expression over a typed sale that fills it."""
-
-    name: str
-    type: str
-    source: str
+_FIELD_TYPES = (
+    NUMBER_TYPES
+    | dict.fromkeys(DATE_FIELDS, "date")
+    | dict.fromkeys(CALENDAR_FIELDS, "int")
+    | dict.fromkeys(MEMBER_IDS, "bigint")
+)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StarTable:
-    """A star table: surrogate id, natural key, attributes and the time of the first insert."""
+    """A star table: surrogate ``id``, natural ``key``, attributes, and ``created_at``.
+
+    ``sources`` maps the key column and each attribute, in stored order, to the field of a sale
+    that fills it.
+    """
 
     name: str
     id: str
-    key: Attribute
-    attributes: tuple[Attribute, ...]
+    key: str
+    sources: dict[str, str]
 
     @property
     def noun(self) -> str:
@@ -83,14 +93,24 @@ class StarTable:
         return self.id.removesuffix("_id")
 
     @property
-    def attribute_names(self) -> list[str]:
-        return [attribute.name for attribute in self.attributes]
+    def key_field(self) -> str:
+        """The field of a sale that holds the natural key."""
+        return self.sources[self.key]
+
+    @property
+    def attributes(self) -> list[str]:
+        return [column for column in self.sources if column != self.key]
+
+    @property
+    def message_fields(self) -> list[str]:
+        """The sources that come straight from a message, as opposed to being derived."""
+        return [field for field in self.sources.values() if field in MESSAGE_FIELDS]
 
     @property
     def column_types(self) -> dict[str, str]:
         """Every column with its type, in stored order."""
-        described = {column.name: column.type for column in (self.key, *self.attributes)}
-        return {self.id: "bigint", **described, "created_at": "timestamp_ntz"}
+        filled = {name: _FIELD_TYPES.get(field, "string") for name, field in self.sources.items()}
+        return {self.id: "bigint", **filled, "created_at": "timestamp_ntz"}
 
     @property
     def columns(self) -> list[str]:
@@ -100,12 +120,6 @@ class StarTable:
     def schema(self) -> str:
         return ", ".join(f"{name} {type_}" for name, type_ in self.column_types.items())
 
-    @property
-    def fields(self) -> list[str]:
-        """The message fields that this table stores as they are."""
-        sources = (column.source for column in (self.key, *self.attributes))
-        return [source for source in sources if source in MESSAGE_FIELDS]
-
 
 class ForeignKey(NamedTuple):
     """A column of ``child`` that holds surrogate ids of ``parent``."""
@@ -115,93 +129,83 @@ class ForeignKey(NamedTuple):
     parent: StarTable
 
 
-def _copied(name: str, field: str) -> Attribute:
-    type_ = "date" if field in DATE_FIELDS else NUMBER_TYPES.get(field, "string")
-    return Attribute(name, type_, field)
-
-
-def _unprefixed(prefix: str, names: str) -> tuple[Attribute, ...]:
-    return tuple(_copied(name, prefix + name) for name in names.split())
-
-
-def _member_ids(names: str) -> tuple[Attribute, ...]:
-    return tuple(Attribute(name, "bigint", name) for name in names.split())
+def _sources(*columns: str, prefix: str = "") -> dict[str, str]:
+    return {column: prefix + column for column in columns}
 
 
 DIM_CUSTOMER = StarTable(
     name="dim_customer",
     id="customer_id",
-    key=_copied("customer_email", "customer_email"),
-    attributes=(
-        *_unprefixed("customer_", "first_name last_name age country postal_code"),
-        *_unprefixed("customer_", "pet_type pet_name pet_breed"),
-        _copied("pet_category", "pet_category"),
-    ),
+    key="customer_email",
+    sources={
+        **_sources("customer_email"),
+        **_sources("first_name", "last_name", "age", "country", "postal_code", prefix="customer_"),
+        **_sources("pet_type", "pet_name", "pet_breed", prefix="customer_"),
+        **_sources("pet_category"),
+    },
 )
 DIM_SELLER = StarTable(
     name="dim_seller",
     id="seller_id",
-    key=_copied("seller_email", "seller_email"),
-    attributes=_unprefixed("seller_", "first_name last_name country postal_code"),
+    key="seller_email",
+    sources={
+        **_sources("seller_email"),
+        **_sources("first_name", "last_name", "country", "postal_code", prefix="seller_"),
+    },
 )
 DIM_STORE = StarTable(
     name="dim_store",
     id="store_id",
-    key=_copied("store_key", "store_key"),
-    attributes=(
-        _copied("store_name", "store_name"),
-        *_unprefixed("store_", "location city state country phone email"),
-    ),
+    key="store_key",
+    sources={
+        **_sources("store_key", "store_name"),
+        **_sources("location", "city", "state", "country", "phone", "email", prefix="store_"),
+    },
 )
 DIM_SUPPLIER = StarTable(
     name="dim_supplier",
     id="supplier_id",
-    key=_copied("supplier_key", "supplier_key"),
-    attributes=(
-        _copied("supplier_name", "supplier_name"),
-        _copied("contact_name", "supplier_contact"),
-        *_unprefixed("supplier_", "email phone address city country"),
-    ),
+    key="supplier_key",
+    sources={
+        **_sources("supplier_key", "supplier_name"),
+        "contact_name": "supplier_contact",
+        **_sources("email", "phone", "address", "city", "country", prefix="supplier_"),
+    },
 )
 DIM_PRODUCT = StarTable(
     name="dim_product",
     id="product_id",
-    key=_copied("product_key", "product_key"),
-    attributes=(
-        _copied("product_name", "product_name"),
-        *_unprefixed("product_", "category price quantity weight color size brand material"),
-        *_unprefixed("product_", "description rating reviews release_date expiry_date"),
-        *_member_ids("supplier_id"),
-    ),
+    key="product_key",
+    sources={
+        **_sources("product_key", "product_name"),
+        **_sources("category", "price", "quantity", "weight", "color", "size", prefix="product_"),
+        **_sources("brand", "material", "description", "rating", "reviews", prefix="product_"),
+        **_sources("release_date", "expiry_date", prefix="product_"),
+        **_sources("supplier_id"),
+    },
 )
 DIM_DATE = StarTable(
     name="dim_date",
     id="date_id",
-    key=_copied("full_date", "sale_date"),
-    attributes=(
-        Attribute("day_num", "int", "dayofmonth(sale_date)"),
-        Attribute("month_num", "int", "month(sale_date)"),
-        Attribute("year_num", "int", "year(sale_date)"),
-        Attribute("quarter_num", "int", "quarter(sale_date)"),
-        Attribute("day_of_week_num", "int", "weekday(sale_date) + 1"),
-    ),
+    key="full_date",
+    sources={"full_date": "sale_date", **_sources(*CALENDAR_FIELDS)},
 )
 FACT_SALES = StarTable(
     name="fact_sales",
     id="fact_id",
-    key=_copied("event_id", "_event_id"),
-    attributes=(
-        _copied("source_file", "_source_file"),
-        _copied("source_row_id", "id"),
-        *_member_ids("customer_id seller_id store_id product_id supplier_id sale_date_id"),
-        _copied("sale_quantity", "sale_quantity"),
-        _copied("sale_total_price", "sale_total_price"),
-    ),
+    key="event_id",
+    sources={
+        "event_id": "_event_id",
+        "source_file": "_source_file",
+        "source_row_id": "id",
+        **_sources(*MEMBER_IDS, "sale_quantity", "sale_total_price"),
+    },
 )
 
 DIMENSIONS = (DIM_CUSTOMER, DIM_SELLER, DIM_STORE, DIM_SUPPLIER, DIM_PRODUCT, DIM_DATE)
 STAR = (*DIMENSIONS, FACT_SALES)
 
+# The supplier comes before the product, whose natural key hashes the supplier's id.
 FACT_FOREIGN_KEYS = (
     ForeignKey(FACT_SALES, "customer_id", DIM_CUSTOMER),
     ForeignKey(FACT_SALES, "seller_id", DIM_SELLER),
