@@ -4,8 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up import arrow_table, odd_tables, write_tables
-from tillstar.schema import TOPIC_SCHEMA
+from tests.made_up import message_frame, odd_tables, write_tables
 from tillstar.session import build_session
 from tillstar.sources.topics import FolderTopic
 from tillstar.sources.warehouse import Transaction, Warehouse
@@ -84,7 +83,7 @@ def deliver(spark, topic):
     """Add rows of messages to ``topic``, to be streamed in a given number of batches."""
 
     def append(rows: list[dict], batches: int = 1) -> None:
-        topic.append(spark.createDataFrame(arrow_table("topic_messages", rows), TOPIC_SCHEMA), batches)
+        topic.append(message_frame(spark, rows), batches)
 
     return append
 

@@ -10,9 +10,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.one_by_one import OneByOneStar
-from tillstar.schema import FACT_FOREIGN_KEYS, RECORD_FIELDS, STAR
+from tillstar.schema import FACT_FOREIGN_KEYS, RECORD_FIELDS, STAR, TOPIC_SCHEMA
 from tillstar.sources.tables import SCHEMAS
 
 START = datetime(2025, 1, 1)
@@ -63,6 +64,10 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema((n, _ARROW_TYPES[t]) for n, t in columns))
 
 
+def message_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table("topic_messages", rows), TOPIC_SCHEMA)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all nine input tables; those not given are empty, and columns not given are null."""
     folder.mkdir(exist_ok=True)
@@ -80,7 +85,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         for row in tables[table.name]:
             row["created_at"] = dice.choice([START, START, None])
             if dice.random() < 0.15:
-                row[dice.choice(table.attribute_names)] = None
+                row[dice.choice(table.attributes)] = None
     for number, key in enumerate(FACT_FOREIGN_KEYS * 2):
         tables["fact_sales"][number][key.column] = 9_000_000_000 + number % 3
     tables["dim_product"][0]["supplier_id"] = 9_500_000_000
@@ -90,7 +95,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     contents = {name: odd_csv(dice, dice.choice([5, 40, 90])) for name in names}
     contents |= {"MOCK_DATA (0).csv": "", "MOCK_DATA (6).csv": "id,sale_date\r\n"}
     files = [
-        {"file_name": name, "modified_at": START + timedelta(hours=dice.randrange(4)), "content": text}
+        {"file_name": name, "modified_at": START.replace(hour=dice.randrange(4)), "content": text}
         for name, text in contents.items()
     ]
     messages = odd_messages(dice, 500, files=range(3, 7))
@@ -120,9 +125,11 @@ def odd_sale(dice: random.Random) -> dict:
     pick = dice.choice
     store, supplier = dice.randrange(12), dice.randrange(8)
     person = f"p{dice.randrange(25)}@home.example"
+    emails = [person] * 6 + ["walk.in@till.example"] * 4 + [f" {person.upper()}", ""]
+    dates = ["12/31/2024"] * 5 + ["1/ 1/2024", "01/01/2024", "2/29/2024", "3/6/2024", "1/7/2023"]
     fields = {
         "id": pick([dice.randrange(150)] * 12 + [None]),
-        "customer_email": pick([person] * 6 + ["walk.in@till.example"] * 4 + [f" {person.upper()}", ""]),
+        "customer_email": pick(emails),
         "customer_age": pick([34, 34, 34.0, " 34 ", 33.5, 34, None]),
         "customer_country": pick(["Alba"] * 6 + ["alba", "Ýland", None]),
         "customer_postal_code": pick(["00123"] * 8 + [12345.0, "", None]),
@@ -141,7 +148,7 @@ def odd_sale(dice: random.Random) -> dict:
         "product_rating": pick([4.5, 4.5, 3, None]),
         "product_reviews": pick([0, 5, -1, None]),
         "product_expiry_date": pick(["1/1/2024", "", None]),
-        "sale_date": pick(["12/31/2024"] * 5 + ["1/ 1/2024", "01/01/2024", "2/29/2024", "3/6/2024", "1/7/2023"]),
+        "sale_date": pick(dates),
         "sale_quantity": pick([1, 1, 2, 0, -1, None]),
         "sale_total_price": pick([10, 10, 10, 12.5, 12.51, -10, 0, None]),
     }
@@ -164,6 +171,7 @@ def odd_csv(dice: random.Random, records: int) -> str:
         fields = odd_sale(dice)
         if fields["id"] is not None:
             fields["id"] = dice.choice(["{}", "{}.0", "00{}"]).format(fields["id"])
-        cells = [dice.choice(["", "NA"]) if fields.get(name) is None else fields[name] for name in header]
+        values = map(fields.get, header)
+        cells = [dice.choice(["", "NA"]) if value is None else value for value in values]
         writer.writerows(dice.choice([[cells]] * 8 + [[cells, cells], [[], cells[:30]]]))
     return dice.choice(["", "\ufeff"]) + text.getvalue().rstrip(dice.choice(["", "\r\n"]))

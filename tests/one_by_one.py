@@ -85,7 +85,7 @@ class OneByOneStar:
 
     def __init__(self, stored: dict[str, list[dict]] | None = None):
         self.tables = {
-            table.name: {row[table.key.name]: dict(row) for row in (stored or {}).get(table.name, [])}
+            table.name: {row[table.key]: dict(row) for row in (stored or {}).get(table.name, [])}
             for table in STAR
         }
         self.rejected: dict[int, str] = {}
@@ -114,16 +114,16 @@ class OneByOneStar:
             self._row(FACT_SALES, sale).update(self._attributes(FACT_SALES, sale))
 
     def _row(self, table, sale: dict) -> dict:
-        key = sale[table.key.source]
-        fresh = {table.id: self._last_id, table.key.name: key, "created_at": None}
+        key = sale[table.key_field]
+        fresh = {table.id: self._last_id, table.key: key, "created_at": None}
         return self.tables[table.name].setdefault(key, fresh)
 
     @staticmethod
     def _attributes(table, sale: dict) -> dict:
         if table != DIM_DATE:
-            return {attribute.name: sale[attribute.source] for attribute in table.attributes}
+            return {name: sale[table.sources[name]] for name in table.attributes}
         day, month, year, weekday = map(int, f"{sale['sale_date']:%d %m %Y %u}".split())
-        return dict(zip(table.attribute_names, (day, month, year, -(-month // 3), weekday)))
+        return dict(zip(table.attributes, (day, month, year, -(-month // 3), weekday)))
 
 
 def assert_same_star(actual, expected: OneByOneStar, stored: dict | None = None, tables=STAR):
@@ -148,6 +148,6 @@ def assert_same_star(actual, expected: OneByOneStar, stored: dict | None = None,
                     assert row["product_key"] == digest(row, pieces.split())
                     row["product_key"] = model["product_key"]
             for _, column, parent in FACT_FOREIGN_KEYS:
-                if column in table.attribute_names:
+                if column in table.attributes:
                     row[column] = model_id[parent].get(row[column], row[column])
             assert row == dict.fromkeys(table.columns) | model

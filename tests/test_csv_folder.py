@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_rows
 from tillstar.functions.csv_text import MISSING_TOKENS
-from tillstar.sources.csv_folder import WHOLE_FILE_BYTES, CsvFolder
+from tillstar.sources.csv_folder import CsvFiles, read_csv_folder
 from tillstar.sources.file_archive import restore_files
 
 NAME = "MOCK_DATA (1).csv"
@@ -17,14 +17,14 @@ NAME = "MOCK_DATA (1).csv"
 
 @pytest.fixture(params=["whole", "split"])
 def folder_of(request, spark, configure, tmp_path):
-    def lay_out(files: dict[str, str]) -> CsvFolder:
+    def lay_out(files: dict[str, str]) -> CsvFiles:
         for name, content in files.items():
             (tmp_path / name).write_bytes(content.encode())
         if request.param == "whole":
-            return CsvFolder(spark, str(tmp_path), whole_file_bytes=WHOLE_FILE_BYTES)
+            return read_csv_folder(spark, str(tmp_path))
         block = max(sum(map(len, files.values())) // 60, 7)
         configure({"spark.sql.files.maxPartitionBytes": str(block)})
-        return CsvFolder(spark, str(tmp_path), whole_file_bytes=8)
+        return read_csv_folder(spark, str(tmp_path), whole_file_bytes=8)
 
     return lay_out
 
@@ -33,7 +33,9 @@ def test_columns_are_matched_by_name_and_files_ordered_by_code_point(folder_of):
     files = folder_of(
         {
             "MOCK_DATA (2).csv": "id\n5",
-            "MOCK_DATA (10) a+b 5%.csv": '\ufeff"store_name",id,id,x\r\n\r\n" a,""b""\r\n",007,8,9\r\n',
+            "MOCK_DATA (10) a+b 5%.csv": (
+                '\ufeff"store_name",id,id,x\r\n\r\n" a,""b""\r\n",007,8,9\r\n'
+            ),
             NAME: '\nid,store_name\n1,c:\\d 12"\n\n"NA"\n \n',
             "MOCK_DATA (3).csv": "id,store_name\n",
             "MOCK_DATA.csv": "id\n6\n",
@@ -60,10 +62,12 @@ def test_random_quoting_is_read_as_by_pythons_csv_module(folder_of):
     def cell() -> str:
         if dice.random() < 0.4:
             return dice.choice(["", "a", 'b"', ' "c', "NULL", 'd""e'])
-        return '"' + "".join(dice.choices(['""', "\n", "\r\n", ",", "é"], k=dice.randrange(9))) + '"'
+        pieces = dice.choices(['""', "\n", "\r\n", ",", "é"], k=dice.randrange(9))
+        return "".join(['"', *pieces, '"'])
 
     lines = (",".join(cell() for _ in range(dice.randint(1, 3))) for _ in range(1500))
-    content = "id,store_name,sale_date\n" + "".join(line + dice.choice(["\n", "\r\n"]) for line in lines)
+    ended_lines = (line + dice.choice(["\n", "\r\n"]) for line in lines)
+    content = "".join(["id,store_name,sale_date\n", *ended_lines])
     rows = [row for row in csv.reader(io.StringIO(content, newline="")) if row][1:]
     expected = [
         (no, *(None if text in MISSING_TOKENS else text for text in (row + ["", ""])[:3]))
@@ -82,7 +86,8 @@ def test_a_long_cell_may_span_many_blocks(folder_of):
 
 
 def test_messages_hold_every_header_column_and_the_lineage(folder_of):
-    [message] = folder_of({NAME: "coupon,id,_event_id,coupon,x\nNA,7.0,old,2\n"}).messages().collect()
+    files = folder_of({NAME: "coupon,id,_event_id,coupon,x\nNA,7.0,old,2\n"})
+    [message] = files.messages().collect()
     assert message.members == {
         "coupon": None,
         "id": "7.0",
@@ -113,7 +118,8 @@ def test_a_folder_without_matching_file_is_an_error(folder_of):
 def test_restored_files_have_their_exact_names_and_bytes(spark, tmp_path):
     files = {"a+b 50% (1).csv.gz": "\ufeffé\r\nno end", "empty": ""}
     folder = tmp_path / "in box"
-    restore_files(spark.createDataFrame(files.items(), "file_name string, content string"), str(folder))
+    archive = spark.createDataFrame(files.items(), "file_name string, content string")
+    restore_files(archive, str(folder))
     assert {file.name: file.read_bytes().decode() for file in folder.iterdir()} == files
 
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillstar.operators import groups, ordered
@@ -40,10 +41,10 @@ def test_a_hot_group_is_spread_over_several_slices(rows):
 def test_neighbours_and_running_sums_cross_slice_borders(rows):
     line = ordered.in_order(rows, "key", "id")
     line = ordered.number_rows(line, "number")
-    line = ordered.sum_before(line, [], "overall", "value")
-    line = ordered.sum_before(line, ["key"], "before", "value")
-    line = ordered.last_before(line, ["key"], "previous", "value")
-    line = ordered.first_after(line, ["key"], "next", "value")
+    line = ordered.sum_before(line, [], "overall", F.col("value"))
+    line = ordered.sum_before(line, ["key"], "before", F.col("value"))
+    line = ordered.last_before(line, ["key"], "previous", F.col("value"))
+    line = ordered.first_after(line, ["key"], "next", F.col("value"))
     expected = rows.selectExpr(
         "id",
         "row_number() OVER (ORDER BY key, id)",
@@ -66,13 +67,13 @@ def test_exact_median(rows):
     values = defaultdict(list)
     for row in rows.dropna().collect():
         values[row.key].append(row.value)
-    sizes = groups.summarize(rows, ["key"], size="count(value)")
+    sizes = rows.groupBy("key").agg(F.count("value").alias("size"))
     expected = [(key, float(statistics.median(each))) for key, each in values.items()]
     assert_same_rows(ordered.exact_median(rows, "key", "value", sizes), expected)
 
 
-def test_salted_totals_equal_a_window(rows):
-    totals = groups.with_group_totals(rows, ["key"], "id", total=("sum", "value"), low=("min", "id"))
+def test_group_totals_equal_a_window(rows):
+    totals = groups.with_group_totals(rows, "key", F.sum("value"), F.min("id"))
     group = "OVER (PARTITION BY key)"
     assert_same_rows(totals, rows.selectExpr("*", f"sum(value) {group}", f"min(id) {group}"))
 
@@ -82,11 +83,10 @@ def test_the_last_row_wins_with_its_nulls(rows):
     assert_same_rows(groups.last_per_key(rows, ["key"], "id"), ranked.where("id = last").drop("last"))
 
 
-@pytest.mark.parametrize("claimed_rows", [3, groups.BROADCAST_KEYS + 1])
-def test_additions_touch_only_their_keys(spark, claimed_rows):
+def test_additions_touch_only_their_keys(spark):
     stored = spark.createDataFrame([("a", 1), ("b", 2)], "key string, total long")
     additions = spark.createDataFrame([("b", 5), ("b", 1), ("c", None)], stored.schema)
-    assert_same_rows(groups.added_to(stored, additions, ["key"], claimed_rows), [("b", 8), ("c", 0)])
+    assert_same_rows(groups.added_to(stored, additions, ["key"]), [("b", 8), ("c", 0)])
 
 
 def partition_of(labelled) -> set[frozenset]:
@@ -118,14 +118,14 @@ def test_clusters_equal_those_found_by_brute_force(spark):
             old, new = label[one[0]], label[other[0]]
             label = {no: new if each == old else each for no, each in label.items()}
     frame = spark.createDataFrame(data, "id long, email string, phone string")
-    found = cluster_by_shared_values(frame, "id", ["email", "phone"]).select("id", "cluster")
-    assert partition_of(found.collect()) == partition_of(label.items())
+    found = cluster_by_shared_values(frame, "id", [F.col("email"), F.col("phone")])
+    assert partition_of(found.select("id", "cluster").collect()) == partition_of(label.items())
 
 
 def pairs_in(spark, baskets: list, **limits):
     lines = [(no, item) for no, basket in enumerate(baskets) for item in basket]
     contents = spark.createDataFrame(lines, "basket long, item long")
-    supports = groups.summarize(contents, ["item"], baskets="count(*)")
+    supports = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     return frequent_pairs(contents, supports, 3, **limits)
 
 

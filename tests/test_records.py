@@ -6,6 +6,8 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tests import one_by_one
 from tests.made_up import sale
@@ -15,9 +17,9 @@ from tillstar.operators.records import decode, judged_messages
 from tillstar.schema import NUMBER_TYPES
 
 
-def evaluate(spark, expression: str, texts: list) -> list:
+def evaluate(spark, expression: Column, texts: list) -> list:
     frame = spark.createDataFrame([(each,) for each in texts], "value string")
-    return [row[0] for row in frame.selectExpr(expression).collect()]
+    return [row[0] for row in frame.select(expression).collect()]
 
 
 def decode_all(spark, payloads: list, fields=("id", "store_name")) -> list[tuple]:
@@ -46,7 +48,7 @@ def test_only_exactly_one_standard_object_is_decoded(spark):
         '{"id": NaN}',
         '{"id": 01.50}',
         '{"id": 1.50.5}',
-        '{1.50: 1}',
+        "{1.50: 1}",
         '{"unknown": "\\q", "id": 1}',
         '{"store_name": "raw\ttab"}',
         '\ufeff{"id": 1}',
@@ -55,7 +57,7 @@ def test_only_exactly_one_standard_object_is_decoded(spark):
 
 
 def test_values_keep_their_spelling(spark):
-    numbers = ["12345.0", "1.50", "-0", "-0.0", "0.0001", "10000000.5", "2.67499999999999999", "9" * 30]
+    numbers = [*"12345.0 1.50 -0 -0.0 0.0001 10000000.5 2.67499999999999999".split(), "9" * 30]
     expected = {f'{{"id":{number}}}': (True, number, None) for number in numbers} | {
         ' \n{"id": true}\r\n': (True, "true", None),
         "{}": (True, None, None),
@@ -113,13 +115,14 @@ def test_numbers_convert_as_exact_decimals(spark, configure, type_, ansi):
         1,5 $5 5kg forty ٣ 1e0000000000000000001 --1
     """.split() + ["", " ", " 34 ", "\t34", "34\n", "3 4"]
     expected = [one_by_one.as_number(each, type_) for each in texts]
-    found = evaluate(spark, typed.to_number("value", type_), texts)
+    found = evaluate(spark, typed.to_number(F.col("value"), type_), texts)
     assert dict(zip(texts, found)) == dict(zip(texts, expected))
 
 
 def test_halves_are_rounded_away_from_zero(spark):
-    assert evaluate(spark, typed.to_number("value", "int"), ["34.5", "-34.5"]) == [35, -35]
-    assert evaluate(spark, typed.to_number("value", "decimal(12,2)"), ["2.675"]) == [Decimal("2.68")]
+    whole, cents = (typed.to_number(F.col("value"), type_) for type_ in ("int", "decimal(12,2)"))
+    assert evaluate(spark, whole, ["34.5", "-34.5"]) == [35, -35]
+    assert evaluate(spark, cents, ["2.675"]) == [Decimal("2.68")]
 
 
 def test_dates_are_real_days_written_month_first(spark):
@@ -132,9 +135,10 @@ def test_dates_are_real_days_written_month_first(spark):
         "1/1/0001": date(1, 1, 1),
         "12/31/9999": date(9999, 12, 31),
     }
-    bad = "2/29/2021 2/29/1500 13/1/2021 0/1/2021 1/0/2021 1/5/21 001/5/2021 1/5/12021 1/5/0000".split()
+    bad = ["2/29/2021", "2/29/1500", "13/1/2021", "0/1/2021", "1/0/2021"]
+    bad += ["1/5/21", "001/5/2021", "1/5/12021", "1/5/0000"]
     bad += ["1/5/2021 ", " 1/5/2021", "1/5/2021\n", "1/ 15/2021", "2021-01-05", "１/5/2021", "", None]
-    found = evaluate(spark, typed.to_date("value"), [*good, *bad])
+    found = evaluate(spark, typed.to_date(F.col("value")), [*good, *bad])
     assert found == [*good.values(), *[None] * len(bad)]
 
 
@@ -162,7 +166,7 @@ def test_stripping_takes_exactly_the_unicode_white_space(spark):
 
 
 def test_hash_key_joins_stripped_pieces(spark):
-    key = text.hash_key(["value", "'b'"])
+    key = text.hash_key(["value", F.lit("b")])
     assert set(evaluate(spark, key, ["a", "\u00a0a\x1c"])) == {"d0726241020676b14aa6298ce6a18b21"}
     assert len(set(evaluate(spark, key, [None, "", " "]))) == 1
     assert len(set(evaluate(spark, key, ["a", "A", "a\u200b", "\u00e9", "e\u0301"]))) == 5
@@ -176,5 +180,5 @@ def test_comparable_lowers_only_ascii(spark):
 def test_event_ids_write_whole_numbers_plainly(spark):
     ids = {"007": "7", "7.0": "7", "000": "0", "0.0": "0", "100": "100", None: "None"}
     ids |= {other: other for other in ("7.00", "-07", " 7", "7\n", "x")}
-    found = evaluate(spark, event_id("'f'", "value"), list(ids))
+    found = evaluate(spark, event_id(F.lit("f"), "value"), list(ids))
     assert found == [f"f:{plain}" for plain in ids.values()]

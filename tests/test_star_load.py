@@ -5,15 +5,15 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import arrow_table, sale, topic_rows
+from tests.made_up import message_frame, sale, topic_rows
 from tests.one_by_one import OneByOneStar, assert_same_star
 from tillstar.jobs import JOBS
 from tillstar.plans import loading, upserts
 from tillstar.plans.messages import validate_messages
 from tillstar.plans.star import QUARANTINE, set_up_star
-from tillstar.schema import DIM_PRODUCT, DIM_SUPPLIER, DIMENSIONS, STAR, TOPIC_SCHEMA
+from tillstar.schema import DIM_PRODUCT, DIM_SUPPLIER, DIMENSIONS, STAR
 from tillstar.streaming import drills
-from tillstar.streaming.star_load import UnloadableMessage, load_topic, load_topic_strictly
+from tillstar.streaming.star_load import UnloadableMessage, load_stream, load_stream_strictly
 
 
 def contents(star, names=tuple(table.name for table in STAR)) -> dict[str, set]:
@@ -54,7 +54,7 @@ def test_incremental_load_merges_into_the_stored_star_and_repeats_harmlessly(
 @pytest.mark.parametrize("batches", [1, 9])
 def test_batch_boundaries_do_not_matter(odd, topic, deliver, warehouse, progress, batches):
     deliver(odd["topic_messages"], batches)
-    load_topic(topic, warehouse, progress)
+    load_stream(topic.stream(), warehouse, progress)
     star = warehouse.snapshot()
     expected = OneByOneStar().load(odd["topic_messages"])
     assert star.version == 1 + batches
@@ -62,25 +62,26 @@ def test_batch_boundaries_do_not_matter(odd, topic, deliver, warehouse, progress
     assert_same_rows(star.read(QUARANTINE).select("msg_offset", "reason"), expected.rejected.items())
 
 
-def test_a_crash_in_mid_write_is_invisible_and_is_made_good(odd, topic, deliver, warehouse, progress):
+def test_a_crash_in_mid_write_is_invisible_and_made_good(odd, topic, deliver, warehouse, progress):
     messages = in_offset_order(odd["topic_messages"])
     deliver(messages[:200])
-    load_topic(topic, warehouse, progress)
+    load_stream(topic.stream(), warehouse, progress)
     stopped = warehouse.snapshot()
 
     deliver(messages[200:], batches=2)
-    drills.crash_in_next_batch(topic, warehouse, progress)
+    drills.crash_in_next_batch(topic.stream(), warehouse, progress)
     assert len(warehouse.begin().folders("dim_store")) == 1
     assert len(list(Path(warehouse.root.path, "dim_store").iterdir())) == 2
     assert contents(warehouse.snapshot()) == contents(stopped)
 
-    load_topic(topic, warehouse, progress)
+    load_stream(topic.stream(), warehouse, progress)
     resumed = warehouse.snapshot()
     assert resumed.version == stopped.version + 2
     assert_same_star(resumed, OneByOneStar().load(messages))
     for table in STAR:
-        lasting = [table.id, table.key.name, "created_at"]
-        assert stopped.read(table.name).select(lasting).subtract(resumed.read(table.name).select(lasting)).isEmpty()
+        lasting = [table.id, table.key, "created_at"]
+        before, after = (star.read(table.name).select(lasting) for star in (stopped, resumed))
+        assert set(rows_of(before)) <= set(rows_of(after))
 
 
 def test_a_batch_committed_just_before_a_crash_is_not_applied_again(
@@ -89,8 +90,8 @@ def test_a_batch_committed_just_before_a_crash_is_not_applied_again(
     set_up_star(warehouse)
     deliver(topic_rows([sale(1), sale(2)]))
     with crash_after_next_commit():
-        load_topic(topic, warehouse, progress)
-    load_topic(topic, warehouse, progress)
+        load_stream(topic.stream(), warehouse, progress)
+    load_stream(topic.stream(), warehouse, progress)
     assert warehouse.snapshot().version == 2
     assert warehouse.snapshot().read("fact_sales").count() == 2
 
@@ -100,7 +101,7 @@ def test_a_replay_changes_nothing(spark, odd, odd_dir):
     expected = []
     for table in STAR:
         stored, after = odd[table.name], loaded[table.name]
-        changed = sum(after[row[table.key.name]] != row for row in stored)
+        changed = sum(after[row[table.key]] != row for row in stored)
         expected.append((table.name, len(stored), len(after), len(after), changed, 0))
     assert_same_rows(drills.stream_star_replay(spark, odd_dir), expected)
 
@@ -114,20 +115,21 @@ def test_the_strict_load_halts_at_the_same_message_until_a_lenient_load_takes_ov
     deliver(messages[2:])
     for _ in range(2):
         with pytest.raises(UnloadableMessage, match="offset 4 .* bad_date"):
-            load_topic_strictly(topic, warehouse, progress)
+            load_stream_strictly(topic.stream(), warehouse, progress)
         assert warehouse.snapshot().version == 3
     assert_same_star(warehouse.snapshot(), OneByOneStar().load(messages[:3]))
 
-    load_topic(topic, warehouse, progress)
+    load_stream(topic.stream(), warehouse, progress)
     later = topic_rows([sale(7)], first_offset=7)
     deliver(later)
-    load_topic_strictly(topic, warehouse, progress)
+    load_stream_strictly(topic.stream(), warehouse, progress)
     assert_same_star(warehouse.snapshot(), OneByOneStar().load(messages + later))
 
 
 def test_offsets_may_span_the_whole_number_range(spark, warehouse):
-    messages = topic_rows([sale(1)], -(2**63)) + topic_rows([sale(2, sale_date="1/1/0001")], 2**63 - 1)
-    loading.load_messages(spark.createDataFrame(arrow_table("topic_messages", messages), TOPIC_SCHEMA), warehouse)
+    messages = topic_rows([sale(1)], first_offset=-(2**63))
+    messages += topic_rows([sale(2, sale_date="1/1/0001")], first_offset=2**63 - 1)
+    loading.load_messages(message_frame(spark, messages), warehouse)
     assert_same_star(warehouse.snapshot(), OneByOneStar().load(messages))
 
 
@@ -143,19 +145,21 @@ def test_rejected_messages_are_quarantined_unchanged(spark, odd, odd_dir, wareho
     assert_same_rows(warehouse.snapshot().read(QUARANTINE), expected)
 
 
-@pytest.mark.parametrize("table", [each for each in DIMENSIONS if each != DIM_PRODUCT], ids=lambda each: each.name)
+@pytest.mark.parametrize(
+    "table", [each for each in DIMENSIONS if each is not DIM_PRODUCT], ids=lambda each: each.name
+)
 def test_upsert_of_one_dimension(spark, odd, odd_dir, warehouse, table):
     result = JOBS[f"upsert_{table.name}"](spark, odd_dir, warehouse.root.path)
     expected = OneByOneStar(odd).load(odd["topic_messages"])
     assert_same_star(warehouse.snapshot(), expected, odd, [table])
-    stored = {row[table.key.name]: row for row in odd[table.name]}
+    stored = {row[table.key]: row for row in odd[table.name]}
     outcomes = [
         (key, stored[key][table.id], "unchanged" if stored[key] == row else "updated")
         if key in stored
         else (key, None, "inserted")
         for key, row in expected.tables[table.name].items()
     ]
-    assert_same_rows(result.select(table.key.name, "stored_id", "outcome"), outcomes)
+    assert_same_rows(result.select(table.key, "stored_id", "outcome"), outcomes)
     assert_same_rows(result.select(table.columns), warehouse.snapshot().read(table.name))
 
 
@@ -178,6 +182,6 @@ def test_upsert_of_products_settles_suppliers_first(spark, odd, odd_dir, warehou
 
 def test_reports_read_a_loaded_warehouse(spark, topic, deliver, warehouse, progress):
     deliver(topic_rows([sale(1), sale(2, store_name=" Paw Stop")]), batches=2)
-    load_topic(topic, warehouse, progress)
+    load_stream(topic.stream(), warehouse, progress)
     [store] = JOBS["store_sales_report"](spark, warehouse.root.path).collect()
     assert (store.store_name, store.facts, store.revenue) == (" Paw Stop", 2, 10)

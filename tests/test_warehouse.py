@@ -89,7 +89,7 @@ def test_working_tables_lie_in_the_shared_folder(spark):
 def test_temporary_tables_are_removed_also_when_threads_made_them(spark):
     lasting = materialize(spark.range(1))
     with temporary_tables(spark):
-        [temporary] = side_by_side(spark, materialize, [spark.range(1)])
+        [temporary] = side_by_side(spark, lambda: materialize(spark.range(1)))
     assert not Location(spark, temporary.inputFiles()[0]).exists()
     assert lasting.count() == 1
 

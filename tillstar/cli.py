@@ -9,13 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillstar.jobs import JOBS, JOBS_BY_SUBJECT
-from tillstar.plans.loading import load_csv_folder
+from tillstar.plans.loading import load_csv_files
 from tillstar.plans.maintenance import compact_facts
-from tillstar.plans.publishing import publish_folder, sent_report
+from tillstar.plans.publishing import publish_files, sent_report
 from tillstar.plans.star import set_up_star
 from tillstar.quality.counts import facts_per_file, table_counts
 from tillstar.session import build_session
-from tillstar.sources.csv_folder import CsvFolder
+from tillstar.sources.csv_folder import read_csv_folder
 from tillstar.sources.tables import Tables
 from tillstar.sources.targets import open_target
 from tillstar.sources.topics import open_topic
@@ -60,9 +60,9 @@ def init(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send every record of a CSV folder to the topic."""
-    files = CsvFolder(spark, args.data)
-    publish_folder(files, open_topic(spark, args.topic), args.pace)
-    sent_report(files.record_counts()).show(args.show, truncate=False)
+    files = read_csv_folder(spark, args.data)
+    publish_files(files, open_topic(spark, args.topic), args.pace)
+    sent_report(files.index).orderBy("source_file").show(args.show, truncate=False)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -73,13 +73,13 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the star."""
-    job = star_load.load_topic_strictly if args.strict else star_load.load_topic
-    job(open_topic(spark, args.topic), open_target(spark, args.star), _progress(args))
+    job = star_load.load_stream_strictly if args.strict else star_load.load_stream
+    job(open_topic(spark, args.topic).stream(), open_target(spark, args.star), _progress(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV folder straight into the star, and check the load."""
-    load_csv_folder(CsvFolder(spark, args.data), open_target(spark, args.star))
+    load_csv_files(read_csv_folder(spark, args.data), open_target(spark, args.star))
     check(spark, args)
 
 
@@ -93,13 +93,14 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the topic."""
     target = Warehouse(spark, args.warehouse)
-    LIVE_TABLES[args.table](open_topic(spark, args.topic), target, _progress(args))
+    LIVE_TABLES[args.table](open_topic(spark, args.topic).stream(), target, _progress(args))
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Append the sales of the topic whose totals are far off the stored list prices."""
+    messages = open_topic(spark, args.topic).stream()
     star = open_target(spark, args.star).snapshot()
-    monitors.monitor_prices(open_topic(spark, args.topic), star, args.alerts, _progress(args))
+    monitors.monitor_prices(messages, star, args.alerts, _progress(args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:

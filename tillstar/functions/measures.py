@@ -39,6 +39,11 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))
 
 
+def mean(column: str) -> Column:
+    """The mean of a decimal column as a double; ``avg`` would cut it off after six places."""
+    return ratio(F.sum(column), F.count(column))
+
+
 def month_label(date: str) -> Column:
     """The month of a date as ``yyyy-MM``, or ``unknown`` without one."""
     return F.ifnull(F.substring(F.col(date).cast("string"), 1, 7), F.lit("unknown"))

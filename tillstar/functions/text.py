@@ -22,17 +22,17 @@ def comparable(text: Column | str) -> Column:
     return F.nullif(F.translate(stripped(text), ascii_uppercase, ascii_lowercase), F.lit(""))
 
 
-def key_pieces(fields: Iterable[str]) -> Column:
+def key_pieces(fields: Iterable[Column | str]) -> Column:
     """The array of stripped fields that identifies a member."""
     return F.array(*map(stripped, fields))
 
 
-def key_text(fields: Iterable[str]) -> Column:
+def key_text(fields: Iterable[Column | str]) -> Column:
     """The stripped fields joined by ``|``. A ``|`` inside a field is not escaped."""
     return F.concat_ws(KEY_SEPARATOR, *map(stripped, fields))
 
 
-def hash_key(fields: Iterable[str]) -> Column:
+def hash_key(fields: Iterable[Column | str]) -> Column:
     """The MD5 hex digest that serves as natural key of a member without an identifier."""
     return F.md5(key_text(fields))
 

@@ -3,9 +3,16 @@
 Each takes ``(spark, tables_dir)`` and returns a DataFrame. Those that write also take ``output``.
 """
 
-from tillstar.models import demand, pet_type, recommendations, repeat_purchase, sale_totals, segments
+from tillstar.models import (
+    demand,
+    pet_type,
+    recommendations,
+    repeat_purchase,
+    sale_totals,
+    segments,
+)
 from tillstar.plans import history, identity, loading, maintenance, messages, publishing, upserts
-from tillstar.quality import constraints, counts, load_audits, profiles
+from tillstar.quality import constraints, counts, load_audits, member_audits, profiles
 from tillstar.reports import baskets, customers, estimates, partners, products, trends
 from tillstar.streaming import csv_feed, drills, live_tables, monitors, star_load
 
@@ -60,9 +67,9 @@ JOBS_BY_SUBJECT = {
         load_audits.reconcile_sent_loaded,
         load_audits.conflicting_events,
         load_audits.redelivered_file_diff,
-        load_audits.hash_key_collisions,
-        load_audits.null_overwrite_audit,
-        load_audits.customer_email_variants,
+        member_audits.hash_key_collisions,
+        member_audits.null_overwrite_audit,
+        member_audits.customer_email_variants,
         profiles.csv_column_profile,
         profiles.message_schema_drift,
         profiles.approx_dimension_sizes,

@@ -4,7 +4,8 @@ import logging
 from uuid import uuid4
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators.star_joins import Star, sales_with
 from tillstar.sources.warehouse import Transaction, Warehouse
@@ -15,21 +16,41 @@ log = logging.getLogger(__name__)
 METRICS = "metrics"
 MODELS = "models"
 
+HOLD_OUT_EVERY = 5
 
-def split_of(row_id: str, label: str = "true") -> str:
-    """``unknown`` without a label, else ``test`` for every fifth id and ``train`` for the rest."""
-    return f"CASE WHEN {label} IS NULL THEN 'unknown' WHEN {row_id} % 5 = 0 THEN 'test' ELSE 'train' END"
+
+def split_of(row_id: str, label: str) -> Column:
+    """The ``split``: ``unknown`` without a label, ``test`` for every fifth id, else ``train``."""
+    return (
+        F.when(F.isnull(label), "unknown")
+        .when(F.col(row_id) % HOLD_OUT_EVERY == 0, "test")
+        .otherwise("train")
+        .alias("split")
+    )
+
+
+def training_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split") == "train")
+
+
+def held_out_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("split") == "test")
+
+
+def share_of(condition: Column) -> Column:
+    """The aggregate share of the rows that meet a condition."""
+    return F.avg(condition.cast("int"))
 
 
 def customer_sales(star: Star) -> DataFrame:
     """The facts that have a customer and a date, with that date as a ``day`` number."""
-    sales = sales_with(star, "sale_date", how="inner").where("customer_id IS NOT NULL")
-    return sales.selectExpr("*", "unix_date(sale_date) AS day")
+    sales = sales_with(star, "sale_date", how="inner").where(F.isnotnull("customer_id"))
+    return sales.withColumn("day", F.unix_date("sale_date"))
 
 
-def last_day(sales: DataFrame) -> int:
-    """The highest ``day``, or 0 if there are no sales."""
-    return sales.selectExpr("coalesce(max(day), 0)").first()[0]
+def last_day() -> Column:
+    """The aggregate highest ``day``, 0 if there are no sales."""
+    return F.zeroifnull(F.max("day"))
 
 
 def commit_with_metrics(transaction: Transaction, name: str, metrics: dict) -> None:

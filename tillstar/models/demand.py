@@ -1,14 +1,14 @@
 """A four-week forecast of daily units per category."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import UNITS
-from tillstar.models.common import commit_with_metrics
-from tillstar.operators.groups import summarize
-from tillstar.operators.star_joins import sales_with
+from tillstar.functions.measures import total_units
+from tillstar.models.common import commit_with_metrics, last_day
+from tillstar.operators.star_joins import sales_with, with_figures
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize_and_measure
 
 FORECAST = "category_demand"
 HORIZON_DAYS = 28
@@ -28,28 +28,29 @@ def forecast_category_demand(
     shared out. The result is kept as ``category_demand``, with its squared error beside that of
     always forecasting the category's mean.
     """
-    sales = sales_with(Tables(spark, tables_dir), "sale_date", "product_category", how="inner")
-    daily = materialize(
-        summarize(
-            sales.where("product_category IS NOT NULL"),
-            ["product_category AS category", "unix_date(sale_date) AS day"],
-            units=UNITS,
-        )
-    )
-    first, last = daily.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
-    forecast = forecast_units(daily, first, last - HORIZON_DAYS + 1)
-    tested = forecast.join(daily, ["category", "day"], "left").selectExpr(
-        "category",
-        "date_from_unix_date(day) AS sale_date",
-        "coalesce(units, 0) AS actual_units",
-        "forecast_units",
-        "mean_units",
+    daily, days = materialize_and_measure(
+        sales_with(Tables(spark, tables_dir), "sale_date", "product_category", how="inner")
+        .where(F.isnotnull("product_category"))
+        .groupBy(F.col("product_category").alias("category"), F.unix_date("sale_date").alias("day"))
+        .agg(total_units()),
+        first=F.zeroifnull(F.min("day")),
+        last=last_day(),
     )
+    forecast = forecast_units(daily, days["first"], days["last"] - HORIZON_DAYS + 1)
     transaction = output_warehouse(spark, output).begin()
-    tested = transaction.replace(FORECAST, tested)
-    errors = tested.selectExpr(
-        "sum(pow(actual_units - forecast_units, 2)) AS squared_error",
-        "sum(pow(actual_units - mean_units, 2)) AS baseline_squared_error",
+    tested = transaction.replace(
+        FORECAST,
+        with_figures(forecast, daily, "category", "day").select(
+            "category",
+            F.date_from_unix_date("day").alias("sale_date"),
+            F.col("units").alias("actual_units"),
+            "forecast_units",
+            "mean_units",
+        ),
+    )
+    errors = tested.agg(
+        F.sum((tested.actual_units - tested.forecast_units) ** 2).alias("squared_error"),
+        F.sum((tested.actual_units - tested.mean_units) ** 2).alias("baseline_squared_error"),
     )
     commit_with_metrics(transaction, FORECAST, errors.first().asDict())
     return tested.drop("mean_units")
@@ -61,43 +62,46 @@ def forecast_units(daily: DataFrame, first: int, start: int) -> DataFrame:
     The shop's total is its recent level, times the rise that the same weeks saw a year before,
     times the weekday's weight. A category gets its share of the last half year.
     """
-    history = daily.where(f"day < {start}")
+    history = daily.where(F.col("day") < start)
     known_days = max(start - first, 1)
     year_ago = start - _YEAR_DAYS
-
-    def units_from(day: int, days: int) -> str:
-        return f"double(coalesce(sum(units) FILTER (WHERE day >= {day} AND day < {day + days}), 0))"
-
-    weekdays = (f"coalesce(sum(units) FILTER (WHERE pmod(day, 7) = {each}), 0)" for each in range(7))
-    recent, half_year, lead_up, season, by_weekday = history.selectExpr(
-        units_from(start - _LEVEL_DAYS, _LEVEL_DAYS),
-        units_from(start - _SHARE_DAYS, _SHARE_DAYS),
-        units_from(year_ago - _LEVEL_DAYS, _LEVEL_DAYS),
-        units_from(year_ago, HORIZON_DAYS),
-        f"array({', '.join(weekdays)})",
+    weekday = F.pmod("day", F.lit(7))
+    half_year_units = _units_between(start - _SHARE_DAYS, start)
+    recent, half_year, lead_up, season, by_weekday = history.agg(
+        _units_between(start - _LEVEL_DAYS, start),
+        half_year_units,
+        _units_between(year_ago - _LEVEL_DAYS, year_ago),
+        _units_between(year_ago, year_ago + HORIZON_DAYS),
+        F.array(*(_units_where(weekday == each) for each in range(7))),
     ).first()
+
     level = recent / min(_LEVEL_DAYS, known_days)
     if first <= year_ago - _LEVEL_DAYS and min(lead_up, season) > 0:
         # One year is thin evidence, so only the square root of its rise is trusted.
         level *= ((season / HORIZON_DAYS) / (lead_up / _LEVEL_DAYS)) ** 0.5
-    per_unit = level / half_year if half_year > 0 else 0.0
-    weights = ", ".join(f"{weight!r}D" for weight in _weekday_weights(by_weekday, first, start))
-
-    categories = summarize(
-        history,
-        ["category"],
-        level=f"{units_from(start - _SHARE_DAYS, _SHARE_DAYS)} * {per_unit!r}D",
-        mean_units=f"sum(units) / {known_days}",
-    )
-    days = f"explode(sequence({start}, {start + HORIZON_DAYS - 1})) AS day"
-    return categories.selectExpr("*", days).selectExpr(
-        "category",
-        "day",
-        f"greatest(level * array({weights})[pmod(day, 7)], 0D) AS forecast_units",
-        "mean_units",
+    level_per_unit = level / half_year if half_year > 0 else 0.0
+    weight = F.lit(_weekday_weights(by_weekday, first, start))[weekday]
+    return (
+        history.groupBy("category")
+        .agg(
+            (half_year_units * level_per_unit).alias("level"),
+            (F.sum("units") / known_days).alias("mean_units"),
+        )
+        .withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(start + HORIZON_DAYS - 1))))
+        .withColumn("forecast_units", F.greatest(F.col("level") * weight, F.lit(0.0)))
+        .drop("level")
     )
 
 
+def _units_between(start: int, end: int) -> Column:
+    """The units from day ``start`` up to, but not including, day ``end``."""
+    return _units_where(F.col("day").between(start, end - 1))
+
+
+def _units_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("units"))))
+
+
 def _weekday_weights(units: list[int], first: int, end: int) -> list[float]:
     """Each weekday's mean units relative to those of the average day; all 1 without a full week."""
     occurrences = [len(range(first + (weekday - first) % 7, end, 7)) for weekday in range(7)]

@@ -6,8 +6,7 @@ from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.models.common import save_model, split_of
-from tillstar.operators.groups import summarize
+from tillstar.models.common import held_out_rows, save_model, share_of, split_of, training_rows
 from tillstar.operators.star_joins import Star, sales_with, with_members
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
@@ -29,30 +28,25 @@ def predict_pet_type(spark: SparkSession, tables_dir: str, output: str | None =
     """
     star = Tables(spark, tables_dir)
     customers = materialize(
-        with_members(purchase_words(star), star, "customer_pet_type", how="inner").selectExpr(
-            "customer_id",
-            f"{split_of('customer_id', 'customer_pet_type')} AS split",
-            "customer_pet_type AS pet_type",
-            "words",
-        )
+        with_members(purchase_words(star), star, "customer_pet_type", how="inner")
+        .withColumnRenamed("customer_pet_type", "pet_type")
+        .select("customer_id", split_of("customer_id", "pet_type"), "pet_type", "words")
     )
-    train = customers.where("split = 'train'")
+    train = training_rows(customers)
     by_frequency = train.groupBy("pet_type").count().orderBy(F.desc("count"), "pet_type")
     labels = [row.pet_type for row in by_frequency.take(_LABELS)]
     if not labels:
-        return customers.drop("words").selectExpr("*", "string(NULL) AS predicted_pet_type")
+        return customers.drop("words").withColumn("predicted_pet_type", F.lit(None).cast("string"))
 
     model = _fit(train, labels)
-    predicted = model.transform(customers).select(
-        "customer_id", "split", "pet_type", "predicted_pet_type"
-    )
-    metrics = predicted.where("split = 'test'").select(
-        F.expr("count(*) AS test_rows"),
-        F.expr("avg(int(pet_type = predicted_pet_type)) AS accuracy"),
-        F.avg((F.col("pet_type") == labels[0]).cast("int")).alias("baseline_accuracy"),
+    predicted = model.transform(customers)
+    metrics = held_out_rows(predicted).agg(
+        F.count("*").alias("test_rows"),
+        share_of(F.col("pet_type") == F.col("predicted_pet_type")).alias("accuracy"),
+        share_of(F.col("pet_type") == labels[0]).alias("baseline_accuracy"),
     )
     save_model(output_warehouse(spark, output), MODEL, model, metrics.first().asDict())
-    return predicted
+    return predicted.select("customer_id", "split", "pet_type", "predicted_pet_type")
 
 
 def purchase_words(star: Star) -> DataFrame:
@@ -60,11 +54,16 @@ def purchase_words(star: Star) -> DataFrame:
 
     Repeats grow with the logarithm of the purchases, which keeps a catch-all account's list short.
     """
-    sales = sales_with(star, "product_category", how="inner").where("product_category IS NOT NULL")
-    word = f"pmod(xxhash64(product_category), {_CATEGORY_BUCKETS}) AS word"
-    counts = summarize(sales, ["customer_id", word], purchases="count(*)")
-    repeated = "array_repeat(string(word), int(1 + log2(purchases)))"
-    return summarize(counts, ["customer_id"], words=f"flatten(collect_list({repeated}))")
+    word = F.pmod(F.xxhash64("product_category"), F.lit(_CATEGORY_BUCKETS)).alias("word")
+    repeated = F.array_repeat(F.col("word").cast("string"), (1 + F.log2("count")).cast("int"))
+    return (
+        sales_with(star, "product_category", how="inner")
+        .where(F.isnotnull("product_category"))
+        .groupBy("customer_id", word)
+        .count()
+        .groupBy("customer_id")
+        .agg(F.flatten(F.collect_list(repeated)).alias("words"))
+    )
 
 
 def _fit(train: DataFrame, labels: list[str]) -> PipelineModel:
@@ -74,4 +73,4 @@ def _fit(train: DataFrame, labels: list[str]) -> PipelineModel:
         NaiveBayes(modelType="multinomial"),
         IndexToString(inputCol="prediction", outputCol="predicted_pet_type", labels=labels),
     ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", label).where("label >= 0"))
+    return Pipeline(stages=stages).fit(train.withColumn("label", label).where(label >= 0))

@@ -6,21 +6,23 @@ sums that grow linearly with the purchases: no customer is scored against the wh
 pairs of products are formed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.models.common import commit_with_metrics, customer_sales, last_day
-from tillstar.operators.groups import summarize
+from tillstar.models.common import commit_with_metrics, customer_sales, last_day, share_of
 from tillstar.operators.ordered import in_order, number_rows
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize, materialize_and_measure
 
 RECOMMENDATIONS = "product_recommendations"
 PER_CUSTOMER = 10
 HOLD_OUT_DAYS = 90
 TASTE_GROUPS = 16
 
+_PURCHASE = ["customer_id", "product_id"]
 # A product counts as having this many more buyers, spread evenly, when it is used as evidence.
 _PRIOR_BUYERS = 4
 # How much of its popularity among all customers a product brings to every group's ranking.
@@ -37,13 +39,16 @@ def product_recommendations(
     The last 90 days are held out. The table is kept as ``product_recommendations``, with the share
     of returning customers who then bought a recommended product, beside that for best sellers.
     """
-    sales = customer_sales(Tables(spark, tables_dir)).where("product_id IS NOT NULL")
-    pairs = materialize(
-        summarize(sales, ["customer_id", "product_id"], first_day="min(day)", day="max(day)")
+    pairs, days = materialize_and_measure(
+        customer_sales(Tables(spark, tables_dir))
+        .where(F.isnotnull("product_id"))
+        .groupBy(_PURCHASE)
+        .agg(F.min("day").alias("first_day"), F.max("day").alias("day")),
+        last=last_day(),
     )
-    cutoff = last_day(pairs) - HOLD_OUT_DAYS
-    purchases = pairs.where(f"first_day <= {cutoff}").select("customer_id", "product_id")
-    later = pairs.where(f"day > {cutoff}").select("customer_id", "product_id")
+    cutoff = days["last"] - HOLD_OUT_DAYS
+    purchases = pairs.where(F.col("first_day") <= cutoff).select(_PURCHASE)
+    later = pairs.where(F.col("day") > cutoff).select(_PURCHASE)
 
     offers = materialize(recommend(purchases))
     transaction = output_warehouse(spark, output).begin()
@@ -54,29 +59,27 @@ def product_recommendations(
 
 def recommend(purchases: DataFrame) -> DataFrame:
     """Two lists per customer from distinct purchases: the ``personal`` one and the best sellers."""
-    products = materialize(summarize(purchases, ["product_id"], buyers="count(*)"))
-    best = products.orderBy(F.desc("buyers"), "product_id").take(TASTE_GROUPS)
+    products, measured = materialize_and_measure(
+        purchases.groupBy("product_id").count(), products=F.count("*")
+    )
+    best = products.orderBy(F.desc("count"), "product_id").take(TASTE_GROUPS)
     customers = materialize(_taste_groups(purchases, [row.product_id for row in best] or [0]))
 
     # The group after the last taste group stands for everybody and gives the best sellers.
     everybody = len(best)
     scores = _group_scores(purchases, customers, everybody)
     ranking = number_rows(in_order(scores, "taste", F.desc("score"), "product_id"), "entry")
-    askers = customers.selectExpr(
-        "customer_id", "bought", f"explode(array(taste, {everybody})) AS taste"
-    )
-    unbought = (
-        _entries_to_try(askers, products.count())
+    askers = customers.withColumn("taste", F.explode(F.array("taste", F.lit(everybody))))
+    best_first = Window.partitionBy("customer_id", "taste").orderBy("entry")
+    return (
+        _entries_to_try(askers, measured["products"])
         .join(ranking, "entry")
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .join(purchases, _PURCHASE, "left_anti")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= PER_CUSTOMER)
+        .withColumn("personal", F.col("taste") != everybody)
+        .select("customer_id", "place", "product_id", "score", "personal")
     )
-    return unbought.selectExpr(
-        "customer_id",
-        "row_number() OVER (PARTITION BY customer_id, taste ORDER BY entry) AS place",
-        "product_id",
-        "score",
-        f"taste != {everybody} AS personal",
-    ).where(f"place <= {PER_CUSTOMER}")
 
 
 def _taste_groups(purchases: DataFrame, seeds: list[int]) -> DataFrame:
@@ -85,42 +88,47 @@ def _taste_groups(purchases: DataFrame, seeds: list[int]) -> DataFrame:
     This is a step of expectation maximisation for a mixture model. A customer's own weight is left
     out of the evidence, or rare products would merely echo the seed that they started from.
     """
-    groups = range(len(seeds))
-    seed_purchases = purchases.where(f"product_id IN ({', '.join(map(str, seeds))})")
-    shares = {f"own_{no}": f"avg(int(product_id = {seed}))" for no, seed in enumerate(seeds)}
-    seeded = materialize(summarize(seed_purchases, ["customer_id"], **shares))
-    weighted = purchases.join(seeded, "customer_id", "left").fillna(0.0, list(shares))
-    sums = {f"all_{no}": f"sum(own_{no})" for no in groups}
-    evidence = materialize(summarize(weighted, ["product_id"], **sums))
-    masses = evidence.selectExpr(*(f"coalesce(sum({name}), 1D)" for name in sums)).first()
-
-    fits = []
-    for no, mass in enumerate(masses):
-        prior = f"{mass / sum(masses)!r}D"
-        others = f"greatest(all_{no} - own_{no}, 0)"
-        fits.append(f"round(log({prior}) + sum(log({others} / {prior} + {_PRIOR_BUYERS})), 6)")
-    return summarize(
-        weighted.join(evidence, "product_id"),
-        ["customer_id"],
-        bought="count(*)",
-        fits=f"array({', '.join(fits)})",
-    ).selectExpr("customer_id", "bought", "int(array_position(fits, array_max(fits))) - 1 AS taste")
+    product, groups = F.col("product_id"), range(len(seeds))
+    seeded = materialize(
+        purchases.where(product.isin(seeds))
+        .groupBy("customer_id")
+        .agg(*(share_of(product == seed).alias(f"own_{no}") for no, seed in enumerate(seeds)))
+    )
+    weighted = purchases.join(seeded, "customer_id", "left").fillna(0.0, seeded.columns[1:])
+    evidence, masses = materialize_and_measure(
+        weighted.groupBy(product).agg(*(F.sum(f"own_{no}").alias(f"all_{no}") for no in groups)),
+        **{f"all_{no}": F.ifnull(F.sum(f"all_{no}"), F.lit(1.0)) for no in groups},
+    )
+
+    def log_likelihood(no: int) -> Column:
+        prior = masses[f"all_{no}"] / sum(masses.values())
+        others = F.greatest(F.col(f"all_{no}") - F.col(f"own_{no}"), F.lit(0))
+        return F.round(math.log(prior) + F.sum(F.log(others / prior + _PRIOR_BUYERS)), 6)
+
+    best_fit = F.array_position("fits", F.array_max("fits")).cast("int") - 1
+    return (
+        weighted.join(evidence, "product_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("bought"), F.array(*map(log_likelihood, groups)).alias("fits"))
+        .select("customer_id", "bought", best_fit.alias("taste"))
+    )
 
 
 def _group_scores(purchases: DataFrame, customers: DataFrame, groups: int) -> DataFrame:
-    """Each product's ``score`` per group: its buyers there, scaled up, plus some of all its buyers."""
-    sizes = dict(summarize(customers, ["taste"], purchases="sum(bought)").collect())
-    scales = [sum(sizes.values()) / sizes.get(no, 1) for no in range(groups)]
-    scores = [
-        f"count_if(taste = {no}) * {scale!r}D + count(*) * {_POPULARITY_WEIGHT}D"
-        for no, scale in enumerate(scales)
-    ]
-    per_product = summarize(
-        purchases.join(customers, "customer_id"),
-        ["product_id"],
-        scores=f"array({', '.join([*scores, 'double(count(*))'])})",
+    """Each product's ``score`` per group: its buyers there, scaled up, plus some of all buyers."""
+    sizes = dict(customers.groupBy("taste").sum("bought").collect())
+    buyers = F.count("*").cast("double")
+    scores = (
+        F.count_if(F.col("taste") == no) * (sum(sizes.values()) / sizes.get(no, 1))
+        + buyers * _POPULARITY_WEIGHT
+        for no in range(groups)
+    )
+    return (
+        purchases.join(customers, "customer_id")
+        .groupBy("product_id")
+        .agg(F.array(*scores, buyers).alias("scores"))
+        .select("product_id", F.posexplode("scores").alias("taste", "score"))
     )
-    return per_product.selectExpr("product_id", "posexplode(scores) AS (taste, score)")
 
 
 def _entries_to_try(askers: DataFrame, products: int) -> DataFrame:
@@ -128,32 +136,26 @@ def _entries_to_try(askers: DataFrame, products: int) -> DataFrame:
 
     Someone who bought ``n`` products finds ten others within the first ``n + 10`` of their group.
     """
-    spans = askers.selectExpr(
-        "customer_id",
-        f"bigint(taste) * {products} + 1 AS top",
-        f"bigint(taste) * {products} + least(bought + {PER_CUSTOMER}, {products}) AS bottom",
-    )
+    before_group = F.col("taste").cast("bigint") * products
+    bottom = before_group + F.least(F.col("bought") + PER_CUSTOMER, F.lit(products))
+    starts = F.sequence(before_group + 1, bottom, F.lit(_STRETCH))
+    stretch = F.sequence("start", F.least(F.col("start") + (_STRETCH - 1), "bottom"))
     return (
-        spans.selectExpr("*", f"explode(sequence(top, bottom, {_STRETCH})) AS start")
+        askers.select("customer_id", bottom.alias("bottom"), F.explode(starts).alias("start"))
         .repartition("customer_id", "start")
-        .selectExpr(
-            "customer_id",
-            f"explode(sequence(start, least(start + {_STRETCH - 1}, bottom))) AS entry",
-        )
+        .select("customer_id", F.explode(stretch).alias("entry"))
     )
 
 
 def _hit_rates(offers: DataFrame, purchases: DataFrame, later: DataFrame) -> dict:
-    outcomes = summarize(
-        later.join(offers, ["customer_id", "product_id"], "left"),
-        ["customer_id"],
-        hit="count_if(personal) > 0",
-        baseline_hit="count_if(NOT personal) > 0",
+    outcomes = (
+        later.join(offers, _PURCHASE, "left")
+        .groupBy("customer_id")
+        .agg(F.count_if("personal").alias("hits"), F.count_if(~F.col("personal")).alias("baseline"))
     )
-    returning = outcomes.join(purchases.select("customer_id").distinct(), "customer_id")
-    rates = returning.selectExpr(
-        "count(*) AS returning_customers",
-        "avg(int(hit)) AS hit_rate",
-        "avg(int(baseline_hit)) AS baseline_hit_rate",
+    rates = outcomes.join(purchases.select("customer_id").distinct(), "customer_id").agg(
+        F.count("*").alias("returning_customers"),
+        share_of(F.col("hits") > 0).alias("hit_rate"),
+        share_of(F.col("baseline") > 0).alias("baseline_hit_rate"),
     )
     return rates.first().asDict()

@@ -1,14 +1,20 @@
 """How likely a customer is to buy again soon."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.models.common import customer_sales, last_day, save_model, split_of
-from tillstar.operators.groups import summarize
+from tillstar.models.common import (
+    customer_sales,
+    held_out_rows,
+    last_day,
+    save_model,
+    split_of,
+    training_rows,
+)
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
 from tillstar.sources.workspace import materialize
@@ -16,17 +22,6 @@ from tillstar.sources.workspace import materialize
 MODEL = "repeat_purchase"
 HORIZON_DAYS = 90
 
-# Aggregates over a customer's purchase days; ``age`` is null for the days after the cutoff.
-_FEATURES = {
-    "recency": "log1p(min(age))",
-    "idle_years": "min(age) / 365",
-    "tenure": "log(30 + max(age))",
-    "visits": "log(count(age))",
-    "visits_in_quarter": "log1p(count_if(age < 90))",
-    "visits_in_year": "log1p(count_if(age < 365))",
-    "missed_visits": "log1p(min(age) * count(age) / (30 + max(age)))",
-}
-
 
 def predict_repeat_purchase(
     spark: SparkSession, tables_dir: str, output: str | None = None
@@ -37,30 +32,64 @@ def predict_repeat_purchase(
     fifth customer is held out; the area under their ROC curve is saved with the model.
     """
     sales = customer_sales(Tables(spark, tables_dir))
-    histories = purchase_histories(sales, last_day(sales) - HORIZON_DAYS)
-    customers = materialize(histories).selectExpr(
-        "*", f"{split_of('customer_id')} AS split", "double(bought_again) AS label"
+    cutoff = sales.agg(last_day()).first()[0] - HORIZON_DAYS
+    customers = materialize(purchase_histories(sales, cutoff)).withColumns(
+        {
+            "split": split_of("customer_id", "bought_again"),
+            "label": F.col("bought_again").cast("double"),
+        }
     )
-    columns = ["customer_id", "split", "bought_again"]
-    train = customers.where("split = 'train'")
+    columns = ["customer_id", "split", "bought_again", "probability"]
+    train = training_rows(customers)
     if train.isEmpty():
-        return customers.selectExpr(*columns, "0.5D AS probability")
+        return customers.withColumn("probability", F.lit(0.5)).select(columns)
 
     stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(probabilityCol="chances", regParam=0.01, maxIter=25, tol=1e-4),
+        VectorAssembler(inputCols=list(_features()), outputCol="features"),
+        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(train)
-    scored = model.transform(customers).withColumn("probability", vector_to_array("chances")[1])
+    scored = customers.withColumn("probability", repeat_probability(model))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    metrics = {"area_under_roc": evaluator.evaluate(scored.where("split = 'test'"))}
+    metrics = {"area_under_roc": evaluator.evaluate(held_out_rows(scored))}
     save_model(output_warehouse(spark, output), MODEL, model, metrics)
-    return scored.select(*columns, "probability")
+    return scored.select(columns)
+
+
+def repeat_probability(model: PipelineModel) -> Column:
+    """A fitted or loaded model as a plain expression over ``purchase_histories``."""
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    log_odds = sum(F.col(feature) * weight for feature, weight in weights) + regression.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def purchase_histories(sales: DataFrame, cutoff: int) -> DataFrame:
     """The model's input per customer known on day ``cutoff``, and whether they ``bought_again``."""
-    days = sales.select("customer_id", "day").distinct()
-    aged = days.selectExpr("customer_id", f"if(day <= {cutoff}, {cutoff} - day, NULL) AS age")
-    histories = summarize(aged, ["customer_id"], bought_again="max(age IS NULL)", **_FEATURES)
-    return histories.where("recency IS NOT NULL")
+    day = F.col("day")
+    features = (feature.alias(name) for name, feature in _features().items())
+    return (
+        sales.select("customer_id", "day")
+        .distinct()
+        .withColumn("age", F.when(day <= cutoff, cutoff - day))
+        .groupBy("customer_id")
+        .agg((F.max(day) > cutoff).alias("bought_again"), *features)
+        .where(F.isnotnull("recency"))
+    )
+
+
+def _features() -> dict[str, Column]:
+    """Aggregates over a customer's purchase days; ``age`` is null for those after the cutoff."""
+    age = F.col("age")
+    idle_days, visits = F.min(age), F.count(age)
+    # A month is added so that a single recent visit does not look like a daily habit.
+    known_days = F.max(age) + 30
+    return {
+        "recency": F.log1p(idle_days),
+        "idle_years": idle_days / 365,
+        "tenure": F.log(known_days),
+        "visits": F.log(visits),
+        "visits_in_quarter": F.log1p(F.count_if(age < 90)),
+        "visits_in_year": F.log1p(F.count_if(age < 365)),
+        "missed_visits": F.log1p(idle_days * visits / known_days),
+    }

@@ -1,13 +1,13 @@
 """Estimating what a sale came to when its total is missing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import MONEY
-from tillstar.models.common import commit_with_metrics, split_of
-from tillstar.operators.groups import summarize
+from tillstar.functions.measures import money
+from tillstar.models.common import commit_with_metrics, held_out_rows, split_of, training_rows
 from tillstar.operators.star_joins import sales_with
 from tillstar.sources.tables import Tables
-from tillstar.sources.warehouse import Snapshot, output_warehouse
+from tillstar.sources.warehouse import Snapshot, Transaction, output_warehouse
 from tillstar.sources.workspace import materialize
 
 MODEL = "sale_totals"
@@ -15,10 +15,9 @@ MODEL = "sale_totals"
 FACTOR_TABLES = {"sale_month": "price_drift_factors", "quantity_band": "quantity_discount_factors"}
 
 _MIN_EXAMPLES = 3
-_FACTOR_COLUMNS = (
-    "trunc(sale_date, 'month') AS sale_month",
-    "if(sale_quantity < 8, sale_quantity, shiftleft(1, int(log2(sale_quantity)))) AS quantity_band",
-)
+# Smaller quantities are each a band of their own; from here on a band spans a doubling.
+_FIRST_WIDE_BAND = 8
+_MEDIAN_ACCURACY = 1000
 
 
 def estimate_sale_totals(
@@ -30,46 +29,64 @@ def estimate_sale_totals(
     are medians, so coupons and mistyped totals do not pull them. Every fifth complete fact is held
     out; its median error is saved with the factors, beside that of the plain list total.
     """
-    priced = sales_with(Tables(spark, tables_dir), "sale_date", "product_price", how="inner")
+    price, quantity = F.col("product_price"), F.col("sale_quantity")
     sales = materialize(
-        priced.where("sale_quantity > 0 AND product_price > 0").selectExpr(
-            "fact_id",
-            f"{split_of('fact_id', 'sale_total_price')} AS split",
-            f"CAST(product_price * sale_quantity AS {MONEY}) AS list_total",
-            "sale_total_price",
-            "sale_date",
-            "sale_quantity",
-        )
-    )
+        sales_with(Tables(spark, tables_dir), "sale_date", "product_price", how="inner")
+        .where((quantity > 0) & (price > 0))
+        .withColumn("list_total", money(price * quantity))
+        .select("fact_id", "list_total", "sale_total_price", "sale_date", "sale_quantity")
+    ).withColumn("split", split_of("fact_id", "sale_total_price"))
+
     transaction = output_warehouse(spark, output).begin()
-    unexplained = sales.where("split = 'train'").selectExpr(
-        *_FACTOR_COLUMNS, "double(sale_total_price) / double(list_total) AS paid"
-    )
-    for column, table in FACTOR_TABLES.items():
-        medians = summarize(unexplained, [column], factor=_median("paid"), examples="count(paid)")
-        factors = transaction.replace(table, medians.where(f"examples >= {_MIN_EXAMPLES}"))
-        unexplained = unexplained.join(factors, column, "left").selectExpr(
-            *FACTOR_TABLES, "try_divide(paid, coalesce(factor, 1)) AS paid"
-        )
-    estimated = with_estimated_total(sales, transaction).drop("sale_date", "sale_quantity")
-    errors = estimated.where("split = 'test'").selectExpr(
-        "count(*) AS test_rows",
-        f"{_median('abs(estimated_total - sale_total_price)')} AS median_error",
-        f"{_median('abs(double(list_total - sale_total_price))')} AS baseline_median_error",
+    _fit_factors(transaction, training_rows(sales))
+    estimated = with_estimated_total(sales, transaction)
+    paid = F.col("sale_total_price").cast("double")
+    errors = held_out_rows(estimated).agg(
+        F.count("*").alias("test_rows"),
+        _median(F.abs(paid - F.col("estimated_total"))).alias("median_error"),
+        _median(F.abs(paid - F.col("list_total"))).alias("baseline_median_error"),
     )
     commit_with_metrics(transaction, MODEL, errors.first().asDict())
-    return estimated
+    return estimated.select("fact_id", "split", "list_total", "sale_total_price", "estimated_total")
 
 
 def with_estimated_total(sales: DataFrame, model: Snapshot) -> DataFrame:
     """Score rows of ``list_total``, ``sale_date`` and ``sale_quantity`` with the saved factors."""
-    scored = sales.selectExpr("*", *_FACTOR_COLUMNS, "double(list_total) AS estimated_total")
+    scored = _at_list_total(sales)
     for column, table in FACTOR_TABLES.items():
-        scored = scored.join(model.read(table), column, "left").selectExpr(
-            *sales.columns, *FACTOR_TABLES, "estimated_total * coalesce(factor, 1) AS estimated_total"
-        )
+        scored = _corrected(scored, model.read(table), column)
     return scored.drop(*FACTOR_TABLES)
 
 
-def _median(value: str) -> str:
-    return f"percentile_approx({value}, 0.5, 1000)"
+def _fit_factors(transaction: Transaction, sales: DataFrame) -> None:
+    """Each table of factors explains what the tables before it left unexplained."""
+    scored = _at_list_total(sales)
+    unexplained = F.try_divide("sale_total_price", "estimated_total")
+    for column, table in FACTOR_TABLES.items():
+        factors = scored.groupBy(column).agg(
+            F.when(F.count(unexplained) >= _MIN_EXAMPLES, _median(unexplained)).alias("factor")
+        )
+        scored = _corrected(scored, transaction.replace(table, factors.dropna()), column)
+
+
+def _at_list_total(sales: DataFrame) -> DataFrame:
+    """Start the ``estimated_total`` at the list total, and add the columns that factors go by."""
+    quantity = F.col("sale_quantity")
+    power_of_two = F.pow(2.0, F.floor(F.log2(quantity))).cast("int")
+    return sales.withColumns(
+        {
+            "estimated_total": F.col("list_total").cast("double"),
+            "sale_month": F.trunc("sale_date", "month"),
+            "quantity_band": F.when(quantity < _FIRST_WIDE_BAND, quantity).otherwise(power_of_two),
+        }
+    )
+
+
+def _corrected(sales: DataFrame, factors: DataFrame, column: str) -> DataFrame:
+    estimate = F.col("estimated_total") * F.ifnull("factor", F.lit(1.0))
+    joined = sales.join(factors, column, "left")
+    return joined.withColumn("estimated_total", estimate).drop("factor")
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)

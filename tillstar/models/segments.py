@@ -2,22 +2,21 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import REVENUE
+from tillstar.functions.measures import total_revenue
 from tillstar.models.common import customer_sales, last_day, save_model
-from tillstar.operators.groups import summarize
 from tillstar.operators.star_joins import Star
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize_and_measure
 
 MODEL = "customer_segments"
 SEGMENTS = 5
 
-_COORDINATES = ("log1p(recency_days)", "log1p(active_days)", "log1p(greatest(revenue, 0))")
-
 
 def customer_segments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Group the customers into five segments by how recently, how often and how much they buy.
@@ -27,37 +26,35 @@ def customer_segments(spark: SparkSession, tables_dir: str, output: str | None =
     """
     activity = customer_activity(Tables(spark, tables_dir))
     if activity.isEmpty():
-        return activity.selectExpr("*", "0 AS segment")
-    k_means = KMeans(k=SEGMENTS, predictionCol="segment", maxIter=40, tol=0.01, seed=1)
-    model = Pipeline(stages=[_scaling(activity), k_means]).fit(activity)
+        return activity.drop("logarithms").withColumn("segment", F.lit(0))
+    stages = [
+        StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
+        KMeans(k=SEGMENTS, predictionCol="segment", maxIter=40, tol=0.01, seed=1),
+    ]
+    model = Pipeline(stages=stages).fit(activity)
     metrics = {"squared_distances": model.stages[-1].summary.trainingCost}
     save_model(output_warehouse(spark, output), MODEL, model, metrics)
-    return model.transform(activity).drop("features")
+    return model.transform(activity).drop("logarithms", "features")
 
 
 def customer_activity(star: Star) -> DataFrame:
-    """Per customer the days since their last purchase, the days with a purchase, and the revenue."""
-    activity = materialize(
-        summarize(
-            customer_sales(star),
-            ["customer_id"],
-            day="max(day)",
-            active_days="count(DISTINCT day)",
-            revenue=REVENUE,
-        )
-    )
-    return activity.selectExpr(
-        "customer_id", f"{last_day(activity)} - day AS recency_days", "active_days", "revenue"
-    )
+    """Per customer the days since their last purchase, the days with a purchase, and the revenue.
 
-
-def _scaling(activity: DataFrame) -> SQLTransformer:
-    """A stage that gives each coordinate mean 0 and variance 1, or 0 if it is constant."""
-    moments = activity.selectExpr(
-        *(f"array(avg({value}), stddev_pop({value}), max({value}) - min({value}))" for value in _COORDINATES)
-    ).first()
-    scaled = (
-        f"coalesce(({value} - {mean!r}D) / {deviation!r}D, 0D)" if spread else "0D"
-        for value, (mean, deviation, spread) in zip(_COORDINATES, moments)
+    ``logarithms`` is the vector of ``ln(1 + x)`` of the three, with a negative revenue taken as 0.
+    """
+    active_days = F.count_distinct("day").alias("active_days")
+    activity, days = materialize_and_measure(
+        customer_sales(star)
+        .groupBy("customer_id")
+        .agg(last_day().alias("day"), active_days, total_revenue()),
+        last=last_day(),
+    )
+    recency = days["last"] - F.col("day")
+    values = recency, F.col("active_days"), F.greatest("revenue", F.lit(0))
+    return activity.select(
+        "customer_id",
+        recency.alias("recency_days"),
+        "active_days",
+        "revenue",
+        array_to_vector(F.array(*map(F.log1p, values))).alias("logarithms"),
     )
-    return SQLTransformer(statement=f"SELECT *, array({', '.join(scaled)}) AS features FROM __THIS__")

@@ -55,7 +55,7 @@ def _trace_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _settle_blocks(traced: DataFrame) -> DataFrame:
-    """Per block: whether it really ``starts_inside`` quotes, and the records ``begun_before`` it."""
+    """Per block: whether it ``starts_inside`` quotes, and the records ``begun_before`` it."""
     at_end = [f"{name}_{start}" for name in ("open", "begun") for start in _STARTS_IN_QUOTES]
     blocks = traced.groupBy("source_file", "block").agg(
         *(F.max_by(column, "line_no").alias(column) for column in at_end)

@@ -27,11 +27,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Colu
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Give every row aggregates of its group. Null is a key like any other.
 
-    A window would move a whole group to one task. Here the totals are aggregated in parts, written
-    and joined back, a join that Spark either broadcasts or splits where a key is hot.
+    A window would move a whole group to one task. Here the totals are aggregated in parts and
+    joined back, a join that Spark either broadcasts or splits where a key is hot.
     """
     rows = materialize(rows)
-    groups = materialize(rows.groupBy(F.col(key).alias("_group")).agg(*totals))
+    groups = rows.groupBy(F.col(key).alias("_group")).agg(*totals)
     return rows.join(groups, F.equal_null(key, "_group")).drop("_group")
 
 
@@ -47,6 +47,13 @@ def narrowed_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return stored.join(wanted.distinct(), wanted.columns, "left_semi")
 
 
+def first_unseen(rows: DataFrame, seen: DataFrame, order: str) -> DataFrame:
+    """The first row of each key that is not in ``seen``, whose columns are the key."""
+    keys = seen.columns
+    repeats = narrowed_to(seen, rows.select(keys))
+    return first_per_key(rows, keys, order).join(repeats, keys, "left_anti")
+
+
 def added_to(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table of sums that ``additions`` touch, with the additions summed in.
 
@@ -70,7 +77,7 @@ def added_to(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) -> Da
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], pick: Callable, order: str, extras: Sequence[Column]
 ) -> DataFrame:
-    """Each task keeps one row per key before the shuffle, so a hot key costs no more than others."""
+    """Each task keeps one row per key before the shuffle, so a hot key is as cheap as any."""
     others = F.struct(*(column for column in rows.columns if column not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, order).alias("_row"), *extras)
     return picked.select(*("_row.*" if column == "_row" else column for column in picked.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.typed import calendar_parts
-from tillstar.operators.groups import first_per_key, last_per_key, narrowed_to, union_all
+from tillstar.operators.groups import first_unseen, last_per_key, narrowed_to, union_all
 from tillstar.operators.ordered import in_order, number_rows
 from tillstar.operators.star_joins import with_member_ids
 from tillstar.schema import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, StarTable
@@ -141,11 +141,9 @@ def new_facts(
     sales: DataFrame, members: dict[StarTable, DataFrame], stored: DataFrame, new_rows: NewRows
 ) -> DataFrame:
     """A fact for the first sale of each event that is not stored, pointing to its ``members``."""
-    event = FACT_SALES.key_field
     keys = [table.key_field for table in members if table is not DIM_PRODUCT]
     lines = sales.select(*FACT_SALES.message_fields, *keys, "article", "arrival")
-    known = narrowed_to(stored.select(FACT_SALES.key).toDF(event), lines.select(event))
-    absent = first_per_key(lines, [event], "arrival").join(known, event, "left_anti")
-    facts = with_member_ids(absent, members)
+    events = stored.select(FACT_SALES.key).toDF(FACT_SALES.key_field)
+    facts = with_member_ids(first_unseen(lines, events, "arrival"), members)
     columns = new_rows.id, *FACT_SALES.sources.values(), new_rows.created_at
     return facts.select(*columns).toDF(*FACT_SALES.columns)

@@ -19,6 +19,7 @@ from tillstar.schema import (
     NUMBER_TYPES,
     STORE_IDENTITY,
     SUPPLIER_IDENTITY,
+    StarTable,
 )
 
 REQUIRED_FIELDS = ("_event_id", "customer_email", "seller_email", "sale_date")
@@ -71,7 +72,7 @@ def judge(records: DataFrame) -> DataFrame:
 
 
 def field_faults(records: DataFrame) -> DataFrame:
-    """One row per decoded record and faulty ``field``, with the ``reason`` and the field's ``text``.
+    """One row per decoded record and faulty ``field``, with the ``reason`` and its ``text``.
 
     Where ``judge`` stops at the first reason, this lists all that a sender would have to repair.
     """
@@ -124,6 +125,12 @@ def accepted_sales(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame
     return judged_messages(messages, fields).where(F.isnull("reason"))
 
 
+def accepted_members(messages: DataFrame, table: StarTable) -> DataFrame:
+    """``msg_offset`` and the customer or seller of each accepted message, named as in its table."""
+    sales = accepted_sales(messages, table.message_fields)
+    return sales.select("msg_offset", *table.sources.values()).toDF("msg_offset", *table.sources)
+
+
 def keyed_sales(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     """The ``accepted_sales`` with their identifying fields and the keys of ``with_keys``."""
     return with_keys(accepted_sales(messages, (*IDENTITY_FIELDS, *fields)))

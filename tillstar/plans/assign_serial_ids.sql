@@ -14,5 +14,7 @@ WITH numbered AS (
 )
 SELECT table_name, natural_key, min(number) AS serial_id, min(msg_offset) AS first_offset,
     row_number() OVER (PARTITION BY table_name ORDER BY min(number)) AS dense_id
-FROM (UNPIVOT keys ON COLUMNS(* EXCLUDE (number, msg_offset)) INTO NAME table_name VALUE natural_key)
+FROM (
+    UNPIVOT keys ON COLUMNS(* EXCLUDE (number, msg_offset)) INTO NAME table_name VALUE natural_key
+)
 GROUP BY table_name, natural_key

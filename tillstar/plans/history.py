@@ -1,15 +1,17 @@
 """The past that last-write-wins erases from the dimensions, recovered from the messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
 from tillstar.operators.ordered import first_after, in_order, last_before, sum_before
-from tillstar.operators.records import accepted_sales, keyed_sales
+from tillstar.operators.records import accepted_members, keyed_sales
 from tillstar.schema import DIM_CUSTOMER
 from tillstar.sources.tables import read_messages
 from tillstar.sources.warehouse import save_table
 from tillstar.sources.workspace import materialize
 
+CUSTOMER_HISTORY = "customer_history"
+
 
 def customer_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write every version of every customer to ``customer_history``, with its range of offsets.
@@ -17,39 +19,38 @@ def customer_history(spark: SparkSession, tables_dir: str, output: str | None =
     A version ends where the customer's next message differs in any attribute. The last one is
     open-ended and equals the row that a load leaves in the dimension.
     """
-    attributes = ", ".join(f"{each.source} AS {each.name}" for each in DIM_CUSTOMER.attributes)
-    states = accepted_sales(read_messages(spark, tables_dir), DIM_CUSTOMER.fields).selectExpr(
-        "customer_email", "msg_offset", f"struct({attributes}) AS state"
+    customer = [DIM_CUSTOMER.key]
+    states = accepted_members(read_messages(spark, tables_dir), DIM_CUSTOMER).select(
+        *customer, "msg_offset", F.struct(*DIM_CUSTOMER.attributes).alias("state")
     )
-    customer = ["customer_email"]
     line = in_order(materialize(states), *customer, "msg_offset")
-    line = first_after(line, customer, "next", "struct(msg_offset, state)")
-    line = line.selectExpr("*", "if(next.state != state, next.msg_offset, NULL) AS ended_at")
-    line = sum_before(line, customer, "ended", "int(ended_at IS NOT NULL)")
-    versions = summarize(
-        line,
-        ["customer_email", "ended + 1 AS version_no", "state"],
-        from_offset="min(msg_offset)",
-        to_offset="max(ended_at)",
-        messages="count(*)",
+    line = first_after(line, customer, "next", F.struct("msg_offset", "state")).withColumn(
+        "ended_at", F.when(F.col("next.state") != F.col("state"), F.col("next.msg_offset"))
+    )
+    versions = (
+        sum_before(line, customer, "ended_before", F.isnotnull("ended_at").cast("int"))
+        .groupBy(*customer, (F.col("ended_before") + 1).alias("version_no"), "state")
+        .agg(
+            F.min("msg_offset").alias("from_offset"),
+            F.max("ended_at").alias("to_offset"),
+            F.count("*").alias("messages"),
+        )
     )
-    return save_table(versions.selectExpr("* EXCEPT (state)", "state.*"), "customer_history", output)
+    return save_table(versions.select("*", "state.*").drop("state"), CUSTOMER_HISTORY, output)
 
 
 def product_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every message whose list price differs from the last one sent for the same product."""
-    prices = (
-        keyed_sales(read_messages(spark, tables_dir))
-        .where("product_price IS NOT NULL")
-        .selectExpr("product_ref", "msg_offset", "product_price AS price")
-    )
-    line = in_order(materialize(prices), "product_ref", "msg_offset")
-    line = last_before(line, ["product_ref"], "previous", "struct(msg_offset, price)")
-    return line.where("price != previous.price").selectExpr(
+    sales = keyed_sales(read_messages(spark, tables_dir))
+    prices = materialize(sales.select("product_ref", "msg_offset", "product_price").dropna())
+    line = in_order(prices, "product_ref", "msg_offset")
+    line = last_before(line, ["product_ref"], "previous", F.struct("msg_offset", "product_price"))
+    old, new = F.col("previous.product_price"), F.col("product_price")
+    return line.where(new != old).select(
         "msg_offset",
         "product_ref",
-        "previous.msg_offset AS previous_offset",
-        "previous.price AS old_price",
-        "price AS new_price",
-        "try_divide(double(price - previous.price), double(previous.price)) AS change_ratio",
+        F.col("previous.msg_offset").alias("previous_offset"),
+        old.alias("old_price"),
+        new.alias("new_price"),
+        F.try_divide((new - old).cast("double"), old.cast("double")).alias("change_ratio"),
     )

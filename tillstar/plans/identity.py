@@ -1,35 +1,33 @@
 """Reuniting stores and suppliers that the hash key split whenever a phone or e-mail changed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import FACTS, REVENUE, money
+from tillstar.functions.measures import fact_count, total_revenue
 from tillstar.functions.text import comparable
 from tillstar.operators.components import cluster_by_shared_values
-from tillstar.operators.groups import summarize, with_group_totals
-from tillstar.schema import FACT_SALES
+from tillstar.operators.groups import with_group_totals
+from tillstar.operators.star_joins import with_figures
+from tillstar.schema import DIM_STORE, DIM_SUPPLIER, FACT_SALES, StarTable
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
 
 STORE_SURVIVORS = "store_survivors"
 
-_CONTACTS = [comparable("email"), comparable("phone")]
-
 
 def supplier_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster the supplier rows that a shared e-mail or phone connects, through any chain.
 
     A cluster is known by its lowest id and goes by the name of its newest row.
     """
-    suppliers = Tables(spark, tables_dir).read("dim_supplier")
-    clustered = cluster_by_shared_values(suppliers, "supplier_id", _CONTACTS)
+    clustered = _cluster_by_contacts(Tables(spark, tables_dir), DIM_SUPPLIER, "supplier_name")
     return with_group_totals(
-        clustered.select("supplier_id", "supplier_name", "cluster"),
-        ["cluster"],
-        "supplier_id",
-        cluster_id=("min", "supplier_id"),
-        cluster_size=("sum", "1"),
-        newest=("max", "struct(supplier_id, supplier_name)"),
-    ).selectExpr("supplier_id", "cluster_id", "cluster_size", "newest.supplier_name AS current_name")
+        clustered,
+        "cluster",
+        F.min("supplier_id").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        F.max_by("supplier_name", "supplier_id").alias("current_name"),
+    ).drop("cluster", "supplier_name")
 
 
 def merge_split_stores(
@@ -41,37 +39,28 @@ def merge_split_stores(
     ``fact_sales`` in which only ``store_id`` is changed. Gives each survivor's figures.
     """
     star = Tables(spark, tables_dir)
-    clustered = cluster_by_shared_values(star.read("dim_store"), "store_id", _CONTACTS)
-    mapping = with_group_totals(
-        clustered.select("store_id", "store_key", "cluster"),
-        ["cluster"],
-        "store_id",
-        survivor_id=("min", "store_id"),
-    )
+    clustered = _cluster_by_contacts(star, DIM_STORE, "store_key")
+    mapping = with_group_totals(clustered, "cluster", F.min("store_id").alias("survivor_id"))
+
     transaction = output_warehouse(spark, output).begin()
-    survivors = transaction.replace(STORE_SURVIVORS, mapping.drop("cluster")).drop("store_key")
-    facts = star.read("fact_sales").join(survivors, "store_id", "left")
-    repaired = facts.selectExpr(
-        *(
-            "coalesce(survivor_id, store_id) AS store_id" if column == "store_id" else column
-            for column in FACT_SALES.columns
-        )
-    )
-    transaction.replace(FACT_SALES.name, repaired)
+    survivors = transaction.replace(STORE_SURVIVORS, mapping.drop("cluster"))
+    facts = star.read(FACT_SALES.name).join(survivors, "store_id", "left")
+    repaired = facts.withColumn("store_id", F.ifnull("survivor_id", "store_id"))
+    transaction.replace(FACT_SALES.name, repaired.select(FACT_SALES.columns))
     transaction.commit()
 
-    sales = summarize(
-        facts.where("survivor_id IS NOT NULL"),
-        ["survivor_id"],
-        facts=FACTS,
-        moved_facts="count_if(store_id != survivor_id)",
-        customers="count(DISTINCT customer_id)",
-        revenue=REVENUE,
-    )
-    members = summarize(survivors, ["survivor_id"], members="count(*)")
-    return members.join(sales, "survivor_id", "left").selectExpr(
-        "survivor_id AS store_id",
-        "members",
-        *(f"coalesce({name}, 0) AS {name}" for name in ("facts", "moved_facts", "customers")),
-        f"{money('revenue')} AS revenue",
+    members = survivors.groupBy("survivor_id").agg(F.count("*").alias("members"))
+    sales = facts.groupBy("survivor_id").agg(
+        fact_count(),
+        F.count_if(F.col("store_id") != F.col("survivor_id")).alias("moved_facts"),
+        F.count_distinct("customer_id").alias("customers"),
+        total_revenue(),
     )
+    return with_figures(members, sales, "survivor_id").withColumnRenamed("survivor_id", "store_id")
+
+
+def _cluster_by_contacts(star: Tables, table: StarTable, detail: str) -> DataFrame:
+    """The id of each member, one more ``detail`` of it, and its ``cluster``."""
+    contacts = [comparable("email"), comparable("phone")]
+    clustered = cluster_by_shared_values(star.read(table.name), table.id, contacts)
+    return clustered.select(table.id, detail, "cluster")

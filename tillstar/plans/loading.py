@@ -1,42 +1,45 @@
 """Batch loads of the whole star: set-up, the waiting messages, and a backfill from CSV files."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.operators.groups import union_all
 from tillstar.operators.records import judged_records, with_keys
 from tillstar.operators.star_joins import loaded_sales
-from tillstar.plans.star import merge_messages, merge_sales, set_up_star
+from tillstar.plans.star import Batch, merge_messages, merge_sales, set_up_star
 from tillstar.quality.counts import facts_per_file, table_counts
-from tillstar.schema import FOREIGN_KEYS, STAR, StarTable
-from tillstar.sources.csv_folder import CsvFolder
+from tillstar.schema import FACT_SALES, FOREIGN_KEYS, STAR, StarTable
+from tillstar.session import side_by_side
+from tillstar.sources.csv_folder import CsvFiles
 from tillstar.sources.file_archive import restored_folder
-from tillstar.sources.tables import Tables, read_messages
+from tillstar.sources.tables import Tables
 from tillstar.sources.targets import Target
 from tillstar.sources.warehouse import output_warehouse
-from tillstar.sources.workspace import materialize, temporary_tables
+from tillstar.sources.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
 REJECTED_RECORDS = "rejected_records"
 ROWS_LOADED = "rows_loaded"
+# The entry of the saved state that holds the table counts after the last backfill.
+TABLE_COUNTS = "table_counts"
 
 
 def init_star_schema(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Create the seven star tables where absent and copy the rows of an existing star into them.
 
-    Running it again changes nothing. Gives the data dictionary of the resulting star: one row per
-    column with its type, its part in keys and how many rows fill it.
+    The set-up is then repeated, to show that this changes nothing. Gives the data dictionary of
+    the star: one row per column with its type, its part in keys and how many rows fill it.
     """
-    target = output_warehouse(spark, output)
-    set_up_star(target, Tables(spark, tables_dir))
-    version = target.snapshot().version
-    set_up_star(target, Tables(spark, tables_dir))
+    given, target = Tables(spark, tables_dir), output_warehouse(spark, output)
+    set_up_star(target, given)
     star = target.snapshot()
-    if star.version != version:
+    set_up_star(target, given)
+    if target.snapshot().version != star.version:
         raise RuntimeError("a repeated set-up changed the star")
-    return reduce(DataFrame.union, (_describe(table, star.read(table.name)) for table in STAR))
+    return union_all(_describe(table, star.read(table.name)) for table in STAR)
 
 
 def incremental_star_load(
@@ -46,14 +49,13 @@ def incremental_star_load(
 
     Gives every fact after the load with its members' values, and whether the load added it.
     """
-    given = Tables(spark, tables_dir)
-    target = output_warehouse(spark, output)
+    given, target = Tables(spark, tables_dir), output_warehouse(spark, output)
     set_up_star(target, given, copy=False)
-    load_messages(read_messages(spark, tables_dir), target)
-    last_stored = given.read("fact_sales").selectExpr("max(fact_id)").first()[0]
-    is_new = "true" if last_stored is None else f"fact_id > {last_stored}"
+    load_messages(given.messages(), target)
+    last_stored = given.read(FACT_SALES.name).agg(F.max(FACT_SALES.id)).scalar()
+    is_new = F.ifnull(F.col(FACT_SALES.id) > last_stored, F.lit(True))
     sales = loaded_sales(target.snapshot())
-    return sales.selectExpr("event_id", f"{is_new} AS is_new", "* EXCEPT (event_id)")
+    return sales.select("event_id", is_new.alias("is_new"), *sales.drop("event_id").columns)
 
 
 def backfill_star_from_csv(
@@ -61,16 +63,19 @@ def backfill_star_from_csv(
 ) -> DataFrame:
     """Load the archived CSV files into a fresh star without a topic in between, and check the load.
 
-    Gives every fact with its members' values. The table counts are logged, and the facts per file
-    are kept beside the star as ``rows_loaded``.
+    Gives every fact with its members' values. The table counts are logged and saved, and the facts
+    per file are kept beside the star as ``rows_loaded``.
     """
     target = output_warehouse(spark, output)
-    load_csv_folder(restored_folder(spark, tables_dir), target)
-    transaction = target.begin()
-    log.info("star after the backfill: %s", table_counts(transaction).first().asDict())
-    transaction.replace(ROWS_LOADED, facts_per_file(transaction))
-    transaction.commit()
-    return loaded_sales(transaction).drop("fact_id")
+    load_csv_files(restored_folder(spark, tables_dir), target)
+    star = target.begin()
+    counts, _ = side_by_side(
+        spark, table_counts(star).first, lambda: star.replace(ROWS_LOADED, facts_per_file(star))
+    )
+    log.info("star after the backfill: %s", counts.asDict())
+    star.state[TABLE_COUNTS] = counts.asDict()
+    star.commit()
+    return loaded_sales(star).drop(FACT_SALES.id)
 
 
 def load_messages(messages: DataFrame, target: Target) -> int:
@@ -78,12 +83,12 @@ def load_messages(messages: DataFrame, target: Target) -> int:
     set_up_star(target)
     transaction = target.begin()
     with temporary_tables(target.spark):
-        loaded = merge_messages(transaction, messages)
+        batch = merge_messages(transaction, messages)
         transaction.commit()
-    return loaded
+    return batch.accepted
 
 
-def load_csv_folder(files: CsvFolder, target: Target) -> int:
+def load_csv_files(files: CsvFiles, target: Target) -> int:
     """Load CSV files in one commit, with the result of publishing and then streaming them.
 
     Unloadable records are listed in ``rejected_records`` by file, row and reason. Returns the
@@ -91,26 +96,32 @@ def load_csv_folder(files: CsvFolder, target: Target) -> int:
     """
     set_up_star(target)
     transaction = target.begin()
+    transaction.create(REJECTED_RECORDS, "row_no bigint, source_file string, reason string")
     records = with_keys(judged_records(files.in_arrival_order(files.records())))
     with temporary_tables(files.spark):
-        judged = materialize(records.drop("product_ref"))
-        rejected = judged.where("reason IS NOT NULL").select("source_file", "row_no", "reason")
-        transaction.create(REJECTED_RECORDS, "row_no bigint, source_file string, reason string")
-        transaction.upsert(REJECTED_RECORDS, rejected, ["source_file", "row_no"])
-        sales = judged.where("reason IS NULL").withColumnRenamed("seq", "msg_offset")
-        loaded = merge_sales(transaction, sales)
+        batch = Batch.of(records.withColumnRenamed("seq", "msg_offset").drop("product_ref"))
+        rejects = batch.rejects.select("row_no", "source_file", "reason")
+        side_by_side(
+            files.spark,
+            lambda: merge_sales(transaction, batch),
+            lambda: transaction.upsert(REJECTED_RECORDS, rejects, ["source_file", "row_no"]),
+        )
         transaction.commit()
-    return loaded
+    return batch.accepted
 
 
 def _describe(table: StarTable, rows: DataFrame) -> DataFrame:
-    parents = {key.column: f"'{key.parent.name}'" for key in FOREIGN_KEYS if key.child == table}
-    columns = ", ".join(
-        f"""struct(
-            '{table.name}' AS table_name, '{name}' AS column_name, {number} AS column_no,
-            '{type_}' AS data_type, {name in (table.id, table.key.name)} AS is_key,
-            string({parents.get(name, 'NULL')}) AS parent_table, count({name}) AS non_null_rows
-        )"""
-        for number, (name, type_) in enumerate(rows.dtypes, start=1)
+    parents = {key.column: key.parent.name for key in FOREIGN_KEYS if key.child is table}
+    types = dict(rows.dtypes)
+    place = F.col("place")
+    name = F.lit(list(types))[place]
+    counts = rows.agg(F.array(*map(F.count, types)).alias("counts"))
+    return counts.select(F.posexplode("counts").alias("place", "non_null_rows")).select(
+        F.lit(table.name).alias("table_name"),
+        name.alias("column_name"),
+        (place + 1).alias("column_no"),
+        F.lit(list(types.values()))[place].alias("data_type"),
+        name.isin(table.id, table.key).alias("is_key"),
+        F.lit(list(map(parents.get, types)))[place].cast("string").alias("parent_table"),
+        "non_null_rows",
     )
-    return rows.selectExpr(f"inline(array({columns}))")

@@ -1,25 +1,31 @@
 """Jobs that keep the star and the tables derived from it in shape."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import FACTS, REVENUE, UNITS, month_label
-from tillstar.operators.groups import added_to, first_per_key, narrowed_to, summarize
+from tillstar.functions.measures import fact_count, month_label, sums, total_revenue, total_units
+from tillstar.operators.groups import added_to, first_unseen
 from tillstar.operators.records import keyed_sales
 from tillstar.operators.star_joins import Star, sales_with
 from tillstar.plans.star import set_up_star
 from tillstar.schema import DIM_DATE, FACT_SALES
-from tillstar.sources.tables import Tables, read_messages
+from tillstar.session import side_by_side
+from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse, save_table
 from tillstar.sources.workspace import materialize, temporary_tables
 
 DAILY_SUMMARY = "daily_store_summary"
-SUMMARIZED_EVENTS = "daily_store_summary_events"
+SUMMARIZED_SALES = "daily_store_summary_sales"
 FLAT_SALES = "flat_sales"
 
 # The entry of the saved state with the highest fact id that the summary was first built from.
 _SUMMARY_BASE = "daily_store_summary_base"
+_SUMMARY_KEY = ["sale_date", "store_key"]
 _IMPORT_APPENDS = 3
 
+_FLAT_FACT_COLUMNS = "fact_id event_id sale_date sale_month sale_quantity sale_total_price".split()
 _FLAT_ATTRIBUTES = """
     customer_email customer_age customer_country customer_pet_type seller_email seller_country
     store_name store_city store_country supplier_name supplier_country
@@ -36,14 +42,10 @@ def export_flat_sales(spark: SparkSession, tables_dir: str, output: str | None =
 
     A later run replaces the export in one commit.
     """
-    wide = sales_with(Tables(spark, tables_dir), "sale_date", *_FLAT_ATTRIBUTES).selectExpr(
-        "fact_id",
-        "event_id",
-        "sale_date",
-        f"{month_label('sale_date')} AS sale_month",
-        "sale_quantity",
-        "sale_total_price",
-        *_FLAT_ATTRIBUTES,
+    wide = (
+        sales_with(Tables(spark, tables_dir), "sale_date", *_FLAT_ATTRIBUTES)
+        .withColumn("sale_month", month_label("sale_date"))
+        .select(*_FLAT_FACT_COLUMNS, *_FLAT_ATTRIBUTES)
     )
     return save_table(wide, FLAT_SALES, output, partition_by="sale_month")
 
@@ -57,11 +59,15 @@ def refresh_daily_summary(
     events that are not counted yet, so the same messages never count twice.
     """
     star = Tables(spark, tables_dir)
+    sales = keyed_sales(star.messages()).select(
+        "_event_id", "msg_offset", *_SUMMARY_KEY, "sale_quantity", "sale_total_price"
+    )
     transaction = output_warehouse(spark, output).begin()
-    if DAILY_SUMMARY not in transaction:
-        _summarize_stored_facts(transaction, star)
     with temporary_tables(spark):
-        _add_new_sales(transaction, star, read_messages(spark, tables_dir))
+        sales, _ = side_by_side(
+            spark, lambda: materialize(sales), lambda: _start_summary(transaction, star)
+        )
+        _add_new_sales(transaction, star, sales)
     transaction.commit()
     return transaction.read(DAILY_SUMMARY)
 
@@ -77,15 +83,23 @@ def compact_fact_sales(
     target = output_warehouse(spark, output)
     if FACT_SALES.name not in target.snapshot():
         _import_in_appends(Tables(spark, tables_dir), target)
-    return summarize(
-        compact_facts(target).selectExpr("*", "_metadata.file_path AS data_file"),
-        ["sale_month"],
-        facts=FACTS,
-        min_fact_id="min(fact_id)",
-        max_fact_id="max(fact_id)",
-        source_files="count(DISTINCT source_file)",
-        revenue=REVENUE,
-        data_files="count(DISTINCT data_file)",
+    pieces = (
+        compact_facts(target)
+        .groupBy("sale_month", "source_file", F.col("_metadata.file_name").alias("data_file"))
+        .agg(
+            fact_count(),
+            F.min("fact_id").alias("min_fact_id"),
+            F.max("fact_id").alias("max_fact_id"),
+            total_revenue(),
+        )
+    )
+    return pieces.groupBy("sale_month").agg(
+        *sums("facts"),
+        F.min("min_fact_id").alias("min_fact_id"),
+        F.max("max_fact_id").alias("max_fact_id"),
+        F.count_distinct("source_file").alias("source_files"),
+        total_revenue("revenue"),
+        F.count_distinct("data_file").alias("data_files"),
     )
 
 
@@ -95,11 +109,15 @@ def compact_facts(star: Warehouse) -> DataFrame:
     The new layout is committed only if it holds the same rows. Until then readers see the old one.
     """
     transaction = star.begin()
-    before = _fingerprint(transaction.read(FACT_SALES.name))
-    by_month = sales_with(transaction, "sale_date").selectExpr(
-        *FACT_SALES.columns, f"{month_label('sale_date')} AS sale_month"
+    stored = transaction.read(FACT_SALES.name)
+    by_month = sales_with(transaction, "sale_date").select(
+        *FACT_SALES.columns, month_label("sale_date").alias("sale_month")
+    )
+    before, rewritten = side_by_side(
+        star.spark,
+        lambda: _fingerprint(stored),
+        lambda: transaction.replace(FACT_SALES.name, by_month, partition_by="sale_month"),
     )
-    rewritten = transaction.replace(FACT_SALES.name, by_month, partition_by="sale_month")
     after = _fingerprint(rewritten)
     if after != before:
         raise CompactionMismatch(f"facts were {before} and would become {after}")
@@ -109,51 +127,45 @@ def compact_facts(star: Warehouse) -> DataFrame:
 
 def _fingerprint(facts: DataFrame) -> Row:
     """A row count and an order-free checksum. The flags are there because hashing skips nulls."""
-    values = ", ".join(f"{column}, {column} IS NULL" for column in FACT_SALES.columns)
-    checksum = f"sum(CAST(xxhash64({values}) AS decimal(38,0)))"
-    return facts.selectExpr("count(*) AS facts", f"{checksum} AS checksum").first()
+    row_hash = F.xxhash64(*FACT_SALES.columns, *map(F.isnull, FACT_SALES.columns))
+    return facts.agg(fact_count(), F.sum(row_hash.cast("decimal(20,0)")).alias("checksum")).first()
 
 
 def _import_in_appends(given: Tables, target: Warehouse) -> None:
+    """Take over all facts, in consecutive ranges of ids."""
     set_up_star(target, given, [DIM_DATE], copy=False)
+    facts = given.read(FACT_SALES.name)
+    first, last = facts.agg(F.zeroifnull(F.min("fact_id")), F.zeroifnull(F.max("fact_id"))).first()
+    span = last - first + 1
+    borders = [first + span * part // _IMPORT_APPENDS for part in range(_IMPORT_APPENDS + 1)]
     transaction = target.begin()
-    for part in range(_IMPORT_APPENDS):
-        share = f"pmod(xxhash64(fact_id), {_IMPORT_APPENDS}) = {part}"
-        transaction.append(FACT_SALES.name, given.read(FACT_SALES.name).where(share))
+    for start, end in pairwise(borders):
+        transaction.append(FACT_SALES.name, facts.where(F.col("fact_id").between(start, end - 1)))
     transaction.commit()
 
 
-def _summarize_stored_facts(transaction: Transaction, star: Star) -> None:
-    summary = summarize(
-        sales_with(star, "sale_date", "store_key", how="inner"),
-        ["sale_date", "store_key"],
-        facts=FACTS,
-        new_facts="0L",
-        units=UNITS,
-        revenue=REVENUE,
+def _start_summary(transaction: Transaction, star: Star) -> None:
+    """Summarise the stored facts, unless an earlier run did."""
+    if DAILY_SUMMARY in transaction:
+        return
+    no_new_facts = F.lit(0).cast("bigint").alias("new_facts")
+    summary = (
+        sales_with(star, *_SUMMARY_KEY, how="inner")
+        .groupBy(_SUMMARY_KEY)
+        .agg(fact_count(), no_new_facts, total_units(), total_revenue())
     )
     transaction.replace(DAILY_SUMMARY, summary)
-    transaction.create(SUMMARIZED_EVENTS, "event_id string")
-    transaction.state[_SUMMARY_BASE] = star.read("fact_sales").selectExpr("max(fact_id)").first()[0]
-
-
-def _add_new_sales(transaction: Transaction, star: Star, messages: DataFrame) -> None:
-    keys = ["sale_date", "store_key"]
-    sales = keyed_sales(messages).selectExpr(
-        "_event_id AS event_id",
-        "msg_offset",
-        *keys,
-        "sale_quantity AS units",
-        "sale_total_price AS revenue",
+    transaction.state[_SUMMARY_BASE] = star.read(FACT_SALES.name).agg(F.max("fact_id")).first()[0]
+
+
+def _add_new_sales(transaction: Transaction, star: Star, sales: DataFrame) -> None:
+    in_base = F.col("fact_id") <= F.lit(transaction.state[_SUMMARY_BASE])
+    base = star.read(FACT_SALES.name).where(in_base).select("event_id")
+    transaction.create(SUMMARIZED_SALES, sales.schema.toDDL())
+    counted = transaction.read(SUMMARIZED_SALES).select("_event_id").union(base)
+    fresh = transaction.append(SUMMARIZED_SALES, first_unseen(sales, counted, "msg_offset"))
+    additions = fresh.groupBy(_SUMMARY_KEY).agg(
+        fact_count(), F.count("*").alias("new_facts"), total_units(), total_revenue()
     )
-    firsts = materialize(first_per_key(sales, ["event_id"], "msg_offset"))
-    count = firsts.count()
-    base = transaction.state[_SUMMARY_BASE]
-    summarized = star.read("fact_sales").where("false" if base is None else f"fact_id <= {base}")
-    counted = summarized.select("event_id").union(transaction.read(SUMMARIZED_EVENTS))
-    counted = narrowed_to(counted, firsts.select("event_id"), count)
-    fresh = materialize(firsts.join(counted, "event_id", "left_anti"))
-    additions = fresh.selectExpr(*keys, "1L AS facts", "1L AS new_facts", "units", "revenue")
-    totals = added_to(transaction.read(DAILY_SUMMARY), additions, keys, count)
-    transaction.upsert(DAILY_SUMMARY, totals, keys)
-    transaction.append(SUMMARIZED_EVENTS, fresh.select("event_id"))
+    totals = added_to(transaction.read(DAILY_SUMMARY), additions, _SUMMARY_KEY)
+    transaction.upsert(DAILY_SUMMARY, totals, _SUMMARY_KEY)

@@ -1,30 +1,34 @@
 """The steps of a load, one at a time, for looking into what the topic will do to the star."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.text import product_hash
-from tillstar.operators.groups import first_per_key, summarize
-from tillstar.operators.merge import stored_ids, with_member_ids
-from tillstar.operators.ordered import in_order, number_rows
+from tillstar.operators.groups import first_per_key
+from tillstar.operators.ordered import in_order, number_rows, sum_before
 from tillstar.operators.records import accepted_sales, decode, judged_messages, keyed_sales
-from tillstar.plans.star import QUARANTINE, QUARANTINE_SCHEMA, set_aside
+from tillstar.operators.star_joins import stored_ids, with_member_ids
+from tillstar.plans.star import QUARANTINE, QUARANTINE_SCHEMA, Batch, set_aside, verdict_columns
 from tillstar.schema import (
     DIM_PRODUCT,
     DIM_SUPPLIER,
+    DIMENSIONS,
     FACT_FOREIGN_KEYS,
     FACT_SALES,
     MESSAGE_FIELDS,
     STAR,
+    StarTable,
 )
 from tillstar.sources.tables import Tables, read_messages
 from tillstar.sources.warehouse import output_warehouse, save_table
 from tillstar.sources.workspace import materialize
 
+STAGED_FACTS = "staged_facts"
+
 
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode every message into the 49 text fields that the loader reads."""
-    decoded = decode(read_messages(spark, tables_dir))
-    return decoded.selectExpr("msg_offset", "decoded", *MESSAGE_FIELDS)
+    return decode(read_messages(spark, tables_dir)).select("msg_offset", "decoded", *MESSAGE_FIELDS)
 
 
 def validate_messages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -32,24 +36,20 @@ def validate_messages(spark: SparkSession, tables_dir: str, output: str | None =
 
     The rejected messages are written unchanged to ``rejected_messages``, with their reason.
     """
-    judged = materialize(
-        judged_messages(read_messages(spark, tables_dir)).selectExpr(
-            "msg_offset", "published_at", "if(reason IS NULL, NULL, payload) AS payload", "reason"
-        )
-    )
+    batch = Batch.of(judged_messages(read_messages(spark, tables_dir)).select(verdict_columns()))
     transaction = output_warehouse(spark, output).begin()
     transaction.create(QUARANTINE, QUARANTINE_SCHEMA)
-    set_aside(transaction, judged)
+    set_aside(transaction, batch)
     transaction.commit()
-    return judged.selectExpr("msg_offset", "reason IS NULL AS accepted", "reason")
+    return batch.records.select("msg_offset", F.isnull("reason").alias("accepted"), "reason")
 
 
 def typed_sale_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert the numbers and dates of the accepted messages to the star's column types."""
-    return accepted_sales(read_messages(spark, tables_dir)).selectExpr(
+    return accepted_sales(read_messages(spark, tables_dir)).select(
         "msg_offset",
-        "_event_id AS event_id",
-        "id AS source_row_id",
+        F.col("_event_id").alias("event_id"),
+        F.col("id").alias("source_row_id"),
         "customer_age",
         "product_price",
         "product_quantity",
@@ -70,37 +70,45 @@ def dimension_hash_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``product_key`` hashes the stored supplier's id and is null for a supplier that is not stored
     yet. ``product_ref`` hashes the supplier's key instead, so every message has one.
     """
-    suppliers = stored_ids(Tables(spark, tables_dir), DIM_SUPPLIER)
-    sales = with_member_ids(keyed_sales(read_messages(spark, tables_dir)), suppliers)
+    tables = Tables(spark, tables_dir)
+    suppliers = {DIM_SUPPLIER: stored_ids(tables, DIM_SUPPLIER)}
+    sales = with_member_ids(keyed_sales(tables.messages()), suppliers)
     return sales.select("msg_offset", "store_key", "supplier_key", "product_key", "product_ref")
 
 
 def lookup_dimension_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resolve each accepted message against the stored star without writing: a dry run of a load."""
-    ids = stored_ids(Tables(spark, tables_dir), *STAR)
-    sales = with_member_ids(keyed_sales(read_messages(spark, tables_dir)), ids)
-    facts = ids[FACT_SALES].withColumnRenamed("event_id", "_event_id")
+    """Resolve each accepted message against the stored star without writing: a dry run of a load.
+
+    Should a stored table repeat a natural key, its lowest id is given.
+    """
+    star = Tables(spark, tables_dir)
+    members = {table: star.read(table.name) for table in DIMENSIONS}
+    events = star.read(FACT_SALES.name).select(F.col("event_id").alias("_event_id"), "fact_id")
     member_ids = [key.column for key in FACT_FOREIGN_KEYS]
-    missing = " + ".join(f"int({column} IS NULL)" for column in member_ids)
-    return sales.join(facts, "_event_id", "left").selectExpr(
-        "msg_offset", *member_ids, "fact_id", f"{missing} AS missing_members"
+    return (
+        with_member_ids(keyed_sales(star.messages()), members)
+        .join(events, "_event_id", "left")
+        .groupBy("msg_offset")
+        .agg(*(F.min(column).alias(column) for column in (*member_ids, "fact_id")))
+        .withColumn("missing_members", sum(F.isnull(each).cast("int") for each in member_ids))
     )
 
 
 def stage_new_facts(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the sales that a load would add to ``staged_facts``, with the copies sent of each."""
-    sales = accepted_sales(read_messages(spark, tables_dir), ["_source_file"]).selectExpr(
-        "_event_id AS event_id",
+    tables = Tables(spark, tables_dir)
+    sales = accepted_sales(tables.messages(), ["_source_file"]).select(
+        F.col("_event_id").alias("event_id"),
         "msg_offset",
-        "_source_file AS source_file",
-        "id AS source_row_id",
+        F.col("_source_file").alias("source_file"),
+        F.col("id").alias("source_row_id"),
         "sale_date",
         "sale_quantity",
         "sale_total_price",
     )
-    firsts = first_per_key(sales, ["event_id"], "msg_offset", copies="count(*)")
-    absent = firsts.join(Tables(spark, tables_dir).read("fact_sales"), "event_id", "left_anti")
-    return save_table(absent, "staged_facts", output)
+    firsts = first_per_key(sales, ["event_id"], "msg_offset", F.count("*").alias("copies"))
+    absent = firsts.join(tables.read(FACT_SALES.name), "event_id", "left_anti")
+    return save_table(absent, STAGED_FACTS, output)
 
 
 def assign_serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,37 +117,34 @@ def assign_serial_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     There every accepted message draws a number from each table's sequence, whether or not it
     inserts a row. ``serial_id`` is that number; ``dense_id`` closes the gaps within each table.
     """
-    keys = {table: table.key.source for table in STAR} | {DIM_PRODUCT: "article"}
-    sales = materialize(keyed_sales(read_messages(spark, tables_dir)).select("msg_offset", *keys.values()))
-    named = ", ".join(
-        f"'{table.name}', string({key}), {'supplier_key' if table == DIM_PRODUCT else 'NULL'}"
-        for table, key in keys.items()
+    keys = [_mention(table).alias(table.name) for table in STAR]
+    sales = materialize(keyed_sales(read_messages(spark, tables_dir)).select("msg_offset", *keys))
+    numbered = number_rows(in_order(sales, "msg_offset"), "serial_id")
+    firsts = (
+        numbered.unpivot(["serial_id", "msg_offset"], sales.columns[1:], "table_name", "mention")
+        .groupBy("table_name", "mention.natural_key", "mention.supplier_key")
+        .agg(F.min("serial_id").alias("serial_id"), F.min("msg_offset").alias("first_offset"))
     )
-    mentions = number_rows(in_order(sales, "msg_offset"), "serial_id").selectExpr(
-        f"stack({len(keys)}, {named}) AS (table_name, natural_key, supplier)",
-        "serial_id",
-        "msg_offset",
-    )
-    firsts = summarize(
-        mentions,
-        ["table_name", "natural_key", "supplier"],
-        serial_id="min(serial_id)",
-        first_offset="min(msg_offset)",
-    )
-    members = number_rows(in_order(firsts, "table_name", "serial_id"), "place")
-    starts = summarize(members, ["table_name"], start="min(place)")
-    suppliers = members.where(f"table_name = '{DIM_SUPPLIER.name}'").selectExpr(
-        "natural_key AS supplier", "serial_id AS supplier_id"
+    members = in_order(firsts, "table_name", "serial_id")
+    suppliers = members.where(F.col("table_name") == DIM_SUPPLIER.name).select(
+        F.col("natural_key").alias("supplier_key"), F.col("serial_id").alias("supplier_id")
     )
-    products = members.join(suppliers, "supplier").selectExpr(
-        "* EXCEPT (natural_key, supplier_id)",
-        f"{product_hash('natural_key', 'supplier_id')} AS natural_key",
-    )
-    return (
-        members.where("supplier IS NULL")
-        .unionByName(products)
-        .join(starts.hint("broadcast"), "table_name")
-        .selectExpr(
-            "table_name", "natural_key", "serial_id", "first_offset", "place - start + 1 AS dense_id"
-        )
+    counted = sum_before(members, ["table_name"], "earlier", F.lit(1))
+    is_product = F.col("table_name") == DIM_PRODUCT.name
+    products = (
+        counted.where(is_product)
+        .join(suppliers, "supplier_key")
+        .withColumn("natural_key", product_hash("natural_key", "supplier_id"))
     )
+    dense_id = (F.col("earlier") + 1).alias("dense_id")
+    columns = ["table_name", "natural_key", "serial_id", "first_offset", dense_id]
+    return counted.where(~is_product).select(columns).union(products.select(columns))
+
+
+def _mention(table: StarTable) -> Column:
+    """How a sale names a row. A product's key has to wait for its supplier's id."""
+    if table is DIM_PRODUCT:
+        key, supplier = F.col("article"), F.col("supplier_key")
+    else:
+        key, supplier = F.col(table.key_field).cast("string"), F.lit(None).cast("string")
+    return F.struct(key.alias("natural_key"), supplier.alias("supplier_key"))

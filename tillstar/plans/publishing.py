@@ -5,16 +5,21 @@ import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
-from tillstar.sources.csv_folder import CsvFolder
+from tillstar.functions import json_text
+from tillstar.sources.csv_folder import CsvFiles
 from tillstar.sources.file_archive import restored_folder, sales_files
-from tillstar.sources.tables import Tables
-from tillstar.sources.topics import Topic, open_topic
+from tillstar.sources.tables import FILE_ARCHIVE, Tables
+from tillstar.sources.topics import FolderTopic, Topic
+from tillstar.sources.warehouse import save_table
 from tillstar.sources.workspace import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
+SENT_COUNTS = "sent_counts"
+TOTAL = "TOTAL"
+
 # A paced run sends a portion of its messages about this often.
 PACE_STEP_SECONDS = 5
 
@@ -27,59 +32,72 @@ def scan_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the messages that each archived CSV file yields, with their sum as ``TOTAL``."""
-    archive = Tables(spark, tables_dir).read("drop_files")
-    every_file = sales_files(archive).selectExpr("file_name AS source_file", "0L AS records")
-    return sent_report(restored_folder(spark, tables_dir).record_counts().union(every_file))
+    archive = sales_files(Tables(spark, tables_dir).read(FILE_ARCHIVE))
+    counts = restored_folder(spark, tables_dir).record_counts()
+    # A scan passes over files of no bytes, so each name is also listed with no records.
+    return sent_report(counts.union(archive.select("file_name", F.lit(0))))
 
 
 def publish_csv_messages(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Publish every record of the archived CSV files to the topic at ``output``, in order.
+    """Publish every record of the archived CSV files, in order, to the folder ``output/topic``.
 
-    Gives each message as sent, with its place in the order and a few facts about its content.
+    The messages per file are kept beside it as ``sent_counts``. Gives each message as the topic
+    holds it, with its place in the order and a few facts about its content.
     """
-    files = restored_folder(spark, tables_dir)
-    sent = publish_folder(files, open_topic(spark, output or work_folder(spark, "topic")))
-    return sent.selectExpr("*", "from_json(payload, 'map<string,string>') AS members").selectExpr(
-        "seq",
-        "source_file",
-        "event_id",
-        "size(members) AS key_count",
-        "size(members) - size(array_compact(map_values(members))) AS null_count",
-        "members['customer_email'] AS customer_email",
-        "members['product_description'] AS product_description",
+    output = output or work_folder(spark, "output")
+    files, topic = restored_folder(spark, tables_dir), FolderTopic(spark, f"{output}/topic")
+    seq = F.col("msg_offset") - topic.last_offset()
+    publish_files(files, topic)
+    save_table(sent_report(files.index), SENT_COUNTS, output)
+
+    members = F.col("members")
+    published = topic.read().where(seq > 0).withColumn("members", json_text.members("payload"))
+    return published.select(
+        seq.alias("seq"),
+        members["_source_file"].alias("source_file"),
+        members["_event_id"].alias("event_id"),
+        F.size(members).alias("key_count"),
+        json_text.null_count(members).alias("null_count"),
+        members["customer_email"].alias("customer_email"),
+        members["product_description"].alias("product_description"),
         "payload",
     )
 
 
-def publish_folder(
-    files: CsvFolder,
+def publish_files(
+    files: CsvFiles,
     topic: Topic,
     messages_per_second: float | None = None,
     delivery: str | None = None,
-) -> DataFrame:
-    """Send every record, valid or not, as a JSON object with ``_source_file`` and ``_event_id``.
-
-    All files are parsed before the first message goes out, so a broken file sends nothing. Returns
-    ``seq``, ``source_file``, ``event_id`` and ``payload`` of what was sent.
-    """
-    messages = files.messages().selectExpr("*", "to_json(members) AS payload")
-    numbered = files.in_arrival_order(messages).select("seq", "source_file", "event_id", "payload")
-    outbox = materialize(numbered)
-    total = outbox.count()
+) -> int:
+    """Send the ``outgoing_messages`` of the files, and return their number."""
+    messages = outgoing_messages(files)
+    total = files.index.agg(F.zeroifnull(F.sum("records"))).first()[0]
     if messages_per_second:
-        _publish_paced(outbox, total, topic, messages_per_second)
+        _publish_paced(materialize(messages), total, topic, messages_per_second)
     elif total:
-        topic.publish(outbox, total, delivery)
+        topic.publish(messages, total, delivery)
     log.info("%d messages sent", total)
-    return outbox
+    return total
+
+
+def outgoing_messages(files: CsvFiles) -> DataFrame:
+    """Every record, valid or not, as ``seq``, ``source_file`` and a JSON ``payload``.
+
+    The payload holds all columns of the record's file, ``_source_file`` and ``_event_id``.
+    """
+    payload = F.to_json("members").alias("payload")
+    encoded = files.messages().select("source_file", "row_no", payload)
+    return files.in_arrival_order(encoded).drop("row_no")
 
 
 def sent_report(record_counts: DataFrame) -> DataFrame:
-    """``messages_sent`` per ``source_file``, followed by the ``TOTAL``."""
-    twice = record_counts.selectExpr("explode(array(source_file, 'TOTAL')) AS source_file", "records")
-    return summarize(twice, ["source_file"], messages_sent="sum(records)").orderBy("source_file")
+    """``messages_sent`` per ``source_file``, and their ``TOTAL``."""
+    lines = F.explode(F.array("source_file", F.lit(TOTAL))).alias("source_file")
+    counted_twice = record_counts.select(lines, "records")
+    return counted_twice.groupBy("source_file").agg(F.sum("records").alias("messages_sent"))
 
 
 def _publish_paced(outbox: DataFrame, total: int, topic: Topic, messages_per_second: float) -> None:
@@ -87,5 +105,5 @@ def _publish_paced(outbox: DataFrame, total: int, topic: Topic, messages_per_sec
     started = time.monotonic()
     for sent in range(0, total, portion):
         time.sleep(max(started + sent / messages_per_second - time.monotonic(), 0))
-        due = outbox.where(f"seq > {sent} AND seq <= {sent + portion}")
-        topic.publish(due.selectExpr(f"seq - {sent} AS seq", "payload"), min(portion, total - sent))
+        due = outbox.where(F.col("seq").between(sent + 1, sent + portion))
+        topic.publish(due.withColumn("seq", F.col("seq") - sent), min(portion, total - sent))

@@ -4,13 +4,15 @@ They work on an open transaction of a ``Warehouse`` or a ``Database``; the calle
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.operators import merge
-from tillstar.operators.groups import summarize
+from tillstar.operators.groups import union_all
 from tillstar.operators.records import IDENTITY_FIELDS, judged_messages, with_keys
 from tillstar.schema import (
     DIM_PRODUCT,
@@ -24,7 +26,7 @@ from tillstar.schema import (
 from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
 from tillstar.sources.targets import Target, TargetTransaction
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize_and_measure
 
 QUARANTINE = "rejected_messages"
 QUARANTINE_SCHEMA = f"{TOPIC_SCHEMA}, reason string"
@@ -33,6 +35,55 @@ QUARANTINE_SCHEMA = f"{TOPIC_SCHEMA}, reason string"
 LAST_IDS = "last_ids"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Judged records as a written table, since a merge reads them once for every star table."""
+
+    records: DataFrame
+    accepted: int
+    rejected: int
+    first_offset: int
+    last_offset: int
+
+    @classmethod
+    def of(cls, records: DataFrame) -> "Batch":
+        """Write records that have a ``msg_offset`` and a ``reason``, counting them on the way."""
+        written, measured = materialize_and_measure(
+            records,
+            accepted=F.count("*") - F.count("reason"),
+            rejected=F.count("reason"),
+            first_offset=F.zeroifnull(F.min("msg_offset")),
+            last_offset=F.zeroifnull(F.max("msg_offset")),
+        )
+        return cls(written, **measured)
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame, tables: Sequence[StarTable] = STAR) -> "Batch":
+        """Decode, judge and key what ``tables`` need. Only rejected messages keep their payload."""
+        fields = list(dict.fromkeys(field for table in tables for field in table.message_fields))
+        keyed = with_keys(judged_messages(messages, [*fields, *IDENTITY_FIELDS]))
+        keys = ["store_key", "supplier_key", "article"]
+        return cls.of(keyed.select(*verdict_columns(), *keys, *fields))
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.records.where(F.isnull("reason"))
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.records.where(F.isnotnull("reason"))
+
+    def sales_before(self, offset: int) -> "Batch":
+        earlier = self.sales.where(F.col("msg_offset") < offset)
+        return replace(self, records=earlier, accepted=earlier.count(), rejected=0)
+
+
+def verdict_columns() -> list[Column | str]:
+    """What the quarantine needs of a judged message; the payload of an accepted one is left out."""
+    payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
+    return ["msg_offset", "published_at", payload, "reason"]
+
+
 def set_up_star(
     target: Target,
     existing: Tables | None = None,
@@ -50,7 +101,7 @@ def set_up_star(
         return
     transaction.create(QUARANTINE, QUARANTINE_SCHEMA, unique=["msg_offset"])
     for table in absent:
-        transaction.create(table.name, table.schema, unique=[table.id, table.key.name])
+        transaction.create(table.name, table.schema, unique=[table.id, table.key])
 
     def take_over(table: StarTable) -> None:
         path = existing.plain_path(table.name)
@@ -60,98 +111,93 @@ def set_up_star(
             transaction.link(table.name, path)
 
     if existing is not None:
-        side_by_side(target.spark, take_over, absent)
+        side_by_side(target.spark, *(partial(take_over, table) for table in absent))
         transaction.state.pop(LAST_IDS, None)
     elif len(absent) == len(STAR):
         transaction.state[LAST_IDS] = {table.name: 0 for table in STAR}
     transaction.commit()
 
 
-def prepare_messages(messages: DataFrame, tables: Sequence[StarTable] = STAR) -> DataFrame:
-    """Messages as ``merge_sales`` needs them for ``tables``. Rejected ones keep their payload."""
-    fields = list(dict.fromkeys(field for table in tables for field in table.fields))
-    return with_keys(judged_messages(messages, [*fields, *IDENTITY_FIELDS])).selectExpr(
-        "msg_offset",
-        "published_at",
-        "if(reason IS NULL, NULL, payload) AS payload",
-        "reason",
-        "store_key",
-        "supplier_key",
-        "article",
-        *fields,
-    )
-
-
 def merge_messages(
     transaction: TargetTransaction, messages: DataFrame, tables: Sequence[StarTable] = STAR
-) -> int:
-    """Merge the accepted messages, set the others aside, and return the number of the accepted."""
-    prepared = materialize(prepare_messages(messages, tables))
-    steps = (
-        lambda: merge_sales(transaction, prepared.where("reason IS NULL"), tables),
-        lambda: set_aside(transaction, prepared),
+) -> Batch:
+    """Merge the accepted messages into ``tables`` and set the others aside."""
+    spark = transaction.spark
+    batch, _ = side_by_side(
+        spark, lambda: Batch.of_messages(messages, tables), lambda: last_ids(transaction)
     )
-    return side_by_side(transaction.spark, lambda step: step(), steps)[0]
+    side_by_side(
+        spark,
+        lambda: merge_sales(transaction, batch, tables),
+        lambda: set_aside(transaction, batch),
+    )
+    return batch
 
 
-def set_aside(transaction: TargetTransaction, judged: DataFrame) -> None:
+def set_aside(transaction: TargetTransaction, batch: Batch) -> None:
     """Keep the rejected messages unchanged, once per offset however often they are delivered."""
-    rejected = judged.where("reason IS NOT NULL")
-    if not rejected.isEmpty():
-        rows = rejected.selectExpr("msg_offset", "published_at", "payload", "reason")
-        transaction.upsert(QUARANTINE, rows, ["msg_offset"])
+    if batch.rejected:
+        transaction.upsert(QUARANTINE, batch.rejects.select(verdict_columns()), ["msg_offset"])
 
 
 def merge_sales(
-    transaction: TargetTransaction, sales: DataFrame, tables: Sequence[StarTable] = STAR
-) -> int:
-    """Upsert the dimensions, supplier before product, then insert the facts that are absent.
-
-    ``sales`` is read once per table, so it should be a written table. Returns its row count.
-    """
-    count, first, last = sales.selectExpr("count(*)", "min(msg_offset)", "max(msg_offset)").first()
-    if count == 0:
-        return 0
-    batch = merge.number_arrivals(sales, count, first, last, datetime.now(timezone.utc))
-    last_ids = transaction.state.get(LAST_IDS) or highest_ids(transaction)
-    stored = {table: transaction.read_with_superseded(table.name) for table in tables}
+    transaction: TargetTransaction, batch: Batch, tables: Sequence[StarTable] = STAR
+) -> None:
+    """Upsert the dimensions, supplier before product, then insert the facts that are absent."""
+    if not batch.accepted:
+        return
+    sales, arrivals = merge.number_arrivals(
+        batch.sales, batch.accepted, batch.first_offset, batch.last_offset
+    )
+    new_rows = reserve_ids(transaction, tables, arrivals)
     members = {}
 
     def upsert(table: StarTable) -> None:
-        last_id = last_ids[table.name]
-        if table == DIM_PRODUCT:
-            rows = merge.touched_products(batch, members[DIM_SUPPLIER], stored[table], last_id)
+        if table is DIM_PRODUCT:
+            sent = merge.products_sent(sales, members[DIM_SUPPLIER])
         else:
-            rows = merge.touched_members(batch, table, stored[table], last_id)
-        members[table] = transaction.upsert(table.name, rows, [table.id])
-        if table == DIM_SUPPLIER and DIM_PRODUCT in tables:
+            sent = merge.members_sent(sales, table)
+        stored = transaction.read_with_superseded(table.name)
+        touched = merge.touched_members(sent, table, stored, new_rows[table])
+        members[table] = transaction.upsert(table.name, touched, [table.id])
+        if table is DIM_SUPPLIER and DIM_PRODUCT in tables:
             upsert(DIM_PRODUCT)
 
     independent = [table for table in tables if table not in (DIM_PRODUCT, FACT_SALES)]
-    side_by_side(transaction.spark, upsert, independent)
+    side_by_side(transaction.spark, *(partial(upsert, table) for table in independent))
     if FACT_SALES in tables:
-        facts = merge.new_facts(batch, members, stored[FACT_SALES], last_ids[FACT_SALES.name])
+        stored = transaction.read_with_superseded(FACT_SALES.name)
+        facts = merge.new_facts(sales, members, stored, new_rows[FACT_SALES])
         transaction.append(FACT_SALES.name, facts)
-    used = {table.name: last_ids[table.name] + batch.last_arrival for table in tables}
-    transaction.state[LAST_IDS] = last_ids | used
-    return count
 
 
-def highest_ids(transaction: TargetTransaction) -> dict[str, int]:
+def reserve_ids(
+    transaction: TargetTransaction, tables: Sequence[StarTable], count: int
+) -> dict[StarTable, merge.NewRows]:
+    """Take the next ``count`` ids of each table for the rows that this transaction may add."""
+    last, now = last_ids(transaction), datetime.now(timezone.utc)
+    transaction.state[LAST_IDS] = last | {table.name: last[table.name] + count for table in tables}
+    return {table: merge.NewRows(last[table.name], now) for table in tables}
+
+
+def last_ids(transaction: TargetTransaction) -> dict[str, int]:
+    """The ``LAST_IDS``. For a star that was taken over, the first load has to look them up."""
+    if LAST_IDS not in transaction.state:
+        transaction.state[LAST_IDS] = _highest_ids(transaction)
+    return transaction.state[LAST_IDS]
+
+
+def _highest_ids(transaction: TargetTransaction) -> dict[str, int]:
     """Per table the highest id that it holds or that points to it.
 
     Counting foreign keys keeps a new member from inheriting the facts of one that went missing.
     """
     holders = [(table, table.id, table) for table in STAR] + list(FOREIGN_KEYS)
-    found = []
-    for table in STAR:
-        if table.name in transaction:
-            highest = ", ".join(
-                f"'{parent.name}', max({column})"
-                for child, column, parent in holders
-                if child == table
-            )
-            rows = transaction.read_with_superseded(table.name)
-            found.append(rows.selectExpr(f"explode(map({highest})) AS (name, id)"))
-    ids = summarize(reduce(DataFrame.union, found), ["name"], id="greatest(max(id), 0)")
-    return {table.name: 0 for table in STAR} | dict(ids.collect())
+
+    def ids_in(table: StarTable) -> DataFrame:
+        owners = {column: parent.name for child, column, parent in holders if child is table}
+        return transaction.read_with_superseded(table.name).select(*owners).toDF(*owners.values())
+
+    ids = union_all(ids_in(table) for table in STAR if table.name in transaction)
+    highest = dict(zip(ids.columns, ids.agg(*map(F.max, ids.columns)).first()))
+    return {table.name: max(highest.get(table.name) or 0, 0) for table in STAR}

@@ -1,13 +1,15 @@
 """Merging the waiting messages into one dimension, with a report of what became of each member.
 
-Each job commits the merged dimension to its output. Running it again there changes nothing.
+Each job commits the whole merged dimension to its output. Running it again there changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
-from tillstar.operators.merge import ids_by_key, with_member_ids
-from tillstar.plans.star import merge_sales, prepare_messages, set_up_star
+from tillstar.operators import merge
+from tillstar.operators.records import keyed_sales
+from tillstar.operators.star_joins import with_members
+from tillstar.plans.star import Batch, last_ids, reserve_ids, set_up_star
 from tillstar.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -17,38 +19,38 @@ from tillstar.schema import (
     DIM_SUPPLIER,
     StarTable,
 )
-from tillstar.sources.tables import Tables, read_messages
-from tillstar.sources.warehouse import Snapshot, output_warehouse
-from tillstar.sources.workspace import materialize
+from tillstar.session import side_by_side
+from tillstar.sources.tables import STORED_TOPIC, Tables
+from tillstar.sources.warehouse import Transaction, output_warehouse
 
 
 def upsert_dim_customer(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the messages into the customers: one row per exact e-mail, the last write winning."""
-    return _upsert_with_outcomes(spark, tables_dir, output, DIM_CUSTOMER)
+    return _upsert(Tables(spark, tables_dir), output, DIM_CUSTOMER)
 
 
 def upsert_dim_seller(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merge the messages into the sellers: one row per exact e-mail, the last write winning."""
-    return _upsert_with_outcomes(spark, tables_dir, output, DIM_SELLER)
+    return _upsert(Tables(spark, tables_dir), output, DIM_SELLER)
 
 
 def upsert_dim_store(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merge the messages into the stores by hash key, keeping the raw text of the last write."""
-    return _upsert_with_outcomes(spark, tables_dir, output, DIM_STORE)
+    return _upsert(Tables(spark, tables_dir), output, DIM_STORE)
 
 
 def upsert_dim_supplier(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge the messages into the suppliers by hash key, keeping the raw text of the last write."""
-    return _upsert_with_outcomes(spark, tables_dir, output, DIM_SUPPLIER)
+    return _upsert(Tables(spark, tables_dir), output, DIM_SUPPLIER)
 
 
 def upsert_dim_date(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Merge the messages' sale dates into the date dimension, with their calendar attributes."""
-    return _upsert_with_outcomes(spark, tables_dir, output, DIM_DATE)
+    return _upsert(Tables(spark, tables_dir), output, DIM_DATE)
 
 
 def upsert_dim_product(
@@ -58,61 +60,54 @@ def upsert_dim_product(
 
     ``origin`` is the id of a stored product, or the offset of the message that brought a new one.
     """
-    merged, sales = _upsert(spark, tables_dir, output, [DIM_SUPPLIER, DIM_PRODUCT])
-    suppliers = merged.read_with_superseded(DIM_SUPPLIER.name)
-    articles = summarize(sales, ["article", "supplier_key"], first_offset="min(msg_offset)")
-    arrivals = with_member_ids(articles, {DIM_SUPPLIER: ids_by_key(suppliers, DIM_SUPPLIER)})
-    return (
-        _beside_stored(merged, Tables(spark, tables_dir), DIM_PRODUCT)
-        .join(arrivals.select("product_key", "first_offset"), "product_key", "left")
-        .join(merged.read(DIM_SUPPLIER.name).select("supplier_id", "supplier_key"), "supplier_id", "left")
-        .selectExpr(
-            "stored IS NULL AS is_new",
-            "if(stored IS NULL, first_offset, product_id) AS origin",
-            "changed",
-            *DIM_PRODUCT.columns[:-1],
-            "supplier_key",
-            "created_at",
-        )
+    given, tables = Tables(spark, tables_dir), [DIM_SUPPLIER, DIM_PRODUCT]
+    transaction = _begin(given, output, tables)
+    batch, _ = side_by_side(
+        spark, lambda: Batch.of_messages(given.messages(), tables), lambda: last_ids(transaction)
+    )
+    sales, arrivals = merge.number_arrivals(
+        batch.sales, batch.accepted, batch.first_offset, batch.last_offset
+    )
+    suppliers_sent = merge.members_sent(sales, DIM_SUPPLIER)
+    suppliers = _rewrite(transaction, DIM_SUPPLIER, suppliers_sent, arrivals)
+    products = _rewrite(transaction, DIM_PRODUCT, merge.products_sent(sales, suppliers), arrivals)
+    transaction.commit()
+    return with_members(products, transaction, "supplier_key").select(
+        F.isnull("stored_id").alias("is_new"),
+        F.ifnull("stored_id", "first_offset").alias("origin"),
+        (F.col("outcome") == "updated").alias("changed"),
+        DIM_PRODUCT.id,
+        *DIM_PRODUCT.sources,
+        "supplier_key",
+        "created_at",
     )
 
 
-def _upsert(
-    spark: SparkSession, tables_dir: str, output: str | None, tables: list[StarTable]
-) -> tuple[Snapshot, DataFrame]:
-    """The merged tables, and the accepted sales that went into them."""
-    target = output_warehouse(spark, output)
-    set_up_star(target, Tables(spark, tables_dir), tables, copy=False)
-    prepared = prepare_messages(read_messages(spark, tables_dir), tables)
-    sales = materialize(prepared.where("reason IS NULL"))
-    transaction = target.begin()
-    merge_sales(transaction, sales, tables)
+def _upsert(given: Tables, output: str | None, table: StarTable) -> DataFrame:
+    """One dimension reads the messages once, so they go from decoding straight into the merge."""
+    transaction = _begin(given, output, [table])
+    extent = given.read(STORED_TOPIC).agg(
+        F.count("*"), F.zeroifnull(F.min("msg_offset")), F.zeroifnull(F.max("msg_offset"))
+    )
+    offsets, _ = side_by_side(given.spark, extent.first, lambda: last_ids(transaction))
+    accepted = keyed_sales(given.messages(), table.message_fields)
+    sales, arrivals = merge.number_arrivals(accepted, *offsets)
+    merged = _rewrite(transaction, table, merge.members_sent(sales, table), arrivals)
     transaction.commit()
-    return transaction, sales
+    identity = [table.key, table.id, "stored_id"]
+    return merged.select(*identity, "outcome", *table.attributes, "created_at")
 
 
-def _upsert_with_outcomes(
-    spark: SparkSession, tables_dir: str, output: str | None, table: StarTable
-) -> DataFrame:
-    given = Tables(spark, tables_dir)
-    merged, _ = _upsert(spark, tables_dir, output, [table])
-    outcome = "CASE WHEN stored IS NULL THEN 'inserted' WHEN changed THEN 'updated' ELSE 'unchanged' END"
-    return _beside_stored(merged, given, table).selectExpr(
-        table.key.name,
-        table.id,
-        f"if(stored IS NULL, NULL, {table.id}) AS stored_id",
-        f"{outcome} AS outcome",
-        *table.attribute_names,
-        "created_at",
-    )
+def _begin(given: Tables, output: str | None, tables: list[StarTable]) -> Transaction:
+    target = output_warehouse(given.spark, output)
+    set_up_star(target, given, tables, copy=False)
+    return target.begin()
 
 
-def _beside_stored(merged: Snapshot, given: Tables, table: StarTable) -> DataFrame:
-    """The merged rows with the attributes ``stored`` before, if any, and whether they ``changed``."""
-    attributes = f"struct({', '.join(table.attribute_names)})"
-    before = given.read(table.name).selectExpr(table.id, f"{attributes} AS stored")
-    return (
-        merged.read(table.name)
-        .join(before, table.id, "left")
-        .selectExpr("*", f"coalesce(stored != {attributes}, false) AS changed")
-    )
+def _rewrite(
+    transaction: Transaction, table: StarTable, sent: DataFrame, arrivals: int
+) -> DataFrame:
+    """Replace a dimension by its ``merged_dimension``, whose outcomes stay in the data files."""
+    new_rows = reserve_ids(transaction, [table], arrivals)[table]
+    merged = merge.merged_dimension(sent, table, transaction.read(table.name), new_rows)
+    return transaction.replace(table.name, merged)

@@ -1,56 +1,41 @@
 """The key constraints of the star as checks, since Parquet enforces none of them."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
+from tillstar.operators.groups import union_all
 from tillstar.operators.records import REQUIRED_FIELDS, decode
-from tillstar.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FOREIGN_KEYS, STAR
-from tillstar.sources.tables import Tables, read_messages
+from tillstar.operators.star_joins import Star
+from tillstar.operators.value_counts import column_statistics, most_copies, null_copies
+from tillstar.schema import DIM_PRODUCT, DIMENSIONS, FACT_SALES, FOREIGN_KEYS, STAR, StarTable
+from tillstar.sources.tables import STORED_TOPIC, Tables
+
+_MEMBER = ["table_name", "member_id"]
 
 
 def key_constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count nulls and repeats in each surrogate id and natural key, and in the incoming key fields."""
-    star = Tables(spark, tables_dir)
-    incoming = decode(read_messages(spark, tables_dir), REQUIRED_FIELDS).where("decoded")
-    checked = [(table.name, star.read(table.name), (table.id, table.key.name)) for table in STAR]
-    checked.append(("topic_messages", incoming, REQUIRED_FIELDS))
-
-    names, values = [], []
-    for table_name, rows, columns in checked:
-        numbered = (f"{no}, string({column})" for no, column in enumerate(columns, len(names)))
-        values.append(
-            rows.selectExpr(f"stack({len(columns)}, {', '.join(numbered)}) AS (column_no, value)")
-        )
-        names += [f"struct('{table_name}' AS table_name, '{each}' AS column_name)" for each in columns]
-    copies = summarize(_union(values), ["column_no", "value"], copies="count(*)")
-    # A row without weight keeps the columns of an empty table in the report.
-    every_column = spark.range(len(names), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
-    return summarize(
-        copies.union(every_column),
-        [f"array({', '.join(names)})[column_no] AS checked"],
-        rows_checked="sum(copies)",
-        null_rows="sum(if(value IS NULL, copies, 0))",
-        distinct_values="count(value)",
-        repeated_values="count_if(value IS NOT NULL AND copies > 1)",
-        max_copies="max(if(value IS NULL, 0, copies))",
-    ).selectExpr("checked.*", "* EXCEPT (checked)", "null_rows + repeated_values = 0 AS passed")
+    """Count nulls and repeats in each surrogate id, natural key and incoming key field."""
+    tables = Tables(spark, tables_dir)
+    keys = {table.name: tables.read(table.name).select(table.id, table.key) for table in STAR}
+    incoming = decode(tables.messages(), REQUIRED_FIELDS).where("decoded")
+    return column_statistics(
+        keys | {STORED_TOPIC: incoming.select(*REQUIRED_FIELDS)},
+        F.sum("copies").alias("rows_checked"),
+        null_copies().alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+        F.count_if(F.isnotnull("value") & (F.col("copies") > 1)).alias("repeated_values"),
+        most_copies().alias("max_copies"),
+    ).withColumn("passed", F.col("null_rows") + F.col("repeated_values") == 0)
 
 
 def fk_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the ids in the star's seven foreign keys that point to no member. Null is allowed."""
-    star = Tables(spark, tables_dir)
-    used = summarize(
-        _foreign_key_values(star),
-        ["key_no", "member_id"],
-        child_rows="count(*)",
-        first_child_id="min(child_id)",
-    )
-    dangling = _described(used).join(_members(star), ["table_name", "member_id"], "left_anti")
-    return dangling.selectExpr(
-        "child_table", "child_column", "member_id AS missing_id", "child_rows", "first_child_id"
+    return dangling_references(Tables(spark, tables_dir)).select(
+        "child_table",
+        "child_column",
+        F.col("member_id").alias("missing_id"),
+        "child_rows",
+        "first_child_id",
     )
 
 
@@ -60,46 +45,46 @@ def orphan_dim_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``still_referenced`` marks the suppliers among them that a product points to.
     """
     star = Tables(spark, tables_dir)
-    member = ["table_name", "member_id"]
-    used = _described(_foreign_key_values(star).select("key_no", "member_id").distinct())
-    uses = summarize(used, member, by_facts=f"max(child_table = '{FACT_SALES.name}')")
     return (
         _members(star)
-        .join(uses, member, "left")
-        .where("by_facts IS NOT TRUE")
-        .selectExpr(*member, "natural_key", "by_facts IS NOT NULL AS still_referenced")
+        .join(_references(star, FACT_SALES), _MEMBER, "left_anti")
+        .join(_references(star, DIM_PRODUCT), _MEMBER, "left")
+        .select(*_MEMBER, "natural_key", F.isnotnull("child_rows").alias("still_referenced"))
     )
 
 
-def _foreign_key_values(star: Tables) -> DataFrame:
-    """Every non-null foreign key, from one scan per child table; ``key_no`` says which it is."""
-    children = []
-    for child in (DIM_PRODUCT, FACT_SALES):
-        keys = [f"{no}, {key.column}" for no, key in enumerate(FOREIGN_KEYS) if key.child == child]
-        stacked = f"stack({len(keys)}, {', '.join(keys)}) AS (key_no, member_id)"
-        children.append(star.read(child.name).selectExpr(f"{child.id} AS child_id", stacked))
-    return _union(children).where("member_id IS NOT NULL")
+def dangling_references(star: Star) -> DataFrame:
+    """Per foreign key each ``member_id`` that the dimension ``table_name`` lacks."""
+    references = union_all(_references(star, child) for child in (DIM_PRODUCT, FACT_SALES))
+    return references.join(_members(star), _MEMBER, "left_anti")
 
 
-def _described(values: DataFrame) -> DataFrame:
-    keys = ", ".join(
-        f"""struct('{key.child.name}' AS child_table, '{key.column}' AS child_column,
-                   '{key.parent.name}' AS table_name)"""
-        for key in FOREIGN_KEYS
-    )
-    return values.selectExpr("*", f"array({keys})[key_no] AS described").select("*", "described.*")
+def _references(star: Star, child: StarTable) -> DataFrame:
+    """The distinct ids in each foreign key of a table, with the rows that hold them.
 
-
-def _members(star: Tables) -> DataFrame:
-    return _union(
-        star.read(table.name).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.id} AS member_id",
-            f"string({table.key.name}) AS natural_key",
+    The table is scanned once, and a hot member is one row before any join.
+    """
+    keys = [key for key in FOREIGN_KEYS if key.child is child]
+    columns = [key.column for key in keys]
+    return (
+        star.read(child.name)
+        .select(child.id, F.posexplode(F.array(*columns)).alias("key_no", "member_id"))
+        .where(F.isnotnull("member_id"))
+        .groupBy("key_no", "member_id")
+        .agg(
+            F.lit(child.name).alias("child_table"),
+            F.get(F.lit(columns), "key_no").alias("child_column"),
+            F.get(F.lit([key.parent.name for key in keys]), "key_no").alias("table_name"),
+            F.count("*").alias("child_rows"),
+            F.min(child.id).alias("first_child_id"),
         )
-        for table in DIMENSIONS
     )
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)
+def _members(star: Star) -> DataFrame:
+    return union_all(
+        star.read(table.name)
+        .select(F.lit(table.name), table.id, F.col(table.key).cast("string"))
+        .toDF(*_MEMBER, "natural_key")
+        for table in DIMENSIONS
+    )

@@ -1,6 +1,8 @@
 WITH customers AS (
     SELECT customer_id, customer_email, nullif(translate(
-            regexp_replace(customer_email, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'),
+            regexp_replace(
+                customer_email, '^[\pZ\t-\r\x1c-\x1f\x85]+|[\pZ\t-\r\x1c-\x1f\x85]+$', '', 'g'
+            ),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS normal_email,
         count(fact_id) AS facts
     FROM dim_customer LEFT JOIN fact_sales USING (customer_id)

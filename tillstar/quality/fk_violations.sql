@@ -20,7 +20,8 @@ WITH broken(child_table, child_column, missing_id, child_id) AS (
     SELECT 'fact_sales', 'sale_date_id', sale_date_id, fact_id FROM fact_sales
     WHERE sale_date_id NOT IN (SELECT date_id FROM dim_date)
 )
-SELECT child_table, child_column, missing_id, count(*) AS child_rows, min(child_id) AS first_child_id
+SELECT child_table, child_column, missing_id,
+    count(*) AS child_rows, min(child_id) AS first_child_id
 FROM broken
 WHERE missing_id IS NOT NULL
 GROUP BY ALL

@@ -1,21 +1,14 @@
-"""Audits of what the load rules drop, overwrite or merge without a word."""
+"""Audits of the sales that the load rules drop without a word."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.text import comparable, key_pieces
-from tillstar.operators.groups import first_per_key, summarize, with_group_totals
-from tillstar.operators.ordered import first_after, in_order
-from tillstar.operators.records import (
-    IDENTITY_FIELDS,
-    accepted_sales,
-    judged_messages,
-    judged_records,
-    keyed_sales,
-)
-from tillstar.schema import ARTICLE_IDENTITY, DIM_CUSTOMER, STORE_IDENTITY, SUPPLIER_IDENTITY
-from tillstar.sources.csv_folder import CsvFolder
+from tillstar.operators.groups import first_per_key, union_all
+from tillstar.operators.records import judged_messages, judged_records, keyed_sales
+from tillstar.schema import FACT_SALES
+from tillstar.sources.csv_folder import read_csv_folder
 from tillstar.sources.file_archive import restore_files, sales_files
-from tillstar.sources.tables import Tables, read_messages
+from tillstar.sources.tables import FILE_ARCHIVE, Tables, read_messages
 from tillstar.sources.workspace import materialize, work_folder
 
 _SALE_ITEMS = ("customer_email", "product_ref", "sale_date", "sale_quantity", "sale_total_price")
@@ -26,60 +19,68 @@ def reconcile_sent_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``facts_after`` is the count that the file must show once the topic is loaded.
     """
-    facts = Tables(spark, tables_dir).read("fact_sales")
+    tables = Tables(spark, tables_dir)
+    facts = tables.read(FACT_SALES.name)
     messages = materialize(
-        judged_messages(read_messages(spark, tables_dir), ["_source_file"]).selectExpr(
-            "if(reason IS NULL, _event_id, NULL) AS event_id",
-            "msg_offset",
-            "_source_file AS source_file",
-        )
-    )
-    unloaded = materialize(messages.where("event_id IS NOT NULL").join(facts, "event_id", "left_anti"))
-    tallies = (
-        messages.selectExpr("source_file", "if(event_id IS NULL, 'rejected', 'accepted') AS tally")
-        .union(unloaded.selectExpr("source_file", "'unloaded'"))
-        .union(first_per_key(unloaded, ["event_id"], "msg_offset").selectExpr("source_file", "'inserted'"))
-        .union(facts.selectExpr("source_file", "'facts_before'"))
+        judged_messages(tables.messages(), ["_source_file"])
+        .withColumnsRenamed({"_event_id": "event_id", "_source_file": "source_file"})
+        .select("event_id", "msg_offset", "source_file", "reason")
+    )
+    accepted = messages.where(F.isnull("reason"))
+    unloaded = materialize(accepted.join(facts, "event_id", "left_anti"))
+    classes = {
+        "messages": messages,
+        "accepted": accepted,
+        "unloaded": unloaded,
+        "inserted": first_per_key(unloaded, ["event_id"], "msg_offset"),
+        "facts_before": facts,
+    }
+    tallies = union_all(
+        rows.select("source_file", F.lit(True).alias(name)) for name, rows in classes.items()
     )
-    names = ("rejected", "accepted", "unloaded", "inserted", "facts_before")
-    counts = {name: f"count_if(tally = '{name}')" for name in names}
-    return summarize(tallies, ["source_file"], **counts).selectExpr(
+    counts = tallies.groupBy("source_file").agg(*(F.count(name).alias(name) for name in classes))
+    return counts.select(
         "source_file",
-        "rejected + accepted AS messages",
-        "rejected",
-        "accepted - unloaded AS already_loaded",
-        "unloaded - inserted AS repeated",
+        "messages",
+        (counts.messages - counts.accepted).alias("rejected"),
+        (counts.accepted - counts.unloaded).alias("already_loaded"),
+        (counts.unloaded - counts.inserted).alias("repeated"),
         "inserted",
         "facts_before",
-        "facts_before + inserted AS facts_after",
+        (counts.facts_before + counts.inserted).alias("facts_after"),
     )
 
 
 def conflicting_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the sales and corrections that a load drops because an earlier message took their event id.
+    """List the sales and corrections that a load drops because their event id was taken earlier.
 
     Plain retries are not listed. ``differing`` names what sets a message apart from the winner.
     """
     sales = materialize(
-        keyed_sales(read_messages(spark, tables_dir)).selectExpr(
-            "_event_id AS event_id", "msg_offset", f"struct({', '.join(_SALE_ITEMS)}) AS sale"
+        keyed_sales(read_messages(spark, tables_dir)).select(
+            F.col("_event_id").alias("event_id"), "msg_offset", F.struct(*_SALE_ITEMS).alias("sale")
         )
     )
-    events = summarize(sales, ["event_id"], msg_offset="min(msg_offset)", copies="count(*)")
-    winners = sales.join(events.where("copies > 1"), "msg_offset", "left_semi").selectExpr(
-        "event_id", "msg_offset AS winner_offset", "sale AS winner"
+    repeated = (
+        sales.groupBy("event_id")
+        .agg(F.min("msg_offset").alias("winner_offset"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    candidates = sales.toDF("event_id", "winner_offset", "winner")
+    winners = candidates.join(repeated, "winner_offset", "left_semi")
+    differing = (
+        F.when(~F.equal_null(f"sale.{item}", f"winner.{item}"), item) for item in _SALE_ITEMS
     )
-    differing = ", ".join(f"if(sale.{item} <=> winner.{item}, NULL, '{item}')" for item in _SALE_ITEMS)
     return (
         sales.join(materialize(winners), "event_id")
-        .where("sale != winner")
-        .selectExpr(
+        .where(F.col("sale") != F.col("winner"))
+        .select(
             "msg_offset",
             "event_id",
             "winner_offset",
-            f"concat_ws(',', {differing}) AS differing",
-            "winner.sale_total_price AS kept_total",
-            "sale.sale_total_price AS dropped_total",
+            F.concat_ws(",", *differing).alias("differing"),
+            F.col("winner.sale_total_price").alias("kept_total"),
+            F.col("sale.sale_total_price").alias("dropped_total"),
         )
     )
 
@@ -91,136 +92,32 @@ def redelivered_file_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     the added ones. Files that no fact came from are not even parsed.
     """
     tables = Tables(spark, tables_dir)
-    facts = tables.read("fact_sales")
-    archive = sales_files(tables.read("drop_files"))
-    loaded_names = facts.selectExpr("source_file AS file_name").distinct()
+    facts, archive = tables.read(FACT_SALES.name), sales_files(tables.read(FILE_ARCHIVE))
+    loaded_names = facts.select(F.col("source_file").alias("file_name")).distinct()
     names = materialize(archive.select("file_name").join(loaded_names, "file_name", "left_semi"))
     folder = work_folder(spark, "csv")
     restore_files(archive.join(names, "file_name", "left_semi"), folder)
 
-    sale = ["source_file", "event_id"]
-    records = judged_records(CsvFolder(spark, folder, may_be_empty=True).records())
-    accepted = records.where("reason IS NULL").selectExpr(
-        "source_file",
-        "_event_id AS event_id",
-        "row_no",
-        "struct(sale_quantity, sale_total_price) AS new",
+    sale, figures = ["source_file", "event_id"], F.struct("sale_quantity", "sale_total_price")
+    records = judged_records(read_csv_folder(spark, folder, may_be_empty=True).records())
+    new = records.where(F.isnull("reason")).select(
+        "source_file", F.col("_event_id").alias("event_id"), "row_no", figures.alias("new")
     )
-    old = facts.join(names.toDF("source_file"), "source_file", "left_semi").selectExpr(
-        *sale, "struct(sale_quantity, sale_total_price) AS old"
+    old = facts.join(names.toDF("source_file"), "source_file", "left_semi").select(
+        *sale, figures.alias("old")
+    )
+    difference = (
+        F.when(F.isnull("old"), "added").when(F.isnull("new"), "withdrawn").otherwise("corrected")
     )
-    difference = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn' ELSE 'corrected' END"
     return (
-        old.join(first_per_key(accepted, sale, "row_no"), sale, "full")
-        .where("NOT old <=> new")
-        .selectExpr(
+        old.join(first_per_key(new, sale, "row_no"), sale, "full")
+        .where(~F.equal_null("old", "new"))
+        .select(
             *sale,
-            f"{difference} AS difference",
-            "old.sale_quantity AS old_quantity",
-            "new.sale_quantity AS new_quantity",
-            "old.sale_total_price AS old_total",
-            "new.sale_total_price AS new_total",
+            difference.alias("difference"),
+            F.col("old.sale_quantity").alias("old_quantity"),
+            F.col("new.sale_quantity").alias("new_quantity"),
+            F.col("old.sale_total_price").alias("old_total"),
+            F.col("new.sale_total_price").alias("new_total"),
         )
     )
-
-
-def hash_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find hash keys that merge different members because a field contains the separator ``|``."""
-    identities = {
-        "store": STORE_IDENTITY,
-        "supplier": SUPPLIER_IDENTITY,
-        "product": ARTICLE_IDENTITY,
-    }
-    lists = accepted_sales(read_messages(spark, tables_dir), IDENTITY_FIELDS).selectExpr(
-        "msg_offset", *(f"{key_pieces(fields)} AS {name}" for name, fields in identities.items())
-    )
-    stacked = lists.selectExpr(
-        "msg_offset",
-        """explode(map('store', store, 'supplier', supplier,
-                       'product', array_append(product, md5(array_join(supplier, '|')))))
-           AS (dimension, pieces)""",
-    )
-    # Equal joined texts have equally many separators, so every colliding list has one in a piece.
-    suspects = stacked.where("contains(array_join(pieces, ''), '|')")
-    variants = summarize(
-        suspects, ["dimension", "pieces"], messages="count(*)", first_offset="min(msg_offset)"
-    ).selectExpr("*", "array_join(pieces, '|') AS joined_text")
-    earliest = "min(first_offset) OVER (PARTITION BY dimension, joined_text)"
-    keys = summarize(
-        variants.selectExpr("*", f"first_offset > {earliest} AS conflicts"),
-        ["dimension", "joined_text"],
-        variants="count(*)",
-        messages="sum(messages)",
-        first_conflict_offset="min(first_offset) FILTER (WHERE conflicts)",
-    )
-    return keys.where("variants > 1").selectExpr(
-        "dimension",
-        "md5(joined_text) AS hash_key",
-        "variants",
-        "messages",
-        "joined_text",
-        "first_conflict_offset",
-    )
-
-
-def null_overwrite_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the customer attributes that a load would leave null although a value was once known.
-
-    ``value_offset`` is the message that last gave the value, null if it is the stored one, and
-    ``erased_offset`` the customer's next message.
-    """
-    customer = ["customer_email"]
-    names = DIM_CUSTOMER.attribute_names
-    sales = accepted_sales(read_messages(spark, tables_dir), DIM_CUSTOMER.fields).selectExpr(
-        *customer,
-        "msg_offset",
-        *(f"string({each.source}) AS {each.name}" for each in DIM_CUSTOMER.attributes),
-    )
-    line = in_order(materialize(sales), *customer, "msg_offset")
-    last_known = {
-        name: f"""max_by(
-            struct({name} AS lost_value, msg_offset AS value_offset, next_offset AS erased_offset),
-            if({name} IS NULL, NULL, msg_offset))"""
-        for name in names
-    }
-    sent = summarize(
-        first_after(line, customer, "next_offset", "msg_offset"),
-        customer,
-        first_offset="min(msg_offset)",
-        **last_known,
-    )
-    rows = Tables(spark, tables_dir).read("dim_customer")
-    stored = summarize(rows, customer, stored=f"min_by(struct({', '.join(names)}), customer_id)")
-    known = ", ".join(
-        f"""'{name}', coalesce({name}, struct(
-            string(stored.{name}) AS lost_value, bigint(NULL) AS value_offset,
-            first_offset AS erased_offset))"""
-        for name in names
-    )
-    return (
-        sent.join(stored, customer, "left")
-        .selectExpr(*customer, f"stack({len(names)}, {known}) AS (attribute, known)")
-        .selectExpr(*customer, "attribute", "known.*")
-        .where("lost_value IS NOT NULL AND erased_offset IS NOT NULL")
-    )
-
-
-def customer_email_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find customers stored several times because their e-mail came padded or in another case."""
-    star = Tables(spark, tables_dir)
-    customers = star.read("dim_customer").selectExpr(
-        "customer_id", "customer_email", f"{comparable('customer_email')} AS normal_email"
-    )
-    purchases = summarize(star.read("fact_sales"), ["customer_id"], facts="count(*)")
-    counted = customers.where("normal_email IS NOT NULL").join(purchases, "customer_id", "left")
-    grouped = with_group_totals(
-        counted.fillna({"facts": 0}),
-        ["normal_email"],
-        "customer_id",
-        keep_id=("min", "customer_id"),
-        variants=("sum", "1"),
-        group_facts=("sum", "facts"),
-    )
-    return grouped.where("variants > 1").selectExpr(
-        *customers.columns, "keep_id", "variants", "facts", "group_facts"
-    )

@@ -1,103 +1,89 @@
 """Profiles of what the files, the messages and the facts really hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions import json_text
-from tillstar.functions.measures import distinct_sketch
-from tillstar.functions.text import literal
-from tillstar.operators.groups import summarize
+from tillstar.functions.measures import distinct_sketch, fact_count, sums
 from tillstar.operators.records import decode, keyed_sales
+from tillstar.operators.value_counts import column_statistics, most_copies, null_copies
 from tillstar.schema import (
     DIM_DATE,
     DIM_PRODUCT,
     FACT_FOREIGN_KEYS,
+    FACT_SALES,
     MESSAGE_FIELDS,
     RECORD_FIELDS,
     STAR,
 )
 from tillstar.sources.file_archive import restored_folder
-from tillstar.sources.tables import Tables, read_messages
+from tillstar.sources.tables import FILE_ARCHIVE, Tables, read_messages
 
 # Halfway between 1% of the facts, which must be reported, and 0.5%, which must not.
 HOT_SHARE = 0.0075
 # A sketch that tracks this many ids is off by less than 0.1% of the rows.
 _TRACKED_IDS = 3000
+# One task merges the sketches of all others, so a huge table is scanned by no more than these.
+_SKETCHING_TASKS = 10_000
 
 
 def csv_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile each field of the archived CSV files: nulls, cardinality, lengths and commonest value."""
-    cells = restored_folder(spark, tables_dir).records().selectExpr(
-        f"posexplode(array({', '.join(RECORD_FIELDS)})) AS (field_no, value)"
-    )
-    copies = summarize(cells, ["field_no", "value"], copies="count(*)")
-    # A row without weight keeps every field in the report when there is no record.
-    every_field = spark.range(len(RECORD_FIELDS), numPartitions=1).selectExpr("int(id)", "NULL", "0L")
-    return summarize(
-        copies.union(every_field),
-        ["field_no"],
-        records="sum(copies)",
-        nulls="sum(if(value IS NULL, copies, 0))",
-        distinct_values="count(value)",
-        min_length="min(length(value))",
-        max_length="max(length(value))",
-        top="min(struct(-copies AS rarity, value)) FILTER (WHERE value IS NOT NULL)",
-    ).selectExpr(
-        f"{_text_array(RECORD_FIELDS)}[field_no] AS field",
-        "* EXCEPT (field_no, top)",
-        "top.value AS top_value",
-        "coalesce(-top.rarity, 0) AS top_count",
+    """Profile each field of the archived CSV files: nulls, cardinality, lengths and top value."""
+    records = restored_folder(spark, tables_dir).records().select(*RECORD_FIELDS)
+    commonest_first = F.when(F.isnotnull("value"), F.struct(-F.col("copies"), "value"))
+    profile = column_statistics(
+        {FILE_ARCHIVE: records},
+        F.sum("copies").alias("records"),
+        null_copies().alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.length("value")).alias("min_length"),
+        F.max(F.length("value")).alias("max_length"),
+        F.min(commonest_first)["value"].alias("top_value"),
+        most_copies().alias("top_count"),
     )
+    return profile.drop("table_name").withColumnRenamed("column_name", "field")
 
 
 def message_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the top-level keys of the messages by JSON type, unknown keys and absent fields included.
+    """Count the messages' top-level keys by JSON type, unknown keys and absent fields included.
 
     Messages are first counted by their shape, so only distinct shapes are taken apart key by key.
     """
-    objects = decode(read_messages(spark, tables_dir), fields=[]).where("decoded")
-    members = objects.selectExpr("msg_offset", f"{json_text.marked_members('payload')} AS members")
-    shapes = summarize(
-        members,
-        [
-            "map_keys(members) AS marked",
-            f"transform(map_values(members), value -> {json_text.json_type('value')}) AS types",
-        ],
-        messages="count(*)",
-        first_offset="min(msg_offset)",
-        last_offset="max(msg_offset)",
-    ).selectExpr("*", f"transform(marked, name -> {json_text.unmarked('name')}) AS names")
-    known = _text_array(MESSAGE_FIELDS)
+    known = F.lit(list(MESSAGE_FIELDS))
     # Each known field goes first as absent, so that the last mention of a key decides its type.
-    mentions = f"""arrays_zip(
-        concat({known}, names), concat(array_repeat('absent', {len(MESSAGE_FIELDS)}), types))"""
-    spans = ["messages", "first_offset", "last_offset"]
-    keys = summarize(
-        shapes.selectExpr(*spans, f"posexplode({mentions}) AS (place, mention)"),
-        [*spans, "mention.`0` AS key_name"],
-        json_type="max_by(mention.`1`, place)",
+    mentions = F.arrays_zip(
+        F.concat(known, "names").alias("key_name"),
+        F.concat(F.array_repeat(F.lit("absent"), F.size(known)), "types").alias("json_type"),
     )
-    return summarize(
-        keys,
-        ["key_name", "json_type"],
-        known=f"array_contains({known}, key_name)",
-        messages="sum(messages)",
-        first_offset="min(first_offset)",
-        last_offset="max(last_offset)",
+    span = ["messages", "first_offset", "last_offset"]
+    return (
+        _message_shapes(read_messages(spark, tables_dir))
+        .select(*span, F.posexplode(mentions).alias("place", "mention"))
+        .groupBy(*span, "mention.key_name")
+        .agg(F.max_by("mention.json_type", "place").alias("json_type"))
+        .groupBy("key_name", "json_type")
+        .agg(
+            F.array_contains(known, F.col("key_name")).alias("known"),
+            *sums("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+        )
     )
 
 
 def approx_dimension_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate in one pass how many rows the topic would put in each table of an empty star."""
-    keys = {table: table.key.source for table in STAR} | {DIM_PRODUCT: "product_ref"}
+    keys = {table: table.key_field for table in STAR} | {DIM_PRODUCT: "product_ref"}
     # Keys are hashed first because the sketch would pass over the empty text, which is a legal key.
-    estimates = ", ".join(
-        f"'{table.name}', hll_sketch_estimate({distinct_sketch(f'xxhash64({key})')})"
+    estimates = (
+        F.hll_sketch_estimate(distinct_sketch(F.xxhash64(key))).alias(table.name)
         for table, key in keys.items()
     )
     return (
         keyed_sales(read_messages(spark, tables_dir))
-        .selectExpr("count(*) AS messages", f"map({estimates}) AS sizes")
-        .selectExpr("messages", "explode(sizes) AS (table_name, approx_rows)")
+        .coalesce(_SKETCHING_TASKS)
+        .agg(F.count("*").alias("messages"), *estimates)
+        .unpivot("messages", None, "table_name", "approx_rows")
         .select("table_name", "messages", "approx_rows")
     )
 
@@ -107,19 +93,38 @@ def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     No id is shuffled: tasks hand over frequent-item sketches of a fixed size.
     """
-    columns = [key.column for key in FACT_FOREIGN_KEYS if key.parent != DIM_DATE]
-    most = round(2 / HOT_SHARE)
-    sketches = ", ".join(f"'{name}', approx_top_k({name}, {most}, {_TRACKED_IDS})" for name in columns)
+    sizes = F.lit(int(2 / HOT_SHARE)), F.lit(_TRACKED_IDS)
+    sketches = (
+        F.call_function("approx_top_k", F.col(key.column), *sizes).alias(key.column)
+        for key in FACT_FOREIGN_KEYS
+        if key.parent is not DIM_DATE
+    )
     return (
         Tables(spark, tables_dir)
-        .read("fact_sales")
-        .selectExpr("count(*) AS facts", f"map({sketches}) AS frequent")
-        .selectExpr("facts", "explode(frequent) AS (column_name, members)")
-        .selectExpr("facts", "column_name", "inline(members) AS (member_id, approx_facts)")
-        .where(f"member_id IS NOT NULL AND approx_facts >= {HOT_SHARE} * facts")
+        .read(FACT_SALES.name)
+        .coalesce(_SKETCHING_TASKS)
+        .agg(fact_count(), *sketches)
+        .unpivot("facts", None, "column_name", "frequent")
+        .select("facts", "column_name", F.inline("frequent").alias("member_id", "approx_facts"))
+        .where(F.isnotnull("member_id") & (F.col("approx_facts") >= F.col("facts") * HOT_SHARE))
         .drop("facts")
     )
 
 
-def _text_array(texts: tuple[str, ...]) -> str:
-    return f"array({', '.join(map(literal, texts))})"
+def _message_shapes(messages: DataFrame) -> DataFrame:
+    """Each distinct list of key ``names`` and their ``types``, with the messages that have it."""
+    return (
+        decode(messages, fields=[])
+        .where("decoded")
+        .select("msg_offset", json_text.marked_members("payload").alias("members"))
+        .groupBy(
+            F.map_keys("members").alias("marked_names"),
+            F.transform(F.map_values("members"), json_text.json_type).alias("types"),
+        )
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+        .withColumn("names", F.transform("marked_names", json_text.unmarked))
+    )

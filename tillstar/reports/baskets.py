@@ -1,70 +1,76 @@
 """What is bought together."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
 from tillstar.operators.pairs import frequent_pairs
 from tillstar.operators.star_joins import sales_with
+from tillstar.schema import FACT_SALES
+from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize, materialize_and_measure
 
 MIN_SHARED_BASKETS = 3
 # A set of categories is frequent when this percentage of the customers, and this many, buy it.
 MIN_SUPPORT_PERCENT = 2
 MIN_CUSTOMERS = 10
 
+_VISIT = ("customer_id", "store_id", "sale_date_id")
+
 
 def product_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the product pairs that share at least three baskets, with confidence and lift.
 
     A basket is what one customer bought in one store on one day.
     """
-    visit = ["customer_id", "store_id", "sale_date_id"]
-    lines = Tables(spark, tables_dir).read("fact_sales").select(*visit, "product_id").dropna()
-    contents = materialize(lines.distinct()).selectExpr(
-        f"struct({', '.join(visit)}) AS basket", "product_id AS item"
+    facts = Tables(spark, tables_dir).read(FACT_SALES.name)
+    lines = materialize(facts.select(*_VISIT, "product_id").dropna().distinct())
+    contents = lines.select(F.struct(*_VISIT), "product_id").toDF("basket", "item")
+    supports, all_baskets = side_by_side(
+        spark,
+        lambda: materialize(contents.groupBy("item").agg(F.count("*").alias("baskets"))),
+        lines.select(*_VISIT).distinct().count,
     )
-    supports = materialize(summarize(contents, ["item"], baskets="count(*)"))
-    all_baskets = contents.select("basket.*").distinct().count()
+    confidence = F.col("together") / F.col("baskets_a")
     return (
         frequent_pairs(contents, supports, MIN_SHARED_BASKETS)
-        .join(supports.toDF("a", "baskets_a"), "a")
-        .join(supports.toDF("b", "baskets_b"), "b")
-        .selectExpr(
-            "a AS product_a",
-            "b AS product_b",
-            "together",
-            "baskets_a",
-            "baskets_b",
-            "together / baskets_a AS confidence",
-            f"double(together) * {all_baskets} / (double(baskets_a) * baskets_b) AS lift",
-        )
+        .toDF("product_a", "product_b", "together")
+        .join(supports.toDF("product_a", "baskets_a"), "product_a")
+        .join(supports.toDF("product_b", "baskets_b"), "product_b")
+        .select("product_a", "product_b", "together", "baskets_a", "baskets_b")
+        .withColumn("confidence", confidence)
+        .withColumn("lift", confidence * all_baskets / F.col("baskets_b"))
     )
 
 
 def frequent_category_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find every combination of categories that at least 2% of the customers have all bought from."""
+    """Find every set of categories that at least 2% of the customers have all bought from."""
     sales = sales_with(Tables(spark, tables_dir), "product_category", how="inner")
     bought = materialize(sales.select("customer_id", "product_category").dropna().distinct())
-    customers = bought.select("customer_id").distinct().count()
-    needed = max(-(-customers * MIN_SUPPORT_PERCENT // 100), MIN_CUSTOMERS)
+    customers, buyers = side_by_side(
+        spark,
+        bought.select("customer_id").distinct().count,
+        lambda: materialize(bought.groupBy("product_category").count()),
+    )
+    needed = max(math.ceil(customers * MIN_SUPPORT_PERCENT / 100), MIN_CUSTOMERS)
 
     # Rare categories go first, so that even a catch-all account has a short list.
-    buyers = summarize(bought, ["product_category"], buyers="count(*)")
-    common = materialize(buyers.where(f"buyers >= {needed}"))
-    lists = summarize(
-        bought.join(common, "product_category", "left_semi"),
-        ["customer_id"],
-        items="collect_list(product_category)",
+    lists, measured = materialize_and_measure(
+        bought.join(buyers.where(F.col("count") >= needed), "product_category", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.collect_list("product_category").alias("items"))
+        .select("items"),
+        lists=F.count("*"),
     )
-    lists = materialize(lists.select("items"))
     # The miner takes a share and rounds the count up; half a customer less makes that exact.
-    share = min((needed - 0.5) / max(lists.count(), 1), 1.0)
+    share = min((needed - 0.5) / max(measured["lists"], 1), 1.0)
     miner = FPGrowth(minSupport=share, numPartitions=spark.sparkContext.defaultParallelism)
-    return miner.fit(lists).freqItemsets.selectExpr(
-        "sort_array(items) AS categories",
-        "size(items) AS set_size",
-        "freq AS customers",
-        f"freq / {max(customers, 1)} AS support",
+    return miner.fit(lists).freqItemsets.select(
+        F.sort_array("items").alias("categories"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("customers"),
+        (F.col("freq") / max(customers, 1)).alias("support"),
     )

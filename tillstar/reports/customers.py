@@ -1,65 +1,77 @@
 """What customers are worth and whether they come back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import FACTS, REVENUE, money
-from tillstar.operators.groups import summarize
+from tillstar.functions.measures import fact_count, total_revenue
 from tillstar.operators.ordered import exact_median, with_rank
 from tillstar.operators.star_joins import sales_with, with_members
+from tillstar.schema import FACT_SALES
+from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
-from tillstar.sources.workspace import materialize
+from tillstar.sources.workspace import materialize_and_measure
 
 
 def customer_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each buying customer's activity, total and median spend, and spending quintile."""
     star = Tables(spark, tables_dir)
-    activity = summarize(
-        sales_with(star, "sale_date"),
-        ["customer_id"],
-        facts=FACTS,
-        revenue=REVENUE,
-        priced="count(sale_total_price)",
-        first_sale="min(sale_date)",
-        last_sale="max(sale_date)",
-        active_days="count(DISTINCT sale_date)",
+    activity = (
+        sales_with(star, "sale_date")
+        .groupBy("customer_id")
+        .agg(
+            fact_count(),
+            total_revenue(),
+            F.count("sale_total_price").alias("priced"),
+            F.min("sale_date").alias("first_sale"),
+            F.max("sale_date").alias("last_sale"),
+            F.count_distinct("sale_date").alias("active_days"),
+        )
     )
-    customers = materialize(with_members(activity, star, "customer_email", how="inner"))
-    sizes = customers.selectExpr("customer_id", "priced AS size")
-    medians = exact_median(star.read("fact_sales"), "customer_id", "sale_total_price", sizes)
-    ranked = with_rank(customers, [], "rank", by="revenue", row_id="customer_id", ascending=True)
-    return ranked.join(medians, "customer_id", "left").selectExpr(
+    customers, measured = materialize_and_measure(
+        with_members(activity, star, "customer_email", how="inner"), customers=F.count("*")
+    )
+    sizes = customers.select("customer_id", F.col("priced").alias("size"))
+    medians, ranked = side_by_side(
+        spark,
+        lambda: exact_median(star.read(FACT_SALES.name), "customer_id", "sale_total_price", sizes),
+        lambda: with_rank(customers, [], "rank", "revenue", "customer_id", ascending=True),
+    )
+    quintile = 1 + F.floor(5 * (F.col("rank") - 1) / max(measured["customers"], 1))
+    return ranked.join(medians, "customer_id", "left").select(
         "customer_id",
         "customer_email",
         "facts",
         "revenue",
-        "median AS median_sale",
+        F.col("median").alias("median_sale"),
         "first_sale",
         "last_sale",
         "active_days",
-        f"int(1 + 5 * (rank - 1) DIV {max(customers.count(), 1)}) AS quintile",
+        quintile.cast("int").alias("quintile"),
     )
 
 
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Show how many customers of each first-purchase month buy again in each later month."""
-    sales = sales_with(Tables(spark, tables_dir), "sale_date", how="inner")
-    months = summarize(
-        sales.where("customer_id IS NOT NULL"),
-        ["customer_id", "trunc(sale_date, 'month') AS sale_month"],
-        revenue=REVENUE,
-    ).selectExpr("*", "min(sale_month) OVER (PARTITION BY customer_id) AS cohort_month")
-    cohorts = summarize(
-        months,
-        ["cohort_month", "int(months_between(sale_month, cohort_month)) AS months_since"],
-        active_customers="count(*)",
-        revenue=money("sum(revenue)"),
+    """Show how many customers of each first-purchase month buy again in each later month.
+
+    Facts are summed per month first, so a window holds one row per month however busy its key is.
+    """
+    months = (
+        sales_with(Tables(spark, tables_dir), "sale_date", how="inner")
+        .where(F.isnotnull("customer_id"))
+        .groupBy("customer_id", F.trunc("sale_date", "month").alias("sale_month"))
+        .agg(total_revenue())
+        .withColumn("cohort_month", F.min("sale_month").over(Window.partitionBy("customer_id")))
+        .withColumn("months_since", F.months_between("sale_month", "cohort_month").cast("int"))
+    )
+    cohorts = months.groupBy("cohort_month", "months_since").agg(
+        F.count("*").alias("active_customers"), total_revenue("revenue")
     )
-    size = "max(active_customers) OVER (PARTITION BY cohort_month)"
-    return cohorts.selectExpr(
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cohorts.select(
         "cohort_month",
         "months_since",
-        f"{size} AS cohort_size",
+        size.alias("cohort_size"),
         "active_customers",
-        f"active_customers / {size} AS retention",
+        (F.col("active_customers") / size).alias("retention"),
         "revenue",
     )

@@ -1,15 +1,16 @@
 """Reports from sketches, which shuffle a summary of fixed size per group instead of the facts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import FACTS, distinct_sketch
-from tillstar.operators.groups import summarize
+from tillstar.functions.measures import distinct_sketch, fact_count, sums
 from tillstar.operators.star_joins import sales_with
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import save_table
 
 CUSTOMER_SKETCHES = "customer_sketches"
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank of an estimated quantile is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
 
@@ -22,37 +23,42 @@ def approx_distinct_customers(
     One sketch per country and month is kept in ``customer_sketches``; the wider figures are merged
     from those without reading the facts again.
     """
-    sales = sales_with(Tables(spark, tables_dir), "sale_date", "store_country", how="inner")
-    sketches = summarize(
-        sales.where("customer_id IS NOT NULL"),
-        ["store_country AS country", "trunc(sale_date, 'month') AS month_start"],
-        facts=FACTS,
-        sketch=distinct_sketch("customer_id"),
+    month_start = F.trunc("sale_date", "month").alias("month_start")
+    sketches = (
+        sales_with(Tables(spark, tables_dir), "sale_date", "store_country", how="inner")
+        .where(F.isnotnull("customer_id"))
+        .groupBy(F.col("store_country").alias("country"), month_start)
+        .agg(fact_count(), distinct_sketch("customer_id").alias("sketch"))
     )
     return roll_up_sketches(save_table(sketches, CUSTOMER_SKETCHES, output))
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """The estimates of stored ``customer_sketches`` at all three grains."""
-    grains = """stack(3, 'country_month', country, month_start,
-                         'country', country, NULL,
-                         'all', NULL, NULL) AS (grain, country, month_start)"""
-    return summarize(
-        sketches.selectExpr(grains, "facts", "sketch"),
-        ["grain", "country", "month_start"],
-        facts="sum(facts)",
-        approx_customers="hll_sketch_estimate(hll_union_agg(sketch))",
+    columns_rolled_up = F.grouping("country") + F.grouping("month_start")
+    return (
+        sketches.rollup("country", "month_start")
+        .agg(
+            F.lit(["country_month", "country", "all"])[columns_rolled_up].alias("grain"),
+            *sums("facts"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"),
+        )
+        .select("grain", "country", "month_start", "facts", "approx_customers")
     )
 
 
 def approx_sale_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the median, the 90th and the 99th percentile of the sale total per category."""
-    sales = sales_with(Tables(spark, tables_dir), "product_category")
-    return summarize(
-        sales.where("sale_total_price IS NOT NULL"),
-        ["product_category AS category"],
-        facts=FACTS,
-        min_total="min(sale_total_price)",
-        max_total="max(sale_total_price)",
-        found=f"percentile_approx(sale_total_price, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})",
-    ).selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+    total = F.col("sale_total_price")
+    estimates = F.percentile_approx(total, list(QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        sales_with(Tables(spark, tables_dir), "product_category")
+        .where(total.isNotNull())
+        .groupBy(F.col("product_category").alias("category"))
+        .agg(
+            fact_count(),
+            F.min(total).alias("min_total"),
+            F.max(total).alias("max_total"),
+            *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
+        )
+    )

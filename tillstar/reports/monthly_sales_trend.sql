@@ -10,7 +10,8 @@ WITH sales AS (
     SELECT calendar.category, month_start, count(fact_id) AS facts,
         coalesce(sum(sale_total_price), 0)::DECIMAL(22, 2) AS revenue
     FROM calendar
-    LEFT JOIN sales ON sale_month = month_start AND sales.category IS NOT DISTINCT FROM calendar.category
+    LEFT JOIN sales
+        ON sale_month = month_start AND sales.category IS NOT DISTINCT FROM calendar.category
     GROUP BY ALL
 )
 SELECT *,
@@ -18,7 +19,8 @@ SELECT *,
     lag(revenue, 12) OVER in_time AS previous_year_revenue,
     (sum(revenue) OVER in_year)::DECIMAL(22, 2) AS year_to_date,
     CASE WHEN previous_month_revenue > 0
-         THEN (revenue - previous_month_revenue)::DOUBLE / previous_month_revenue END AS month_growth
+         THEN (revenue - previous_month_revenue)::DOUBLE / previous_month_revenue
+    END AS month_growth
 FROM months
 WINDOW in_time AS (PARTITION BY category ORDER BY month_start),
     in_year AS (PARTITION BY category, year(month_start) ORDER BY month_start)

@@ -1,111 +1,92 @@
 """How stores, sellers and suppliers are doing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import FACTS, REVENUE, UNITS, money, ratio
-from tillstar.operators.groups import summarize
+from tillstar.functions.measures import (
+    fact_count,
+    mean,
+    ratio,
+    sums,
+    total_revenue,
+    total_units,
+)
+from tillstar.operators.groups import with_group_totals
 from tillstar.operators.ordered import with_rank
-from tillstar.operators.star_joins import sales_with, with_members, with_sales
+from tillstar.operators.star_joins import sales_with, with_figures, with_members
+from tillstar.schema import DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES
 from tillstar.sources.tables import Tables
-from tillstar.sources.workspace import materialize
 
 
 def store_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each store's sales and average sale, and its share and rank within its country."""
     star = Tables(spark, tables_dir)
-    sales = summarize(
-        star.read("fact_sales"),
-        ["store_id"],
-        facts=FACTS,
-        customers="count(DISTINCT customer_id)",
-        units=UNITS,
-        revenue=REVENUE,
-        priced="count(sale_total_price)",
-    )
-    members = star.read("dim_store").select("store_id", "store_name", "country")
-    stores = materialize(with_sales(members, sales, "store_id"))
-    # Wrapped in a struct, the null country joins like any other.
-    place = "struct(country) AS place"
-    countries = materialize(summarize(stores, [place], country_revenue="sum(revenue)"))
-    ranked = with_rank(stores, ["country"], "country_rank", by="revenue", row_id="store_id")
-    return (
-        ranked.selectExpr("*", place)
-        .join(countries, "place")
-        .selectExpr(
-            *members.columns,
-            "facts",
-            "customers",
-            "units",
-            "revenue",
-            f"{ratio('revenue', 'priced')} AS average_sale",
-            f"{ratio('revenue', 'country_revenue')} AS country_share",
-            "country_rank",
+    sales = (
+        star.read(FACT_SALES.name)
+        .groupBy("store_id")
+        .agg(
+            fact_count(),
+            F.count_distinct("customer_id").alias("customers"),
+            total_units(),
+            total_revenue(),
+            F.count("sale_total_price").alias("priced"),
         )
     )
+    members = star.read(DIM_STORE.name).select("store_id", "store_name", "country")
+    stores = with_group_totals(
+        with_figures(members, sales, "store_id"), "country", F.sum("revenue").alias("of_country")
+    ).withColumns(
+        {
+            "average_sale": ratio(F.col("revenue"), F.col("priced")),
+            "country_share": ratio(F.col("revenue"), F.col("of_country")),
+        }
+    )
+    shown = stores.drop("priced", "of_country")
+    return with_rank(shown, ["country"], "country_rank", by="revenue", row_id="store_id")
 
 
 def seller_quarterly_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the sellers by revenue in each quarter, beside their rank in the quarter before."""
     star = Tables(spark, tables_dir)
-    quarters = summarize(
-        sales_with(star, "sale_date", how="inner"),
-        ["seller_id", "trunc(sale_date, 'quarter') AS quarter_start"],
-        facts=FACTS,
-        revenue=REVENUE,
+    quarters = (
+        sales_with(star, "sale_date", how="inner")
+        .groupBy("seller_id", F.trunc("sale_date", "quarter").alias("quarter_start"))
+        .agg(fact_count(), total_revenue())
     )
-    sellers = with_members(quarters, star, "seller_email", how="inner")
-    ranked = with_rank(sellers, ["quarter_start"], "revenue_rank", by="revenue", row_id="seller_id")
-    in_time = "OVER (PARTITION BY seller_id ORDER BY quarter_start)"
-    adjoins = f"lag(quarter_start) {in_time} = add_months(quarter_start, -3)"
-    return ranked.selectExpr(
-        "seller_id",
-        "quarter_start",
-        "seller_email",
-        "facts",
-        "revenue",
-        "revenue_rank",
-        f"CASE WHEN {adjoins} THEN lag(revenue_rank) {in_time} END AS previous_rank",
+    sellers = with_members(quarters, star, "seller_email", how="inner").select(
+        "seller_id", "quarter_start", "seller_email", "facts", "revenue"
     )
+    ranked = with_rank(sellers, ["quarter_start"], "revenue_rank", by="revenue", row_id="seller_id")
+    in_time = Window.partitionBy("seller_id").orderBy("quarter_start")
+    adjoins = F.lag("quarter_start").over(in_time) == F.add_months("quarter_start", -3)
+    return ranked.withColumn("previous_rank", F.when(adjoins, F.lag("revenue_rank").over(in_time)))
 
 
 def supplier_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each supplier's range, average list price, sales and best-selling product."""
     star = Tables(spark, tables_dir)
-    ranges = summarize(
-        star.read("dim_product"),
-        ["supplier_id"],
-        products="count(*)",
-        average_price=ratio("sum(price)", "count(price)"),
-    )
-    per_product = summarize(
-        star.read("fact_sales"),
-        ["supplier_id", "product_id"],
-        facts=FACTS,
-        units=UNITS,
-        revenue=REVENUE,
+    ranges = (
+        star.read(DIM_PRODUCT.name)
+        .groupBy("supplier_id")
+        .agg(F.count("*").alias("products"), mean("price").alias("average_price"))
     )
-    best = "min_by(product_id, struct(-revenue, product_id)) FILTER (WHERE product_id IS NOT NULL)"
-    sales = summarize(
-        per_product,
-        ["supplier_id"],
-        facts="sum(facts)",
-        units="sum(units)",
-        revenue="sum(revenue)",
-        top_product_id=best,
+    best_first = F.when(F.isnotnull("product_id"), F.struct(-F.col("revenue"), "product_id"))
+    sales = (
+        star.read(FACT_SALES.name)
+        .groupBy("supplier_id", "product_id")
+        .agg(fact_count(), total_units(), total_revenue())
+        .groupBy("supplier_id")
+        .agg(
+            *sums("facts", "units"),
+            total_revenue("revenue"),
+            F.min(best_first)["product_id"].alias("top_product_id"),
+        )
     )
+    zeros = {name: F.zeroifnull(name) for name in ("products", "facts", "units", "revenue")}
     return (
-        star.read("dim_supplier")
+        star.read(DIM_SUPPLIER.name)
+        .select("supplier_id", "supplier_name", "country")
         .join(ranges, "supplier_id", "left")
         .join(sales, "supplier_id", "left")
-        .selectExpr(
-            "supplier_id",
-            "supplier_name",
-            "country",
-            "coalesce(products, 0) AS products",
-            "average_price",
-            "coalesce(facts, 0) AS facts",
-            "coalesce(units, 0) AS units",
-            f"{money('revenue')} AS revenue",
-            "top_product_id",
-        )
+        .withColumns(zeros)
     )

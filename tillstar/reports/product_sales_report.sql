@@ -6,7 +6,8 @@ WITH products AS (
     GROUP BY ALL
 ), placed AS (
     SELECT *, row_number() OVER best_first AS revenue_position,
-        sum(revenue) OVER best_first - revenue AS earlier, sum(greatest(revenue, 0)) OVER () AS total
+        sum(revenue) OVER best_first - revenue AS earlier,
+        sum(greatest(revenue, 0)) OVER () AS total
     FROM products
     WINDOW best_first AS (ORDER BY revenue DESC, product_id)
 )

@@ -1,38 +1,42 @@
 """What sells, how it is rated, and what was sold too late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import FACTS, REVENUE, UNITS, ratio
-from tillstar.operators.groups import summarize
+from tillstar.functions.measures import fact_count, mean, ratio, total_revenue, total_units
 from tillstar.operators.ordered import in_order, number_rows, sum_before
-from tillstar.operators.star_joins import sales_with, with_members, with_sales
+from tillstar.operators.star_joins import sales_with, with_figures, with_members
+from tillstar.schema import DIM_PRODUCT, FACT_SALES
 from tillstar.sources.tables import Tables
 
 TOP_PRODUCTS = 10
-# A product is in class A or B while those before it make up less than this share of the revenue.
-CLASS_A_SHARE = 0.80
-CLASS_B_SHARE = 0.95
+# A product is in class A or B while those before it make up less than this part of the revenue.
+CLASS_A_PERCENT = 80
+CLASS_B_PERCENT = 95
 
 
 def product_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each product's sales, its position by revenue and its ABC class."""
     star = Tables(spark, tables_dir)
-    sales = summarize(
-        star.read("fact_sales"), ["product_id"], facts=FACTS, units=UNITS, revenue=REVENUE
+    sales = (
+        star.read(FACT_SALES.name)
+        .groupBy("product_id")
+        .agg(fact_count(), total_units(), total_revenue())
     )
-    members = star.read("dim_product").select("product_id", "product_name", "category")
-    products = with_sales(members, sales, "product_id")
-    ordered = in_order(products, F.desc("revenue"), "product_id")
-    total = ordered.selectExpr("coalesce(sum(greatest(revenue, 0)), 0)").first()[0]
-    placed = sum_before(number_rows(ordered, "revenue_position"), [], "earlier", "revenue")
-    abc_class = f"""
-        CASE WHEN revenue <= 0 THEN 'C'
-             WHEN earlier < {CLASS_A_SHARE} * {total} THEN 'A'
-             WHEN earlier < {CLASS_B_SHARE} * {total} THEN 'B'
-             ELSE 'C' END
-    """
-    return placed.selectExpr(*products.columns, "revenue_position", f"{abc_class} AS abc_class")
+    members = star.read(DIM_PRODUCT.name).select("product_id", "product_name", "category")
+    products = with_figures(members, sales, "product_id")
+
+    revenue = F.col("revenue")
+    ordered = in_order(products, revenue.desc(), "product_id")
+    all_gains = ordered.where(revenue > 0).agg(F.sum(revenue)).scalar()
+    placed = sum_before(number_rows(ordered, "revenue_position"), [], "earlier", revenue)
+    abc_class = (
+        F.when(revenue <= 0, "C")
+        .when(F.col("earlier") * 100 < all_gains * CLASS_A_PERCENT, "A")
+        .when(F.col("earlier") * 100 < all_gains * CLASS_B_PERCENT, "B")
+        .otherwise("C")
+    )
+    return placed.select(*products.columns, "revenue_position", abc_class.alias("abc_class"))
 
 
 def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,58 +45,55 @@ def top_products_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     Spark applies the limit in every task before the shuffle, so a large category is no burden.
     """
     star = Tables(spark, tables_dir)
-    years = summarize(
-        sales_with(star, "sale_date", how="inner"),
-        ["year(sale_date) AS sale_year", "product_id"],
-        units=UNITS,
-        revenue=REVENUE,
+    years = (
+        sales_with(star, "sale_date", how="inner")
+        .groupBy(F.year("sale_date").alias("sale_year"), "product_id")
+        .agg(total_units(), total_revenue())
+    )
+    best_first = Window.partitionBy("sale_year", "category").orderBy(
+        F.desc("units"), F.desc("revenue"), "product_id"
     )
-    place = """row_number() OVER (
-        PARTITION BY sale_year, product_category ORDER BY units DESC, revenue DESC, product_id)"""
     return (
         with_members(years, star, "product_name", "product_category", how="inner")
-        .selectExpr(
-            "sale_year",
-            "product_category AS category",
-            f"{place} AS place",
-            "product_id",
-            "product_name",
-            "units",
-            "revenue",
-        )
-        .where(f"place <= {TOP_PRODUCTS}")
+        .withColumnRenamed("product_category", "category")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= TOP_PRODUCTS)
+        .select("sale_year", "category", "place", "product_id", "product_name", "units", "revenue")
     )
 
 
 def rating_sales_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show per category how its products are rated and whether better-rated ones sell more."""
     star = Tables(spark, tables_dir)
-    rated = star.read("dim_product").where("rating IS NOT NULL")
-    sales = summarize(star.read("fact_sales"), ["product_id"], units=UNITS)
-    products = with_sales(rated, sales, "product_id").selectExpr(
-        "category", "rating", "units", "greatest(reviews, 0) AS weight"
-    )
-    both_vary = "min(rating) < max(rating) AND min(units) < max(units)"
-    pearson = "try_divide(covar_pop(rating, units), stddev_pop(rating) * stddev_pop(units))"
-    return summarize(
-        products,
-        ["category"],
-        products="count(*)",
-        average_rating=ratio("sum(rating)", "count(*)"),
-        weighted_rating=ratio("sum(rating * weight)", "sum(weight)"),
-        correlation=f"CASE WHEN {both_vary} THEN {pearson} END",
+    rating, units, weight = F.col("rating"), F.col("units"), F.greatest("reviews", F.lit(0))
+    rated = star.read(DIM_PRODUCT.name).where(rating.isNotNull())
+    sales = star.read(FACT_SALES.name).groupBy("product_id").agg(total_units())
+    both_vary = (F.min(rating) < F.max(rating)) & (F.min(units) < F.max(units))
+    # Spark's own corr fails in ANSI mode when a group is constant.
+    pearson = F.try_divide(F.covar_pop(rating, units), F.stddev_pop(rating) * F.stddev_pop(units))
+    return (
+        with_figures(rated, sales, "product_id")
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("products"),
+            mean("rating").alias("average_rating"),
+            ratio(F.sum(rating * weight), F.sum(weight)).alias("weighted_rating"),
+            F.when(both_vary, pearson).alias("correlation"),
+        )
     )
 
 
 def expired_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List per store and product the sales made after the product's expiry date."""
-    sales = sales_with(Tables(spark, tables_dir), "sale_date", "product_expiry_date", how="inner")
-    return summarize(
-        sales.where("sale_date > product_expiry_date"),
-        ["store_id", "product_id"],
-        facts=FACTS,
-        units=UNITS,
-        revenue=REVENUE,
-        first_sale="min(sale_date)",
-        max_days_over="max(datediff(sale_date, product_expiry_date))",
+    return (
+        sales_with(Tables(spark, tables_dir), "sale_date", "product_expiry_date", how="inner")
+        .where(F.col("sale_date") > F.col("product_expiry_date"))
+        .groupBy("store_id", "product_id")
+        .agg(
+            fact_count(),
+            total_units(),
+            total_revenue(),
+            F.min("sale_date").alias("first_sale"),
+            F.max(F.datediff("sale_date", "product_expiry_date")).alias("max_days_over"),
+        )
     )

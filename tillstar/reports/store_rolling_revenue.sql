@@ -5,8 +5,10 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT store_id, today.sale_date, today.revenue,
-    sum(if(today.sale_date - earlier.sale_date < 7, earlier.revenue, 0))::DECIMAL(22, 2) AS revenue_7d,
-    sum(if(today.sale_date - earlier.sale_date < 28, earlier.revenue, 0))::DECIMAL(22, 2) AS revenue_28d,
+    sum(if(today.sale_date - earlier.sale_date < 7, earlier.revenue, 0))::DECIMAL(22, 2)
+        AS revenue_7d,
+    sum(if(today.sale_date - earlier.sale_date < 28, earlier.revenue, 0))::DECIMAL(22, 2)
+        AS revenue_28d,
     sum(earlier.revenue)::DECIMAL(22, 2) AS revenue_to_date
 FROM days today JOIN days earlier USING (store_id)
 WHERE earlier.sale_date <= today.sale_date

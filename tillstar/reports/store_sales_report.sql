@@ -8,6 +8,7 @@ WITH stores AS (
     GROUP BY ALL
 )
 SELECT *,
-    revenue::DOUBLE / nullif(greatest(sum(revenue) OVER (PARTITION BY country), 0), 0) AS country_share,
+    revenue::DOUBLE / nullif(greatest(sum(revenue) OVER (PARTITION BY country), 0), 0)
+        AS country_share,
     rank() OVER (PARTITION BY country ORDER BY revenue DESC) AS country_rank
 FROM stores

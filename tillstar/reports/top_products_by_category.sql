@@ -8,5 +8,7 @@ WITH years AS (
 SELECT sale_year, category, (row_number() OVER best_first)::INTEGER AS place,
     product_id, product_name, units, revenue
 FROM years
-WINDOW best_first AS (PARTITION BY sale_year, category ORDER BY units DESC, revenue DESC, product_id)
+WINDOW best_first AS (
+    PARTITION BY sale_year, category ORDER BY units DESC, revenue DESC, product_id
+)
 QUALIFY place <= 10

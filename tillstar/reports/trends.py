@@ -1,83 +1,80 @@
 """Sales over time and across the main attributes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
 
-from tillstar.functions.measures import FACTS, MONEY, REVENUE, UNITS, money, ratio
-from tillstar.operators.groups import summarize
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillstar.functions.measures import fact_count, money, ratio, sums, total_revenue, total_units
+from tillstar.operators.groups import union_all
 from tillstar.operators.star_joins import sales_with, with_members
 from tillstar.sources.tables import Tables
-from tillstar.sources.workspace import materialize
-from pyspark.sql import functions as F
+from tillstar.sources.workspace import materialize_and_measure
+
+# How many days before its own each rolling sum begins.
+_ROLLING_SUMS = {
+    "revenue_7d": -6,
+    "revenue_28d": -27,
+    "revenue_to_date": Window.unboundedPreceding,
+}
 
 
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total the sales for every combination of year, store country, category and pet type.
 
     ``rolled_up`` has one bit per column that a row sums over: 8, 4, 2 and 1 in that order.
+
+    A customer has one pet type, so distinct customers add up over pet types. The costly distinct
+    count therefore needs only the eight subsets of the other three columns.
     """
     star = Tables(spark, tables_dir)
-    places = ["sale_year", "store_country", "category"]
-    sales = sales_with(star, "sale_date", "store_country", "product_category").selectExpr(
-        "*", "year(sale_date) AS sale_year", "product_category AS category"
+    axes = ["sale_year", "store_country", "category"]
+    buyers = (
+        sales_with(star, "sale_date", "store_country", "product_category")
+        .withColumns({"sale_year": F.year("sale_date"), "category": F.col("product_category")})
+        .groupBy(*axes, "customer_id")
+        .agg(fact_count(), total_units(), total_revenue())
     )
-    buyers = summarize(sales, [*places, "customer_id"], facts=FACTS, units=UNITS, revenue=REVENUE)
-    sums = {"facts": "sum(facts)", "units": "sum(units)", "revenue": money("sum(revenue)")}
-    # A customer has one pet type, so distinct customers add up over pet types. The costly distinct
-    # count therefore needs only the eight subsets of the other columns.
-    by_pet = spark.sql(
-        f"""
-        SELECT 8 * grouping(sale_year) + 4 * grouping(store_country) + 2 * grouping(category)
-                   AS rolled_up,
-               {", ".join(places)}, customer_pet_type, count(DISTINCT customer_id) AS customers,
-               {", ".join(f"{total} AS {name}" for name, total in sums.items())}
-        FROM {{buyers}}
-        GROUP BY customer_pet_type, CUBE({", ".join(places)})
-        """,
-        buyers=with_members(buyers, star, "customer_pet_type"),
+    subsets = [[*subset, "pet_type"] for size in range(4) for subset in combinations(axes, size)]
+    per_pet = (
+        with_members(buyers, star, "customer_pet_type")
+        .withColumnRenamed("customer_pet_type", "pet_type")
+        .groupingSets(subsets, *axes, "pet_type")
+        .agg(
+            F.grouping_id().alias("subset"),
+            F.count_distinct("customer_id").alias("customers"),
+            *sums("facts", "units", "revenue"),
+        )
     )
-    both = by_pet.selectExpr("*", "stack(2, 0, customer_pet_type, 1, NULL) AS (all_pets, pet_type)")
-    return summarize(
-        both,
-        ["int(rolled_up + all_pets) AS rolled_up", *places, "pet_type"],
-        facts=sums["facts"],
-        customers="sum(customers)",
-        units=sums["units"],
-        revenue=sums["revenue"],
+    own_and_all = F.posexplode(F.array("pet_type", F.lit(None))).alias("all_pets", "shown_pet")
+    rolled_up = (F.col("subset") + F.col("all_pets")).cast("int")
+    return (
+        per_pet.select("*", own_and_all)
+        .groupBy(rolled_up.alias("rolled_up"), *axes, F.col("shown_pet").alias("pet_type"))
+        .agg(*sums("facts", "customers", "units"), total_revenue("revenue"))
     )
 
 
 def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show each category's monthly revenue against the month and the year before, without gaps."""
     star = Tables(spark, tables_dir)
-    sales = with_members(sales_with(star, "sale_date", how="inner"), star, "product_category")
-    months = materialize(
-        summarize(
-            sales,
-            ["product_category AS category", "trunc(sale_date, 'month') AS month_start"],
-            facts=FACTS,
-            revenue=REVENUE,
-        )
-    )
-    first, last = months.selectExpr("string(min(month_start))", "string(max(month_start))").first()
-    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
-    empty_months = (
-        months.select("category").distinct().select("*", F.explode(calendar), F.lit(0), F.lit(0))
+    month_start = F.trunc("sale_date", "month").alias("month_start")
+    months = (
+        with_members(sales_with(star, "sale_date", how="inner"), star, "product_category")
+        .groupBy(F.col("product_category").alias("category"), month_start)
+        .agg(fact_count(), total_revenue())
     )
-    filled = summarize(
-        months.union(empty_months),
-        ["category", "month_start"],
-        facts="sum(facts)",
-        revenue=money("sum(revenue)"),
+    in_time = Window.partitionBy("category").orderBy("month_start")
+    in_year = Window.partitionBy("category", F.year("month_start")).orderBy("month_start")
+    month_before = F.lag("revenue").over(in_time)
+    return _with_empty_months(months).withColumns(
+        {
+            "previous_month_revenue": month_before,
+            "previous_year_revenue": F.lag("revenue", 12).over(in_time),
+            "year_to_date": money(F.sum("revenue").over(in_year)),
+            "month_growth": ratio(F.col("revenue") - month_before, month_before),
+        }
     )
-    in_time = "OVER (PARTITION BY category ORDER BY month_start)"
-    in_year = "OVER (PARTITION BY category, year(month_start) ORDER BY month_start)"
-    growth = ratio("revenue - previous_month_revenue", "previous_month_revenue")
-    return filled.selectExpr(
-        "*",
-        f"lag(revenue, 1) {in_time} AS previous_month_revenue",
-        f"lag(revenue, 12) {in_time} AS previous_year_revenue",
-        f"CAST(sum(revenue) {in_year} AS {MONEY}) AS year_to_date",
-    ).selectExpr("*", f"{growth} AS month_growth")
 
 
 def store_rolling_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,16 +82,32 @@ def store_rolling_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Facts are summed per day first, so a store's window holds one row per day however busy it is.
     """
-    sales = sales_with(Tables(spark, tables_dir), "sale_date", how="inner")
-    days = summarize(sales.where("store_id IS NOT NULL"), ["store_id", "sale_date"], revenue=REVENUE)
-    reaches = {"revenue_7d": "6", "revenue_28d": "27", "revenue_to_date": "UNBOUNDED"}
-    return days.selectExpr(
-        "*",
-        *(
-            f"""CAST(sum(revenue) OVER (
-                    PARTITION BY store_id ORDER BY unix_date(sale_date)
-                    RANGE BETWEEN {reach} PRECEDING AND CURRENT ROW
-                ) AS {MONEY}) AS {name}"""
-            for name, reach in reaches.items()
-        ),
+    by_day = Window.partitionBy("store_id").orderBy("day")
+    rolling = {
+        name: money(F.sum("revenue").over(by_day.rangeBetween(start, Window.currentRow)))
+        for name, start in _ROLLING_SUMS.items()
+    }
+    return (
+        sales_with(Tables(spark, tables_dir), "sale_date", how="inner")
+        .where(F.isnotnull("store_id"))
+        .groupBy("store_id", "sale_date")
+        .agg(total_revenue())
+        .withColumn("day", F.unix_date("sale_date"))
+        .withColumns(rolling)
+        .drop("day")
+    )
+
+
+def _with_empty_months(months: DataFrame) -> DataFrame:
+    """Give every category a row for each month from the first to the last of all categories."""
+    months, span = materialize_and_measure(
+        months, first=F.min("month_start").cast("string"), last=F.max("month_start").cast("string")
+    )
+    first, last = (F.lit(span[end]).cast("date") for end in ("first", "last"))
+    calendar = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    every_month = months.select("category").distinct().select("category", calendar)
+    return (
+        union_all([months, every_month.withColumn("facts", F.lit(0))])
+        .groupBy("category", "month_start")
+        .agg(*sums("facts"), total_revenue("revenue"))
     )

@@ -1,16 +1,13 @@
 """Spark session defaults, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,18 +25,15 @@ def build_session(name: str = "tillstar", settings: dict[str, str] | None = None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``action`` for every item at once, so that their Spark jobs share the cluster.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Call the actions at once, so that their Spark jobs share the cluster, and give their results.
 
     All calls have ended when this returns or raises. The threads inherit the caller's job group,
     so stopping a stream also cancels the jobs that its batch started here.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         calls = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
         ]
         return [call.result() for call in calls]

@@ -6,162 +6,180 @@ and one of them may be huge, so they are read as text and cut into cells by buil
 Every field is declared as text: nothing is inferred, and leading zeros survive.
 """
 
-from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
-from tillstar.functions.text import literal
 from tillstar.operators.csv_lines import assemble_records
-from tillstar.operators.groups import summarize
 from tillstar.operators.ordered import in_order, sum_before
-from tillstar.schema import LINEAGE_FIELDS, RECORD_FIELDS
+from tillstar.schema import LINEAGE_FIELDS, RECORD_SCHEMA
 from tillstar.sources.files import Location
 
 FILE_PATTERN = "MOCK_DATA (*.csv"
 # Files up to this size are read whole, with no shuffle. Larger ones are split between tasks.
 WHOLE_FILE_BYTES = 16 << 20
 
-# Spark reports file names URI-encoded, and URL decoding would turn a plus into a space.
-_SOURCE_FILE = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-class CsvFolder:
-    """The files of a folder that match ``FILE_PATTERN``.
+class CsvFiles:
+    """Sales files, ready to be parsed. Surplus cells and unclosed quotes fail the job that does.
 
-    ``only`` narrows them to some values of ``_metadata.file_name``. Unless it ``may_be_empty``, a
-    folder without any match raises ``FileNotFoundError``. Surplus cells and unclosed quotes fail
-    the job that reads them.
+    ``small_files`` holds a ``source_file`` and its ``content`` per row. ``large_files``, if there
+    are any, holds their lines as ``assemble_records`` takes them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        only: Sequence[str] | None = None,
-        may_be_empty: bool = False,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
-        if not may_be_empty and Location(spark, folder).last_child(FILE_PATTERN) is None:
-            raise FileNotFoundError(f"no file in {folder} matches {FILE_PATTERN}")
-        self.spark = spark
-        self._folder = str(folder)
-        self._only = only
-        self._whole_file_bytes = whole_file_bytes
+    def __init__(self, small_files: DataFrame, large_files: DataFrame | None):
+        self.spark = small_files.sparkSession
+        self._whole_files = _with_record_texts(small_files)
+        self._split_files = None if large_files is None else assemble_records(large_files)
 
     def records(self) -> DataFrame:
-        """One row per record: ``source_file``, ``row_no`` from 1, and the record fields.
+        """One row per record: ``source_file``, ``row_no`` from 1, and the ``RECORD_SCHEMA``.
 
         Columns are matched by header name. Unknown ones are dropped and absent ones are null.
         """
-        slots = ", ".join(f"array_position(header, '{field}') - 1" for field in RECORD_FIELDS)
-        fields = (f"get(cells, slots[{no}]) AS {field}" for no, field in enumerate(RECORD_FIELDS))
-        rows = self._cells(slots=f"CAST(array({slots}) AS array<int>)")
+        names = RECORD_SCHEMA.fieldNames()
+        rows = self._cells(slots=_slots(F.lit(names)))
+        fields = (f"get(cells, slots[{place}]) AS {name}" for place, name in enumerate(names))
         return rows.selectExpr("source_file", "row_no", *fields)
 
     def messages(self) -> DataFrame:
-        """One row per record: ``source_file``, ``row_no``, ``event_id`` and ``members``.
+        """One row per record: ``source_file``, ``row_no`` and the ``members`` of its message.
 
         ``members`` maps every header name of the file, unknown ones too, and the two lineage keys
-        to their texts. It is what the record's JSON message holds.
+        to their texts.
         """
-        lineage = f"array({', '.join(map(literal, LINEAGE_FIELDS))})"
-        names = f"array_except(header, {lineage})"
+        lineage = F.lit(list(LINEAGE_FIELDS))
+        own_names = F.array_except("header", lineage)
         rows = self._cells(
-            names=f"concat({names}, {lineage})",
-            slots=f"transform({names}, name -> int(array_position(header, name)) - 1)",
-            id_slot="int(array_position(header, 'id')) - 1",
-        )
-        event_id = csv_text.event_id("source_file", "get(cells, id_slot)")
-        texts = "concat(transform(slots, slot -> get(cells, slot)), array(event_id, source_file))"
-        return rows.selectExpr("*", f"{event_id} AS event_id").selectExpr(
-            "source_file", "row_no", "event_id", f"map_from_arrays(names, {texts}) AS members"
+            names=F.concat(own_names, lineage),
+            slots=_slots(own_names),
+            id_slot=_slots(F.lit(["id"]))[0],
         )
+        event_id = csv_text.event_id("source_file", F.get("cells", "id_slot"))
+        own_texts = F.transform("slots", lambda slot: F.get("cells", slot))
+        members = F.map_from_arrays("names", F.concat(own_texts, F.array(event_id, "source_file")))
+        return rows.select("source_file", "row_no", members.alias("members"))
 
     def record_counts(self) -> DataFrame:
         """``source_file`` and its number of ``records``, for every file that is not empty."""
-        counts = self._whole_files.selectExpr(
-            "source_file", "bigint(greatest(size(texts) - 1, 0)) AS records"
-        )
-        if self._split_files is None:
-            return counts
-        return counts.union(summarize(self._split_files, ["source_file"], records="max(row_no)"))
+        last_row = F.greatest(F.size("texts") - 1, F.lit(0)).cast("bigint")
+        last_rows = self._whole_files.select("source_file", last_row.alias("row_no"))
+        if self._split_files is not None:
+            last_rows = last_rows.union(self._split_files.select("source_file", "row_no"))
+        return last_rows.groupBy("source_file").agg(F.max("row_no").alias("records"))
+
+    @cached_property
+    def index(self) -> DataFrame:
+        """The ``record_counts`` as a written table, with the records in all ``earlier`` files."""
+        by_name = in_order(self.record_counts(), "source_file")
+        placed = sum_before(by_name, [], "earlier", F.col("records"))
+        return placed.select("source_file", "records", "earlier")
 
     def in_arrival_order(self, rows: DataFrame) -> DataFrame:
         """Put ``seq`` before ``records`` or ``messages``: 1, 2, ... by file name, then by row."""
-        files = sum_before(in_order(self.record_counts(), "source_file"), [], "earlier", "records")
-        return rows.join(files.select("source_file", "earlier"), "source_file").selectExpr(
-            "earlier + row_no AS seq", *rows.columns
-        )
+        seq = F.col("earlier") + F.col("row_no")
+        numbered = rows.join(self.index, "source_file").select(seq.alias("seq"), "*")
+        return numbered.drop("records", "earlier")
 
-    def _cells(self, **layout: str) -> DataFrame:
+    def _cells(self, **layout: Column) -> DataFrame:
         """Each record's ``cells``, beside ``layout`` columns computed once from its ``header``."""
-        layout = {"width": "size(header)", **layout}
+        layout = {"width": F.size("header"), **layout}
 
-        def with_layout(files: DataFrame, header_text: str) -> DataFrame:
-            headed = files.selectExpr("*", f"{csv_text.split_cells(header_text)} AS header")
-            return headed.selectExpr("*", *(f"{value} AS {name}" for name, value in layout.items()))
+        def with_layout(files: DataFrame, header: Column) -> DataFrame:
+            return files.withColumn("header", csv_text.split_cells(header)).withColumns(layout)
 
-        texts = with_layout(self._whole_files, "get(texts, 0)").selectExpr(
-            "source_file", *layout, "posexplode_outer(texts) AS (row_no, text)"
+        texts = with_layout(self._whole_files, F.get("texts", 0)).select(
+            "source_file", *layout, F.posexplode_outer("texts").alias("row_no", "text")
         )
         if self._split_files is not None:
-            headers = with_layout(self._split_files.where("row_no = 0"), "text")
-            headers = headers.selectExpr("source_file", *layout)
-            texts = texts.unionByName(self._split_files.join(headers, "source_file"))
-        surplus = "raise_error(format_string('%s: record %d has surplus cells', source_file, row_no))"
-        return (
-            texts.where("row_no > 0")
-            .selectExpr("*", f"{csv_text.split_cells('text')} AS written")
-            .selectExpr(
-                "source_file",
-                "bigint(row_no) AS row_no",
-                *layout,
-                f"if(size(written) > width, {surplus}, {csv_text.with_nulls('written')}) AS cells",
-            )
+            headers = with_layout(self._split_files.where(F.col("row_no") == 0), F.col("text"))
+            layouts = headers.select("source_file", *layout)
+            texts = texts.unionByName(self._split_files.join(layouts, "source_file"))
+        surplus = F.format_string("%s: record %d has surplus cells", "source_file", "row_no")
+        cells = F.when(F.size("written") > F.col("width"), F.raise_error(surplus)).otherwise(
+            F.transform("written", csv_text.null_if_missing)
         )
-
-    @cached_property
-    def _whole_files(self) -> DataFrame:
-        """The small files, each with the ``texts`` of its header and records."""
-        files = self._scan(f"_metadata.file_size <= {self._whole_file_bytes}", wholetext=True)
-        split = files.selectExpr(_SOURCE_FILE, f"{csv_text.split_records('value')} AS found")
-        unclosed = csv_text.ends_in_quotes("try_element_at(found, -1)")
-        checked = f"if({unclosed}, {csv_text.unclosed_quote_error('source_file')}, found)"
-        return split.selectExpr("source_file", f"{checked} AS texts")
-
-    @cached_property
-    def _split_files(self) -> DataFrame | None:
-        """The headers and records of the large files, if there are any."""
-        lines = self._scan(f"_metadata.file_size > {self._whole_file_bytes}", lineSep="\n")
-        if lines.isEmpty():
-            return None
-        return assemble_records(
-            lines.selectExpr(
-                _SOURCE_FILE,
-                "_metadata.file_block_start AS block",
-                "monotonically_increasing_id() AS line_no",
-                "value AS text",
-            )
+        return (
+            texts.where(F.col("row_no") > 0)
+            .withColumn("written", csv_text.split_cells(F.col("text")))
+            .select("source_file", F.col("row_no").cast("bigint"), *layout, cells.alias("cells"))
         )
 
-    def _scan(self, size_condition: str, **options) -> DataFrame:
-        texts = self.spark.read.text(self._folder, pathGlobFilter=FILE_PATTERN, **options)
-        if self._only is not None:
-            texts = texts.where(f"_metadata.file_name IN ({', '.join(map(literal, self._only))})")
-        return texts.where(size_condition)
-
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the ``file_name`` of each new matching file, as ``CsvFolder`` takes it."""
-    return (
+def read_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    may_be_empty: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> CsvFiles:
+    """The files that match ``FILE_PATTERN``. It is an error if none does, unless it may be so."""
+    if not may_be_empty and Location(spark, folder).last_child(FILE_PATTERN) is None:
+        raise FileNotFoundError(f"no file in {folder} matches {FILE_PATTERN}")
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=FILE_PATTERN)
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    any_large = not files.where(is_large).isEmpty()
+    lines = _lines(spark, folder, is_large) if any_large else None
+    return CsvFiles(_contents(files.where(~is_large)), lines)
+
+
+def arriving_files(
+    spark: SparkSession, folder: str, files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """A stream of each new matching ``source_file``, with its ``content`` unless it is large."""
+    files = (
         spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
+        .schema(_FILE_SCHEMA)
         .option("pathGlobFilter", FILE_PATTERN)
         .option("maxFilesPerTrigger", files_per_batch)
         # By default Spark skips a file that is copied in with a week-old modification time.
         .option("maxFileAge", "36500d")
-        .load(str(folder))
-        .select("_metadata.file_name")
+        .load(folder)
     )
+    is_large = F.col("length") > whole_file_bytes
+    names_only = files.where(is_large).select(_source_file())
+    return _contents(files.where(~is_large)).unionByName(names_only, allowMissingColumns=True)
+
+
+def read_arrived(batch: DataFrame, folder: str) -> CsvFiles:
+    """The files in one batch of ``arriving_files``."""
+    is_large = F.isnull("content")
+    large = [file.source_file for file in batch.where(is_large).collect()]
+    lines = _lines(batch.sparkSession, folder, _source_file().isin(large)) if large else None
+    return CsvFiles(batch.where(~is_large), lines)
+
+
+def _contents(files: DataFrame) -> DataFrame:
+    return files.select(_source_file(), F.col("content").cast("string"))
+
+
+def _lines(spark: SparkSession, folder: str, is_wanted: Column) -> DataFrame:
+    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter=FILE_PATTERN)
+    return lines.where(is_wanted).select(
+        _source_file(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("text"),
+    )
+
+
+def _with_record_texts(files: DataFrame) -> DataFrame:
+    """Each ``source_file`` with the ``texts`` of its header and records."""
+    split = files.withColumn("found", csv_text.split_records(F.col("content")))
+    unclosed = csv_text.ends_in_quotes(F.try_element_at("found", F.lit(-1)))
+    texts = F.when(unclosed, csv_text.unclosed_quote_error("source_file")).otherwise(F.col("found"))
+    return split.select("source_file", texts.alias("texts"))
+
+
+def _source_file() -> Column:
+    """Spark reports file names URI-encoded, and URL decoding would turn a plus into a space."""
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("source_file")
+
+
+def _slots(names: Column) -> Column:
+    """Where each name first stands in the ``header``, from 0, or -1 if it is absent."""
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)

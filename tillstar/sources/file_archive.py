@@ -1,18 +1,24 @@
 """Restoring a folder of files from ``drop_files``, the table that archives one file per row."""
 
+from collections.abc import Iterator
+from uuid import uuid4
+
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.text import literal
-from tillstar.sources.csv_folder import FILE_PATTERN, CsvFolder
+from tillstar.sources.csv_folder import FILE_PATTERN, CsvFiles, read_csv_folder
 from tillstar.sources.files import Location
-from tillstar.sources.tables import Tables
+from tillstar.sources.tables import FILE_ARCHIVE, Tables
 from tillstar.sources.workspace import work_folder
 
 
 def sales_files(archive: DataFrame) -> DataFrame:
-    """The archived files whose names a ``CsvFolder`` takes."""
-    prefix, suffix = map(literal, FILE_PATTERN.split("*"))
-    return archive.where(f"startswith(file_name, {prefix}) AND endswith(file_name, {suffix})")
+    """The archived files whose names match ``FILE_PATTERN``."""
+    prefix, suffix = FILE_PATTERN.split("*")
+    name = F.col("file_name")
+    return archive.where(name.startswith(prefix) & name.endswith(suffix))
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -25,11 +31,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     target.make_folder()
     address = target.uri()
 
-    def write_files(batches):
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         file_system, root = FileSystem.from_uri(address)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
@@ -45,8 +47,8 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def restored_folder(spark: SparkSession, tables_dir: str) -> CsvFolder:
-    """The archived files of ``tables_dir``, laid out in a working folder."""
+def restored_folder(spark: SparkSession, tables_dir: str) -> CsvFiles:
+    """The archived sales files of ``tables_dir``, laid out in a working folder."""
     folder = work_folder(spark, "csv")
-    restore_files(Tables(spark, tables_dir).read("drop_files"), folder)
-    return CsvFolder(spark, folder)
+    restore_files(sales_files(Tables(spark, tables_dir).read(FILE_ARCHIVE)), folder)
+    return read_csv_folder(spark, folder)

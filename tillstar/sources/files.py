@@ -28,6 +28,10 @@ class Location:
         """Like ``qualified``, but percent-encoded, for libraries other than Hadoop."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
+    def as_glob(self) -> str:
+        """A pattern that matches this path alone."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -90,6 +94,5 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def _matches(self, pattern: str):
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        glob = Location(self.spark, f"{folder}/{pattern}")
+        glob = Location(self.spark, f"{self.as_glob()}/{pattern}")
         return self._file_system.globStatus(glob._hadoop_path) or []

@@ -1,19 +1,25 @@
 """Reading the input tables of a job from a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.schema import FILE_ARCHIVE_SCHEMA, STAR, TOPIC_SCHEMA
 from tillstar.sources.files import Location
 from tillstar.sources.warehouse import Warehouse
 
+STORED_TOPIC = "topic_messages"
+FILE_ARCHIVE = "drop_files"
+
 SCHEMAS = {
-    "topic_messages": TOPIC_SCHEMA,
-    "drop_files": FILE_ARCHIVE_SCHEMA,
+    STORED_TOPIC: TOPIC_SCHEMA,
+    FILE_ARCHIVE: FILE_ARCHIVE_SCHEMA,
     **{table.name: table.schema for table in STAR},
 }
 
-# Spark does not cut a scan into pieces smaller than this, however costly its rows are to parse.
+# Spark cuts a scan no finer than the first size, and never within a row group of Parquet, which
+# is commonly up to the second. Either may unpack to far more text than one task should parse.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class Tables:
@@ -26,25 +32,46 @@ class Tables:
         self.spark = spark
         self._folder = Location(spark, folder)
         self._committed = Warehouse(spark, folder).snapshot()
+        self._cores = spark.sparkContext.defaultParallelism
 
     def plain_path(self, name: str) -> str | None:
         """Where a table lies as plain Parquet; ``None`` for a warehouse table."""
-        return None if name in self._committed else (self._folder / f"{name}.parquet").path
+        return None if name in self._committed else self._plain_location(name).path
 
     def read(self, name: str) -> DataFrame:
         if name in self._committed:
             return self._committed.read(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.plain_path(name))
 
-    def read_spread(self, name: str) -> DataFrame:
-        """A table of long texts, shuffled by its unique first column if its scan would idle cores."""
-        rows, path = self.read(name), self.plain_path(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if path and Location(self.spark, path).size() < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+    def messages(self) -> DataFrame:
+        """The stored copy of the sales topic, spread over enough tasks for decoding."""
+        return self._spread(self.read(STORED_TOPIC))
+
+    def unordered_message_stream(self) -> DataFrame:
+        """``messages`` as a stream of their files, for jobs that do not depend on offset order."""
+        reader = self.spark.readStream.schema(TOPIC_SCHEMA)
+        bounded = reader.option("maxBytesPerTrigger", self._cores * _ROW_GROUP_BYTES)
+        # The table may be a single file, which a stream takes only as the match of a pattern.
+        return self._spread(bounded.parquet(f"{self._folder.as_glob()}/{{{STORED_TOPIC}}}.parquet"))
+
+    def _plain_location(self, name: str) -> Location:
+        return self._folder / f"{name}.parquet"
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        if self._scan_idles_cores(STORED_TOPIC):
+            return messages.repartition(self._cores, "msg_offset")
+        return messages
+
+    def _scan_idles_cores(self, name: str) -> bool:
+        if name in self._committed:
+            return False
+        bytes_per_core = self._plain_location(name).size() / self._cores
+        if not _SMALLEST_SPLIT_BYTES <= bytes_per_core <= _ROW_GROUP_BYTES:
+            return bytes_per_core < _SMALLEST_SPLIT_BYTES
+        busy_tasks = self.read(name).select(F.spark_partition_id()).distinct().count()
+        return 2 * busy_tasks <= self._cores
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored copy of the sales topic, ready for decoding."""
-    return Tables(spark, folder).read_spread("topic_messages")
+    """``Tables.messages``, for jobs that read nothing else."""
+    return Tables(spark, folder).messages()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.groups import last_per_key
 from tillstar.sources.files import Location
-from tillstar.sources.workspace import work_folder
+from tillstar.sources.workspace import work_folder, write_parquet
 
 # Small layers are folded into one once this many have piled up, so reads list few folders.
 FOLD_AT_LAYERS = 8
@@ -89,7 +89,7 @@ class Snapshot:
         if len(layers) > 2:
             # Layer names begin with their version, so the highest path is the newest write.
             newer = last_per_key(newer, table.key, "_metadata.file_path")
-        return kept.unionByName(newer).selectExpr(*oldest.columns)
+        return kept.unionByName(newer).select(oldest.columns)
 
     def _scan(self, table: _Table, layers: list[Layer]) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(*map(self._resolve, layers))
@@ -122,7 +122,7 @@ class Transaction(Snapshot):
         return self._scan(table, [layer])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Like ``append``, but the rows, one per non-null ``key``, replace those stored under it."""
+        """Like ``append``, but each row replaces the one stored under its non-null ``key``."""
         self._table_for(name, rows).key = list(key)
         return self.append(name, rows)
 
@@ -136,7 +136,8 @@ class Transaction(Snapshot):
         arranged = rows.hint("rebalance", partition_by) if partition_by else rows
         layer = self._write_layer(name, arranged, partition_by)
         table.layers = [layer._replace(size=None)]
-        return self.spark.read.schema(rows.schema).parquet(self._resolve(layer)).select(rows.columns)
+        written = self.spark.read.schema(rows.schema).parquet(self._resolve(layer))
+        return written.select(rows.columns) if partition_by else written
 
     def commit(self) -> None:
         """Publish all writes by renaming one file into place."""
@@ -160,7 +161,7 @@ class Transaction(Snapshot):
         place = len(self._tables[name].layers)
         path = f"{name}/{self.version + 1:012d}-{place:05d}-{uuid4().hex[:12]}"
         folder = self._root / path
-        rows.write.parquet(folder.path, partitionBy=partition_by)
+        write_parquet(rows, folder.path, partition_by)
         return Layer(path, folder.size())
 
     def _fold_small_layers(self, name: str) -> None:

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstar.sources.files import Location
 
@@ -78,5 +78,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark, temporary = rows.sparkSession, _temporary_folder.get()
     path = f"{temporary}/{uuid4().hex}" if temporary else work_folder(spark, "table")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with aggregates over all rows that are taken while they are written."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write to a new folder that only the caller knows of, and that so needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=partition_by)

@@ -1,13 +1,16 @@
 """Feeding the topic from a folder as files arrive, and checking that a topic delivers them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.groups import summarize
+from tillstar.functions import json_text
+from tillstar.functions.measures import sums
+from tillstar.operators.groups import union_all
 from tillstar.operators.records import decode
-from tillstar.plans.publishing import publish_folder
-from tillstar.sources.csv_folder import CsvFolder, arriving_files
+from tillstar.plans.publishing import outgoing_messages, publish_files
+from tillstar.sources.csv_folder import arriving_files, read_arrived
 from tillstar.sources.file_archive import restore_files, restored_folder
-from tillstar.sources.tables import Tables
+from tillstar.sources.tables import FILE_ARCHIVE, Tables
 from tillstar.sources.topics import FolderTopic, Topic, open_topic
 from tillstar.sources.workspace import scratch_folder, work_folder
 from tillstar.streaming.runner import Progress, for_each_batch, fresh_progress
@@ -21,41 +24,15 @@ def stream_csv_folder(spark: SparkSession, tables_dir: str, output: str | None =
     The older half arrives first, and the watcher is restarted for the newer half. Gives what the
     topic then holds per file.
     """
-    archive = Tables(spark, tables_dir).read("drop_files")
-    middle = archive.selectExpr("string(percentile_approx(modified_at, 0.5))").first()[0]
-    older = f"modified_at <= TIMESTAMP_NTZ '{middle}'" if middle else "true"
+    archive = Tables(spark, tables_dir).read(FILE_ARCHIVE)
+    [middle] = archive.agg(F.percentile_approx("modified_at", 0.5).cast("string")).first()
+    is_older = F.col("modified_at") <= F.lit(middle).cast("timestamp_ntz")
     topic = FolderTopic(spark, output or work_folder(spark, "topic"))
     with scratch_folder(spark, "csv") as folder, fresh_progress(spark) as progress:
-        for arrived in (older, f"NOT {older}"):
-            restore_files(archive.where(arrived), folder)
+        for has_arrived in (is_older, ~is_older):
+            restore_files(archive.where(has_arrived), folder)
             watch_folder(spark, folder, topic, progress)
-    members = topic.read().selectExpr("msg_offset", "from_json(payload, 'map<string,string>') AS sent")
-    messages = members.selectExpr(
-        "msg_offset",
-        "sent['_source_file'] AS source_file",
-        "sent['_event_id'] AS event_id",
-        "sent['id'] IS NULL AS null_id",
-        "size(sent) - size(array_compact(map_values(sent))) AS null_values",
-    )
-    events = summarize(
-        messages,
-        ["source_file", "event_id"],
-        messages="count(*)",
-        null_ids="count_if(null_id)",
-        null_values="sum(null_values)",
-        first_offset="min(msg_offset)",
-        last_offset="max(msg_offset)",
-    )
-    return summarize(
-        events,
-        ["source_file"],
-        messages="sum(messages)",
-        events="count(*)",
-        null_ids="sum(null_ids)",
-        null_values="sum(null_values)",
-        first_event_id="min_by(event_id, first_offset)",
-        last_event_id="max_by(event_id, last_offset)",
-    )
+    return published_per_file(topic.read())
 
 
 def broker_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -65,24 +42,31 @@ def broker_round_trip(spark: SparkSession, tables_dir: str, output: str | None =
     without one, a message folder takes the broker's place. Gives per file the messages ``sent`` and
     ``received``, and how many were ``lost`` or came in ``surplus``, comparing whole payloads.
     """
+    files = restored_folder(spark, tables_dir)
     topic = open_topic(spark, output or work_folder(spark, "topic"))
-    sent = publish_folder(restored_folder(spark, tables_dir), topic).selectExpr(
-        "source_file", "sha2(payload, 256) AS digest", "1L AS sent", "0L AS received"
-    )
-    arriving = decode(topic.stream(), ["_source_file"]).selectExpr(
-        "_source_file AS source_file", "sha2(payload, 256) AS digest", "0L AS sent", "1L AS received"
+    publish_files(files, topic)
+
+    digest = F.sha2("payload", 256).alias("digest")
+    arriving = decode(topic.stream(), ["_source_file"]).select(
+        F.col("_source_file").alias("source_file"), digest, "msg_offset"
     )
     inbox = work_folder(spark, "inbox")
     with fresh_progress(spark) as progress:
         progress.run(arriving.writeStream.format("parquet").option("path", inbox))
+
+    sent = outgoing_messages(files).select("source_file", digest, "seq")
     received = spark.read.schema(arriving.schema).parquet(inbox)
-    totals = {"sent": "sum(sent)", "received": "sum(received)"}
-    return summarize(
-        summarize(sent.union(received), ["source_file", "digest"], **totals),
-        ["source_file"],
-        **totals,
-        lost="sum(greatest(sent - received, 0))",
-        surplus="sum(greatest(received - sent, 0))",
+    missing = F.col("sent") - F.col("received")
+    return (
+        union_all([sent, received])
+        .groupBy("source_file", "digest")
+        .agg(F.count("seq").alias("sent"), F.count("msg_offset").alias("received"))
+        .groupBy("source_file")
+        .agg(
+            *sums("sent", "received"),
+            F.sum(F.greatest(missing, F.lit(0))).alias("lost"),
+            F.sum(F.greatest(-missing, F.lit(0))).alias("surplus"),
+        )
     )
 
 
@@ -99,9 +83,29 @@ def watch_folder(
     """
 
     def publish_batch(arrived: DataFrame, stream_id: str, batch_id: int) -> None:
-        names = [file.file_name for file in arrived.collect()]
-        if names:
-            files = CsvFolder(spark, folder, only=names)
-            publish_folder(files, topic, delivery=f"{stream_id}-{batch_id}")
+        publish_files(read_arrived(arrived, folder), topic, delivery=f"{stream_id}-{batch_id}")
 
     for_each_batch(arriving_files(spark, folder, files_per_batch), progress, publish_batch)
+
+
+def published_per_file(messages: DataFrame) -> DataFrame:
+    """Sum up the messages of each source file: events, missing values, first and last event."""
+    members = F.col("members")
+    events = (
+        messages.select("msg_offset", json_text.members("payload").alias("members"))
+        .groupBy(members["_source_file"].alias("source_file"), members["_event_id"].alias("event"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(members["id"].isNull()).alias("null_ids"),
+            F.sum(json_text.null_count(members)).alias("null_values"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+    )
+    return events.groupBy("source_file").agg(
+        *sums("messages"),
+        F.count("*").alias("events"),
+        *sums("null_ids", "null_values"),
+        F.min_by("event", "first_offset").alias("first_event_id"),
+        F.max_by("event", "last_offset").alias("last_event_id"),
+    )

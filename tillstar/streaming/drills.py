@@ -1,30 +1,31 @@
 """Recovery drills: proof on real messages that the streaming load survives stops and replays."""
 
 from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import REVENUE, money
+from tillstar.functions.measures import fact_count, total_revenue
 from tillstar.functions.text import hash_key
-from tillstar.operators.groups import summarize
-from tillstar.operators.star_joins import Star
+from tillstar.operators.groups import union_all
+from tillstar.operators.star_joins import Star, with_figures, with_members
 from tillstar.plans.star import merge_messages, set_up_star
 from tillstar.schema import (
     ARTICLE_IDENTITY,
     DIM_PRODUCT,
     DIMENSIONS,
     FACT_FOREIGN_KEYS,
+    FACT_SALES,
     STAR,
     StarTable,
 )
-from tillstar.sources.tables import Tables
-from tillstar.sources.topics import Topic
-from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse
-from tillstar.streaming.runner import Progress, commit_each_batch, fresh_progress, stored_topic
-from tillstar.streaming.star_load import load_topic
+from tillstar.sources.tables import STORED_TOPIC, Tables
 from tillstar.sources.topics import FolderTopic
+from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillstar.sources.workspace import scratch_folder
+from tillstar.streaming.runner import Progress, commit_each_batch, fresh_progress
+from tillstar.streaming.star_load import load_stream
+from tillstar.streaming.stored_topic import restored_topic
 
 
 class PlannedCrash(Exception):
@@ -40,19 +41,18 @@ def stream_star_restart(
     arrived, it dies between a batch's dimensions and its facts, and is restarted again. Gives the
     facts and revenue of every member, which must be those of an undisturbed load.
     """
-    messages = Tables(spark, tables_dir).read("topic_messages")
-    count, middle = messages.selectExpr(
-        "count(*)", "coalesce(percentile_approx(msg_offset, 0.5), 0)"
-    ).first()
+    messages = Tables(spark, tables_dir).read(STORED_TOPIC)
+    count, middle = messages.agg(F.count("*"), F.percentile_approx("msg_offset", 0.5)).first()
+    in_first_half = F.col("msg_offset") <= F.lit(middle)
     target = output_warehouse(spark, output)
     with scratch_folder(spark, "topic") as folder, fresh_progress(spark) as progress:
         topic = FolderTopic(spark, folder)
         segments = topic.segments_for(count // 2)
-        topic.append(messages.where(f"msg_offset <= {middle}"), segments)
-        load_topic(topic, target, progress)
-        topic.append(messages.where(f"msg_offset > {middle}"), segments)
-        crash_in_next_batch(topic, target, progress)
-        load_topic(topic, target, progress)
+        topic.append(messages.where(in_first_half), segments)
+        load_stream(topic.stream(), target, progress)
+        topic.append(messages.where(~in_first_half), segments)
+        crash_in_next_batch(topic.stream(), target, progress)
+        load_stream(topic.stream(), target, progress)
     return member_totals(target.snapshot())
 
 
@@ -64,29 +64,28 @@ def stream_star_replay(
     Gives per table the rows before and after each pass and how many each pass changed. The second
     must neither add nor change any.
     """
-    given = Tables(spark, tables_dir)
-    target = output_warehouse(spark, output)
+    given, target = Tables(spark, tables_dir), output_warehouse(spark, output)
     set_up_star(target, given, copy=False)
     passes = []
-    with stored_topic(spark, tables_dir) as topic:
+    with restored_topic(given) as topic:
         for _ in range(2):
             with fresh_progress(spark) as progress:
-                load_topic(topic, target, progress)
+                load_stream(topic.stream(), target, progress)
             passes.append(target.snapshot())
             # The replay cuts its batches elsewhere, as a real one would.
             topic.segments_per_batch *= 2
-    return reduce(DataFrame.union, (_compare_passes(table, given, *passes) for table in STAR))
+    return union_all(_compare_passes(table, given, *passes) for table in STAR)
 
 
-def crash_in_next_batch(topic: Topic, target: Warehouse, progress: Progress) -> None:
+def crash_in_next_batch(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
     """Resume the load, but fail once the dimensions of its next batch are written."""
 
-    def write_half(transaction: Transaction, messages: DataFrame) -> None:
-        merge_messages(transaction, messages, DIMENSIONS)
+    def write_half(transaction: Transaction, batch: DataFrame) -> None:
+        merge_messages(transaction, batch, DIMENSIONS)
         raise PlannedCrash("drill: stopping before the facts are written")
 
     with suppress(PlannedCrash):
-        commit_each_batch(topic.stream(), target, progress, write_half)
+        commit_each_batch(messages, target, progress, write_half)
 
 
 def member_totals(star: Star) -> DataFrame:
@@ -94,41 +93,38 @@ def member_totals(star: Star) -> DataFrame:
 
     Two stars that were loaded from the same messages give the same rows, whatever ids they chose.
     """
-    ids = ", ".join(f"'{key.parent.noun}', {key.column}" for key in FACT_FOREIGN_KEYS)
-    mentions = star.read("fact_sales").selectExpr(
-        f"stack({len(FACT_FOREIGN_KEYS)}, {ids}) AS (dimension, id)", "sale_total_price"
-    )
-    totals = summarize(mentions, ["dimension", "id"], facts="count(*)", revenue=REVENUE)
-    members = reduce(DataFrame.union, (_named_members(star, table) for table in DIMENSIONS))
-    return members.join(totals, ["dimension", "id"], "left").selectExpr(
-        "dimension", "member", "coalesce(facts, 0) AS facts", f"{money('revenue')} AS revenue"
+    references = [F.col(key.column).alias(key.parent.noun) for key in FACT_FOREIGN_KEYS]
+    totals = (
+        star.read(FACT_SALES.name)
+        .unpivot("sale_total_price", references, "dimension", "id")
+        .groupBy("dimension", "id")
+        .agg(fact_count(), total_revenue())
     )
+    members = union_all(_named_members(star, table) for table in DIMENSIONS)
+    return with_figures(members, totals, "dimension", "id").drop("id")
 
 
 def _named_members(star: Star, table: StarTable) -> DataFrame:
-    rows, name = star.read(table.name), f"string({table.key.name})"
-    if table == DIM_PRODUCT:
-        columns = {attribute.source: attribute.name for attribute in table.attributes}
-        suppliers = star.read("dim_supplier").select("supplier_id", "supplier_key")
-        rows = rows.join(suppliers, "supplier_id", "left")
-        name = hash_key([*(columns[field] for field in ARTICLE_IDENTITY), "supplier_key"])
-    return rows.selectExpr(f"'{table.noun}' AS dimension", f"{table.id} AS id", f"{name} AS member")
+    rows, name = star.read(table.name), F.col(table.key).cast("string")
+    if table is DIM_PRODUCT:
+        rows = with_members(rows.withColumnsRenamed(table.sources), star, "supplier_key")
+        name = hash_key([*ARTICLE_IDENTITY, "supplier_key"])
+    return rows.select(F.lit(table.noun), table.id, name).toDF("dimension", "id", "member")
 
 
 def _compare_passes(table: StarTable, stored: Star, first: Star, second: Star) -> DataFrame:
     """Count each distinct row in the three states; a row that a pass lost has been changed."""
     states = {"stored": stored, "first": first, "second": second}
-    tagged = (
-        star.read(table.name).selectExpr("*", f"'{state}' AS seen") for state, star in states.items()
+    tagged = union_all(
+        star.read(table.name).withColumn(f"in_{state}", F.lit(True))
+        for state, star in states.items()
     )
-    copies = summarize(
-        reduce(DataFrame.union, tagged),
-        table.columns,
-        **{f"in_{state}": f"count_if(seen = '{state}')" for state in states},
+    copies = tagged.groupBy(table.columns).agg(
+        *(F.count(f"in_{state}").alias(f"in_{state}") for state in states)
     )
-    return copies.selectExpr(
-        f"'{table.name}' AS table_name",
-        *(f"coalesce(sum(in_{state}), 0) AS rows_{state}" for state in states),
-        "count_if(in_stored > in_first) AS changed_first",
-        "count_if(in_first > in_second) AS changed_second",
+    return copies.agg(
+        F.lit(table.name).alias("table_name"),
+        *(F.zeroifnull(F.sum(f"in_{state}")).alias(f"rows_{state}") for state in states),
+        F.count_if(F.col("in_stored") > F.col("in_first")).alias("changed_first"),
+        F.count_if(F.col("in_first") > F.col("in_second")).alias("changed_second"),
     )

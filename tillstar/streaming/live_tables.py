@@ -1,36 +1,40 @@
 """Tables that follow the topic batch by batch: customer profiles and daily revenue.
 
 Both depend on the order of offsets and must never forget a key. So their state is a table that is
-committed with each batch, where Spark's streaming de-duplication would keep an arbitrary copy.
+committed with each batch. Spark's streaming de-duplication would keep an arbitrary copy of an
+event, and its per-key state would pass all messages of the walk-in account through one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.functions.measures import MONEY, sums, total_revenue, total_units
 from tillstar.functions.text import stripped
-from tillstar.operators.groups import added_to, first_per_key, narrowed_to, summarize
+from tillstar.operators.groups import added_to, first_unseen, narrowed_to
 from tillstar.operators.ordered import in_order, last_before
 from tillstar.operators.records import accepted_sales
-from tillstar.sources.topics import Topic
+from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import Transaction, Warehouse
 from tillstar.sources.workspace import materialize
-from tillstar.streaming.runner import Progress, commit_each_batch, run_on_stored_topic
+from tillstar.streaming.runner import Progress, commit_each_batch
+from tillstar.streaming.stored_topic import run_in_offset_order
 
 PROFILES = "customer_profiles"
 DAILY_REVENUE = "daily_revenue"
-COUNTED_EVENTS = "daily_revenue_events"
+COUNTED_SALES = "daily_revenue_sales"
 
-_PROFILE_SCHEMA = """
-    customer_email string, messages bigint, first_offset bigint, last_offset bigint,
-    country string, postal_code string, latest_sale_date date, moves bigint, known_country string
-"""
-_REVENUE_SCHEMA = "sale_date date, category string, events bigint, units bigint, revenue decimal(22,2)"
+_PROFILE_SCHEMA = (
+    "customer_email string, messages bigint, first_offset bigint, last_offset bigint, "
+    "country string, postal_code string, latest_sale_date date, moves bigint, known_country string"
+)
+_REVENUE_SCHEMA = f"sale_date date, category string, events bigint, units bigint, revenue {MONEY}"
 
 
 def stream_customer_state(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic into a profile per customer: activity, latest address and moves."""
-    tables = run_on_stored_topic(spark, tables_dir, output, follow_customers)
+    tables = run_in_offset_order(follow_customers, Tables(spark, tables_dir), output)
     return tables.read(PROFILES).drop("known_country")
 
 
@@ -38,76 +42,78 @@ def stream_daily_revenue(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic into revenue per sale date and category, each event counted once."""
-    return run_on_stored_topic(spark, tables_dir, output, follow_revenue).read(DAILY_REVENUE)
+    tables = run_in_offset_order(follow_revenue, Tables(spark, tables_dir), output)
+    return tables.read(DAILY_REVENUE)
 
 
-def follow_customers(topic: Topic, target: Warehouse, progress: Progress) -> None:
+def follow_customers(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
     """Keep ``customer_profiles`` current, writing only the profiles that a batch changes.
 
     A move is a country that differs from the last one known; messages without one are passed over.
     """
     target.create_tables({PROFILES: _PROFILE_SCHEMA})
-    commit_each_batch(topic.stream(), target, progress, _update_profiles)
+    commit_each_batch(messages, target, progress, _update_profiles)
 
 
-def follow_revenue(topic: Topic, target: Warehouse, progress: Progress) -> None:
+def follow_revenue(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
     """Keep ``daily_revenue`` current with the first message of each event, however late it is."""
-    target.create_tables({DAILY_REVENUE: _REVENUE_SCHEMA, COUNTED_EVENTS: "event_id string"})
-    commit_each_batch(topic.stream(), target, progress, _update_revenue)
+    target.create_tables({DAILY_REVENUE: _REVENUE_SCHEMA})
+    commit_each_batch(messages, target, progress, _update_revenue)
 
 
 def _update_profiles(transaction: Transaction, messages: DataFrame) -> None:
     """Treat each message as a small profile, line those up behind the stored one, and fold them."""
-    sales = accepted_sales(messages, ["customer_country", "customer_postal_code"])
-    visits = materialize(
-        sales.selectExpr(
-            "customer_email",
-            "1L AS messages",
-            "msg_offset AS first_offset",
-            "msg_offset AS last_offset",
-            "customer_country AS country",
-            "customer_postal_code AS postal_code",
-            "sale_date AS latest_sale_date",
-            "0L AS moves",
-            "customer_country AS known_country",
-            "true AS is_new",
-        )
-    )
     customer = ["customer_email"]
-    stored = narrowed_to(transaction.read(PROFILES), visits.select(customer), visits.count())
-    both = visits.unionByName(stored.selectExpr("*", "false AS is_new"))
+    visits = materialize(_profile_per_message(messages)).withColumn("is_new", F.lit(True))
+    stored = narrowed_to(transaction.read(PROFILES), visits.select(customer))
+    both = visits.unionByName(stored.withColumn("is_new", F.lit(False)))
     line = in_order(both, *customer, "is_new", "last_offset")
-    latest = "struct(is_new, last_offset)"
-    profiles = summarize(
-        last_before(line, customer, "country_before", "known_country"),
-        customer,
-        messages="sum(messages)",
-        first_offset="min(first_offset)",
-        last_offset="max(last_offset)",
-        country=f"max_by(country, {latest})",
-        postal_code=f"max_by(postal_code, {latest})",
-        latest_sale_date="max(latest_sale_date)",
-        moves="sum(moves) + count_if(known_country != country_before)",
-        known_country=f"max_by(coalesce(known_country, country_before), {latest})",
+    newest = F.struct("is_new", "last_offset")
+    has_moved = F.col("known_country") != F.col("country_before")
+    profiles = (
+        last_before(line, customer, "country_before", F.col("known_country"))
+        .groupBy(customer)
+        .agg(
+            *sums("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.max_by("country", newest).alias("country"),
+            F.max_by("postal_code", newest).alias("postal_code"),
+            F.max("latest_sale_date").alias("latest_sale_date"),
+            (F.sum("moves") + F.count_if(has_moved)).alias("moves"),
+            F.max_by(F.ifnull("known_country", "country_before"), newest).alias("known_country"),
+        )
     )
     transaction.upsert(PROFILES, profiles, customer)
 
 
-def _update_revenue(transaction: Transaction, messages: DataFrame) -> None:
-    sales = accepted_sales(messages, ["product_category"]).selectExpr(
-        "_event_id AS event_id",
-        "msg_offset",
-        "sale_date",
-        f"{stripped('product_category')} AS category",
-        "sale_quantity AS units",
-        "sale_total_price AS revenue",
+def _profile_per_message(messages: DataFrame) -> DataFrame:
+    return accepted_sales(messages, ["customer_country", "customer_postal_code"]).select(
+        "customer_email",
+        F.lit(1).alias("messages"),
+        F.col("msg_offset").alias("first_offset"),
+        F.col("msg_offset").alias("last_offset"),
+        F.col("customer_country").alias("country"),
+        F.col("customer_postal_code").alias("postal_code"),
+        F.col("sale_date").alias("latest_sale_date"),
+        F.lit(0).alias("moves"),
+        F.col("customer_country").alias("known_country"),
     )
-    firsts = materialize(first_per_key(sales, ["event_id"], "msg_offset"))
-    count = firsts.count()
-    counted = narrowed_to(transaction.read(COUNTED_EVENTS), firsts.select("event_id"), count)
-    fresh = materialize(firsts.join(counted, "event_id", "left_anti"))
-    transaction.append(COUNTED_EVENTS, fresh.select("event_id"))
+
+
+def _update_revenue(transaction: Transaction, messages: DataFrame) -> None:
     keys = ["sale_date", "category"]
-    additions = fresh.selectExpr(*keys, "1L AS events", "units", "revenue")
-    totals = added_to(transaction.read(DAILY_REVENUE), additions, keys, count)
+    sales = materialize(
+        accepted_sales(messages, ["product_category"])
+        .withColumn("category", stripped("product_category"))
+        .select("_event_id", "msg_offset", *keys, "sale_quantity", "sale_total_price")
+    )
+    transaction.create(COUNTED_SALES, sales.schema.toDDL())
+    counted = transaction.read(COUNTED_SALES).select("_event_id")
+    additions = (
+        transaction.append(COUNTED_SALES, first_unseen(sales, counted, "msg_offset"))
+        .groupBy(keys)
+        .agg(F.count("*").alias("events"), total_units(), total_revenue())
+    )
+    totals = added_to(transaction.read(DAILY_REVENUE), additions, keys)
     transaction.upsert(DAILY_REVENUE, totals, keys)

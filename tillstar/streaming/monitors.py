@@ -4,51 +4,41 @@ The aggregates have no watermark, because a sender's clock can be days behind an
 must count. Their state grows with the hours and files seen, not with the messages.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillstar.functions.measures import MONEY
-from tillstar.operators.groups import first_per_key, summarize
-from tillstar.operators.merge import stored_ids, with_member_ids
+from tillstar.functions.measures import MONEY, sums
+from tillstar.operators.groups import first_per_key
 from tillstar.operators.records import decode, judged_messages, keyed_sales
-from tillstar.operators.star_joins import Star
-from tillstar.schema import DIM_SUPPLIER
+from tillstar.operators.star_joins import Star, stored_ids, with_member_ids
+from tillstar.schema import DIM_PRODUCT, DIM_SUPPLIER
+from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
-from tillstar.sources.topics import Topic
 from tillstar.sources.warehouse import Transaction, Warehouse
 from tillstar.sources.workspace import materialize, work_folder
-from tillstar.streaming.runner import (
-    Progress,
-    commit_each_batch,
-    fresh_progress,
-    run_on_stored_topic,
-    stored_topic,
-)
+from tillstar.streaming.runner import Progress, commit_each_batch, fresh_progress
+from tillstar.streaming.stored_topic import run_in_any_order
 
 HOURLY_INGEST = "hourly_ingest"
 SENDING_SLOTS = "sending_slots"
 
 LATE_AFTER_DAYS = 7
 RUN_GAP = "10 minutes"
-PRICE_TOLERANCE = 0.25
-
-ALERT_SCHEMA = f"""
-    msg_offset bigint, event_id string, product_id bigint, list_price decimal(12,2),
-    sale_quantity int, sale_total_price decimal(12,2), expected_total {MONEY}
-"""
+PRICE_TOLERANCE_PERCENT = 25
 
 
 def stream_ingest_windows(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic into its volume, rejected messages and late sales per hour."""
-    return run_on_stored_topic(spark, tables_dir, output, monitor_hours).read(HOURLY_INGEST)
+    return run_in_any_order(monitor_hours, Tables(spark, tables_dir), output).read(HOURLY_INGEST)
 
 
 def stream_publish_runs(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the stored topic into each file's runs of sending; several mean a stall or a resend."""
-    tables = run_on_stored_topic(spark, tables_dir, output, monitor_sending)
+    """Stream the stored topic into each file's runs of sending; several mean a stall or resend."""
+    tables = run_in_any_order(monitor_sending, Tables(spark, tables_dir), output)
     return sending_runs(tables.read(SENDING_SLOTS))
 
 
@@ -56,89 +46,104 @@ def stream_price_alerts(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic past the stored list prices; gives the sales that are far off."""
+    tables = Tables(spark, tables_dir)
     folder = f"{output or work_folder(spark, 'output')}/price_alerts"
-    with stored_topic(spark, tables_dir) as topic, fresh_progress(spark) as progress:
-        monitor_prices(topic, Tables(spark, tables_dir), folder, progress)
-    return spark.read.schema(ALERT_SCHEMA).parquet(folder)
+    with fresh_progress(spark) as progress:
+        return monitor_prices(tables.unordered_message_stream(), tables, folder, progress)
 
 
-def monitor_hours(topic: Topic, target: Warehouse, progress: Progress) -> None:
+def monitor_hours(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
     """Keep ``hourly_ingest`` current, counting each message in the hour it was published."""
-    messages = judged_messages(topic.stream()).selectExpr(
-        "*", "if(reason IS NULL, datediff(date(published_at), sale_date), NULL) AS delay_days"
+    delay_days = F.when(F.isnull("reason"), F.datediff(F.to_date("published_at"), "sale_date"))
+    hours = (
+        judged_messages(messages)
+        .groupBy(F.window("published_at", "1 hour")["start"].alias("window_start"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
+            F.count("reason").alias("rejected"),
+            F.count_if(delay_days > LATE_AFTER_DAYS).alias("late_sales"),
+            F.max(delay_days).alias("max_delay_days"),
+        )
     )
-    hours = summarize(
-        messages,
-        ["window(published_at, '1 hour')"],
-        messages="count(*)",
-        payload_bytes="coalesce(sum(octet_length(payload)), 0)",
-        rejected="count(reason)",
-        late_sales=f"count_if(delay_days > {LATE_AFTER_DAYS})",
-        max_delay_days="max(delay_days)",
-    ).selectExpr("window.start AS window_start", "* EXCEPT (window)")
     _keep_current(hours, HOURLY_INGEST, ["window_start"], target, progress)
 
 
-def monitor_sending(topic: Topic, target: Warehouse, progress: Progress) -> None:
+def monitor_sending(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
     """Keep ``sending_slots`` current: what each file sent in each slot as long as ``RUN_GAP``.
 
     No run can break inside such a slot, so slots hold all that ``sending_runs`` needs. Unlike a
     session window they are summed before the shuffle, and a late message updates only one row.
     """
-    messages = decode(topic.stream(), ["_source_file"]).where("_source_file IS NOT NULL")
-    slots = summarize(
-        messages,
-        ["_source_file AS source_file", f"window(published_at, '{RUN_GAP}')"],
-        first_sent="min(published_at)",
-        last_sent="max(published_at)",
-        messages="count(*)",
-        first_offset="min(msg_offset)",
-        last_offset="max(msg_offset)",
-    ).selectExpr("window.start AS slot", "* EXCEPT (window)")
+    slot = F.window("published_at", RUN_GAP)["start"].alias("slot")
+    slots = (
+        decode(messages, ["_source_file"])
+        .where(F.isnotnull("_source_file"))
+        .groupBy(F.col("_source_file").alias("source_file"), slot)
+        .agg(
+            F.min("published_at").alias("first_sent"),
+            F.max("published_at").alias("last_sent"),
+            F.count("*").alias("messages"),
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+        )
+    )
     _keep_current(slots, SENDING_SLOTS, ["source_file", "slot"], target, progress)
 
 
 def sending_runs(slots: DataFrame) -> DataFrame:
     """Chain each file's slots into runs; a pause of more than ``RUN_GAP`` starts a new run."""
-    in_time = "OVER (PARTITION BY source_file ORDER BY slot)"
-    pause = f"first_sent > lag(last_sent) {in_time} + INTERVAL {RUN_GAP}"
-    numbered = slots.selectExpr("*", f"{pause} AS after_pause").selectExpr(
-        "*", f"count_if(after_pause) {in_time} AS run"
+    in_time = Window.partitionBy("source_file").orderBy("slot")
+    deadline = F.lag("last_sent").over(in_time) + F.expr(f"INTERVAL {RUN_GAP}")
+    return (
+        slots.withColumn("after_pause", F.col("first_sent") > deadline)
+        .withColumn("run", F.count_if("after_pause").over(in_time))
+        .groupBy("source_file", "run")
+        .agg(
+            F.min("first_sent").alias("run_start"),
+            F.max("last_sent").alias("run_end"),
+            *sums("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+        )
+        .drop("run")
     )
-    return summarize(
-        numbered,
-        ["source_file", "run"],
-        run_start="min(first_sent)",
-        run_end="max(last_sent)",
-        messages="sum(messages)",
-        first_offset="min(first_offset)",
-        last_offset="max(last_offset)",
-    ).drop("run")
-
-
-def monitor_prices(topic: Topic, star: Star, folder: str, progress: Progress) -> None:
-    """Append to ``folder`` each sale whose total misses list price times quantity by over 25%.
-
-    The prices are those stored when the job starts. The file sink's own log makes sure that no
-    alert is written twice after a restart.
+
+
+def monitor_prices(messages: DataFrame, star: Star, folder: str, progress: Progress) -> DataFrame:
+    """Append the ``price_alerts`` to ``folder``, and give all that it holds once the stream ends.
+
+    The file sink's own log makes sure that no alert is written twice after a restart.
     """
-    products = star.read("dim_product").selectExpr("product_key", "product_id", "price AS list_price")
-    prices = materialize(first_per_key(products, ["product_key"], "product_id"))
-    alerts = (
-        with_member_ids(keyed_sales(topic.stream()), stored_ids(star, DIM_SUPPLIER))
+    alerts = price_alerts(messages, star)
+    progress.run(alerts.writeStream.format("parquet").option("path", folder))
+    return star.spark.read.schema(alerts.schema).parquet(folder)
+
+
+def price_alerts(messages: DataFrame, star: Star) -> DataFrame:
+    """The sales whose total misses quantity times list price, as stored now, by over 25%."""
+    products = star.read(DIM_PRODUCT.name).select("product_key", "product_id", "price")
+    suppliers, prices = side_by_side(
+        star.spark,
+        lambda: stored_ids(star, DIM_SUPPLIER),
+        lambda: materialize(first_per_key(products, ["product_key"], "product_id")),
+    )
+    expected = (F.col("price") * F.col("sale_quantity")).cast(MONEY)
+    miss = F.abs(F.col("sale_total_price") - expected)
+    return (
+        with_member_ids(keyed_sales(messages), {DIM_SUPPLIER: suppliers})
         .join(prices, "product_key")
-        .selectExpr(
+        .where(miss * 100 > F.abs(expected) * PRICE_TOLERANCE_PERCENT)
+        .select(
             "msg_offset",
-            "_event_id AS event_id",
+            F.col("_event_id").alias("event_id"),
             "product_id",
-            "list_price",
+            F.col("price").alias("list_price"),
             "sale_quantity",
             "sale_total_price",
-            f"CAST(list_price * sale_quantity AS {MONEY}) AS expected_total",
+            expected.alias("expected_total"),
         )
-        .where(f"abs(sale_total_price - expected_total) > {PRICE_TOLERANCE} * abs(expected_total)")
     )
-    progress.run(alerts.writeStream.format("parquet").option("path", str(folder)))
 
 
 def _keep_current(
@@ -149,5 +154,5 @@ def _keep_current(
     def upsert(transaction: Transaction, changed: DataFrame) -> None:
         transaction.upsert(name, changed, key)
 
-    target.create_tables({name: ", ".join(map(" ".join, aggregate.dtypes))})
+    target.create_tables({name: aggregate.schema.toDDL()})
     commit_each_batch(aggregate, target, progress, upsert, output_mode="update")

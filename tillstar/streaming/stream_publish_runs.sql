@@ -1,7 +1,8 @@
 -- uses: decode_messages
 WITH sent AS (
     SELECT _source_file AS source_file, msg_offset, published_at,
-        published_at - lag(published_at) OVER (PARTITION BY _source_file ORDER BY published_at) AS pause
+        published_at - lag(published_at)
+            OVER (PARTITION BY _source_file ORDER BY published_at) AS pause
     FROM topic_messages JOIN decode_messages USING (msg_offset)
     WHERE _source_file IS NOT NULL
 ), numbered AS (

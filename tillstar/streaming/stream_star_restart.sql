@@ -7,5 +7,8 @@ WITH sales AS (
 )
 SELECT dimension, member, count(*) FILTER (is_fact) AS facts,
     coalesce(sum(sale_total_price) FILTER (is_fact), 0)::DECIMAL(22, 2) AS revenue
-FROM (UNPIVOT sales ON customer, seller, store, supplier, product, date INTO NAME dimension VALUE member)
+FROM (
+    UNPIVOT sales ON customer, seller, store, supplier, product, date
+    INTO NAME dimension VALUE member
+)
 GROUP BY ALL
