@@ -51,8 +51,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Make small data take the paths of large data: many partitions and no automatic broadcast."""
+    monkeypatch.setattr("tillstar.sources.warehouse.SMALL_TABLE_BYTES", 0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

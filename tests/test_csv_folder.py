@@ -24,7 +24,7 @@ def folder_of(request, spark, configure, tmp_path):
             return read_csv_folder(spark, str(tmp_path))
         block = max(sum(map(len, files.values())) // 60, 7)
         configure({"spark.sql.files.maxPartitionBytes": str(block)})
-        return read_csv_folder(spark, str(tmp_path), whole_file_bytes=8)
+        return read_csv_folder(spark, str(tmp_path), task_bytes=8)
 
     return lay_out
 

@@ -80,13 +80,8 @@ def test_group_totals_equal_a_window(rows):
 
 def test_the_last_row_wins_with_its_nulls(rows):
     ranked = rows.selectExpr("*", "max(id) OVER (PARTITION BY key) AS last")
-    assert_same_rows(groups.last_per_key(rows, ["key"], "id"), ranked.where("id = last").drop("last"))
-
-
-def test_additions_touch_only_their_keys(spark):
-    stored = spark.createDataFrame([("a", 1), ("b", 2)], "key string, total long")
-    additions = spark.createDataFrame([("b", 5), ("b", 1), ("c", None)], stored.schema)
-    assert_same_rows(groups.added_to(stored, additions, ["key"]), [("b", 8), ("c", 0)])
+    expected = ranked.where("id = last").drop("last")
+    assert_same_rows(groups.last_per_key(rows, ["key"], "id"), expected)
 
 
 def partition_of(labelled) -> set[frozenset]:

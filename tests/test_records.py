@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tests import one_by_one
+from tests.comparing import rows_of
 from tests.made_up import sale
 from tillstar.functions import text, typed
 from tillstar.functions.csv_text import event_id
@@ -24,7 +25,7 @@ def evaluate(spark, expression: Column, texts: list) -> list:
 
 def decode_all(spark, payloads: list, fields=("id", "store_name")) -> list[tuple]:
     frame = spark.createDataFrame([(each,) for each in payloads], "payload string")
-    return [tuple(row)[1:] for row in decode(frame, fields).collect()]
+    return rows_of(decode(frame, fields).select("decoded", *fields))
 
 
 def test_only_exactly_one_standard_object_is_decoded(spark):
@@ -58,6 +59,7 @@ def test_only_exactly_one_standard_object_is_decoded(spark):
 
 def test_values_keep_their_spelling(spark):
     numbers = [*"12345.0 1.50 -0 -0.0 0.0001 10000000.5 2.67499999999999999".split(), "9" * 30]
+    numbers += ["9007199254740993e0", "1E+2", "1.5e-7"]
     expected = {f'{{"id":{number}}}': (True, number, None) for number in numbers} | {
         ' \n{"id": true}\r\n': (True, "true", None),
         "{}": (True, None, None),
@@ -137,7 +139,8 @@ def test_dates_are_real_days_written_month_first(spark):
     }
     bad = ["2/29/2021", "2/29/1500", "13/1/2021", "0/1/2021", "1/0/2021"]
     bad += ["1/5/21", "001/5/2021", "1/5/12021", "1/5/0000"]
-    bad += ["1/5/2021 ", " 1/5/2021", "1/5/2021\n", "1/ 15/2021", "2021-01-05", "１/5/2021", "", None]
+    bad += ["1/5/2021 ", " 1/5/2021", "1/5/2021\n", "1/ 15/2021"]
+    bad += ["2021-01-05", "１/5/2021", "", None]
     found = evaluate(spark, typed.to_date(F.col("value")), [*good, *bad])
     assert found == [*good.values(), *[None] * len(bad)]
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import message_frame, sale, topic_rows
+from tests.made_up import in_offset_order, message_frame, sale, topic_rows
 from tests.one_by_one import OneByOneStar, assert_same_star
 from tillstar.jobs import JOBS
 from tillstar.plans import loading, upserts
@@ -20,10 +20,6 @@ def contents(star, names=tuple(table.name for table in STAR)) -> dict[str, set]:
     return {name: set(rows_of(star.read(name))) for name in names}
 
 
-def in_offset_order(messages: list[dict]) -> list[dict]:
-    return sorted(messages, key=lambda message: message["msg_offset"])
-
-
 def test_set_up_takes_over_every_row_once(spark, odd, odd_dir, warehouse):
     for _ in range(2):
         described = loading.init_star_schema(spark, odd_dir, warehouse.root.path)
@@ -59,7 +55,8 @@ def test_batch_boundaries_do_not_matter(odd, topic, deliver, warehouse, progress
     expected = OneByOneStar().load(odd["topic_messages"])
     assert star.version == 1 + batches
     assert_same_star(star, expected)
-    assert_same_rows(star.read(QUARANTINE).select("msg_offset", "reason"), expected.rejected.items())
+    set_aside = star.read(QUARANTINE).select("msg_offset", "reason")
+    assert_same_rows(set_aside, expected.rejected.items())
 
 
 def test_a_crash_in_mid_write_is_invisible_and_made_good(odd, topic, deliver, warehouse, progress):

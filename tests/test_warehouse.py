@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import assert_same_rows
+from tillstar.plans.running_totals import add_to_totals
 from tillstar.session import side_by_side
 from tillstar.sources.files import Location
 from tillstar.sources.warehouse import FOLD_AT_LAYERS, ConcurrentCommit, Warehouse, save_table
@@ -58,6 +59,25 @@ def test_many_writes_are_folded_without_changing_any_version(spark, warehouse):
         assert_same_rows(warehouse.snapshot(version).read("latest"), expected.items())
 
 
+def test_a_large_table_is_narrowed_to_the_wanted_keys(spark, warehouse, as_if_large):
+    transaction = warehouse.begin()
+    for rows in ([(1, "a"), (2, "b"), (3, "c")], [(2, "d"), (4, "e")], [(2, None), (3, "f")]):
+        transaction.upsert("a", pairs(spark, *rows), ["key"])
+    wanted = pairs(spark, (1, ""), (2, ""), (2, ""), (9, "")).select("key")
+    assert_same_rows(transaction.read("a", wanted), [(1, "a"), (2, None)])
+    assert_same_rows(transaction.look_up("a", wanted).distinct(), [(1,), (2,)])
+
+
+def test_additions_rewrite_only_their_keys(spark, warehouse):
+    stored = spark.createDataFrame([("a", 1), ("b", 2)], "key string, total long")
+    additions = spark.createDataFrame([("b", 5), ("b", 1), ("c", None)], stored.schema)
+    transaction = warehouse.begin()
+    transaction.replace("totals", stored)
+    add_to_totals(transaction, "totals", additions, ["key"])
+    assert_same_rows(transaction.read("totals"), [("a", 1), ("b", 8), ("c", 0)])
+    assert_same_rows(spark.read.parquet(transaction.folders("totals")[-1]), [("b", 8), ("c", 0)])
+
+
 def test_a_replaced_table_leaves_its_old_files_to_retention(spark, tmp_path):
     folder = str(tmp_path / "out put")
     save_table(pairs(spark, (1, "old")), "a", folder)
@@ -83,7 +103,8 @@ def test_linked_files_are_never_touched(spark, warehouse, tmp_path):
 
 def test_working_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(pairs(spark, (1, "a"))).inputFiles()
-    assert Path(shared_folder(spark).removeprefix("file:")) in Path(file.removeprefix("file:")).parents
+    shared = shared_folder(spark).removeprefix("file:")
+    assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
 def test_temporary_tables_are_removed_also_when_threads_made_them(spark):

@@ -159,6 +159,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             parser.error(f"{args.job} writes no tables; use --result to keep its result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
+    # A failure in a stream's batch is raised here, so the bridge to the JVM need not log it too.
+    logging.getLogger("py4j").setLevel(logging.CRITICAL)
     try:
         args.command(build_session(f"tillstar {args.command.__name__}"), args)
     except (FileNotFoundError, star_load.UnloadableMessage) as failure:

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+_ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 _STANDARD_ONLY = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,13 +21,14 @@ _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?>[^"\d-]+|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
 # What a double would respell: five decimals, a trailing zero, under 0.001, eight digits, or -0.
-_FRAGILE = r"\.(?:\d{5}|\d+0(?!\d)|000|(?<=\d{8}\.))|-0(?![\d.])"
+_FRAGILE_POINT = r"\.(?:\d{5}|\d+0(?!\d)|000|(?<=\d{8}\.))|-0(?![\d.])"
+_EXPONENT_AHEAD = r"[eE][+-]?\d+\s*[,}\]]"
 # Anchored, so that the text is read in one sweep instead of being searched from every position.
-_NOTHING_FRAGILE = rf"\A(?>[^.-]+|(?!{_FRAGILE})[.-])*+\z"
+_NOTHING_FRAGILE = rf"\A(?>[^\--9]+|\d++(?!{_EXPONENT_AHEAD})|(?!{_FRAGILE_POINT})[-./])*+\z"
 
 # Names that no sender uses; they frame the text while it is parsed.
 _FRAME = "_tillstar_frame"
-_FRAME_END = "_tillstar_frame_end"
+END_MARK = "_tillstar_frame_end"
 
 # Put after every quote: inside a string it is text, after one it is white space.
 _STRING_MARK = "\r\t\r"
@@ -39,28 +40,29 @@ def numbers_as_written(json: Column) -> Column:
     return F.when(json.rlike(_NOTHING_FRAGILE), json).otherwise(quoted)
 
 
-def parse_framed(json: Column, fields: Iterable[str]) -> Column:
-    """Parse the text as the first item of a list whose second item marks the end.
+def sole_object(json: Column, fields: Iterable[str]) -> Column:
+    """An array of one struct: the ``fields`` as text, a spare ``END_MARK``, and ``decoded``.
 
-    The end mark is reached in second place only if the text is exactly one value. All ``fields``
-    are read as text. Pass the result to ``sole_object``.
+    The text is parsed as the first item of a list whose second item marks the end. The mark is
+    reached in second place only if the text is exactly one value.
     """
-    framed = F.concat(F.lit(f'{{"{_FRAME}":['), json, F.lit(f',{{"{_FRAME_END}":""}}]}}'))
-    members = ", ".join(f"{field}: string" for field in (*fields, _FRAME_END))
-    schema = f"{_FRAME} array<struct<{members}>>, malformed string"
-    return F.from_json(framed, schema, _STANDARD_ONLY | _ANY_LENGTH)
-
-
-def sole_object(parsed: Column) -> Column:
-    """An array holding the one object that ``parse_framed`` found, or null for any other text."""
-    items = parsed[_FRAME]
-    is_one_object = (
-        parsed["malformed"].isNull()
-        & (F.size(items) == 2)
-        & F.get(items, 0).isNotNull()
-        & F.get(items, 1)[_FRAME_END].isNotNull()
-    )
-    return F.when(is_one_object, F.slice(items, 1, 1))
+    record = ", ".join(f"{field}: string" for field in (*fields, END_MARK))
+    undecoded = F.from_json(F.lit('{"decoded": false}'), f"struct<{record}, decoded: boolean>")
+
+    def unframe(parsed: Column) -> Column:
+        items = parsed[_FRAME]
+        is_one_object = (
+            parsed["malformed"].isNull()
+            & (F.size(items) == 2)
+            & F.get(items, 0).isNotNull()
+            & F.get(items, 1)[END_MARK].isNotNull()
+        )
+        decoded = F.get(items, 0).withField("decoded", F.lit(True))
+        return F.when(is_one_object, decoded).otherwise(undecoded)
+
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), json, F.lit(f',{{"{END_MARK}":""}}]}}'))
+    schema = f"{_FRAME} array<struct<{record}>>, malformed string"
+    return F.transform(F.array(F.from_json(framed, schema, _STANDARD_ONLY | _ANY_LENGTH)), unframe)
 
 
 def members(json: Column | str) -> Column:

@@ -17,9 +17,12 @@ def stripped(text: Column | str) -> Column:
     return F.btrim(F.ifnull(text, F.lit("")), F.lit(WHITE_SPACE))
 
 
-def comparable(text: Column | str) -> Column:
+def comparable(column: str) -> Column:
     """An e-mail or phone number stripped and with A to Z lowered; null when nothing is left."""
-    return F.nullif(F.translate(stripped(text), ascii_uppercase, ascii_lowercase), F.lit(""))
+    text = F.col(column)
+    # Translating is slow, and most texts have no capital.
+    lowered = F.when(text.rlike("[A-Z]"), F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.nullif(stripped(lowered.otherwise(text)), F.lit(""))
 
 
 def key_pieces(fields: Iterable[Column | str]) -> Column:

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 
 _MANTISSA = r"[+-]?(?>[0-9]+\.?[0-9]*|\.[0-9]+)"
 _EXPONENT = r"[eE][+-]?[0-9]+"
-_PLAIN_NUMBER = rf"\A *{_MANTISSA} *\z"
-_SCIENTIFIC_NUMBER = rf"\A *{_MANTISSA}{_EXPONENT} *\z"
 # Literals such as 0e99 and 1e-999999: zero at any scale, but their exponents defeat a decimal cast.
-_VANISHING_NUMBER = rf"\A *(?:[+-]?[0.]+{_EXPONENT}|{_MANTISSA}[eE]-0*[1-9][0-9]{{4,}}) *\z"
+_VANISHING_NUMBER = rf"\A *(?:[+-]?(?:0+\.?0*|\.0+){_EXPONENT}|{_MANTISSA}[eE]-0*[1-9]\d{{4,}}) *\z"
+_PLAIN_NUMBER = rf" *{_MANTISSA} *\z"
+_SCIENTIFIC_NUMBER = rf"(?!{_VANISHING_NUMBER}) *{_MANTISSA}{_EXPONENT} *\z"
+_CASTABLE_NUMBER = rf"\A(?:{_PLAIN_NUMBER}|{_SCIENTIFIC_NUMBER})"
 
 _MONTH_DAY_YEAR = r"\A([0-9]{1,2})/(?: (?=[0-9]/))?([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
 
 def to_number(text: Column, type_: str) -> Column:
     """A decimal literal rounded once, half away from zero, to ``type_``; null on overflow."""
-    scientific = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 0)
-    literal = F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(
-        F.regexp_replace(scientific, _VANISHING_NUMBER, "0")
-    )
+    literal = F.when(text.rlike(_CASTABLE_NUMBER), text).when(text.rlike(_VANISHING_NUMBER), "0")
     if type_.startswith("decimal"):
         return literal.try_cast(type_)
     # The decimal rounds the fraction, which a cast to a whole number would refuse.
@@ -35,6 +33,11 @@ def to_date(text: Column) -> Column:
     return F.when(text.rlike(_MONTH_DAY_YEAR), iso_text.try_cast("date"))
 
 
+def date_text(date: str) -> Column:
+    """A date in the spelling that ``to_date`` reads."""
+    return F.regexp_replace(F.col(date).cast("string"), r"^(\d+)-(\d+)-(\d+)$", "$2/$3/$1")
+
+
 def calendar_parts(date: Column | str) -> dict[str, Column]:
     """The attributes of the date dimension. Weekdays run from Monday, 1, to Sunday, 7."""
     return {

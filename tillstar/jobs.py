@@ -11,8 +11,25 @@ from tillstar.models import (
     sale_totals,
     segments,
 )
-from tillstar.plans import history, identity, loading, maintenance, messages, publishing, upserts
-from tillstar.quality import constraints, counts, load_audits, member_audits, profiles
+from tillstar.plans import (
+    exports,
+    history,
+    identity,
+    loading,
+    maintenance,
+    messages,
+    publishing,
+    upserts,
+)
+from tillstar.quality import (
+    consistency,
+    constraints,
+    counts,
+    fact_audits,
+    load_audits,
+    member_audits,
+    profiles,
+)
 from tillstar.reports import baskets, customers, estimates, partners, products, trends
 from tillstar.streaming import csv_feed, drills, live_tables, monitors, star_load
 
@@ -29,6 +46,7 @@ JOBS_BY_SUBJECT = {
         loading.incremental_star_load,
         loading.backfill_star_from_csv,
         star_load.stream_star_load,
+        csv_feed.stream_csv_to_star,
         star_load.strict_star_load,
         star_load.database_star_sink,
         drills.stream_star_restart,
@@ -54,9 +72,15 @@ JOBS_BY_SUBJECT = {
         history.product_price_changes,
         maintenance.refresh_daily_summary,
         maintenance.compact_fact_sales,
-        maintenance.export_flat_sales,
+        maintenance.clear_dangling_references,
         identity.supplier_identity_clusters,
         identity.merge_split_stores,
+        identity.merge_customer_variants,
+    ),
+    "Exports": (
+        exports.export_flat_sales,
+        exports.export_star_messages,
+        exports.star_change_feed,
     ),
     "Checks and audits": (
         counts.star_counts,
@@ -64,7 +88,12 @@ JOBS_BY_SUBJECT = {
         constraints.key_constraint_audit,
         constraints.fk_violations,
         constraints.orphan_dim_keys,
+        consistency.star_consistency_audit,
+        fact_audits.source_row_gaps,
+        fact_audits.duplicate_sales,
+        fact_audits.load_latency_report,
         load_audits.reconcile_sent_loaded,
+        load_audits.rejected_field_report,
         load_audits.conflicting_events,
         load_audits.redelivered_file_diff,
         member_audits.hash_key_collisions,
@@ -95,6 +124,7 @@ JOBS_BY_SUBJECT = {
         products.expired_product_sales,
         customers.customer_value_report,
         customers.customer_cohort_retention,
+        customers.match_returns,
         baskets.product_pair_affinity,
         baskets.frequent_category_sets,
         estimates.approx_distinct_customers,

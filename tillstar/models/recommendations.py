@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.models.common import commit_with_metrics, customer_sales, last_day, share_of
 from tillstar.operators.ordered import in_order, number_rows
+from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
 from tillstar.sources.workspace import materialize, materialize_and_measure
@@ -50,15 +51,22 @@ def product_recommendations(
     purchases = pairs.where(F.col("first_day") <= cutoff).select(_PURCHASE)
     later = pairs.where(F.col("day") > cutoff).select(_PURCHASE)
 
-    offers = materialize(recommend(purchases))
+    offers = materialize(recommend(purchases, compared=later.select("customer_id").distinct()))
     transaction = output_warehouse(spark, output).begin()
-    written = transaction.replace(RECOMMENDATIONS, offers.where("personal").drop("personal"))
-    commit_with_metrics(transaction, RECOMMENDATIONS, _hit_rates(offers, purchases, later))
+    written, metrics = side_by_side(
+        spark,
+        lambda: transaction.replace(RECOMMENDATIONS, offers.where("personal").drop("personal")),
+        lambda: _hit_rates(offers, purchases, later),
+    )
+    commit_with_metrics(transaction, RECOMMENDATIONS, metrics)
     return written
 
 
-def recommend(purchases: DataFrame) -> DataFrame:
-    """Two lists per customer from distinct purchases: the ``personal`` one and the best sellers."""
+def recommend(purchases: DataFrame, compared: DataFrame) -> DataFrame:
+    """A ``personal`` list for each customer of some distinct purchases.
+
+    The ``compared`` customers also get a list of the best sellers, as a baseline.
+    """
     products, measured = materialize_and_measure(
         purchases.groupBy("product_id").count(), products=F.count("*")
     )
@@ -69,10 +77,10 @@ def recommend(purchases: DataFrame) -> DataFrame:
     everybody = len(best)
     scores = _group_scores(purchases, customers, everybody)
     ranking = number_rows(in_order(scores, "taste", F.desc("score"), "product_id"), "entry")
-    askers = customers.withColumn("taste", F.explode(F.array("taste", F.lit(everybody))))
+    twice = customers.join(compared, "customer_id").withColumn("taste", F.lit(everybody))
     best_first = Window.partitionBy("customer_id", "taste").orderBy("entry")
     return (
-        _entries_to_try(askers, measured["products"])
+        _entries_to_try(customers.union(twice), measured["products"])
         .join(ranking, "entry")
         .join(purchases, _PURCHASE, "left_anti")
         .withColumn("place", F.row_number().over(best_first))

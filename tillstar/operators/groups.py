@@ -35,45 +35,6 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return rows.join(groups, F.equal_null(key, "_group")).drop("_group")
 
 
-def narrowed_to(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``stored`` with at least the rows whose keys, all non-null, occur in ``wanted``.
-
-    This spares a large table its shuffle when a small batch is merged into it. While the batch's
-    keys are under Spark's broadcast threshold they filter the scan; beyond it both sides are
-    shuffled, as the merge would do anyway. A table that is small itself is left as it is.
-    """
-    if _fits_broadcast(stored):
-        return stored
-    return stored.join(wanted.distinct(), wanted.columns, "left_semi")
-
-
-def first_unseen(rows: DataFrame, seen: DataFrame, order: str) -> DataFrame:
-    """The first row of each key that is not in ``seen``, whose columns are the key."""
-    keys = seen.columns
-    repeats = narrowed_to(seen, rows.select(keys))
-    return first_per_key(rows, keys, order).join(repeats, keys, "left_anti")
-
-
-def added_to(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table of sums that ``additions`` touch, with the additions summed in.
-
-    ``additions`` has the table's columns and any number of rows per key.
-    """
-    earlier = narrowed_to(stored, additions.select(*keys))
-    totals = [
-        F.zeroifnull(F.sum(name)).cast(type_).alias(name)
-        for name, type_ in stored.dtypes
-        if name not in keys
-    ]
-    return (
-        union_all([earlier, additions.withColumn("_touched", F.lit(True))])
-        .groupBy(*keys)
-        .agg(*totals, F.max("_touched").alias("_touched"))
-        .where("_touched")
-        .drop("_touched")
-    )
-
-
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], pick: Callable, order: str, extras: Sequence[Column]
 ) -> DataFrame:
@@ -81,9 +42,3 @@ def _one_per_key(
     others = F.struct(*(column for column in rows.columns if column not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, order).alias("_row"), *extras)
     return picked.select(*("_row.*" if column == "_row" else column for column in picked.columns))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()

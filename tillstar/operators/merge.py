@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.typed import calendar_parts
-from tillstar.operators.groups import first_unseen, last_per_key, narrowed_to, union_all
+from tillstar.operators.groups import first_per_key, last_per_key, union_all
 from tillstar.operators.ordered import in_order, number_rows
 from tillstar.operators.star_joins import with_member_ids
 from tillstar.schema import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, StarTable
@@ -87,13 +87,12 @@ def touched_members(
 ) -> DataFrame:
     """The new state of every member in ``sent``, as rows of ``table``.
 
-    Only key, id and ``created_at`` are read from ``stored``, which may hold a member several times.
+    ``stored`` holds key, id and ``created_at`` of the members that exist, any number of times.
     One aggregation picks the last write and finds the stored id, and each task reduces a hot member
     to one row before the shuffle.
     """
-    identities = stored.select(table.key, table.id, "created_at")
     merged = (
-        union_all([sent, narrowed_to(identities, sent.select(table.key))])
+        union_all([sent, stored])
         .groupBy(table.key)
         .agg(
             F.max_by("sent", "arrival").alias("sent"),
@@ -140,10 +139,11 @@ def merged_dimension(
 def new_facts(
     sales: DataFrame, members: dict[StarTable, DataFrame], stored: DataFrame, new_rows: NewRows
 ) -> DataFrame:
-    """A fact for the first sale of each event that is not stored, pointing to its ``members``."""
+    """A fact for the first sale of each event id not in ``stored``, pointing to its ``members``."""
+    event = FACT_SALES.key_field
     keys = [table.key_field for table in members if table is not DIM_PRODUCT]
     lines = sales.select(*FACT_SALES.message_fields, *keys, "article", "arrival")
-    events = stored.select(FACT_SALES.key).toDF(FACT_SALES.key_field)
-    facts = with_member_ids(first_unseen(lines, events, "arrival"), members)
+    absent = first_per_key(lines, [event], "arrival").join(stored.toDF(event), event, "left_anti")
+    facts = with_member_ids(absent, members)
     columns = new_rows.id, *FACT_SALES.sources.values(), new_rows.created_at
     return facts.select(*columns).toDF(*FACT_SALES.columns)

@@ -41,6 +41,8 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
 def sum_before(ordered: DataFrame, group: Sequence[str], name: str, value: Column) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the group, 0 for its first row."""
     local = F.zeroifnull(F.sum(value).over(_earlier([SLICE, *group], POSITION)))
+    if _is_one_slice(ordered):
+        return ordered.withColumn(name, local)
     totals = ordered.groupBy(SLICE, *group).agg(F.zeroifnull(F.sum(value)).alias("_total"))
     if not group:
         per_slice = dict(sorted(totals.collect()))
@@ -97,6 +99,8 @@ def _nearest(
 ) -> DataFrame:
     position = F.col(POSITION) * direction
     local = F.last(value, ignorenulls=True).over(_earlier([SLICE, *group], position))
+    if _is_one_slice(ordered):
+        return ordered.withColumn(name, local)
     edge = F.max_by(value, F.when(value.isNotNull(), position))
     edges = ordered.groupBy(SLICE, *group).agg(edge.alias("_edge"))
     carry = F.last("_edge", ignorenulls=True).over(_earlier(group, F.col(SLICE) * direction))
@@ -114,6 +118,11 @@ def _with_carry(
     return rows.select("*", part).join(F.broadcast(crossing), "_part", "left").drop("_part")
 
 
+def _is_one_slice(ordered: DataFrame) -> bool:
+    """Whether the rows were so few that nothing has to be carried."""
+    return len(ordered.inputFiles()) <= 1
+
+
 def _earlier(partition: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -1,9 +1,13 @@
 """From JSON message to typed sale: decode, judge and derive keys. Nothing here shuffles.
 
 Every function works on batch and streaming DataFrames alike.
+
+Decoding and judging are each written as ``inline`` over an array of one record. Filters stop at
+such a generator, whereas below a projection each would parse the payload again. It also keeps the
+rules out of the stage's generated method, which would grow too large for the JVM to compile.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cache, reduce
 from operator import or_
 
@@ -27,30 +31,15 @@ TYPED_FIELDS = (*DATE_FIELDS, *NUMBER_TYPES)
 JUDGED_FIELDS = tuple(dict.fromkeys((*REQUIRED_FIELDS, *TYPED_FIELDS)))
 IDENTITY_FIELDS = (*STORE_IDENTITY, *SUPPLIER_IDENTITY, *ARTICLE_IDENTITY)
 
-# The name under which query listeners and stream progress reports get the counts of ``judge``.
-VERDICT_METRICS = "verdicts"
-
 
 def decode(messages: DataFrame, fields: Iterable[str] = MESSAGE_FIELDS) -> DataFrame:
-    """Add ``decoded`` and the text of each field in ``payload``.
+    """Add the text of each field in ``payload``, and ``decoded``.
 
     ``decoded`` is true when the payload is exactly one standard JSON object; otherwise every field
     is null. Numbers keep their spelling, and of a repeated key the last counts. Decoding is the
     costly step of most jobs, and fields that are not asked for are skipped.
     """
-    fields = list(dict.fromkeys(fields))
-    payload = json_text.numbers_as_written(F.col("payload")) if fields else F.col("payload")
-    # Filters stop at a generator. Pushed below a projection, each would parse the payload again.
-    unpacked = F.posexplode_outer(json_text.sole_object(F.col("_parsed")))
-    return (
-        messages.withColumn("_parsed", json_text.parse_framed(payload, fields))
-        .select(*messages.columns, unpacked.alias("_place", "_record"))
-        .select(
-            *messages.columns,
-            F.isnotnull("_place").alias("decoded"),
-            *(f"_record.{field}" for field in fields),
-        )
-    )
+    return messages.select("*", _decoded(tuple(dict.fromkeys(fields)))).drop(json_text.END_MARK)
 
 
 def judge(records: DataFrame) -> DataFrame:
@@ -59,16 +48,7 @@ def judge(records: DataFrame) -> DataFrame:
     The reason is the first that applies: ``bad_json``, ``missing_key``, ``bad_date`` or
     ``bad_number``.
     """
-    judged = (
-        records.withColumns(_conversions())
-        .withColumn("reason", _reason())
-        .drop(*TYPED_FIELDS)
-        .withColumnsRenamed({_typed(field): field for field in TYPED_FIELDS})
-    )
-    # Observing also keeps later filters on the reason from repeating all the conversions.
-    return judged.observe(
-        VERDICT_METRICS, F.count("*").alias("records"), F.count("reason").alias("rejected")
-    )
+    return records.select(F.expr(f"* EXCEPT ({', '.join(TYPED_FIELDS)})"), _verdict())
 
 
 def field_faults(records: DataFrame) -> DataFrame:
@@ -76,23 +56,8 @@ def field_faults(records: DataFrame) -> DataFrame:
 
     Where ``judge`` stops at the first reason, this lists all that a sender would have to repair.
     """
-    faults = [
-        F.when(
-            test,
-            F.struct(
-                F.lit(reason).alias("reason"),
-                F.lit(field).alias("field"),
-                F.col(field).alias("text"),
-            ),
-        )
-        for reason, tests in _fault_tests().items()
-        for field, test in tests.items()
-    ]
-    return (
-        records.where("decoded")
-        .withColumns(_conversions())
-        .select(*records.columns, F.inline(F.array_compact(F.array(*faults))))
-    )
+    faults = F.array_compact(F.flatten(_with_typed_values(_faults)))
+    return records.where("decoded").select("*", F.inline(faults))
 
 
 def with_keys(records: DataFrame) -> DataFrame:
@@ -136,39 +101,57 @@ def keyed_sales(messages: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     return with_keys(accepted_sales(messages, (*IDENTITY_FIELDS, *fields)))
 
 
-def _typed(field: str) -> str:
-    return f"_typed_{field}"
+def _with_typed_values(rule: Callable[[Column, Column], Column]) -> Column:
+    """An array of the one result of ``rule(texts, values)`` for the record's judged fields."""
 
+    def convert(texts: Column) -> Column:
+        dates = (typed.to_date(texts[name]).alias(name) for name in DATE_FIELDS)
+        numbers = (
+            typed.to_number(texts[name], type_).alias(name) for name, type_ in NUMBER_TYPES.items()
+        )
+        return F.struct(*dates, *numbers)
 
-# The expressions below take hundreds of calls into the JVM to build, so each is built once.
+    record = F.array(F.struct("decoded", *JUDGED_FIELDS))
+    return F.zip_with(record, F.transform(record, convert), rule)
 
 
-@cache
-def _conversions() -> dict[str, Column]:
-    dates = {_typed(field): typed.to_date(F.col(field)) for field in DATE_FIELDS}
-    return dates | {
-        _typed(field): typed.to_number(F.col(field), type_) for field, type_ in NUMBER_TYPES.items()
-    }
+def _fault_tests(texts: Column, values: Column) -> dict[str, dict[str, Column]]:
+    """Per reason, in order of precedence, the test for each field that can cause it."""
+    missing = {name: texts[name].isNull() for name in REQUIRED_FIELDS}
+    missing["sale_date"] |= texts["sale_date"] == ""
+    bad_dates = {name: values[name].isNull() & (texts[name] != "") for name in DATE_FIELDS}
+    bad_numbers = {name: values[name].isNull() & texts[name].isNotNull() for name in NUMBER_TYPES}
+    return {"missing_key": missing, "bad_date": bad_dates, "bad_number": bad_numbers}
+
+
+def _values_and_reason(texts: Column, values: Column) -> Column:
+    first = F.when(~texts["decoded"], "bad_json")
+    for reason, tests in _fault_tests(texts, values).items():
+        first = first.when(reduce(or_, tests.values()), reason)
+    return values.withField("reason", first)
+
+
+def _faults(texts: Column, values: Column) -> Column:
+    faults = (
+        F.when(test, F.struct(F.lit(reason), F.lit(name), texts[name].alias("text")))
+        for reason, tests in _fault_tests(texts, values).items()
+        for name, test in tests.items()
+    )
+    return F.array(*faults).cast("array<struct<reason: string, field: string, text: string>>")
+
+
+# The expressions below take hundreds of calls into the JVM to build, so each is built once.
 
 
 @cache
-def _fault_tests() -> dict[str, dict[str, Column]]:
-    """Per reason, in order of precedence, the test for each field that can cause it."""
-    missing = {field: F.isnull(field) for field in REQUIRED_FIELDS}
-    missing["sale_date"] |= F.col("sale_date") == ""
-    return {
-        "missing_key": missing,
-        "bad_date": {name: (F.col(name) != "") & F.isnull(_typed(name)) for name in DATE_FIELDS},
-        "bad_number": {name: F.isnotnull(name) & F.isnull(_typed(name)) for name in NUMBER_TYPES},
-    }
+def _decoded(fields: tuple[str, ...]) -> Column:
+    payload = json_text.numbers_as_written(F.col("payload")) if fields else F.col("payload")
+    return F.inline(json_text.sole_object(payload, fields))
 
 
 @cache
-def _reason() -> Column:
-    first = F.when(~F.col("decoded"), "bad_json")
-    for reason, tests in _fault_tests().items():
-        first = first.when(reduce(or_, tests.values()), reason)
-    return first
+def _verdict() -> Column:
+    return F.inline(_with_typed_values(_values_and_reason))
 
 
 @cache

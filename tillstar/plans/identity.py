@@ -1,6 +1,6 @@
-"""Reuniting stores and suppliers that the hash key split whenever a phone or e-mail changed."""
+"""Reuniting members that were split because a phone or e-mail changed or was spelled anew."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import fact_count, total_revenue
@@ -8,12 +8,10 @@ from tillstar.functions.text import comparable
 from tillstar.operators.components import cluster_by_shared_values
 from tillstar.operators.groups import with_group_totals
 from tillstar.operators.star_joins import with_figures
-from tillstar.schema import DIM_STORE, DIM_SUPPLIER, FACT_SALES, StarTable
+from tillstar.schema import DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER, FACT_SALES, StarTable
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
 
-STORE_SURVIVORS = "store_survivors"
-
 
 def supplier_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster the supplier rows that a shared e-mail or phone connects, through any chain.
@@ -40,23 +38,42 @@ def merge_split_stores(
     """
     star = Tables(spark, tables_dir)
     clustered = _cluster_by_contacts(star, DIM_STORE, "store_key")
-    mapping = with_group_totals(clustered, "cluster", F.min("store_id").alias("survivor_id"))
+    customers = F.count_distinct("customer_id").alias("customers")
+    return _merge_clusters(star, output, DIM_STORE, clustered, customers)
+
+
+def merge_customer_variants(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Merge the customers whose e-mails differ only in case or padding into the lowest id.
 
-    transaction = output_warehouse(spark, output).begin()
-    survivors = transaction.replace(STORE_SURVIVORS, mapping.drop("cluster"))
-    facts = star.read(FACT_SALES.name).join(survivors, "store_id", "left")
-    repaired = facts.withColumn("store_id", F.ifnull("survivor_id", "store_id"))
+    Commits ``customer_survivors`` together with a ``fact_sales`` in which only ``customer_id`` is
+    changed. Blank e-mails merge with nothing. Gives each survivor's figures.
+    """
+    star = Tables(spark, tables_dir)
+    email = comparable("customer_email")
+    if_blank = F.when(email.isNull(), F.col("customer_id"))
+    cluster = F.struct(email.alias("email"), if_blank.alias("customer_id")).alias("cluster")
+    clustered = star.read(DIM_CUSTOMER.name).select("customer_id", "customer_email", cluster)
+    return _merge_clusters(star, output, DIM_CUSTOMER, clustered)
+
+
+def _merge_clusters(
+    star: Tables, output: str | None, table: StarTable, clustered: DataFrame, *figures: Column
+) -> DataFrame:
+    """Point the facts of each ``cluster`` to its lowest id, and sum them up with ``figures``."""
+    mapping = with_group_totals(clustered, "cluster", F.min(table.id).alias("survivor_id"))
+    transaction = output_warehouse(star.spark, output).begin()
+    survivors = transaction.replace(f"{table.noun}_survivors", mapping.drop("cluster"))
+    facts = star.read(FACT_SALES.name).join(survivors, table.id, "left")
+    repaired = facts.withColumn(table.id, F.ifnull("survivor_id", table.id))
     transaction.replace(FACT_SALES.name, repaired.select(FACT_SALES.columns))
     transaction.commit()
 
+    moved_facts = F.count_if(F.col(table.id) != F.col("survivor_id")).alias("moved_facts")
+    sales = facts.groupBy("survivor_id").agg(fact_count(), moved_facts, *figures, total_revenue())
     members = survivors.groupBy("survivor_id").agg(F.count("*").alias("members"))
-    sales = facts.groupBy("survivor_id").agg(
-        fact_count(),
-        F.count_if(F.col("store_id") != F.col("survivor_id")).alias("moved_facts"),
-        F.count_distinct("customer_id").alias("customers"),
-        total_revenue(),
-    )
-    return with_figures(members, sales, "survivor_id").withColumnRenamed("survivor_id", "store_id")
+    return with_figures(members, sales, "survivor_id").withColumnRenamed("survivor_id", table.id)
 
 
 def _cluster_by_contacts(star: Tables, table: StarTable, detail: str) -> DataFrame:

@@ -26,6 +26,8 @@ ROWS_LOADED = "rows_loaded"
 # The entry of the saved state that holds the table counts after the last backfill.
 TABLE_COUNTS = "table_counts"
 
+_REJECTED_SCHEMA = "row_no bigint, source_file string, reason string, record string"
+
 
 def init_star_schema(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Create the seven star tables where absent and copy the rows of an existing star into them.
@@ -96,15 +98,16 @@ def load_csv_files(files: CsvFiles, target: Target) -> int:
     """
     set_up_star(target)
     transaction = target.begin()
-    transaction.create(REJECTED_RECORDS, "row_no bigint, source_file string, reason string")
+    transaction.create(REJECTED_RECORDS, _REJECTED_SCHEMA, unique=["record"])
     records = with_keys(judged_records(files.in_arrival_order(files.records())))
     with temporary_tables(files.spark):
         batch = Batch.of(records.withColumnRenamed("seq", "msg_offset").drop("product_ref"))
-        rejects = batch.rejects.select("row_no", "source_file", "reason")
+        record = F.concat_ws(":", "source_file", "row_no").alias("record")
+        rejects = batch.rejects.select("row_no", "source_file", "reason", record)
         side_by_side(
             files.spark,
             lambda: merge_sales(transaction, batch),
-            lambda: transaction.upsert(REJECTED_RECORDS, rejects, ["source_file", "row_no"]),
+            lambda: transaction.upsert(REJECTED_RECORDS, rejects, ["record"]),
         )
         transaction.commit()
     return batch.accepted

@@ -1,55 +1,38 @@
 """Jobs that keep the star and the tables derived from it in shape."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import fact_count, month_label, sums, total_revenue, total_units
-from tillstar.operators.groups import added_to, first_unseen
+from tillstar.operators.groups import first_per_key, union_all
 from tillstar.operators.records import keyed_sales
 from tillstar.operators.star_joins import Star, sales_with
+from tillstar.plans.running_totals import add_to_totals, enter_new_events
 from tillstar.plans.star import set_up_star
-from tillstar.schema import DIM_DATE, FACT_SALES
+from tillstar.quality.constraints import dangling_references
+from tillstar.schema import DIM_DATE, DIM_PRODUCT, FACT_SALES, FOREIGN_KEYS, StarTable
 from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
-from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse, save_table
+from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillstar.sources.workspace import materialize, temporary_tables
 
 DAILY_SUMMARY = "daily_store_summary"
 SUMMARIZED_SALES = "daily_store_summary_sales"
-FLAT_SALES = "flat_sales"
+CLEARED_REFERENCES = "cleared_references"
 
 # The entry of the saved state with the highest fact id that the summary was first built from.
 _SUMMARY_BASE = "daily_store_summary_base"
 _SUMMARY_KEY = ["sale_date", "store_key"]
 _IMPORT_APPENDS = 3
 
-_FLAT_FACT_COLUMNS = "fact_id event_id sale_date sale_month sale_quantity sale_total_price".split()
-_FLAT_ATTRIBUTES = """
-    customer_email customer_age customer_country customer_pet_type seller_email seller_country
-    store_name store_city store_country supplier_name supplier_country
-    product_name product_category product_brand product_price
-""".split()
-
 
 class CompactionMismatch(RuntimeError):
     """The rewritten facts differ from the stored ones; nothing was committed."""
 
 
-def export_flat_sales(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the facts with their members' attributes to ``flat_sales``, one folder per month.
-
-    A later run replaces the export in one commit.
-    """
-    wide = (
-        sales_with(Tables(spark, tables_dir), "sale_date", *_FLAT_ATTRIBUTES)
-        .withColumn("sale_month", month_label("sale_date"))
-        .select(*_FLAT_FACT_COLUMNS, *_FLAT_ATTRIBUTES)
-    )
-    return save_table(wide, FLAT_SALES, output, partition_by="sale_month")
-
-
 def refresh_daily_summary(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -62,12 +45,13 @@ def refresh_daily_summary(
     sales = keyed_sales(star.messages()).select(
         "_event_id", "msg_offset", *_SUMMARY_KEY, "sale_quantity", "sale_total_price"
     )
+    firsts = first_per_key(sales, ["_event_id"], "msg_offset")
     transaction = output_warehouse(spark, output).begin()
     with temporary_tables(spark):
-        sales, _ = side_by_side(
-            spark, lambda: materialize(sales), lambda: _start_summary(transaction, star)
+        events, _ = side_by_side(
+            spark, lambda: materialize(firsts), lambda: _start_summary(transaction, star)
         )
-        _add_new_sales(transaction, star, sales)
+        _add_new_sales(transaction, star, events)
     transaction.commit()
     return transaction.read(DAILY_SUMMARY)
 
@@ -103,6 +87,29 @@ def compact_fact_sales(
     )
 
 
+def clear_dangling_references(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Set the references that find no member to null, so that foreign keys can be enforced.
+
+    Commits the repaired products and facts together with ``cleared_references``, which records
+    every id that was taken out and is also what the job gives.
+    """
+    star = Tables(spark, tables_dir)
+    dangling = materialize(dangling_references(star))
+    children = (DIM_PRODUCT, FACT_SALES)
+    broken = union_all(_rows_holding(dangling, child, star.read(child.name)) for child in children)
+    transaction = output_warehouse(spark, output).begin()
+    cleared = transaction.append(CLEARED_REFERENCES, broken)
+
+    def repair(child: StarTable) -> None:
+        transaction.replace(child.name, _without(cleared, child, star.read(child.name)))
+
+    side_by_side(spark, *(partial(repair, child) for child in children))
+    transaction.commit()
+    return cleared
+
+
 def compact_facts(star: Warehouse) -> DataFrame:
     """Replace the fact table by the same rows in one folder per month, and return those.
 
@@ -144,6 +151,33 @@ def _import_in_appends(given: Tables, target: Warehouse) -> None:
     transaction.commit()
 
 
+def _rows_holding(dangling: DataFrame, child: StarTable, rows: DataFrame) -> DataFrame:
+    """Each place in a table where one of the ``dangling`` ids stands."""
+    columns = [key.column for key in FOREIGN_KEYS if key.child is child]
+    return (
+        rows.unpivot(child.id, columns, "child_column", "member_id")
+        .join(dangling.where(F.col("child_table") == child.name), ["child_column", "member_id"])
+        .select("child_table", child.id, "child_column", "member_id")
+        .withColumnsRenamed({child.id: "child_id", "member_id": "missing_id"})
+    )
+
+
+def _without(cleared: DataFrame, child: StarTable, rows: DataFrame) -> DataFrame:
+    """The rows of a table with null in the ``cleared`` places, by one join on their unique id."""
+    per_row = (
+        cleared.where(F.col("child_table") == child.name)
+        .groupBy(F.col("child_id").alias(child.id))
+        .agg(F.collect_set("child_column").alias("broken"))
+    )
+    broken = F.ifnull("broken", F.array())
+    kept = {
+        key.column: F.when(~F.array_contains(broken, key.column), F.col(key.column))
+        for key in FOREIGN_KEYS
+        if key.child is child
+    }
+    return rows.join(per_row, child.id, "left").withColumns(kept).drop("broken")
+
+
 def _start_summary(transaction: Transaction, star: Star) -> None:
     """Summarise the stored facts, unless an earlier run did."""
     if DAILY_SUMMARY in transaction:
@@ -160,12 +194,10 @@ def _start_summary(transaction: Transaction, star: Star) -> None:
 
 def _add_new_sales(transaction: Transaction, star: Star, sales: DataFrame) -> None:
     in_base = F.col("fact_id") <= F.lit(transaction.state[_SUMMARY_BASE])
-    base = star.read(FACT_SALES.name).where(in_base).select("event_id")
-    transaction.create(SUMMARIZED_SALES, sales.schema.toDDL())
-    counted = transaction.read(SUMMARIZED_SALES).select("_event_id").union(base)
-    fresh = transaction.append(SUMMARIZED_SALES, first_unseen(sales, counted, "msg_offset"))
-    additions = fresh.groupBy(_SUMMARY_KEY).agg(
-        fact_count(), F.count("*").alias("new_facts"), total_units(), total_revenue()
+    base = star.read(FACT_SALES.name).where(in_base).select("event_id").toDF("_event_id")
+    additions = (
+        enter_new_events(transaction, SUMMARIZED_SALES, sales.join(base, "_event_id", "left_anti"))
+        .groupBy(_SUMMARY_KEY)
+        .agg(fact_count(), F.count("*").alias("new_facts"), total_units(), total_revenue())
     )
-    totals = added_to(transaction.read(DAILY_SUMMARY), additions, _SUMMARY_KEY)
-    transaction.upsert(DAILY_SUMMARY, totals, _SUMMARY_KEY)
+    add_to_totals(transaction, DAILY_SUMMARY, additions, _SUMMARY_KEY)

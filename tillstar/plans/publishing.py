@@ -2,7 +2,7 @@
 
 import logging
 import math
-import time
+from time import monotonic, sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +102,8 @@ def sent_report(record_counts: DataFrame) -> DataFrame:
 
 def _publish_paced(outbox: DataFrame, total: int, topic: Topic, messages_per_second: float) -> None:
     portion = math.ceil(messages_per_second * PACE_STEP_SECONDS)
-    started = time.monotonic()
+    started = monotonic()
     for sent in range(0, total, portion):
-        time.sleep(max(started + sent / messages_per_second - time.monotonic(), 0))
+        sleep(max(started + sent / messages_per_second - monotonic(), 0))
         due = outbox.where(F.col("seq").between(sent + 1, sent + portion))
         topic.publish(due.withColumn("seq", F.col("seq") - sent), min(portion, total - sent))

@@ -157,16 +157,19 @@ def merge_sales(
             sent = merge.products_sent(sales, members[DIM_SUPPLIER])
         else:
             sent = merge.members_sent(sales, table)
-        stored = transaction.read_with_superseded(table.name)
+        stored = transaction.look_up(table.name, sent.select(table.key), table.id, "created_at")
         touched = merge.touched_members(sent, table, stored, new_rows[table])
-        members[table] = transaction.upsert(table.name, touched, [table.id])
+        members[table] = transaction.upsert(
+            table.name, touched, key=[table.id], constant=[table.key, "created_at"]
+        )
         if table is DIM_SUPPLIER and DIM_PRODUCT in tables:
             upsert(DIM_PRODUCT)
 
     independent = [table for table in tables if table not in (DIM_PRODUCT, FACT_SALES)]
     side_by_side(transaction.spark, *(partial(upsert, table) for table in independent))
     if FACT_SALES in tables:
-        stored = transaction.read_with_superseded(FACT_SALES.name)
+        events = sales.select(FACT_SALES.key_field).toDF(FACT_SALES.key)
+        stored = transaction.look_up(FACT_SALES.name, events)
         facts = merge.new_facts(sales, members, stored, new_rows[FACT_SALES])
         transaction.append(FACT_SALES.name, facts)
 
@@ -196,7 +199,7 @@ def _highest_ids(transaction: TargetTransaction) -> dict[str, int]:
 
     def ids_in(table: StarTable) -> DataFrame:
         owners = {column: parent.name for child, column, parent in holders if child is table}
-        return transaction.read_with_superseded(table.name).select(*owners).toDF(*owners.values())
+        return transaction.read(table.name).select(*owners).toDF(*owners.values())
 
     ids = union_all(ids_in(table) for table in STAR if table.name in transaction)
     highest = dict(zip(ids.columns, ids.agg(*map(F.max, ids.columns)).first()))

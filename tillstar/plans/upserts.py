@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators import merge
-from tillstar.operators.records import keyed_sales
+from tillstar.operators.records import accepted_sales, keyed_sales
 from tillstar.operators.star_joins import with_members
 from tillstar.plans.star import Batch, last_ids, reserve_ids, set_up_star
 from tillstar.schema import (
@@ -17,6 +17,7 @@ from tillstar.schema import (
     DIM_SELLER,
     DIM_STORE,
     DIM_SUPPLIER,
+    MESSAGE_FIELDS,
     StarTable,
 )
 from tillstar.session import side_by_side
@@ -90,7 +91,8 @@ def _upsert(given: Tables, output: str | None, table: StarTable) -> DataFrame:
         F.count("*"), F.zeroifnull(F.min("msg_offset")), F.zeroifnull(F.max("msg_offset"))
     )
     offsets, _ = side_by_side(given.spark, extent.first, lambda: last_ids(transaction))
-    accepted = keyed_sales(given.messages(), table.message_fields)
+    prepare = accepted_sales if table.key_field in MESSAGE_FIELDS else keyed_sales
+    accepted = prepare(given.messages(), table.message_fields)
     sales, arrivals = merge.number_arrivals(accepted, *offsets)
     merged = _rewrite(transaction, table, merge.members_sent(sales, table), arrivals)
     transaction.commit()

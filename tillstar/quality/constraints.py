@@ -45,18 +45,24 @@ def orphan_dim_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``still_referenced`` marks the suppliers among them that a product points to.
     """
     star = Tables(spark, tables_dir)
+    by_facts = F.max(F.col("child_table") == FACT_SALES.name).alias("by_facts")
+    uses = _all_references(star).groupBy(_MEMBER).agg(by_facts)
+    # Spark would push an anti join down to each dimension, and so scan the facts six times.
     return (
         _members(star)
-        .join(_references(star, FACT_SALES), _MEMBER, "left_anti")
-        .join(_references(star, DIM_PRODUCT), _MEMBER, "left")
-        .select(*_MEMBER, "natural_key", F.isnotnull("child_rows").alias("still_referenced"))
+        .join(uses, _MEMBER, "left")
+        .where(~F.equal_null("by_facts", F.lit(True)))
+        .select(*_MEMBER, "natural_key", F.isnotnull("by_facts").alias("still_referenced"))
     )
 
 
 def dangling_references(star: Star) -> DataFrame:
     """Per foreign key each ``member_id`` that the dimension ``table_name`` lacks."""
-    references = union_all(_references(star, child) for child in (DIM_PRODUCT, FACT_SALES))
-    return references.join(_members(star), _MEMBER, "left_anti")
+    return _all_references(star).join(_members(star), _MEMBER, "left_anti")
+
+
+def _all_references(star: Star) -> DataFrame:
+    return union_all(_references(star, child) for child in (DIM_PRODUCT, FACT_SALES))
 
 
 def _references(star: Star, child: StarTable) -> DataFrame:

@@ -3,8 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import sums
 from tillstar.operators.groups import first_per_key, union_all
-from tillstar.operators.records import judged_messages, judged_records, keyed_sales
+from tillstar.operators.records import (
+    JUDGED_FIELDS,
+    decode,
+    field_faults,
+    judged_messages,
+    judged_records,
+    keyed_sales,
+)
 from tillstar.schema import FACT_SALES
 from tillstar.sources.csv_folder import read_csv_folder
 from tillstar.sources.file_archive import restore_files, sales_files
@@ -51,6 +59,24 @@ def reconcile_sent_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rejected_field_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show which fields make messages unloadable, so that senders know what to repair.
+
+    A message counts under each of its faults. ``example`` is the faulty text sent most often.
+    """
+    texts = (
+        field_faults(decode(read_messages(spark, tables_dir), JUDGED_FIELDS))
+        .groupBy("reason", "field", "text")
+        .agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
+    )
+    return texts.groupBy("reason", "field").agg(
+        *sums("messages"),
+        F.count("text").alias("distinct_texts"),
+        F.min(F.struct(-F.col("messages"), "text"))["text"].alias("example"),
+        F.min("first_offset").alias("first_offset"),
+    )
+
+
 def conflicting_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the sales and corrections that a load drops because their event id was taken earlier.
 

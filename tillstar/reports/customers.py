@@ -1,15 +1,15 @@
-"""What customers are worth and whether they come back."""
+"""What customers are worth, whether they come back, and what they return."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import fact_count, total_revenue
-from tillstar.operators.ordered import exact_median, with_rank
+from tillstar.operators.ordered import exact_median, in_order, last_before, with_rank
 from tillstar.operators.star_joins import sales_with, with_members
 from tillstar.schema import FACT_SALES
 from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
-from tillstar.sources.workspace import materialize_and_measure
+from tillstar.sources.workspace import materialize, materialize_and_measure
 
 
 def customer_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,30 @@ def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
         (F.col("active_customers") / size).alias("retention"),
         "revenue",
     )
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair each return with the customer's latest purchase of the product up to that day.
+
+    A return is a fact with a negative quantity. One without any such purchase has nulls in its
+    place, and deserves a look. Of several purchases on one day the last loaded is taken.
+    """
+    item, quantity = ["customer_id", "product_id"], F.col("sale_quantity")
+    lines = (
+        sales_with(Tables(spark, tables_dir), "sale_date", how="inner")
+        .where(quantity != 0)
+        .select("fact_id", *item, "sale_date", quantity, (quantity < 0).alias("is_return"))
+    )
+    returned = materialize(lines.where("is_return").select(item).distinct())
+    line = in_order(lines.join(returned, item), *item, "sale_date", "is_return", "fact_id")
+    purchase = F.when(quantity > 0, F.struct("fact_id", "sale_date", quantity))
+    matched = last_before(line, item, "purchase", purchase).where("is_return")
+    return matched.select(
+        "fact_id",
+        *item,
+        F.col("sale_date").alias("return_date"),
+        (-quantity.cast("bigint")).alias("returned_units"),
+        F.col("purchase.fact_id").alias("purchase_fact_id"),
+        F.col("purchase.sale_quantity").alias("purchased_units"),
+        F.datediff("sale_date", "purchase.sale_date").alias("days_kept"),
+    )

@@ -1,8 +1,6 @@
 """Sales over time and across the main attributes."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import fact_count, money, ratio, sums, total_revenue, total_units
@@ -11,6 +9,8 @@ from tillstar.operators.star_joins import sales_with, with_members
 from tillstar.sources.tables import Tables
 from tillstar.sources.workspace import materialize_and_measure
 
+_SALE_AXES = ("sale_year", "store_country", "category")
+
 # How many days before its own each rolling sum begins.
 _ROLLING_SUMS = {
     "revenue_7d": -6,
@@ -24,34 +24,34 @@ def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``rolled_up`` has one bit per column that a row sums over: 8, 4, 2 and 1 in that order.
 
-    A customer has one pet type, so distinct customers add up over pet types. The costly distinct
-    count therefore needs only the eight subsets of the other three columns.
+    A plain cube with a distinct count would shuffle every purchase sixteen times. Here each
+    customer is marked once per group beforehand, so the cube only adds up its own finest cells.
     """
     star = Tables(spark, tables_dir)
-    axes = ["sale_year", "store_country", "category"]
     buyers = (
         sales_with(star, "sale_date", "store_country", "product_category")
         .withColumns({"sale_year": F.year("sale_date"), "category": F.col("product_category")})
-        .groupBy(*axes, "customer_id")
+        .groupBy(*_SALE_AXES, "customer_id")
         .agg(fact_count(), total_units(), total_revenue())
     )
-    subsets = [[*subset, "pet_type"] for size in range(4) for subset in combinations(axes, size)]
-    per_pet = (
+    marks = _first_visit_marks()
+    axes, totals = [*_SALE_AXES, "pet_type"], sums("facts", "units", "revenue", *marks)
+    rolled_up = F.grouping_id().cast("int")
+    # A customer has one pet type, so the lowest bit has no bearing on which mark counts.
+    customers = F.array(*map(F.sum, marks))[F.shiftright(rolled_up, 1)]
+    return (
         with_members(buyers, star, "customer_pet_type")
-        .withColumnRenamed("customer_pet_type", "pet_type")
-        .groupingSets(subsets, *axes, "pet_type")
+        .withColumns({"pet_type": F.col("customer_pet_type"), **marks})
+        .groupBy(axes)
+        .agg(*totals)
+        .cube(axes)
         .agg(
-            F.grouping_id().alias("subset"),
-            F.count_distinct("customer_id").alias("customers"),
-            *sums("facts", "units", "revenue"),
+            rolled_up.alias("rolled_up"),
+            customers.alias("customers"),
+            *sums("facts", "units"),
+            total_revenue("revenue"),
         )
-    )
-    own_and_all = F.posexplode(F.array("pet_type", F.lit(None))).alias("all_pets", "shown_pet")
-    rolled_up = (F.col("subset") + F.col("all_pets")).cast("int")
-    return (
-        per_pet.select("*", own_and_all)
-        .groupBy(rolled_up.alias("rolled_up"), *axes, F.col("shown_pet").alias("pet_type"))
-        .agg(*sums("facts", "customers", "units"), total_revenue("revenue"))
+        .select("rolled_up", *axes, "facts", "customers", "units", "revenue")
     )
 
 
@@ -98,6 +98,27 @@ def store_rolling_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _first_visit_marks() -> dict[str, Column]:
+    """Per subset of the ``_SALE_AXES``, in order of grouping id: 1 in a customer's first row of
+    each group, else 0.
+
+    Every subset leads one rotation of the axes, so three sorts serve all eight. A customer's window
+    holds at most one row per cell of the cube, however much they buy.
+    """
+    marks = {}
+    for turn in range(len(_SALE_AXES)):
+        order = _SALE_AXES[turn:] + _SALE_AXES[:turn]
+        of_customer = Window.partitionBy("customer_id").orderBy(*order)
+        is_first = F.lag("customer_id").over(of_customer).isNull()
+        for size in range(len(order) + 1):
+            if size:
+                axis = order[size - 1]
+                is_first |= ~F.equal_null(axis, F.lag(axis).over(of_customer))
+            bits = "".join("0" if axis in order[:size] else "1" for axis in _SALE_AXES)
+            marks[f"mark_{bits}"] = (is_first & F.isnotnull("customer_id")).cast("int")
+    return dict(sorted(marks.items()))
+
+
 def _with_empty_months(months: DataFrame) -> DataFrame:
     """Give every category a row for each month from the first to the last of all categories."""
     months, span = materialize_and_measure(

@@ -18,8 +18,10 @@ from tillstar.schema import LINEAGE_FIELDS, RECORD_SCHEMA
 from tillstar.sources.files import Location
 
 FILE_PATTERN = "MOCK_DATA (*.csv"
-# Files up to this size are read whole, with no shuffle. Larger ones are split between tasks.
-WHOLE_FILE_BYTES = 16 << 20
+# The least and the most text that one task should parse. A file that fits a task is read whole,
+# with no shuffle; a larger one is split between tasks.
+MIN_TASK_BYTES = 4 << 20
+MAX_TASK_BYTES = 32 << 20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -111,23 +113,27 @@ class CsvFiles:
 
 
 def read_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    may_be_empty: bool = False,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, may_be_empty: bool = False, task_bytes: int | None = None
 ) -> CsvFiles:
-    """The files that match ``FILE_PATTERN``. It is an error if none does, unless it may be so."""
-    if not may_be_empty and Location(spark, folder).last_child(FILE_PATTERN) is None:
+    """The files that match ``FILE_PATTERN``. It is an error if none does, unless it may be so.
+
+    ``task_bytes`` defaults to each core's share of the folder, so one big file holds up no job.
+    """
+    location, cores = Location(spark, folder), spark.sparkContext.defaultParallelism
+    if not may_be_empty and location.last_child(FILE_PATTERN) is None:
         raise FileNotFoundError(f"no file in {folder} matches {FILE_PATTERN}")
+    all_bytes = location.size()
+    task_bytes = task_bytes or min(max(all_bytes // cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=FILE_PATTERN)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    is_large = F.col("_metadata.file_size") > task_bytes
+    # Spark gives a task few files however tiny they are, and each task sets the parser up anew.
+    small = _contents(files.where(~is_large)).coalesce(max(all_bytes // task_bytes, cores))
     any_large = not files.where(is_large).isEmpty()
-    lines = _lines(spark, folder, is_large) if any_large else None
-    return CsvFiles(_contents(files.where(~is_large)), lines)
+    return CsvFiles(small, _lines(spark, folder, is_large) if any_large else None)
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, files_per_batch: int, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, files_per_batch: int, task_bytes: int = MIN_TASK_BYTES
 ) -> DataFrame:
     """A stream of each new matching ``source_file``, with its ``content`` unless it is large."""
     files = (
@@ -139,17 +145,18 @@ def arriving_files(
         .option("maxFileAge", "36500d")
         .load(folder)
     )
-    is_large = F.col("length") > whole_file_bytes
+    is_large = F.col("length") > task_bytes
     names_only = files.where(is_large).select(_source_file())
     return _contents(files.where(~is_large)).unionByName(names_only, allowMissingColumns=True)
 
 
 def read_arrived(batch: DataFrame, folder: str) -> CsvFiles:
     """The files in one batch of ``arriving_files``."""
-    is_large = F.isnull("content")
-    large = [file.source_file for file in batch.where(is_large).collect()]
-    lines = _lines(batch.sparkSession, folder, _source_file().isin(large)) if large else None
-    return CsvFiles(batch.where(~is_large), lines)
+    spark, is_large = batch.sparkSession, F.isnull("content")
+    files = batch.coalesce(spark.sparkContext.defaultParallelism)
+    large = [file.source_file for file in files.where(is_large).collect()]
+    lines = _lines(spark, folder, _source_file().isin(large)) if large else None
+    return CsvFiles(files.where(~is_large), lines)
 
 
 def _contents(files: DataFrame) -> DataFrame:

@@ -2,20 +2,27 @@
 
 Spark still does the work: it reduces a batch to one row per member and event, gives the ids, and
 writes those rows to staging tables in parallel. The database then runs one set-based statement per
-table, all in a single transaction that also saves the job's state. The statements are standard SQL
-as PostgreSQL 15 and Derby take it. The JDBC jar must be on the class path of every Spark process.
+table, all in a single transaction that also saves the job's state. A batch looks up only its own
+keys there, so it reads no more however large the star has grown.
+
+The database's JDBC jar must be on the class path of every Spark process.
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, suppress
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstar.session import side_by_side
+from tillstar.sources.dialects import dialect_of
 from tillstar.sources.files import Location
 from tillstar.sources.warehouse import ConcurrentCommit
 from tillstar.sources.workspace import is_local, materialize, scratch_folder
@@ -27,11 +34,15 @@ _FILL_ATTEMPTS = 3
 
 
 class Database:
-    """The tables at a JDBC URL. ``options`` go to Spark's JDBC source, such as ``user``."""
+    """The tables at a JDBC URL. ``options`` go to Spark's JDBC source, such as ``user``.
+
+    Each table is read or written over at most ``max_connections`` connections.
+    """
 
     def __init__(self, spark: SparkSession, url: str, max_connections: int = 8, **options: str):
         self.spark = spark
         self.url = url
+        self.dialect = dialect_of(url)
         self.max_connections = int(max_connections)
         self.options = options
 
@@ -53,48 +64,47 @@ class Database:
 
     def read(self, name: str) -> DataFrame:
         """A table, read in parallel by ranges of its first column, which must be a number."""
-        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL)
-        first = reader.jdbc(self.url, name, properties=self.options).columns[0]
-        bounds = f"SELECT MIN({_quoted(first)}), MAX({_quoted(first)}) FROM {name}"
-        lowest, highest = self.numbers(bounds)
-        return reader.jdbc(
-            self.url, name, first, lowest, highest, self.max_connections, properties=self.options
+        first = self.query(f"SELECT * FROM {name}").columns[0]
+        lowest, highest = self.numbers(f'SELECT MIN("{first}"), MAX("{first}") FROM {name}')
+        return self.query(
+            f"SELECT * FROM {name}",
+            partitionColumn=first,
+            lowerBound=lowest,
+            upperBound=highest,
+            numPartitions=self.max_connections,
         )
 
-    def numbers(self, query: str) -> list[int]:
+    def query(self, select: str, **options) -> DataFrame:
+        """The rows of a query, with further options for Spark's JDBC source."""
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL)
+        return reader.options(**options, **self.options).jdbc(self.url, f"({select}) wanted")
+
+    def numbers(self, select: str) -> list[int]:
         """The one row of whole numbers that a query gives, with 0 for null."""
         with self.connect() as connection:
-            found = connection.createStatement().executeQuery(query)
+            found = connection.createStatement().executeQuery(select)
             found.next()
             return [found.getLong(no + 1) for no in range(found.getMetaData().getColumnCount())]
 
-    def insert(self, name: str, rows: DataFrame) -> None:
-        """Insert rows from all executors, over at most ``max_connections`` connections."""
-        writer = rows.write.options(numPartitions=self.max_connections, batchsize=_ROWS_PER_CALL)
-        writer.jdbc(self.url, name, mode="append", properties=self.options)
-
-    def create_statement(self, name: str, schema: StructType, unique: Sequence[str] = ()) -> str:
-        columns = []
-        for column in schema:
-            type_ = column.dataType.simpleString().removesuffix("_ntz")
-            constraint = " NOT NULL UNIQUE" if column.name in unique else ""
-            if type_ == "string" and self.url.startswith("jdbc:derby:"):
-                # Derby ignores trailing spaces when it compares, so it cannot guard a text key.
-                type_, constraint = "CLOB", constraint.removesuffix(" UNIQUE")
-            elif type_ == "string":
-                type_ = "TEXT"
-            columns.append(f"{_quoted(column.name)} {type_}{constraint}")
-        return f"CREATE TABLE {name} ({', '.join(columns)})"
-
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self.connect() as connection:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            _run(connection, statements)
 
     @contextmanager
-    def connect(self) -> Iterator:
-        """A JDBC connection whose work is committed on leaving the block, or rolled back on error."""
+    def staged(self, rows: DataFrame) -> Iterator[str]:
+        """The name of a new table that holds ``rows``, and is dropped on leaving the block."""
+        stage = f"stage_{uuid4().hex}"
+        self.execute(*self.dialect.creation(stage, rows.schema))
+        try:
+            self._fill(stage, rows)
+            yield stage
+        finally:
+            self.execute(f"DROP TABLE {stage}")
+
+    @contextmanager
+    def connect(self) -> Iterator[JavaObject]:
+        """A JDBC connection that commits on leaving the block, or rolls back on an error."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.options.items():
@@ -110,6 +120,24 @@ class Database:
         finally:
             connection.close()
 
+    def _fill(self, stage: str, rows: DataFrame) -> None:
+        """A task that is lost just after its insert is run again, so the row count is checked."""
+        expected = rows.count()
+        writer = rows.write.options(numPartitions=self.max_connections, batchsize=_ROWS_PER_CALL)
+        for _ in range(_FILL_ATTEMPTS):
+            writer.jdbc(self.url, stage, mode="append", properties=self.options)
+            if self.numbers(f"SELECT COUNT(*) FROM {stage}") == [expected]:
+                return
+            self.execute(f"TRUNCATE TABLE {stage}")
+        raise RuntimeError(f"could not stage exactly {expected} rows")
+
+
+class _Write(NamedTuple):
+    """Rows to stage, and the statements that apply them, given the staging table's name."""
+
+    rows: DataFrame
+    statements: Callable[[str], list[str]]
+
 
 class DatabaseTransaction:
     """Collects writes like a warehouse ``Transaction``; the database sees them on ``commit``."""
@@ -117,61 +145,55 @@ class DatabaseTransaction:
     def __init__(self, database: Database):
         self.spark = database.spark
         self._database = database
+        self._dialect = database.dialect
         self._existing = database.table_names()
         self._creations: list[str] = []
-        self._writes: list[tuple[str, DataFrame, Sequence[str]]] = []
+        self._writes: list[_Write] = []
         self.version, self.state = self._saved_state()
 
     def __contains__(self, name: str) -> bool:
         return name in self._existing
 
-    def read_with_superseded(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         return self._database.read(name)
 
+    def look_up(self, name: str, keys: DataFrame, *columns: str) -> DataFrame:
+        """The key and ``columns`` of the rows with these ``keys``, found through an index."""
+        with self._database.staged(materialize(keys.distinct())) as stage:
+            select = self._dialect.lookup(name, stage, keys.schema, columns)
+            return materialize(self._database.query(select))
+
     def create(self, name: str, schema: str, unique: Sequence[str] = ()) -> None:
         if name not in self:
             self._existing.add(name)
-            columns = StructType.fromDDL(schema)
-            self._creations.append(self._database.create_statement(name, columns, unique))
+            self._creations += self._dialect.creation(name, StructType.fromDDL(schema), unique)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.upsert(name, rows, key=())
+        return self._write(rows, lambda stage: self._dialect.insertion(name, stage, rows.columns))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        written = materialize(rows)
-        self._writes.append((name, written, key))
-        return written
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], constant: Sequence[str] = ()
+    ) -> DataFrame:
+        shape = rows.columns, rows.select(*key).schema, rows.drop(*key, *constant).columns
+        return self._write(rows, lambda stage: self._dialect.upsert(name, stage, *shape))
 
     def commit(self) -> None:
         """Fill the staging tables, then apply them and the state together or not at all."""
         database = self._database
-        stages = {f"stage_{uuid4().hex}": write for write in self._writes}
-        database.execute(
-            *(database.create_statement(stage, rows.schema) for stage, (_, rows, _) in stages.items())
-        )
-        try:
-            for stage, (_, rows, _) in stages.items():
-                self._fill(stage, rows)
+        with ExitStack() as staging:
+            fills = (partial(staging.enter_context, database.staged(w.rows)) for w in self._writes)
+            stages = side_by_side(self.spark, *fills)
             with database.connect() as connection:
-                run = connection.createStatement().executeUpdate
-                for statement in self._creations:
-                    run(statement)
+                _run(connection, self._creations)
                 self._save_state(connection)
-                for stage, (name, rows, key) in stages.items():
-                    run(_apply_statement(name, stage, dict(rows.dtypes), key))
-        finally:
-            database.execute(*(f"DROP TABLE {stage}" for stage in stages))
+                for write, stage in zip(self._writes, stages):
+                    _run(connection, write.statements(stage))
         self.version += 1
 
-    def _fill(self, stage: str, rows: DataFrame) -> None:
-        """A task that is lost just after its insert is run again, so the row count is checked."""
-        expected = rows.count()
-        for _ in range(_FILL_ATTEMPTS):
-            self._database.insert(stage, rows)
-            if self._database.numbers(f"SELECT COUNT(*) FROM {stage}") == [expected]:
-                return
-            self._database.execute(f"TRUNCATE TABLE {stage}")
-        raise RuntimeError(f"could not stage exactly {expected} rows")
+    def _write(self, rows: DataFrame, statements: Callable[[str], list[str]]) -> DataFrame:
+        written = materialize(rows)
+        self._writes.append(_Write(written, statements))
+        return written
 
     def _saved_state(self) -> tuple[int, dict]:
         if STATE_TABLE not in self:
@@ -183,7 +205,7 @@ class DatabaseTransaction:
             saved.next()
             return saved.getLong(1), json.loads(saved.getString(2))
 
-    def _save_state(self, connection) -> None:
+    def _save_state(self, connection: JavaObject) -> None:
         update = connection.prepareStatement(
             f'UPDATE {STATE_TABLE} SET "version" = "version" + 1, "state" = ? '
             f'WHERE "version" = {self.version}'
@@ -214,26 +236,6 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 Database(spark, f"jdbc:derby:{home}/star;shutdown=true").execute()
 
 
-def _apply_statement(name: str, stage: str, types: dict[str, str], key: Sequence[str]) -> str:
-    """Move staged rows into their table: a plain insert, or with a ``key`` an upsert."""
-    names = [_quoted(column) for column in types]
-    keys = [_quoted(column) for column in key]
-    values = ", ".join(f"staged.{column}" for column in names)
-    if not keys:
-        return f"INSERT INTO {name} ({', '.join(names)}) SELECT {values} FROM {stage} staged"
-
-    def comparable(side: str, column: str) -> str:
-        value = f"{side}.{_quoted(column)}"
-        return f"CAST({value} AS VARCHAR(32000))" if types[column] == "string" else value
-
-    same_key = " AND ".join(f"{comparable('kept', each)} = {comparable('staged', each)}" for each in key)
-    updates = ", ".join(f"{column} = staged.{column}" for column in names if column not in keys)
-    return f"""
-        MERGE INTO {name} kept USING {stage} staged ON {same_key}
-        WHEN MATCHED THEN UPDATE SET {updates}
-        WHEN NOT MATCHED THEN INSERT ({", ".join(names)}) VALUES ({values})
-    """
-
-
-def _quoted(column: str) -> str:
-    return f'"{column}"'
+def _run(connection: JavaObject, statements: Sequence[str]) -> None:
+    for statement in statements:
+        connection.createStatement().executeUpdate(statement)

@@ -29,7 +29,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
-    address = target.uri()
+    address = target.uri().replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         file_system, root = FileSystem.from_uri(address)

@@ -15,15 +15,18 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstar.operators.groups import last_per_key
 from tillstar.sources.files import Location
-from tillstar.sources.workspace import work_folder, write_parquet
+from tillstar.sources.workspace import work_folder, writer_of
 
 # Small layers are folded into one once this many have piled up, so reads list few folders.
 FOLD_AT_LAYERS = 8
 # Layers of this size stay as they are, which bounds the work that a fold adds to a commit.
 SETTLED_BYTES = 32 << 30
+# A table of up to this size is cheaper to read whole than to search for the keys of a batch.
+SMALL_TABLE_BYTES = 16 << 20
 
 
 class ConcurrentCommit(RuntimeError):
@@ -31,10 +34,11 @@ class ConcurrentCommit(RuntimeError):
 
 
 class Layer(NamedTuple):
-    """A folder of Parquet files. Layers without a size are never folded."""
+    """A folder of Parquet files and their bytes. A ``settled`` layer is never folded."""
 
     path: str
-    size: int | None
+    size: int
+    settled: bool
 
 
 @dataclass
@@ -68,28 +72,43 @@ class Snapshot:
         """The folders that hold a table, oldest first."""
         return [self._resolve(layer) for layer in self._tables[name].layers]
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        table = self._tables[name]
-        return self._current_rows(table, table.layers)
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table; given ``keys``, at least those that have one of them.
 
-    def read_with_superseded(self, name: str) -> DataFrame:
-        """Current and overwritten rows alike: a plain scan, for columns that never change."""
+        Keys spare a large table its shuffle when a small batch is merged into it. While they are
+        under Spark's broadcast threshold they filter the scan; beyond it both sides are shuffled.
+        """
         table = self._tables[name]
-        return self._current_rows(_Table(table.schema), table.layers)
+        return self._current_rows(table, table.layers, keys)
 
-    def _current_rows(self, table: _Table, layers: list[Layer]) -> DataFrame:
-        oldest = self._scan(table, layers[:1])
-        if len(layers) <= 1:
-            return oldest
-        newer = self._scan(table, layers[1:])
+    def look_up(self, name: str, keys: DataFrame, *columns: str) -> DataFrame:
+        """Like ``read``, for ``columns`` that never change. A row may come once per write of it."""
+        table = self._tables[name]
+        rows = self._current_rows(_Table(table.schema), table.layers, keys)
+        return rows.select(*keys.columns, *columns)
+
+    def _current_rows(
+        self, table: _Table, layers: list[Layer], keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key from the newest layer that has it. The oldest, the bulk, is only filtered."""
+        columns = StructType.fromDDL(table.schema).fieldNames()
+
+        def scan(part: list[Layer], *extras: str) -> DataFrame:
+            rows = self._scan(table, part).selectExpr(*columns, *extras)
+            if keys is None or sum(layer.size for layer in part) <= SMALL_TABLE_BYTES:
+                return rows
+            return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+        oldest, newer = layers[:1], layers[1:]
+        if not newer:
+            return scan(oldest)
         if not table.key:
-            return oldest.unionByName(newer)
-        kept = oldest.join(newer.select(table.key), table.key, "left_anti")
-        if len(layers) > 2:
-            # Layer names begin with their version, so the highest path is the newest write.
-            newer = last_per_key(newer, table.key, "_metadata.file_path")
-        return kept.unionByName(newer).select(oldest.columns)
+            return scan(oldest).union(scan(newer))
+        # Layer names begin with their version, so the highest path is the newest write.
+        writes = scan(newer, "_metadata.file_path AS _path")
+        latest = writes if len(newer) == 1 else last_per_key(writes, table.key, "_path")
+        kept = scan(oldest).join(writes, table.key, "left_anti")
+        return kept.selectExpr(*columns).union(latest.selectExpr(*columns))
 
     def _scan(self, table: _Table, layers: list[Layer]) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(*map(self._resolve, layers))
@@ -111,7 +130,8 @@ class Transaction(Snapshot):
 
     def link(self, name: str, path: str) -> None:
         """Let Parquet files that lie elsewhere be the content of a table, without copying them."""
-        self._tables[name].layers = [Layer(Location(self.spark, path).qualified(), None)]
+        files = Location(self.spark, path)
+        self._tables[name].layers = [Layer(files.qualified(), files.size(), settled=True)]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table. Returns them as written, for reuse without recomputation."""
@@ -121,8 +141,13 @@ class Transaction(Snapshot):
         self._fold_small_layers(name)
         return self._scan(table, [layer])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Like ``append``, but each row replaces the one stored under its non-null ``key``."""
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], constant: Sequence[str] = ()
+    ) -> DataFrame:
+        """Like ``append``, but each row replaces the one stored under its non-null ``key``.
+
+        ``constant`` columns hold their stored values, which lets a database leave them alone.
+        """
         self._table_for(name, rows).key = list(key)
         return self.append(name, rows)
 
@@ -135,7 +160,7 @@ class Transaction(Snapshot):
         table = self._table_for(name, rows)
         arranged = rows.hint("rebalance", partition_by) if partition_by else rows
         layer = self._write_layer(name, arranged, partition_by)
-        table.layers = [layer._replace(size=None)]
+        table.layers = [layer._replace(settled=True)]
         written = self.spark.read.schema(rows.schema).parquet(self._resolve(layer))
         return written.select(rows.columns) if partition_by else written
 
@@ -161,16 +186,18 @@ class Transaction(Snapshot):
         place = len(self._tables[name].layers)
         path = f"{name}/{self.version + 1:012d}-{place:05d}-{uuid4().hex[:12]}"
         folder = self._root / path
-        write_parquet(rows, folder.path, partition_by)
-        return Layer(path, folder.size())
+        writer_of(rows).parquet(folder.path, partitionBy=partition_by)
+        size = folder.size()
+        return Layer(path, size, settled=size >= SETTLED_BYTES)
 
     def _fold_small_layers(self, name: str) -> None:
         """Fold the longest run of newest layers whose first is no bigger than the rest together."""
         table = self._tables[name]
         for start in range(len(table.layers) - FOLD_AT_LAYERS + 1):
-            sizes = [layer.size for layer in table.layers[start:]]
-            if None not in sizes and max(sizes) < SETTLED_BYTES and sizes[0] <= sum(sizes[1:]):
-                rows = self._current_rows(table, table.layers[start:]).hint("rebalance")
+            run = table.layers[start:]
+            is_open = not any(layer.settled for layer in run)
+            if is_open and run[0].size <= sum(layer.size for layer in run[1:]):
+                rows = self._current_rows(table, run).hint("rebalance")
                 table.layers[start:] = [self._write_layer(name, rows)]
                 return
 

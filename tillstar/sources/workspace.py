@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 from tillstar.sources.files import Location
 
@@ -74,11 +74,12 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table and read it back.
 
-    This cuts the lineage, and the planner learns the true size of the result.
+    This cuts the lineage, and the planner learns the size of the result. Dictionary encoding is
+    left off: it slows the write, and makes a table look smaller than it is when broadcast.
     """
     spark, temporary = rows.sparkSession, _temporary_folder.get()
     path = f"{temporary}/{uuid4().hex}" if temporary else work_folder(spark, "table")
-    write_parquet(rows, path)
+    writer_of(rows).option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -89,7 +90,6 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write to a new folder that only the caller knows of, and that so needs no success marker."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=partition_by)
+def writer_of(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder that only the caller knows of, so it needs no success marker."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

@@ -7,13 +7,18 @@ from tillstar.functions import json_text
 from tillstar.functions.measures import sums
 from tillstar.operators.groups import union_all
 from tillstar.operators.records import decode
+from tillstar.operators.star_joins import with_figures
 from tillstar.plans.publishing import outgoing_messages, publish_files
+from tillstar.plans.star import QUARANTINE
+from tillstar.quality.counts import facts_per_file
 from tillstar.sources.csv_folder import arriving_files, read_arrived
 from tillstar.sources.file_archive import restore_files, restored_folder
 from tillstar.sources.tables import FILE_ARCHIVE, Tables
 from tillstar.sources.topics import FolderTopic, Topic, open_topic
+from tillstar.sources.warehouse import output_warehouse
 from tillstar.sources.workspace import scratch_folder, work_folder
 from tillstar.streaming.runner import Progress, for_each_batch, fresh_progress
+from tillstar.streaming.star_load import load_stream
 
 FILES_PER_BATCH = 10_000
 
@@ -70,6 +75,31 @@ def broker_round_trip(spark: SparkSession, tables_dir: str, output: str | None =
     )
 
 
+def stream_csv_to_star(
+    spark: SparkSession, tables_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the whole route: publish the archived CSV files, stream them into a star, and check it.
+
+    Gives per file with records the messages sent, those rejected, and the facts loaded.
+    """
+    files, target = restored_folder(spark, tables_dir), output_warehouse(spark, output)
+    with scratch_folder(spark, "topic") as folder, fresh_progress(spark) as progress:
+        topic = FolderTopic(spark, folder)
+        publish_files(files, topic)
+        load_stream(topic.stream(), target, progress)
+    star = target.snapshot()
+    rejected = (
+        decode(star.read(QUARANTINE), ["_source_file"])
+        .groupBy(F.col("_source_file").alias("source_file"))
+        .agg(F.count("*").alias("rejected"))
+    )
+    sent = files.index.where(F.col("records") > 0).select(
+        "source_file", F.col("records").alias("messages_sent")
+    )
+    judged = with_figures(sent, rejected, "source_file")
+    return with_figures(judged, facts_per_file(star), "source_file")
+
+
 def watch_folder(
     spark: SparkSession,
     folder: str,

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import MONEY, sums, total_revenue, total_units
 from tillstar.functions.text import stripped
-from tillstar.operators.groups import added_to, first_unseen, narrowed_to
 from tillstar.operators.ordered import in_order, last_before
 from tillstar.operators.records import accepted_sales
+from tillstar.plans.running_totals import add_to_totals, enter_new_events
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import Transaction, Warehouse
 from tillstar.sources.workspace import materialize
@@ -65,7 +65,7 @@ def _update_profiles(transaction: Transaction, messages: DataFrame) -> None:
     """Treat each message as a small profile, line those up behind the stored one, and fold them."""
     customer = ["customer_email"]
     visits = materialize(_profile_per_message(messages)).withColumn("is_new", F.lit(True))
-    stored = narrowed_to(transaction.read(PROFILES), visits.select(customer))
+    stored = transaction.read(PROFILES, visits.select(customer))
     both = visits.unionByName(stored.withColumn("is_new", F.lit(False)))
     line = in_order(both, *customer, "is_new", "last_offset")
     newest = F.struct("is_new", "last_offset")
@@ -82,9 +82,10 @@ def _update_profiles(transaction: Transaction, messages: DataFrame) -> None:
             F.max("latest_sale_date").alias("latest_sale_date"),
             (F.sum("moves") + F.count_if(has_moved)).alias("moves"),
             F.max_by(F.ifnull("known_country", "country_before"), newest).alias("known_country"),
+            F.max("is_new").alias("is_touched"),
         )
     )
-    transaction.upsert(PROFILES, profiles, customer)
+    transaction.upsert(PROFILES, profiles.where("is_touched").drop("is_touched"), customer)
 
 
 def _profile_per_message(messages: DataFrame) -> DataFrame:
@@ -108,12 +109,9 @@ def _update_revenue(transaction: Transaction, messages: DataFrame) -> None:
         .withColumn("category", stripped("product_category"))
         .select("_event_id", "msg_offset", *keys, "sale_quantity", "sale_total_price")
     )
-    transaction.create(COUNTED_SALES, sales.schema.toDDL())
-    counted = transaction.read(COUNTED_SALES).select("_event_id")
     additions = (
-        transaction.append(COUNTED_SALES, first_unseen(sales, counted, "msg_offset"))
+        enter_new_events(transaction, COUNTED_SALES, sales)
         .groupBy(keys)
         .agg(F.count("*").alias("events"), total_units(), total_revenue())
     )
-    totals = added_to(transaction.read(DAILY_REVENUE), additions, keys)
-    transaction.upsert(DAILY_REVENUE, totals, keys)
+    add_to_totals(transaction, DAILY_REVENUE, additions, keys)

@@ -11,6 +11,7 @@ from tillstar.functions.measures import MONEY, sums
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.records import decode, judged_messages, keyed_sales
 from tillstar.operators.star_joins import Star, stored_ids, with_member_ids
+from tillstar.quality.fact_audits import LATE_AFTER_DAYS
 from tillstar.schema import DIM_PRODUCT, DIM_SUPPLIER
 from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
@@ -22,7 +23,6 @@ from tillstar.streaming.stored_topic import run_in_any_order
 HOURLY_INGEST = "hourly_ingest"
 SENDING_SLOTS = "sending_slots"
 
-LATE_AFTER_DAYS = 7
 RUN_GAP = "10 minutes"
 PRICE_TOLERANCE_PERCENT = 25
 
