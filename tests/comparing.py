@@ -1,6 +1,8 @@
 """Comparing results without regard to row order, and querying table folders with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often; floats may differ in their last digits."""
     actual, expected = (

@@ -6,6 +6,7 @@ value, and it passes fractions through a double, so that ``1.50`` comes out as `
 """
 
 from collections.abc import Iterable
+from string import ascii_letters
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _UP_TO_NEXT_NUMBER = rf'\G((?>[^"\d-]+|{_STRING})*+)({_NUMBER})(?=\s*[,}}\]])'
 # What a double would respell: five decimals, a trailing zero, under 0.001, eight digits, or -0.
-_FRAGILE_POINT = r"\.(?:\d{5}|\d+0(?!\d)|000|(?<=\d{8}\.))|-0(?![\d.])"
-_EXPONENT_AHEAD = r"[eE][+-]?\d+\s*[,}\]]"
+_FRAGILE = r"\.(?:\d{5}|\d+0(?!\d)|000|(?<=\d{8}\.))|-0(?![\d.])"
+_EXPONENT = r"[eE][+-]?\d+\s*[,}\]]"
+# Most of a message. Java matches a plain list of characters faster than a negated class.
+_WORDS = f'[{ascii_letters} _":,@]+'
 # Anchored, so that the text is read in one sweep instead of being searched from every position.
-_NOTHING_FRAGILE = rf"\A(?>[^\--9]+|\d++(?!{_EXPONENT_AHEAD})|(?!{_FRAGILE_POINT})[-./])*+\z"
+_NOTHING_FRAGILE = rf"\A(?:{_WORDS}+|\d++(?!{_EXPONENT})|(?!{_FRAGILE})\D)*+\z"
 
 # Names that no sender uses; they frame the text while it is parsed.
 _FRAME = "_tillstar_frame"
