@@ -95,7 +95,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables["dim_product"][0]["supplier_id"] = 9_500_000_000
 
     names = [f"MOCK_DATA ({no}).csv" for no in (1, 2, 3, 10)]
-    names += ["MOCK_DATA (4) a+b 50% [x].csv", "MOCK_DATA.csv", "MOCK_DATA (5).CSV"]
+    names += ["MOCK_DATA (4) a+b 50% [9:30].csv", "MOCK_DATA.csv", "MOCK_DATA (5).CSV"]
     contents = {name: odd_csv(dice, dice.choice([5, 40, 90])) for name in names}
     contents |= {"MOCK_DATA (0).csv": "", "MOCK_DATA (6).csv": "id,sale_date\r\n"}
     files = [

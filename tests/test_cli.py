@@ -30,15 +30,26 @@ def test_files_go_through_the_topic_into_the_star(spark, tillstar, tmp_path, cap
     assert tillstar(f"{load} --strict") == 1
     assert "offset 2 cannot be loaded: bad_date" in capsys.readouterr().err
     assert tillstar(load) == 0
+    assert tillstar("alert --topic ~/topic --star ~/star --alerts ~/a --checkpoint ~/seen") == 0
     assert tillstar("check --star ~/star") == 0
     assert "|MOCK_DATA (1).csv|2 " in capsys.readouterr().out
     assert tillstar("run star_counts --tables ~/star --result ~/counts") == 0
     assert tuple(spark.read.parquet(str(tmp_path / "counts")).first()) == (2, 1, 1, 1, 1, 1, 2)
 
 
+def test_a_watched_folder_feeds_a_live_table(spark, tillstar, tmp_path, capsys):
+    assert tillstar("watch --data ~/data --topic ~/topic --checkpoint ~/watched") == 0
+    assert tillstar("follow revenue --topic ~/topic --warehouse ~/live --checkpoint ~/read") == 0
+    [day] = Warehouse(spark, str(tmp_path / "live")).snapshot().read("daily_revenue").collect()
+    assert (day.events, day.revenue) == (2, 6.5)
+    assert tillstar("unused --warehouse ~/live") == 0
+    assert capsys.readouterr().out == f"{tmp_path}/live/_commits/000000000001.json\n"
+
+
 def test_a_repeated_backfill_lists_a_rejected_record_once(spark, tillstar, tmp_path):
     for _ in range(2):
         assert tillstar("backfill --data ~/data --star ~/star") == 0
+        assert tillstar("compact --warehouse ~/star") == 0
     star = Warehouse(spark, str(tmp_path / "star")).snapshot()
     [rejected] = star.read(REJECTED_RECORDS).select("source_file", "row_no", "reason").collect()
     assert tuple(rejected) == ("MOCK_DATA (1).csv", 2, "bad_date")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, duck
-from tests.made_up import START, in_offset_order, sale, topic_rows
+from tests.made_up import START, in_offset_order, sale, topic_rows, write_tables
 from tillstar.plain_sql import plain_sql
 from tillstar.sources.tables import Tables
 from tillstar.streaming import live_tables, monitors
@@ -46,6 +46,15 @@ def test_a_stop_and_a_crash_count_nothing_twice(
     assert_same_rows(result(warehouse.snapshot()), duck(odd_dir).sql(plain_sql(name)).fetchall())
 
 
+def test_a_job_with_an_output_resumes_when_the_stored_topic_has_grown(spark, odd, tmp_path):
+    messages, output = in_offset_order(odd["topic_messages"]), str(tmp_path / "output")
+    for stored in (messages[:3], messages, messages):
+        tables_dir = write_tables(tmp_path / "tables", topic_messages=stored)
+        result = live_tables.stream_customer_state(spark, tables_dir, output)
+        expected = duck(tables_dir).sql(plain_sql("stream_customer_state"))
+        assert_same_rows(result, expected.fetchall())
+
+
 def test_a_batch_writes_only_the_profiles_it_changes(spark, topic, deliver, warehouse, progress):
     deliver(topic_rows([sale(1, customer_email="a"), sale(2, customer_email="b")]), batches=2)
     live_tables.follow_customers(topic.stream(), warehouse, progress)

@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import message_frame
 from tests.one_by_one import OneByOneStar
 from tillstar.operators.star_joins import loaded_sales, sales_with
-from tillstar.plans import exports, identity, maintenance
+from tillstar.plans import compaction, daily_summary, exports, identity, repairs
 from tillstar.plans.loading import load_messages
 from tillstar.plans.star import set_up_star
 from tillstar.quality.constraints import fk_violations
@@ -24,7 +24,7 @@ def as_tuples(table, rows) -> list[tuple]:
 
 
 def test_compaction_keeps_every_fact_in_one_folder_per_month(spark, odd, odd_dir, warehouse):
-    result = maintenance.compact_fact_sales(spark, odd_dir, warehouse.root.path)
+    result = compaction.compact_fact_sales(spark, odd_dir, warehouse.root.path)
     labels = {row["date_id"]: f"{row['full_date']:%Y-%m}" for row in odd["dim_date"]}
     months = defaultdict(list)
     for fact in odd["fact_sales"]:
@@ -51,13 +51,13 @@ def test_a_compaction_that_changes_a_row_is_not_committed(spark, odd_dir, wareho
         return sales_with(star, *fields).withColumn("sale_quantity", F.zeroifnull("sale_quantity"))
 
     set_up_star(warehouse, Tables(spark, odd_dir), copy=False)
-    monkeypatch.setattr(maintenance, "sales_with", with_a_wrong_quantity)
-    with pytest.raises(maintenance.CompactionMismatch):
-        maintenance.compact_facts(warehouse)
+    monkeypatch.setattr(compaction, "sales_with", with_a_wrong_quantity)
+    with pytest.raises(compaction.CompactionMismatch):
+        compaction.compact_facts(warehouse)
     assert warehouse.snapshot().version == 1
 
 
-@pytest.mark.parametrize("job", [maintenance.refresh_daily_summary, exports.export_flat_sales])
+@pytest.mark.parametrize("job", [daily_summary.refresh_daily_summary, exports.export_flat_sales])
 def test_a_second_run_doubles_nothing(spark, odd_dir, warehouse, job):
     first = rows_of(job(spark, odd_dir, warehouse.root.path))
     assert_same_rows(job(spark, odd_dir, warehouse.root.path), first)
@@ -80,7 +80,7 @@ def test_clearing_leaves_a_sound_star_and_touches_nothing_else(spark, odd, odd_d
     set_up_star(warehouse, Tables(spark, odd_dir), copy=False)
     folder = warehouse.root.path
     cleared = defaultdict(dict)
-    for row in maintenance.clear_dangling_references(spark, folder, folder).collect():
+    for row in repairs.clear_dangling_references(spark, folder, folder).collect():
         cleared[row.child_table, row.child_id][row.child_column] = None
     assert fk_violations(spark, folder).isEmpty()
     for table in (DIM_PRODUCT, FACT_SALES):

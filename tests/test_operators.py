@@ -65,7 +65,7 @@ def test_ties_that_span_slices_share_a_rank(rows, group):
 
 def test_exact_median(rows):
     values = defaultdict(list)
-    for row in rows.dropna().collect():
+    for row in rows.dropna(subset="value").collect():
         values[row.key].append(row.value)
     sizes = rows.groupBy("key").agg(F.count("value").alias("size"))
     expected = [(key, float(statistics.median(each))) for key, each in values.items()]

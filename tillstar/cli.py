@@ -9,15 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillstar.jobs import JOBS, JOBS_BY_SUBJECT
+from tillstar.plans.compaction import compact_facts
 from tillstar.plans.loading import load_csv_files
-from tillstar.plans.maintenance import compact_facts
 from tillstar.plans.publishing import publish_files, sent_report
 from tillstar.plans.star import set_up_star
 from tillstar.quality.counts import facts_per_file, table_counts
 from tillstar.session import build_session
 from tillstar.sources.csv_folder import read_csv_folder
 from tillstar.sources.tables import Tables
-from tillstar.sources.targets import open_target
+from tillstar.sources.targets import open_star, open_target
 from tillstar.sources.topics import open_topic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import csv_feed, live_tables, monitors, star_load
@@ -85,7 +85,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Count the rows of each star table and the facts of each source file."""
-    star = open_target(spark, args.star).snapshot()
+    star = open_star(spark, args.star)
     table_counts(star).show()
     facts_per_file(star).show(args.show, truncate=False)
 
@@ -99,7 +99,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Append the sales of the topic whose totals are far off the stored list prices."""
     messages = open_topic(spark, args.topic).stream()
-    star = open_target(spark, args.star).snapshot()
+    star = open_star(spark, args.star)
     monitors.monitor_prices(messages, star, args.alerts, _progress(args))
 
 
@@ -109,9 +109,10 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a warehouse that its latest commits do not need."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders(args.versions_kept):
-        print(folder)
+    """List the paths in a warehouse that its latest commits do not need."""
+    warehouse, kept = Warehouse(spark, args.warehouse), args.versions_kept
+    for path in warehouse.old_commits(kept) + warehouse.unused_folders(kept):
+        print(path)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:

@@ -12,9 +12,16 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 KEY_SEPARATOR = "|"
 
 
-def stripped(text: Column | str) -> Column:
+def stripped(text: Column | str, white_space: Column | str = WHITE_SPACE) -> Column:
     """The text without white space at either end; null becomes empty."""
-    return F.btrim(F.ifnull(text, F.lit("")), F.lit(WHITE_SPACE))
+    return F.btrim(F.ifnull(text, F.lit("")), F.lit(white_space))
+
+
+def white_space_for(fields: Iterable[str]) -> Column:
+    """The white space that a row's fields can hold. A shorter list makes stripping much faster."""
+    text = F.concat_ws("", *fields)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, "".join(filter(str.isascii, WHITE_SPACE))).otherwise(WHITE_SPACE)
 
 
 def comparable(column: str) -> Column:
@@ -30,14 +37,14 @@ def key_pieces(fields: Iterable[Column | str]) -> Column:
     return F.array(*map(stripped, fields))
 
 
-def key_text(fields: Iterable[Column | str]) -> Column:
+def key_text(fields: Iterable[Column | str], white_space: Column | str = WHITE_SPACE) -> Column:
     """The stripped fields joined by ``|``. A ``|`` inside a field is not escaped."""
-    return F.concat_ws(KEY_SEPARATOR, *map(stripped, fields))
+    return F.concat_ws(KEY_SEPARATOR, *(stripped(field, white_space) for field in fields))
 
 
-def hash_key(fields: Iterable[Column | str]) -> Column:
+def hash_key(fields: Iterable[Column | str], white_space: Column | str = WHITE_SPACE) -> Column:
     """The MD5 hex digest that serves as natural key of a member without an identifier."""
-    return F.md5(key_text(fields))
+    return F.md5(key_text(fields, white_space))
 
 
 def product_hash(article: str, supplier: str) -> Column:

@@ -12,13 +12,15 @@ from tillstar.models import (
     segments,
 )
 from tillstar.plans import (
+    compaction,
+    daily_summary,
     exports,
     history,
     identity,
     loading,
-    maintenance,
     messages,
     publishing,
+    repairs,
     upserts,
 )
 from tillstar.quality import (
@@ -70,9 +72,9 @@ JOBS_BY_SUBJECT = {
     "Maintenance": (
         history.customer_history,
         history.product_price_changes,
-        maintenance.refresh_daily_summary,
-        maintenance.compact_fact_sales,
-        maintenance.clear_dangling_references,
+        daily_summary.refresh_daily_summary,
+        compaction.compact_fact_sales,
+        repairs.clear_dangling_references,
         identity.supplier_identity_clusters,
         identity.merge_split_stores,
         identity.merge_customer_variants,

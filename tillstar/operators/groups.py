@@ -28,11 +28,20 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Give every row aggregates of its group. Null is a key like any other.
 
     A window would move a whole group to one task. Here the totals are aggregated in parts and
-    joined back, a join that Spark either broadcasts or splits where a key is hot.
+    joined back.
     """
     rows = materialize(rows)
-    groups = rows.groupBy(F.col(key).alias("_group")).agg(*totals)
-    return rows.join(groups, F.equal_null(key, "_group")).drop("_group")
+    return splittable_join(rows, rows.groupBy(key).agg(*totals), key)
+
+
+def splittable_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A null-safe join whose hot keys Spark can split even next to an aggregate on the same key.
+
+    Spark leaves a hot partition whole if an aggregate shares the join's shuffle. A null-safe
+    comparison always gets a shuffle of its own.
+    """
+    renamed = other.withColumnRenamed(key, "_other_key")
+    return rows.join(renamed, F.equal_null(key, "_other_key"), how).drop("_other_key")
 
 
 def _one_per_key(

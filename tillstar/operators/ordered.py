@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstar.operators.groups import splittable_join
 from tillstar.sources.workspace import materialize
 
 SLICE = "_slice"
@@ -87,7 +88,7 @@ def exact_median(rows: DataFrame, key: str, value: str, sizes: DataFrame) -> Dat
     half = F.col("size") / 2
     in_the_middle = half.between(F.col("below"), F.col("below") + F.col("count"))
     return (
-        placed.join(sizes, key)
+        splittable_join(placed, sizes, key)
         .where(in_the_middle)
         .groupBy(key)
         .agg(((F.min(value) + F.max(value)).cast("double") / 2).alias("median"))

@@ -13,6 +13,7 @@ prevent that, and none of them loses a pair:
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.groups import splittable_join
 from tillstar.sources.workspace import materialize, materialize_and_measure
 
 TILE_ITEMS = 200
@@ -39,7 +40,7 @@ def frequent_pairs(
     if measured["largest"] is None:
         counted = _counted(_pairs_of_small(common))
     else:
-        small_pairs = _pairs_of_small(common.join(large, "basket", "left_anti"))
+        small_pairs = _pairs_of_small(splittable_join(common, large, "basket", "left_anti"))
         in_large = materialize(common.join(large, "basket"))
         if measured["largest"] <= oversized:
             counted = _counted(small_pairs.union(_pairs_by_tiles(in_large, tile_items)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text, json_text, typed
-from tillstar.functions.text import hash_key, key_text, product_hash
+from tillstar.functions.text import hash_key, key_text, product_hash, white_space_for
 from tillstar.schema import (
     ARTICLE_IDENTITY,
     DATE_FIELDS,
@@ -66,8 +66,12 @@ def with_keys(records: DataFrame) -> DataFrame:
     ``article`` is the identifying text of a product, whoever supplies it. ``product_ref`` hashes it
     with the supplier's key and so names a product without any surrogate id.
     """
-    product_ref = product_hash("article", "supplier_key")
-    return records.withColumns(_keys()).withColumn("product_ref", product_ref)
+    return (
+        records.withColumn("_white_space", white_space_for(IDENTITY_FIELDS))
+        .withColumns(_keys())
+        .withColumn("product_ref", product_hash("article", "supplier_key"))
+        .drop("_white_space")
+    )
 
 
 def judged_records(records: DataFrame) -> DataFrame:
@@ -156,8 +160,9 @@ def _verdict() -> Column:
 
 @cache
 def _keys() -> dict[str, Column]:
+    white_space = F.col("_white_space")
     return {
-        "store_key": hash_key(STORE_IDENTITY),
-        "supplier_key": hash_key(SUPPLIER_IDENTITY),
-        "article": key_text(ARTICLE_IDENTITY),
+        "store_key": hash_key(STORE_IDENTITY, white_space),
+        "supplier_key": hash_key(SUPPLIER_IDENTITY, white_space),
+        "article": key_text(ARTICLE_IDENTITY, white_space),
     }

@@ -50,7 +50,7 @@ def export_star_messages(
         sales_with(Tables(spark, tables_dir), *MESSAGE_FIELDS)
         .withColumnsRenamed(FACT_SALES.sources)
         .withColumns(dates)
-        .select("fact_id", F.ifnull("created_at", F.localtimestamp()), payload)
+        .select("fact_id", "created_at", payload)
         .toDF("msg_offset", "published_at", "payload")
     )
     return save_table(messages, STORED_TOPIC, output)

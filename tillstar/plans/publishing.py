@@ -48,7 +48,7 @@ def publish_csv_messages(
     """
     output = output or work_folder(spark, "output")
     files, topic = restored_folder(spark, tables_dir), FolderTopic(spark, f"{output}/topic")
-    seq = F.col("msg_offset") - topic.last_offset()
+    seq = F.col("msg_offset") - (topic.last_offset() or 0)
     publish_files(files, topic)
     save_table(sent_report(files.index), SENT_COUNTS, output)
 

@@ -9,15 +9,19 @@ from tillstar.operators.groups import first_per_key, union_all
 from tillstar.sources.warehouse import Transaction
 
 
-def enter_new_events(transaction: Transaction, ledger: str, sales: DataFrame) -> DataFrame:
-    """Append the first sale of each event that the table ``ledger`` lacks, and return those sales.
+def first_sales(sales: DataFrame) -> DataFrame:
+    """The sale with the lowest offset of each event, which is the one that counts."""
+    return first_per_key(sales, ["_event_id"], "msg_offset")
 
-    ``sales`` has ``_event_id`` and ``msg_offset``. It is read twice, so it should be written.
+
+def enter_new_events(transaction: Transaction, ledger: str, events: DataFrame) -> DataFrame:
+    """Append those ``first_sales`` that the table ``ledger`` lacks, and return them.
+
+    ``events`` is read twice, so it should be a written table.
     """
-    transaction.create(ledger, sales.schema.toDDL())
-    entered = transaction.look_up(ledger, sales.select("_event_id"))
-    firsts = first_per_key(sales, ["_event_id"], "msg_offset")
-    return transaction.append(ledger, firsts.join(entered, "_event_id", "left_anti"))
+    transaction.create(ledger, events.schema.toDDL())
+    entered = transaction.look_up(ledger, events.select("_event_id"))
+    return transaction.append(ledger, events.join(entered, "_event_id", "left_anti"))
 
 
 def add_to_totals(

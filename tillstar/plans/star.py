@@ -34,6 +34,9 @@ QUARANTINE_SCHEMA = f"{TOPIC_SCHEMA}, reason string"
 # The entry of the saved state that holds, per table, a number that no id or foreign key exceeds.
 LAST_IDS = "last_ids"
 
+# A task with fewer rows spends more time on generating its code than on them.
+_MIN_TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -55,7 +58,8 @@ class Batch:
             first_offset=F.zeroifnull(F.min("msg_offset")),
             last_offset=F.zeroifnull(F.max("msg_offset")),
         )
-        return cls(written, **measured)
+        tasks = 1 + (measured["accepted"] + measured["rejected"]) // _MIN_TASK_ROWS
+        return cls(written.coalesce(tasks), **measured)
 
     @classmethod
     def of_messages(cls, messages: DataFrame, tables: Sequence[StarTable] = STAR) -> "Batch":

@@ -23,6 +23,9 @@ FILE_PATTERN = "MOCK_DATA (*.csv"
 MIN_TASK_BYTES = 4 << 20
 MAX_TASK_BYTES = 32 << 20
 
+# Hadoop cannot address a file with a colon in its name. As in Cygwin, this stands in for one.
+COLON_STAND_IN = chr(0xF03A)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -184,7 +187,7 @@ def _with_record_texts(files: DataFrame) -> DataFrame:
 def _source_file() -> Column:
     """Spark reports file names URI-encoded, and URL decoding would turn a plus into a space."""
     encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("source_file")
+    return F.replace(F.url_decode(encoded), F.lit(COLON_STAND_IN), F.lit(":")).alias("source_file")
 
 
 def _slots(names: Column) -> Column:

@@ -8,7 +8,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.csv_folder import FILE_PATTERN, CsvFiles, read_csv_folder
+from tillstar.sources.csv_folder import COLON_STAND_IN, FILE_PATTERN, CsvFiles, read_csv_folder
 from tillstar.sources.files import Location
 from tillstar.sources.tables import FILE_ARCHIVE, Tables
 from tillstar.sources.workspace import work_folder
@@ -40,7 +40,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
                 draft = f"{root}/.draft-{uuid4().hex}"
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(draft, f"{root}/{name}")
+                file_system.move(draft, f"{root}/{name.replace(':', COLON_STAND_IN)}")
             yield batch.select(["file_name"])
 
     written = archive.select("file_name", "content").mapInArrow(write_files, "file_name string")

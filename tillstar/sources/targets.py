@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tillstar.sources.database import Database, DatabaseTransaction
+from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import Transaction, Warehouse
 
 Target = Warehouse | Database
@@ -22,3 +23,8 @@ def open_target(spark: SparkSession, address: str) -> Target:
         if key.startswith(JDBC_SETTINGS)
     }
     return Database(spark, address, **options)
+
+
+def open_star(spark: SparkSession, address: str) -> Database | Tables:
+    """The star at such an address, for reading. A folder may also hold plain Parquet tables."""
+    return open_target(spark, address) if address.startswith("jdbc:") else Tables(spark, address)

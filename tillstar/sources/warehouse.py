@@ -11,6 +11,7 @@ Nothing is ever deleted here. A warehouse takes one writer at a time and any num
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -124,6 +125,10 @@ class Transaction(Snapshot):
     Different tables may be written from different threads. ``state`` is saved with the commit.
     """
 
+    def __init__(self, root: Location, commit_file: Location | None):
+        super().__init__(root, commit_file)
+        self._write_numbers = count()
+
     def create(self, name: str, schema: str, unique: Sequence[str] = ()) -> None:
         """Add an empty table unless it exists. Parquet does not enforce the ``unique`` columns."""
         self._tables.setdefault(name, _Table(schema))
@@ -183,8 +188,7 @@ class Transaction(Snapshot):
         return self._tables[name]
 
     def _write_layer(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Layer:
-        place = len(self._tables[name].layers)
-        path = f"{name}/{self.version + 1:012d}-{place:05d}-{uuid4().hex[:12]}"
+        path = f"{name}/{self.version + 1:012d}-{next(self._write_numbers):05d}-{uuid4().hex[:12]}"
         folder = self._root / path
         writer_of(rows).parquet(folder.path, partitionBy=partition_by)
         size = folder.size()
@@ -228,8 +232,9 @@ class Warehouse:
     def unused_folders(self, versions_kept: int = 1) -> list[str]:
         """Layers that the latest commits do not need, for a retention policy to remove."""
         latest = self.snapshot()
-        earliest = max(latest.version - versions_kept + 1, 1)
-        kept = [latest, *map(self.snapshot, range(earliest, latest.version))]
+        versions = range(latest.version - versions_kept + 1, latest.version)
+        files = (_commit_file(self.root, version) for version in versions)
+        kept = [latest, *(Snapshot(self.root, file) for file in files if file.exists())]
         used = {folder for each in kept for name in each for folder in each.folders(name)}
         return [
             layer.path
@@ -238,6 +243,11 @@ class Warehouse:
             if layer.path not in used and int(layer.name.partition("-")[0]) <= latest.version
         ]
 
+    def old_commits(self, versions_kept: int = 1) -> list[str]:
+        """The commit files before the latest ones, for a retention policy to remove."""
+        commits = (self.root / "_commits").children("*.json")
+        return [file.path for file in commits[: -max(versions_kept, 1)]]
+
     def _latest_commit(self) -> Location | None:
         return (self.root / "_commits").last_child("*.json")
 

@@ -8,7 +8,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -17,6 +16,7 @@ from tillstar.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -37,17 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder = Location(spark, shared) / f"tillstar-{uuid4().hex}"
-    folder.make_folder()
-    folder.remove_when_application_ends()
-    return folder.path
-
-
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path whose content lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, shared) not in _application_folders:
+        folder = Location(spark, shared) / f"tillstar-{uuid4().hex}"
+        folder.make_folder()
+        folder.remove_when_application_ends()
+        _application_folders[application, shared] = folder.path
+    return f"{_application_folders[application, shared]}/{label}-{uuid4().hex}"
 
 
 @contextmanager

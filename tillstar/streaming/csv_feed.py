@@ -12,7 +12,7 @@ from tillstar.plans.publishing import outgoing_messages, publish_files
 from tillstar.plans.star import QUARANTINE
 from tillstar.quality.counts import facts_per_file
 from tillstar.sources.csv_folder import arriving_files, read_arrived
-from tillstar.sources.file_archive import restore_files, restored_folder
+from tillstar.sources.file_archive import restore_files, restored_folder, sales_files
 from tillstar.sources.tables import FILE_ARCHIVE, Tables
 from tillstar.sources.topics import FolderTopic, Topic, open_topic
 from tillstar.sources.warehouse import output_warehouse
@@ -29,7 +29,7 @@ def stream_csv_folder(spark: SparkSession, tables_dir: str, output: str | None =
     The older half arrives first, and the watcher is restarted for the newer half. Gives what the
     topic then holds per file.
     """
-    archive = Tables(spark, tables_dir).read(FILE_ARCHIVE)
+    archive = sales_files(Tables(spark, tables_dir).read(FILE_ARCHIVE))
     [middle] = archive.agg(F.percentile_approx("modified_at", 0.5).cast("string")).first()
     is_older = F.col("modified_at") <= F.lit(middle).cast("timestamp_ntz")
     topic = FolderTopic(spark, output or work_folder(spark, "topic"))

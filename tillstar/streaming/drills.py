@@ -12,7 +12,9 @@ from tillstar.operators.star_joins import Star, with_figures, with_members
 from tillstar.plans.star import merge_messages, set_up_star
 from tillstar.schema import (
     ARTICLE_IDENTITY,
+    DIM_CUSTOMER,
     DIM_PRODUCT,
+    DIM_STORE,
     DIMENSIONS,
     FACT_FOREIGN_KEYS,
     FACT_SALES,
@@ -25,7 +27,7 @@ from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillstar.sources.workspace import scratch_folder
 from tillstar.streaming.runner import Progress, commit_each_batch, fresh_progress
 from tillstar.streaming.star_load import load_stream
-from tillstar.streaming.stored_topic import restored_topic
+from tillstar.streaming.stored_topic import restore_topic
 
 
 class PlannedCrash(Exception):
@@ -38,7 +40,7 @@ def stream_star_restart(
     """Load the stored topic with a clean stop and a crash in mid-write on the way.
 
     The load catches up with the first half of the topic and stops. Restarted when the rest has
-    arrived, it dies between a batch's dimensions and its facts, and is restarted again. Gives the
+    arrived, it dies with only some of a batch's tables written, and is restarted again. Gives the
     facts and revenue of every member, which must be those of an undisturbed load.
     """
     messages = Tables(spark, tables_dir).read(STORED_TOPIC)
@@ -67,7 +69,8 @@ def stream_star_replay(
     given, target = Tables(spark, tables_dir), output_warehouse(spark, output)
     set_up_star(target, given, copy=False)
     passes = []
-    with restored_topic(given) as topic:
+    with scratch_folder(spark, "topic") as folder:
+        topic = restore_topic(given, folder)
         for _ in range(2):
             with fresh_progress(spark) as progress:
                 load_stream(topic.stream(), target, progress)
@@ -78,14 +81,14 @@ def stream_star_replay(
 
 
 def crash_in_next_batch(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
-    """Resume the load, but fail once the dimensions of its next batch are written."""
+    """Resume the load, but fail once the customers and stores of its next batch are written."""
 
-    def write_half(transaction: Transaction, batch: DataFrame) -> None:
-        merge_messages(transaction, batch, DIMENSIONS)
-        raise PlannedCrash("drill: stopping before the facts are written")
+    def write_part(transaction: Transaction, batch: DataFrame) -> None:
+        merge_messages(transaction, batch, [DIM_CUSTOMER, DIM_STORE])
+        raise PlannedCrash("drill: stopping before the other tables are written")
 
     with suppress(PlannedCrash):
-        commit_each_batch(messages, target, progress, write_half)
+        commit_each_batch(messages, target, progress, write_part)
 
 
 def member_totals(star: Star) -> DataFrame:

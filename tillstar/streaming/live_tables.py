@@ -12,12 +12,12 @@ from tillstar.functions.measures import MONEY, sums, total_revenue, total_units
 from tillstar.functions.text import stripped
 from tillstar.operators.ordered import in_order, last_before
 from tillstar.operators.records import accepted_sales
-from tillstar.plans.running_totals import add_to_totals, enter_new_events
+from tillstar.plans.running_totals import add_to_totals, enter_new_events, first_sales
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import Transaction, Warehouse
 from tillstar.sources.workspace import materialize
 from tillstar.streaming.runner import Progress, commit_each_batch
-from tillstar.streaming.stored_topic import run_in_offset_order
+from tillstar.streaming.stored_topic import run_on_stored_topic
 
 PROFILES = "customer_profiles"
 DAILY_REVENUE = "daily_revenue"
@@ -34,7 +34,7 @@ def stream_customer_state(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic into a profile per customer: activity, latest address and moves."""
-    tables = run_in_offset_order(follow_customers, Tables(spark, tables_dir), output)
+    tables = run_on_stored_topic(follow_customers, Tables(spark, tables_dir), output)
     return tables.read(PROFILES).drop("known_country")
 
 
@@ -42,7 +42,7 @@ def stream_daily_revenue(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic into revenue per sale date and category, each event counted once."""
-    tables = run_in_offset_order(follow_revenue, Tables(spark, tables_dir), output)
+    tables = run_on_stored_topic(follow_revenue, Tables(spark, tables_dir), output)
     return tables.read(DAILY_REVENUE)
 
 
@@ -104,13 +104,13 @@ def _profile_per_message(messages: DataFrame) -> DataFrame:
 
 def _update_revenue(transaction: Transaction, messages: DataFrame) -> None:
     keys = ["sale_date", "category"]
-    sales = materialize(
+    sales = (
         accepted_sales(messages, ["product_category"])
         .withColumn("category", stripped("product_category"))
         .select("_event_id", "msg_offset", *keys, "sale_quantity", "sale_total_price")
     )
     additions = (
-        enter_new_events(transaction, COUNTED_SALES, sales)
+        enter_new_events(transaction, COUNTED_SALES, materialize(first_sales(sales)))
         .groupBy(keys)
         .agg(F.count("*").alias("events"), total_units(), total_revenue())
     )

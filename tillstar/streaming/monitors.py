@@ -17,11 +17,12 @@ from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import Transaction, Warehouse
 from tillstar.sources.workspace import materialize, work_folder
-from tillstar.streaming.runner import Progress, commit_each_batch, fresh_progress
-from tillstar.streaming.stored_topic import run_in_any_order
+from tillstar.streaming.runner import Progress, commit_each_batch
+from tillstar.streaming.stored_topic import run_on_stored_topic, stored_stream
 
 HOURLY_INGEST = "hourly_ingest"
 SENDING_SLOTS = "sending_slots"
+PRICE_ALERTS = "price_alerts"
 
 RUN_GAP = "10 minutes"
 PRICE_TOLERANCE_PERCENT = 25
@@ -31,14 +32,15 @@ def stream_ingest_windows(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic into its volume, rejected messages and late sales per hour."""
-    return run_in_any_order(monitor_hours, Tables(spark, tables_dir), output).read(HOURLY_INGEST)
+    tables = run_on_stored_topic(monitor_hours, Tables(spark, tables_dir), output, ordered=False)
+    return tables.read(HOURLY_INGEST)
 
 
 def stream_publish_runs(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Stream the stored topic into each file's runs of sending; several mean a stall or resend."""
-    tables = run_in_any_order(monitor_sending, Tables(spark, tables_dir), output)
+    tables = run_on_stored_topic(monitor_sending, Tables(spark, tables_dir), output, ordered=False)
     return sending_runs(tables.read(SENDING_SLOTS))
 
 
@@ -47,9 +49,9 @@ def stream_price_alerts(
 ) -> DataFrame:
     """Stream the stored topic past the stored list prices; gives the sales that are far off."""
     tables = Tables(spark, tables_dir)
-    folder = f"{output or work_folder(spark, 'output')}/price_alerts"
-    with fresh_progress(spark) as progress:
-        return monitor_prices(tables.unordered_message_stream(), tables, folder, progress)
+    folder = f"{output or work_folder(spark, 'output')}/{PRICE_ALERTS}"
+    with stored_stream(tables, PRICE_ALERTS, output, ordered=False) as (messages, progress):
+        return monitor_prices(messages, tables, folder, progress)
 
 
 def monitor_hours(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
