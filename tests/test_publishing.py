@@ -32,7 +32,7 @@ def inbox(tmp_path):
     return folder
 
 
-def drop_file(folder, number: int, *ids) -> None:
+def drop_file(folder, number: int | str, *ids) -> None:
     (folder / f"MOCK_DATA ({number}).csv").write_text("\n".join(map(str, ["id", *ids])))
 
 
@@ -112,7 +112,7 @@ def test_the_watcher_sends_each_file_once_even_after_a_crash(
     assert published_ids(topic) == ["a", "b", "c"]
 
 
-def test_large_arrivals_are_read_by_lines(spark, inbox, progress):
+def test_large_and_oddly_named_arrivals_are_read_once(spark, inbox, progress):
     batches = []
 
     def read(arrived, *ids):
@@ -120,7 +120,7 @@ def test_large_arrivals_are_read_by_lines(spark, inbox, progress):
 
     stream = arriving_files(spark, str(inbox), files_per_batch=9, task_bytes=5)
     drop_file(inbox, 1, "a")
-    drop_file(inbox, 2, "b", '"c\nd"')
+    drop_file(inbox, "[2]", "b", '"c\nd"')
     for_each_batch(stream, progress, read)
     drop_file(inbox, 3, "e", "f", "g")
     for_each_batch(stream, progress, read)

@@ -174,7 +174,11 @@ def test_upsert_of_products_settles_suppliers_first(spark, odd, odd_dir, warehou
             origins.append(message["msg_offset"])
     new = result.where("is_new AND NOT changed AND supplier_key IS NOT NULL").orderBy("product_id")
     assert [row.origin for row in new.collect()] == origins
-    assert_same_rows(upserts.upsert_dim_product(spark, odd_dir, warehouse.root.path), result)
+
+    again = upserts.upsert_dim_product(spark, odd_dir, warehouse.root.path)
+    outcome = ["is_new", "origin", "changed"]
+    assert_same_rows(again.drop(*outcome), result.drop(*outcome))
+    assert again.where("is_new OR changed OR origin != product_id").isEmpty()
 
 
 def test_reports_read_a_loaded_warehouse(spark, topic, deliver, warehouse, progress):

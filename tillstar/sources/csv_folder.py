@@ -154,10 +154,15 @@ def arriving_files(
 
 
 def read_arrived(batch: DataFrame, folder: str) -> CsvFiles:
-    """The files in one batch of ``arriving_files``."""
+    """The files in one batch of ``arriving_files``, whose size bounds the names collected here."""
     spark, is_large = batch.sparkSession, F.isnull("content")
     files = batch.coalesce(spark.sparkContext.defaultParallelism)
-    large = [file.source_file for file in files.where(is_large).collect()]
+    listings = files.groupBy("source_file", is_large.alias("is_large")).count()
+    unusual = listings.where(F.col("is_large") | (F.col("count") > 1)).collect()
+    # Spark lists a batch's files once more for each name in it that looks like a glob.
+    if any(file["count"] > 1 for file in unusual):
+        files = files.dropDuplicates(["source_file"])
+    large = [file.source_file for file in unusual if file.is_large]
     lines = _lines(spark, folder, _source_file().isin(large)) if large else None
     return CsvFiles(files.where(~is_large), lines)
 
