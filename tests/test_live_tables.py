@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, duck
-from tests.made_up import START, in_offset_order, sale, topic_rows, write_tables
+from tests.made_up import START, in_offset_order, message_frame, sale, topic_rows, write_tables
 from tillstar.plain_sql import plain_sql
-from tillstar.sources.tables import Tables
+from tillstar.sources.tables import STORED_TOPIC, Tables
+from tillstar.sources.warehouse import save_table
 from tillstar.streaming import live_tables, monitors
 
 FOLLOWERS = {
@@ -55,6 +56,20 @@ def test_a_job_with_an_output_resumes_when_the_stored_topic_has_grown(spark, odd
         assert_same_rows(result, expected.fetchall())
 
 
+def test_a_monitor_takes_new_files_of_a_stored_topic_once(spark, tmp_path):
+    files, output = str(tmp_path / "topic_messages.parquet"), str(tmp_path / "output")
+    for offset in (1, 2):
+        message_frame(spark, topic_rows([sale()], offset)).write.parquet(files, mode="append")
+        [hour] = monitors.stream_ingest_windows(spark, str(tmp_path), output).collect()
+        assert hour.messages == offset
+
+
+def test_a_monitor_reads_a_stored_topic_in_a_warehouse(spark, warehouse):
+    save_table(message_frame(spark, topic_rows([sale(), "{"])), STORED_TOPIC, warehouse.root.path)
+    [hour] = monitors.stream_ingest_windows(spark, warehouse.root.path).collect()
+    assert (hour.messages, hour.rejected) == (2, 1)
+
+
 def test_a_batch_writes_only_the_profiles_it_changes(spark, topic, deliver, warehouse, progress):
     deliver(topic_rows([sale(1, customer_email="a"), sale(2, customer_email="b")]), batches=2)
     live_tables.follow_customers(topic.stream(), warehouse, progress)

@@ -13,10 +13,10 @@ from tillstar.operators.star_joins import loaded_sales, sales_with
 from tillstar.plans import compaction, daily_summary, exports, identity, repairs
 from tillstar.plans.loading import load_messages
 from tillstar.plans.star import set_up_star
-from tillstar.quality.constraints import fk_violations
+from tillstar.quality.constraints import dangling_references, fk_violations
 from tillstar.schema import DIM_PRODUCT, FACT_SALES, MESSAGE_FIELDS, STAR
 from tillstar.sources.tables import Tables
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import ConcurrentCommit, Warehouse
 
 
 def as_tuples(table, rows) -> list[tuple]:
@@ -88,6 +88,17 @@ def test_clearing_leaves_a_sound_star_and_touches_nothing_else(spark, odd, odd_d
         assert_same_rows(warehouse.snapshot().read(table.name), as_tuples(table, rows))
 
 
+def test_a_repair_in_place_yields_to_a_commit_meanwhile(spark, odd_dir, warehouse, monkeypatch):
+    def while_another_writer_commits(star):
+        warehouse.begin().commit()
+        return dangling_references(star)
+
+    set_up_star(warehouse, Tables(spark, odd_dir), copy=False)
+    monkeypatch.setattr(repairs, "dangling_references", while_another_writer_commits)
+    with pytest.raises(ConcurrentCommit):
+        repairs.clear_dangling_references(spark, warehouse.root.path, warehouse.root.path)
+
+
 def test_exported_messages_rebuild_the_same_sales(spark, odd, warehouse, tmp_path):
     load_messages(message_frame(spark, odd["topic_messages"]), warehouse)
     exports.export_star_messages(spark, warehouse.root.path, str(tmp_path / "export"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
 from tillstar.jobs import JOBS
-from tillstar.operators.groups import with_group_totals
+from tillstar.operators.groups import absent_from, with_group_totals
 from tillstar.operators.star_joins import with_member_ids
 from tillstar.schema import DIM_CUSTOMER
 
@@ -38,6 +38,12 @@ def test_the_lookup_of_ids_splits_a_hot_member(spark, hot_rows):
     assert "skew=true" in plan_of(sales)
 
 
+def test_stored_keys_are_not_broadcast_however_small_they_look(spark):
+    absent = absent_from(spark.range(3), spark.range(2))
+    assert [row.id for row in absent.collect()] == [2]
+    assert "Broadcast" not in plan_of(absent)
+
+
 @pytest.mark.parametrize("name", ["typed_sale_records", "lookup_dimension_ids"])
 def test_a_payload_is_parsed_once(spark, odd_dir, name):
     assert plan_of(JOBS[name](spark, odd_dir)).count("from_json(") == 1

@@ -140,8 +140,10 @@ def test_a_kafka_address_gives_the_connector_options(spark):
 
 def test_messages_survive_the_shape_of_kafka_records(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    sent = spark.createDataFrame([(1, "é"), (2, None), (3, "c")], "seq long, payload string")
-    stored = to_kafka_records(sent).withColumn("seq", F.col("headers")[0]["value"].cast("string"))
+    sent = spark.createDataFrame([(3, "c"), (1, "é"), (2, None)], "seq long, payload string")
+    seq = F.col("headers")[0]["value"].cast("string")
+    stored = to_kafka_records(sent, count=3).withColumn("seq", seq)
+    assert [record.seq for record in stored.collect()] == ["1", "2", "3"]
     placed = stored.withColumns(
         {
             "partition": F.col("seq").cast("int") % 2,

@@ -24,6 +24,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: str, *extras: Colu
     return _one_per_key(rows, keys, F.max_by, order, extras)
 
 
+def absent_from(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The rows whose key is not among ``stored_keys``, matched by the columns of that frame.
+
+    The stored keys are never broadcast. Event ids compress so well that Spark, going by file size,
+    would take millions of them for a small table.
+    """
+    return rows.join(stored_keys.hint("merge"), stored_keys.columns, "left_anti")
+
+
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Give every row aggregates of its group. Null is a key like any other.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.typed import calendar_parts
-from tillstar.operators.groups import first_per_key, last_per_key, union_all
+from tillstar.operators.groups import absent_from, first_per_key, last_per_key, union_all
 from tillstar.operators.ordered import in_order, number_rows
 from tillstar.operators.star_joins import with_member_ids
 from tillstar.schema import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, StarTable
@@ -143,7 +143,7 @@ def new_facts(
     event = FACT_SALES.key_field
     keys = [table.key_field for table in members if table is not DIM_PRODUCT]
     lines = sales.select(*FACT_SALES.message_fields, *keys, "article", "arrival")
-    absent = first_per_key(lines, [event], "arrival").join(stored.toDF(event), event, "left_anti")
+    absent = absent_from(first_per_key(lines, [event], "arrival"), stored.toDF(event))
     facts = with_member_ids(absent, members)
     columns = new_rows.id, *FACT_SALES.sources.values(), new_rows.created_at
     return facts.select(*columns).toDF(*FACT_SALES.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import fact_count, total_revenue, total_units
+from tillstar.operators.groups import absent_from
 from tillstar.operators.records import keyed_sales
 from tillstar.operators.star_joins import Star, sales_with
 from tillstar.plans.running_totals import add_to_totals, enter_new_events, first_sales
@@ -67,4 +68,4 @@ def _events_after(star: Tables, last_fact_id: int | None) -> DataFrame:
         "_event_id", "msg_offset", *_KEY, "sale_quantity", "sale_total_price"
     )
     base = star.read(FACT_SALES.name).where(F.col("fact_id") <= F.lit(last_fact_id))
-    return first_sales(sales).join(base, F.col("_event_id") == F.col("event_id"), "left_anti")
+    return absent_from(first_sales(sales), base.select("event_id").toDF("_event_id"))

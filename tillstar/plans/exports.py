@@ -41,7 +41,7 @@ def export_star_messages(
 ) -> DataFrame:
     """Turn every fact back into a sale message, to seed another star once the topic has expired.
 
-    The messages are written as ``topic_messages``, so any loading job can be run on ``output``.
+    The messages are written as ``topic_messages``, so ``stream_star_load`` can run on ``output``.
     They carry the members' current attributes, and the fact's id and load time as offset and time.
     """
     dates = {field: date_text(field) for field in DATE_FIELDS}

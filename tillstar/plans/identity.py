@@ -10,7 +10,8 @@ from tillstar.operators.groups import with_group_totals
 from tillstar.operators.star_joins import with_figures
 from tillstar.schema import DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER, FACT_SALES, StarTable
 from tillstar.sources.tables import Tables
-from tillstar.sources.warehouse import output_warehouse
+from tillstar.sources.targets import begin_repair
+from tillstar.sources.warehouse import Transaction
 
 
 def supplier_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,10 +37,10 @@ def merge_split_stores(
     Commits ``store_survivors``, the map from each store to its survivor, together with a
     ``fact_sales`` in which only ``store_id`` is changed. Gives each survivor's figures.
     """
-    star = Tables(spark, tables_dir)
+    star, transaction = begin_repair(spark, tables_dir, output)
     clustered = _cluster_by_contacts(star, DIM_STORE, "store_key")
     customers = F.count_distinct("customer_id").alias("customers")
-    return _merge_clusters(star, output, DIM_STORE, clustered, customers)
+    return _merge_clusters(star, transaction, DIM_STORE, clustered, customers)
 
 
 def merge_customer_variants(
@@ -50,20 +51,19 @@ def merge_customer_variants(
     Commits ``customer_survivors`` together with a ``fact_sales`` in which only ``customer_id`` is
     changed. Blank e-mails merge with nothing. Gives each survivor's figures.
     """
-    star = Tables(spark, tables_dir)
+    star, transaction = begin_repair(spark, tables_dir, output)
     email = comparable("customer_email")
     if_blank = F.when(email.isNull(), F.col("customer_id"))
     cluster = F.struct(email.alias("email"), if_blank.alias("customer_id")).alias("cluster")
     clustered = star.read(DIM_CUSTOMER.name).select("customer_id", "customer_email", cluster)
-    return _merge_clusters(star, output, DIM_CUSTOMER, clustered)
+    return _merge_clusters(star, transaction, DIM_CUSTOMER, clustered)
 
 
 def _merge_clusters(
-    star: Tables, output: str | None, table: StarTable, clustered: DataFrame, *figures: Column
+    star: Tables, transaction: Transaction, table: StarTable, clustered: DataFrame, *figures: Column
 ) -> DataFrame:
     """Point the facts of each ``cluster`` to its lowest id, and sum them up with ``figures``."""
     mapping = with_group_totals(clustered, "cluster", F.min(table.id).alias("survivor_id"))
-    transaction = output_warehouse(star.spark, output).begin()
     survivors = transaction.replace(f"{table.noun}_survivors", mapping.drop("cluster"))
     facts = star.read(FACT_SALES.name).join(survivors, table.id, "left")
     repaired = facts.withColumn(table.id, F.ifnull("survivor_id", table.id))

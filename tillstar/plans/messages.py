@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import product_hash
-from tillstar.operators.groups import first_per_key
+from tillstar.operators.groups import absent_from, first_per_key
 from tillstar.operators.ordered import in_order, number_rows, sum_before
 from tillstar.operators.records import accepted_sales, decode, judged_messages, keyed_sales
 from tillstar.operators.star_joins import stored_ids, with_member_ids
@@ -87,7 +87,7 @@ def lookup_dimension_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     member_ids = [key.column for key in FACT_FOREIGN_KEYS]
     return (
         with_member_ids(keyed_sales(star.messages()), members)
-        .join(events, "_event_id", "left")
+        .join(events.hint("merge"), "_event_id", "left")
         .groupBy("msg_offset")
         .agg(*(F.min(column).alias(column) for column in (*member_ids, "fact_id")))
         .withColumn("missing_members", sum(F.isnull(each).cast("int") for each in member_ids))
@@ -107,7 +107,7 @@ def stage_new_facts(spark: SparkSession, tables_dir: str, output: str | None = N
         "sale_total_price",
     )
     firsts = first_per_key(sales, ["event_id"], "msg_offset", F.count("*").alias("copies"))
-    absent = firsts.join(tables.read(FACT_SALES.name), "event_id", "left_anti")
+    absent = absent_from(firsts, tables.read(FACT_SALES.name).select("event_id"))
     return save_table(absent, STAGED_FACTS, output)
 
 

@@ -9,8 +9,7 @@ from tillstar.operators.groups import union_all
 from tillstar.quality.constraints import dangling_references
 from tillstar.schema import DIM_PRODUCT, FACT_SALES, FOREIGN_KEYS, StarTable
 from tillstar.session import side_by_side
-from tillstar.sources.tables import Tables
-from tillstar.sources.warehouse import output_warehouse
+from tillstar.sources.targets import begin_repair
 from tillstar.sources.workspace import materialize
 
 CLEARED_REFERENCES = "cleared_references"
@@ -24,11 +23,10 @@ def clear_dangling_references(
     Commits the repaired products and facts together with ``cleared_references``, which records
     every id that was taken out and is also what the job gives.
     """
-    star = Tables(spark, tables_dir)
+    star, transaction = begin_repair(spark, tables_dir, output)
     dangling = materialize(dangling_references(star))
     children = (DIM_PRODUCT, FACT_SALES)
     broken = union_all(_rows_holding(dangling, child, star.read(child.name)) for child in children)
-    transaction = output_warehouse(spark, output).begin()
     cleared = transaction.append(CLEARED_REFERENCES, broken)
 
     def repair(child: StarTable) -> None:

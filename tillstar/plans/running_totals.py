@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.groups import first_per_key, union_all
+from tillstar.operators.groups import absent_from, first_per_key, union_all
 from tillstar.sources.warehouse import Transaction
 
 
@@ -21,7 +21,7 @@ def enter_new_events(transaction: Transaction, ledger: str, events: DataFrame) -
     """
     transaction.create(ledger, events.schema.toDDL())
     entered = transaction.look_up(ledger, events.select("_event_id"))
-    return transaction.append(ledger, events.join(entered, "_event_id", "left_anti"))
+    return transaction.append(ledger, absent_from(events, entered))
 
 
 def add_to_totals(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import sums
-from tillstar.operators.groups import first_per_key, union_all
+from tillstar.operators.groups import absent_from, first_per_key, union_all
 from tillstar.operators.records import (
     JUDGED_FIELDS,
     decode,
@@ -29,24 +29,26 @@ def reconcile_sent_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = Tables(spark, tables_dir)
     facts = tables.read(FACT_SALES.name)
-    messages = materialize(
+    accepted_event = F.when(F.isnull("reason"), F.col("_event_id")).alias("event_id")
+    sent = materialize(
         judged_messages(tables.messages(), ["_source_file"])
-        .withColumnsRenamed({"_event_id": "event_id", "_source_file": "source_file"})
-        .select("event_id", "msg_offset", "source_file", "reason")
+        .groupBy(accepted_event, F.col("_source_file").alias("source_file"))
+        .agg(F.count("*").alias("copies"), F.min("msg_offset").alias("first_offset"))
     )
-    accepted = messages.where(F.isnull("reason"))
-    unloaded = materialize(accepted.join(facts, "event_id", "left_anti"))
+    accepted = sent.where(F.isnotnull("event_id"))
+    unloaded = materialize(absent_from(accepted, facts.select("event_id")))
+    inserted = first_per_key(unloaded, ["event_id"], "first_offset")
     classes = {
-        "messages": messages,
+        "messages": sent,
         "accepted": accepted,
         "unloaded": unloaded,
-        "inserted": first_per_key(unloaded, ["event_id"], "msg_offset"),
-        "facts_before": facts,
+        "inserted": inserted.withColumn("copies", F.lit(1)),
+        "facts_before": facts.withColumn("copies", F.lit(1)),
     }
     tallies = union_all(
-        rows.select("source_file", F.lit(True).alias(name)) for name, rows in classes.items()
+        rows.select("source_file", F.col("copies").alias(name)) for name, rows in classes.items()
     )
-    counts = tallies.groupBy("source_file").agg(*(F.count(name).alias(name) for name in classes))
+    counts = tallies.groupBy("source_file").agg(*sums(*classes)).fillna(0)
     return counts.select(
         "source_file",
         "messages",

@@ -125,8 +125,9 @@ def _lost_values(sent: DataFrame, stored: DataFrame) -> DataFrame:
     no_offset = F.lit(None).cast("bigint")
     known = (F.ifnull(f"sent_{name}", value_at(no_offset, name)).alias(name) for name in attributes)
     line = ["customer_email", "first_offset", "last_offset"]
+    stored_once = first_per_key(stored, ["customer_email"], "customer_id")
     return (
-        last_sent.join(first_per_key(stored, line[:1], "customer_id"), "customer_email", "left")
+        last_sent.join(stored_once, "customer_email", "left")
         .select(*line, *known)
         .unpivot(line, None, "attribute", "known")
         .select(*line, "attribute", "known.*")

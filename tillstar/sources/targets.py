@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from tillstar.sources.database import Database, DatabaseTransaction
 from tillstar.sources.tables import Tables
-from tillstar.sources.warehouse import Transaction, Warehouse
+from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse
 
 Target = Warehouse | Database
 TargetTransaction = Transaction | DatabaseTransaction
@@ -28,3 +28,15 @@ def open_target(spark: SparkSession, address: str) -> Target:
 def open_star(spark: SparkSession, address: str) -> Database | Tables:
     """The star at such an address, for reading. A folder may also hold plain Parquet tables."""
     return open_target(spark, address) if address.startswith("jdbc:") else Tables(spark, address)
+
+
+def begin_repair(
+    spark: SparkSession, tables_dir: str, output: str | None
+) -> tuple[Tables, Transaction]:
+    """The tables to repair and a transaction on ``output``, which may be the same folder.
+
+    The transaction is begun first. If a load commits meanwhile, the repair is then refused instead
+    of overwriting what the load added.
+    """
+    transaction = output_warehouse(spark, output).begin()
+    return Tables(spark, tables_dir), transaction

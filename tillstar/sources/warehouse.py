@@ -9,7 +9,7 @@ Nothing is ever deleted here. A warehouse takes one writer at a time and any num
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import NamedTuple
@@ -66,7 +66,7 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
     def folders(self, name: str) -> list[str]:
