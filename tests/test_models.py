@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -187,3 +188,29 @@ def test_every_priced_sale_gets_an_estimate(spark, odd_dir):
     """)
     finite = sale_totals.estimate_sale_totals(spark, odd_dir).where("abs(estimated_total) < 1e30")
     assert_same_rows(finite.drop("estimated_total"), expected.fetchall())
+
+
+@pytest.mark.parametrize("days, row_id", [([0, 100], 1), ([0, 100], 5), ([0], 1)])
+def test_a_single_customer_breaks_no_model(spark, tmp_path, days, row_id):
+    """All rows are for training, or all are held out, or there is no past to learn from."""
+    purchase = {"customer_id": row_id, "product_id": 1, "sale_quantity": 1, "sale_total_price": 0}
+    tables_dir = write_tables(
+        tmp_path,
+        dim_customer=[{"customer_id": row_id, "pet_type": "cat"}],
+        dim_product=[{"product_id": 1, "category": "Food", "price": 2}],
+        dim_date=[{"date_id": day, "full_date": date(2024, 1, 1) + timedelta(day)} for day in days],
+        fact_sales=[purchase | {"fact_id": row_id + day, "sale_date_id": day} for day in days],
+    )
+    has_past = len(days) > 1
+    expected_rows = {
+        segments.customer_segments: 1,
+        recommendations.product_recommendations: 0,
+        pet_type.predict_pet_type: 1,
+        repeat_purchase.predict_repeat_purchase: 1 if has_past else 0,
+        demand.forecast_category_demand: demand.HORIZON_DAYS if has_past else 0,
+        sale_totals.estimate_sale_totals: len(days),
+    }
+    for job, count in expected_rows.items():
+        answers = [row[-1] for row in job(spark, tables_dir).collect()]
+        assert len(answers) == count
+        assert all(math.isfinite(answer) for answer in answers if isinstance(answer, float))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
@@ -11,7 +12,8 @@ from tillstar.jobs import JOBS
 from tillstar.plans import loading, upserts
 from tillstar.plans.messages import validate_messages
 from tillstar.plans.star import QUARANTINE, set_up_star
-from tillstar.schema import DIM_PRODUCT, DIM_SUPPLIER, DIMENSIONS, STAR
+from tillstar.schema import DIM_PRODUCT, DIM_SUPPLIER, DIMENSIONS, FACT_FOREIGN_KEYS, STAR
+from tillstar.sources.tables import SCHEMAS
 from tillstar.streaming import drills
 from tillstar.streaming.star_load import UnloadableMessage, load_stream, load_stream_strictly
 
@@ -47,6 +49,24 @@ def test_incremental_load_merges_into_the_stored_star_and_repeats_harmlessly(
     assert contents(warehouse.snapshot(), first) == contents(first, first)
 
 
+def test_incremental_load_shows_each_fact_with_its_members_final_values(spark, data_dir, warehouse):
+    sample = data_dir / "sf0.01"
+    stored = {name: pq.read_table(sample / f"{name}.parquet").to_pylist() for name in SCHEMAS}
+    expected = OneByOneStar(stored).load(stored["topic_messages"])
+    result = loading.incremental_star_load(spark, str(sample), warehouse.root.path)
+    assert_same_star(warehouse.snapshot(), expected, stored)
+
+    sales = [dict(fact) for fact in expected.tables["fact_sales"].values()]
+    for _, id_column, table in FACT_FOREIGN_KEYS:
+        members = {row[table.id]: row for row in expected.tables[table.name].values()}
+        for each in sales:
+            member = members.get(each[id_column], {})
+            for column, field in table.sources.items():
+                each.setdefault(field, member.get(column))
+    shown = result.drop("is_new", "fact_id")
+    assert_same_rows(shown, [[each[column] for column in shown.columns] for each in sales])
+
+
 @pytest.mark.parametrize("batches", [1, 9])
 def test_batch_boundaries_do_not_matter(odd, topic, deliver, warehouse, progress, batches):
     deliver(odd["topic_messages"], batches)

@@ -29,7 +29,8 @@ def customer_segments(spark: SparkSession, tables_dir: str, output: str | None =
         return activity.drop("logarithms").withColumn("segment", F.lit(0))
     stages = [
         StandardScaler(inputCol="logarithms", outputCol="features", withMean=True),
-        KMeans(k=SEGMENTS, predictionCol="segment", maxIter=40, tol=0.01, seed=1),
+        # The default solver fails when there are fewer distinct points than segments.
+        KMeans(k=SEGMENTS, predictionCol="segment", solver="row", maxIter=40, tol=0.01, seed=1),
     ]
     model = Pipeline(stages=stages).fit(activity)
     metrics = {"squared_distances": model.stages[-1].summary.trainingCost}
