@@ -35,6 +35,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
     def size(self) -> int:
         """The bytes of all files at or below this location."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
@@ -58,17 +61,23 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file; one that exists is never overwritten."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
