@@ -15,8 +15,9 @@ _BIT_FIELDS = (40, 46, 52)
 
 
 def document_key() -> Column:
-    """Tells rows apart even where ``doc_id`` is null or repeated, and sorts by ``doc_id``."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """Tells rows apart even if ``doc_id`` is null or repeated. Sorts by that, with nulls last."""
+    no_id, text_hash = F.isnull("doc_id").alias("no_id"), F.xxhash64("text").alias("text_hash")
+    return F.struct(no_id, "doc_id", text_hash)
 
 
 def unused_name() -> str:
