@@ -28,12 +28,12 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-def documents(spark: SparkSession, texts: list, ids: list | None = None, langs="en") -> DataFrame:
+def documents(spark: SparkSession, texts: list, ids: list | None = None, langs=None) -> DataFrame:
     table = pa.table(
         {
             "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),
             "text": pa.array(texts, pa.string()),
-            "lang": pa.array([langs] * len(texts) if isinstance(langs, str) else langs, pa.string()),
+            "lang": pa.array(langs or ["en"] * len(texts), pa.string()),
         }
     )
     return spark.createDataFrame(table).coalesce(3)

@@ -59,7 +59,8 @@ def test_the_report_equals_plain_patterns_on_scrambled_texts(spark, model, tmp_p
     for row, text in zip(by_id(pii.personal_data_report(spark, str(tmp_path))), texts, strict=True):
         spans = base_spans(text)
         written = [":".join(map(str, span)) for span in spans]
-        counts = [[span[0] for span in spans].count(kind) for kind in ("email", "ip", "card", "phone")]
+        kinds = [kind for kind, _, _ in spans]
+        counts = list(map(kinds.count, ("email", "ip", "card", "phone")))
         assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == counts
         assert row.base_sha256 == sha256(",".join(written).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in written] == written
@@ -94,14 +95,17 @@ def test_redaction_of_odd_rows(spark, model):
         (None, "", ""),
     ]
     ids, texts, expected = map(list, zip(*cases))
-    redacted = by_id(pii.redact(with_clashing_columns(documents(spark, texts, ids), "spans"), model))
+    docs = with_clashing_columns(documents(spark, texts, ids), "spans")
+    redacted = by_id(pii.redact(docs, model))
     assert [row.text for row in redacted] == expected and keeps_clashing_columns(redacted)
     assert pii.find_personal_data(documents(spark, []), model).collect() == []
 
 
 def test_long_runs_and_many_matches_are_handled_whole(spark, model):
-    runs = ["a" * 500_000, "7" * 500_000, "1 " * 200_000, "+1" + "(" * 200_000, "x@" + "y-" * 200_000]
-    texts = [f"{run} end@host.test" for run in runs] + ["é 10.0.0.1, " * 20_000, "a@b" + ".c" * 99_999]
+    runs = ["a" * 500_000, "7" * 500_000, "1 " * 200_000]
+    runs += ["+1" + "(" * 200_000, "x@" + "y-" * 200_000]
+    texts = [f"{run} end@host.test" for run in runs]
+    texts += ["é 10.0.0.1, " * 20_000, "a@b" + ".c" * 99_999]
     found = by_id(pii.find_personal_data(documents(spark, texts), model))
     assert [sum(span.is_base for span in row.spans) for row in found] == [1] * 5 + [20_000, 1]
     assert [row.spans[-1].end for row in found] == [len(text.rstrip(", ")) for text in texts]

@@ -33,7 +33,8 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, tmp_pat
     columns = write_tables(spark, tmp_path, texts, ids, [" ".join(item)])
     encoded = by_id(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")))
 
-    for (name, _), dropped in zip(corpus_pipeline.STAGES, [[100, 101, 102], [200], [3, 300], [400]]):
+    dropped_by_stage = [100, 101, 102], [200], [3, 300], [400]
+    for (name, _), dropped in zip(corpus_pipeline.STAGES, dropped_by_stage):
         kept = spark.read.parquet(str(tmp_path / "out" / name))
         for doc_id in dropped:
             ids.remove(doc_id)

@@ -59,9 +59,11 @@ def test_odd_rows_get_scores_between_0_and_1(spark):
 def test_without_both_classes_all_get_the_prior(spark):
     docs, empty = documents(spark, GOOD[:3]), documents(spark, [])
     one_class = fit_quality_model(docs, labels(spark, LABELS))
-    assert [row.score for row in score_documents(docs, one_class).collect()] == pytest.approx([0.8] * 3)
+    scores = [row.score for row in score_documents(docs, one_class).collect()]
+    assert scores == pytest.approx([0.8] * 3)
     untrained = fit_quality_model(empty, labels(spark, []))
-    assert {(row.score, row.predicted) for row in score_documents(docs, untrained).collect()} == {(0.5, 1)}
+    undecided = score_documents(docs, untrained).select("score", "predicted")
+    assert set(undecided.collect()) == {(0.5, 1)}
     assert score_documents(empty, untrained).collect() == []
 
 

@@ -47,7 +47,8 @@ def base_counts(text: str | None) -> tuple:
 def references(spark):
     copied_junk = ["BUY ### NOW $$$ " * 50] * 200
     langs = ["en"] * 260 + ["ne"] * 60 + ["rare", None]
-    return fit_references(documents(spark, ENGLISH + copied_junk + MIRRORED + ["a", "b"], langs=langs))
+    texts = ENGLISH + copied_junk + MIRRORED + ["a", "b"]
+    return fit_references(documents(spark, texts, langs=langs))
 
 
 def test_the_distance_follows_its_definition():
@@ -93,7 +94,8 @@ def test_texts_unlike_their_language_go_unless_too_short_to_tell(spark, referenc
     judged = by_id(judge_documents(docs, references))
     assert [row.kept for row in judged] == kept
     assert [row.reference_lang for row in judged[-3:]] == ["en", "ne", "ne"]
-    assert by_id(keep_ordinary(docs, references)) == [row for row in by_id(docs) if kept[row.doc_id]]
+    expected = [row for row in by_id(docs) if kept[row.doc_id]]
+    assert by_id(keep_ordinary(docs, references)) == expected
 
 
 def test_tables_without_words_have_no_references(spark):

@@ -27,7 +27,8 @@ def record(kind: str, name: str, host: str, day, block: bytes, *fields: str) ->
 
 def response(name: str, host: str, day, *headers: str, status=200, body=None, fields=()) -> bytes:
     head = "\r\n".join([f"HTTP/1.1 {status} Any", *headers, "", ""]).encode()
-    return record("response", name, host, day, head + (name.encode() if body is None else body), *fields)
+    block = head + (name.encode() if body is None else body)
+    return record("response", name, host, day, block, *fields)
 
 
 def revisit(name: str, host: str, day, *headers: str, fields=()) -> bytes:
@@ -62,7 +63,8 @@ def test_damaged_archives_give_what_can_be_read():
     damaged = records_of(gzip.compress(whole) + gzip.compress(whole)[:40])
     assert [each.warc_type for each in damaged] == ["response", "unreadable"]
     for length in b"x", b"9" * 18:
-        assert [each.truncated for each in records_of(b"WARC/1.0\nContent-Length: " + length)] == [True]
+        [misstated] = records_of(b"WARC/1.0\nContent-Length: " + length)
+        assert misstated.truncated
 
 
 def test_each_revisit_gets_the_latest_earlier_full_response(spark, as_if_large):
@@ -93,13 +95,15 @@ def test_each_revisit_gets_the_latest_earlier_full_response(spark, as_if_large):
         revisit("9", "a", "xx"): ("no_url_or_date", None, None, None),
     }
     found = by_id(resolve(spark, b"".join(stored), *cases, None, b""), "record_id")
-    assert [(r.outcome, r.validated_by, r.response_id, r.body) for r in found] == list(cases.values())
+    outcomes = [(row.outcome, row.validated_by, row.response_id, row.body) for row in found]
+    assert outcomes == list(cases.values())
 
 
 def test_only_permitted_headers_are_merged(spark, tmp_path):
     old = "Content-Length: 5000000", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old", "Server: s"
     new = "content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 1"
-    (tmp_path / "old.warc.gz").write_bytes(gzip.compress(response("r", "a", 1, *old, body=bytes(5_000_000))))
+    stored = response("r", "a", 1, *old, body=bytes(5_000_000))
+    (tmp_path / "old.warc.gz").write_bytes(gzip.compress(stored))
     (tmp_path / "new.warc").write_bytes(revisit("v", "a", 2, *new))
     (resolved,) = resolve_revisits(read_warc(spark, str(tmp_path))).collect()
     merged = [": ".join(header) for header in resolved.http_headers]

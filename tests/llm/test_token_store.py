@@ -60,7 +60,9 @@ def test_any_part_of_a_block_decodes_on_its_own(size, limit):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text() | st.text("aAΣ's1.\x01\u030c \n\x1c\u00a0"), st.sampled_from(["", "<|endoftext|>"]))
+@given(
+    st.text() | st.text("aAΣ's1.\x01\u030c \n\x1c\u00a0"), st.sampled_from(["", "<|endoftext|>"])
+)
 def test_tokenizing_word_by_word_equals_tokenizing_the_whole(by_word, library, text, special):
     whole = text + special + text
     assert by_word.encode(Texts(pa.array([whole]))).values.tolist() == library(whole)
@@ -68,18 +70,20 @@ def test_tokenizing_word_by_word_equals_tokenizing_the_whole(by_word, library, t
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     whole = ChunkTokenizer(tokenizer_path("byte_bpe_50k.json")).encode(Texts(pa.array(ODD_TEXTS)))
-    assert whole.to_lists().to_pylist() == list(map(library_encoder("byte_bpe_50k.json"), ODD_TEXTS))
+    expected = map(library_encoder("byte_bpe_50k.json"), ODD_TEXTS)
+    assert whole.to_lists().to_pylist() == list(expected)
 
 
 def test_odd_rows_are_stored_in_order_and_read_back(spark, tmp_path, by_word, library):
     texts = ["no id", *ODD_TEXTS, prose(1, 400_000), *map(prose, range(30)), "same", "same"]
     ids = [None, *range(len(texts) - 3), 99, 99]
-    docs, folder = with_clashing_columns(documents(spark, texts[::-1], ids[::-1]), "tie"), str(tmp_path)
+    docs = with_clashing_columns(documents(spark, texts[::-1], ids[::-1]), "tie")
+    folder = str(tmp_path)
     token_store.write_token_store(docs, folder, by_word, end_id=1)
 
     expected = [[*library(text), 1] for text in texts]
     starts = accumulate(map(len, expected), initial=0)
-    stored = sorted(token_store.read_token_store(spark, folder).collect(), key=lambda row: row.start)
+    stored = by_id(token_store.read_token_store(spark, folder), "start")
     assert stored == list(zip(ids, starts, map(len, expected), expected))
 
     everything = [token for each in expected for token in each]

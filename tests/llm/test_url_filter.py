@@ -10,7 +10,7 @@ from tests.llm.corpus import RARE, by_id, documents, keeps_clashing_columns, wit
 from tillstar.llm.url_filter import ALLOW, BLOCK, judge_urls, score_strings
 
 LIBRARIES = [f"https://{word}.library.test/articles/{word[::-1]}" for word in RARE[::50]]
-CASINOS = [f"http://win-{word[:4]}-casino.test/{number}?bonus" for number, word in enumerate(RARE[::50])]
+CASINOS = [f"http://win-{word[:4]}-casino.test/{n}?bonus" for n, word in enumerate(RARE[::50])]
 
 
 def pages(spark, urls: list):
@@ -58,7 +58,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 def test_ratios_equal_plain_python(spark, as_if_large):
     rows = [(url, ALLOW) for url in LIBRARIES[:30] * 2] + [(url, BLOCK) for url in CASINOS[:30]]
-    labelled = spark.createDataFrame([*rows, ("", None), ("😀 new", None)], "key string, verdict string")
+    rows += [("", None), ("😀 new", None)]
+    labelled = spark.createDataFrame(rows, "key string, verdict string")
     taught = labelled.where(F.pmod(F.xxhash64("key"), 5) != 0).distinct().collect()
     good, bad = (witten_bell([k for k, v in taught if v == verdict]) for verdict in (ALLOW, BLOCK))
     scored = score_strings(labelled, context=2).collect()

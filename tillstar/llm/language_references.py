@@ -147,5 +147,7 @@ def _measure(texts: DataFrame, shortlists: dict[str, WordList]) -> DataFrame:
     return (
         map_batches(texts, tally, "lang string, is_word boolean, bin long, step long, count long")
         .groupBy("lang", "is_word", "bin")
-        .agg(F.sum("count").alias("total"), F.percentile("step", 0.5, F.col("count")).alias("median"))
+        .agg(
+            F.sum("count").alias("total"), F.percentile("step", 0.5, F.col("count")).alias("median")
+        )
     )

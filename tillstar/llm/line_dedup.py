@@ -80,7 +80,8 @@ def keep_new_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every document without the lines that repeat an earlier one, and list those."""
     cleaned = remove_repeated_lines(read_documents(spark, tables_dir).select("doc_id", "text"))
-    return cleaned.select("doc_id", F.size("removed_lines").alias("n_removed"), "removed_lines", "text")
+    n_removed = F.size("removed_lines").alias("n_removed")
+    return cleaned.select("doc_id", n_removed, "removed_lines", "text")
 
 
 class _PrefixIndex:

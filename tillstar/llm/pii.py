@@ -18,7 +18,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}".encode("utf-32-be")
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """Add ``spans``, in order of ``start``: ``kind``, ``start``, ``end``, ``is_base`` and ``score``.
+    """Add ``spans``, in order: ``kind``, ``start``, ``end``, ``is_base`` and ``score``.
 
     Positions count code points, and ``end`` is exclusive. Base spans score 1. An added span that
     lies within another span is dropped; of equal ones the base span or the higher score stays.
@@ -70,7 +70,8 @@ def _spans_by_text(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``key`` and ``spans``; each span also says how far the earlier ones reach."""
     score = F.when(F.col("is_base"), 1.0).otherwise(model.score())
     widest_first = "start", F.desc("end"), F.desc("is_base"), F.desc("score"), "generator"
-    earlier = Window.partitionBy("key").orderBy(*widest_first).rowsBetween(Window.unboundedPreceding, -1)
+    in_text = Window.partitionBy("key").orderBy(*widest_first)
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
     is_accepted = F.col("score") >= model.threshold()
     covered_to = F.zeroifnull(F.max(F.when(is_accepted, F.col("end"))).over(earlier))
     span = F.struct("start", "covered_to", "end", "kind", "is_base", "score")

@@ -167,5 +167,6 @@ def _scan(pattern: str) -> Column:
 
 
 def _by_generator(of: Callable[[Generator], Column]) -> Column:
-    cases = (F.when(F.col("generator") == number, of(each)) for number, each in enumerate(GENERATORS))
+    numbered = enumerate(GENERATORS)
+    cases = (F.when(F.col("generator") == number, of(each)) for number, each in numbered)
     return F.coalesce(*cases)

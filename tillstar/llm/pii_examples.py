@@ -15,7 +15,8 @@ from tillstar.llm.pii_candidates import luhn_remainder
 _ALPHABETS = {"#": digits, "%": hexdigits[:16], "~": ascii_lowercase, "^": ascii_letters + digits}
 
 _PLAIN = ["", "see ", "it is ", "and then ", "note: ", "from here on, ", 'x = "', "one\n"]
-_HARMLESS = ["order ", "invoice no. ", "ISBN ", "serial: ", "tracking number ", "version ", "total "]
+_HARMLESS = ["order ", "invoice no. ", "ISBN ", "serial: ", "tracking number "]
+_HARMLESS += ["version ", "total "]
 _DIGESTS = ["commit ", "sha1: ", 'md5 = "', "checksum "]
 _PHONES = ["call ", "Phone: ", "tel. ", "my mobile is ", "fax "]
 _SSNS = ["SSN ", "ssn: ", "social security number "]

@@ -62,9 +62,9 @@ def fit_span_model(
         training = examples.where(~F.col("calibrates"))
         if training.isEmpty():
             raise ValueError("the annotated texts hold no uncertain span to learn from")
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, seed=0)
-        margin_sql = _as_sql(booster.fit(vectors), list(features))
+        margin_sql = _as_sql(booster.fit(assembler.transform(training)), list(features))
         score = F.round(SpanModel(margin_sql, {}).score(), 2).alias("score")
         bins = (
             examples.where("calibrates")

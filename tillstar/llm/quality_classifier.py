@@ -80,7 +80,8 @@ def fit_quality_model(
     labelled, _ = split_by_keys(
         docs, F.col("doc_id").cast("string"), known.select(F.col("doc_id").cast("string"))
     )
-    measured = labelled.select("doc_id", per_text(_packed_statistics, "row binary").row.alias("row"))
+    packed = per_text(_packed_statistics, "row binary").row
+    measured = labelled.select("doc_id", packed.alias("row"))
     examples = measured.join(known.distinct().hint("rebalance"), "doc_id").select("quality", "row")
     sums = (
         map_batches(examples, _partial_moments, "quality int, cell long, value double")

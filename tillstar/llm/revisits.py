@@ -68,7 +68,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     paired = _pair_with_responses(records)
     stored = records.where(_is_full_response()).select(
-        _identity().alias("response"), F.struct("payload_digest", "http_headers", "body").alias("old")
+        _identity().alias("response"),
+        F.struct("payload_digest", "http_headers", "body").alias("old"),
     )
     needed, _ = split_by_keys(stored, F.col("response"), paired.select("response"))
     joined = splittable_join(paired, needed.dropDuplicates(["response"]), "response", "left")
@@ -106,7 +107,7 @@ def merge_headers(stored: Column, update: Column) -> Column:
 
 @staged
 def _pair_with_responses(records: DataFrame) -> DataFrame:
-    """The as-of join, on rows without bodies: each revisit with the identity of its ``response``."""
+    """The as-of join, without bodies: each revisit with the identity of its ``response``."""
     is_revisit = (F.col("warc_type") == "revisit") & (
         F.col("profile").endswith(NOT_MODIFIED_PROFILE) | (F.col("http_status") == 304)
     )
@@ -165,7 +166,10 @@ def _compare(asked: Column, known: Column) -> Column:
 
     names = "payload_digest", "etag", "last_modified"
     by_shared = (
-        F.when(asked[name].isNotNull() & known[name].isNotNull(), verdict(name, asked[name] == known[name]))
+        F.when(
+            asked[name].isNotNull() & known[name].isNotNull(),
+            verdict(name, asked[name] == known[name]),
+        )
         for name in names
     )
     asks_nothing = F.coalesce(*(asked[name] for name in names)).isNull()

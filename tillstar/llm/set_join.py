@@ -120,9 +120,13 @@ class SetJoin:
         wanted = materialize(possible.join(hubs, "set_id").withColumn("hub", F.explode("hubs")))
         blocks = (
             wanted.groupBy("hub")
-            .agg(self._parts().alias("tiles"), F.min("set_id").alias("anchor"), F.count("*").alias("n"))
-            .where(F.col("n") > 1)
-            .drop("n")
+            .agg(
+                self._parts().alias("tiles"),
+                F.min("set_id").alias("anchor"),
+                F.count("*").alias("members"),
+            )
+            .where(F.col("members") > 1)
+            .drop("members")
         )
         fetched, _ = split_by_keys(texts, F.col("key"), wanted.select("key"))
         placed = splittable_join(wanted, blocks, "hub").withColumn("tile", _part("tiles"))

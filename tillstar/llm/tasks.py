@@ -51,7 +51,7 @@ def map_batches(
 def per_text(
     compute: Callable[..., Columns], schema: str, *others: Column, limit: int = CHUNK_BYTES
 ) -> Column:
-    """A struct of ``schema`` that ``compute`` makes of ``Texts`` and an array for each other column.
+    """A struct of ``schema`` that ``compute`` makes of ``Texts`` and an array per other column.
 
     The texts are those of the ``text`` column. Columns that are not named stay in the JVM.
     """

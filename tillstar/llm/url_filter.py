@@ -52,11 +52,13 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``rule`` and ``verdict`` of the longest rule that fits, the earlier of equals; or null."""
+    """``rule`` and ``verdict`` of the longest rule that fits, the earlier of equals; or null."""
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -70,7 +72,7 @@ def judge_urls(
     min_probability: float = 0.5,
     context: int = 4,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``p_allow`` for each ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``p_allow`` per ``url``.
 
     The models learn from all URLs that a rule decides, and from ``examples`` with ``url`` and
     ``verdict``. A URL without a rule is allowed if ``p_allow`` is at least ``min_probability``.
@@ -96,7 +98,7 @@ def judge_urls(
 
 @staged
 def score_strings(labelled: DataFrame, context: int = 4) -> DataFrame:
-    """``log_ratio`` and ``p_allow`` for each distinct ``key``, learnt from those with a ``verdict``.
+    """``log_ratio`` and ``p_allow`` per distinct ``key``, learnt from those with a ``verdict``.
 
     A fifth of these, chosen by hash, is kept from the models and calibrates their ratio.
     """
@@ -150,10 +152,11 @@ def _gram_ratios(gram_counts: DataFrame, context: int) -> DataFrame:
         *(F.sum(each).alias(f"{each}_total") for each in VERDICTS),
         *(F.count_if(F.col(each) > 0).alias(f"{each}_kinds") for each in VERDICTS),
     ).drop("context")
+    level = F.struct("length", *with_contexts.columns)
     levels = (
         splittable_join(suffixes.select("gram", "length", "suffix"), with_contexts, "suffix")
         .groupBy("gram")
-        .agg(F.sort_array(F.collect_list(F.struct("length", *with_contexts.columns))).alias("levels"))
+        .agg(F.sort_array(F.collect_list(level)).alias("levels"))
     )
     return levels.select("gram", F.log(_probability(ALLOW) / _probability(BLOCK)).alias("ratio"))
 

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.tasks import CHUNK_BYTES, Batches, Columns, map_batches
 
-HEADERS = "array<struct<name: string, value: string>>"
 UNREADABLE = "unreadable"
 
 _RECORD = (
     "warc_type string, record_id string, target_uri string, warc_date string, profile string, "
-    f"payload_digest string, truncated boolean, http_status int, http_headers {HEADERS}, body binary"
+    "payload_digest string, truncated boolean, http_status int, "
+    "http_headers array<struct<name: string, value: string>>, body binary"
 )
 _STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})\b[^\n]*\n?")
 _BYTES_BESIDE_BODY = 1024
