@@ -110,6 +110,18 @@ def test_pet_types_beat_the_commonest_label(spark, sample, warehouse):
     assert saved["accuracy"] == pytest.approx(accuracy)
 
 
+def test_every_pet_type_can_be_answered_however_many_there_are(spark, tmp_path):
+    people = range(3005)
+    tables_dir = write_tables(
+        tmp_path,
+        dim_customer=[{"customer_id": n, "pet_type": f"kind {n % 601}"} for n in people],
+        dim_product=[{"product_id": n, "category": f"food {n}"} for n in range(601)],
+        fact_sales=[{"fact_id": n, "customer_id": n, "product_id": n % 601} for n in people],
+    )
+    predicted = pet_type.predict_pet_type(spark, tables_dir).collect()
+    assert [row.pet_type == row.predicted_pet_type for row in predicted] == [True] * 3005
+
+
 def test_held_out_pet_types_do_not_affect_predictions(spark, odd, odd_dir, tmp_path):
     relabelled = [
         row | {"pet_type": "newt"} if row["customer_id"] % 5 == 0 else row

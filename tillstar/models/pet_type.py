@@ -1,76 +1,102 @@
-"""Inferring a customer's pet from the categories they buy."""
+"""Inferring a customer's pet from the categories they buy.
+
+The model is multinomial naive Bayes, kept as a table with a row for each label and category that
+occur together. It is joined rather than collected, so free text may yield any number of either.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.models.common import held_out_rows, save_model, share_of, split_of, training_rows
+from tillstar.models.common import (
+    commit_with_metrics,
+    held_out_rows,
+    share_of,
+    split_of,
+    training_rows,
+)
+from tillstar.operators.groups import splittable_join
 from tillstar.operators.star_joins import Star, sales_with, with_members
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import output_warehouse
 from tillstar.sources.workspace import materialize
 
 MODEL = "pet_type"
-
-# Both bound the model when free text yields countless spellings: categories are hashed into
-# buckets, and only the commonest labels are ever answered.
-_CATEGORY_BUCKETS = 1 << 14
-_LABELS = 100
+MODEL_TABLE = "pet_type_model"
 
 
 def predict_pet_type(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Predict each buying customer's pet type with naive Bayes, to fill the gaps in the dimension.
 
-    Every fifth labelled customer is held out. The accuracy on those is saved with the model, beside
-    that of always answering the commonest label.
+    Every fifth labelled customer is held out. The accuracy on those is saved with the model, the
+    table ``pet_type_model``, beside that of always answering the commonest label.
     """
-    star = Tables(spark, tables_dir)
-    customers = materialize(
-        with_members(purchase_words(star), star, "customer_pet_type", how="inner")
+    star, transaction = Tables(spark, tables_dir), output_warehouse(spark, output).begin()
+    bought = materialize(
+        with_members(purchases(star), star, "customer_pet_type", how="inner")
         .withColumnRenamed("customer_pet_type", "pet_type")
-        .select("customer_id", split_of("customer_id", "pet_type"), "pet_type", "words")
+        .select("*", split_of("customer_id", "pet_type"))
     )
-    train = training_rows(customers)
-    by_frequency = train.groupBy("pet_type").count().orderBy(F.desc("count"), "pet_type")
-    labels = [row.pet_type for row in by_frequency.take(_LABELS)]
-    if not labels:
-        return customers.drop("words").withColumn("predicted_pet_type", F.lit(None).cast("string"))
-
-    model = _fit(train, labels)
-    predicted = model.transform(customers)
+    model = transaction.replace(MODEL_TABLE, fit(training_rows(bought)))
+    customers = bought.select("customer_id", "split", "pet_type").distinct()
+    predicted = materialize(customers.join(predict(bought, model), "customer_id"))
     metrics = held_out_rows(predicted).agg(
         F.count("*").alias("test_rows"),
         share_of(F.col("pet_type") == F.col("predicted_pet_type")).alias("accuracy"),
-        share_of(F.col("pet_type") == labels[0]).alias("baseline_accuracy"),
+        share_of(F.col("pet_type") == _commonest_label(model)).alias("baseline_accuracy"),
     )
-    save_model(output_warehouse(spark, output), MODEL, model, metrics.first().asDict())
-    return predicted.select("customer_id", "split", "pet_type", "predicted_pet_type")
+    commit_with_metrics(transaction, MODEL, metrics.first().asDict())
+    return predicted
 
 
-def purchase_words(star: Star) -> DataFrame:
-    """The model's input: per customer a word for each category, repeated for frequent purchases.
+def purchases(star: Star) -> DataFrame:
+    """The model's input: the ``weight`` of each customer's ``product_category``.
 
-    Repeats grow with the logarithm of the purchases, which keeps a catch-all account's list short.
+    It grows with the logarithm of the purchases, so that a catch-all account does not dominate.
     """
-    word = F.pmod(F.xxhash64("product_category"), F.lit(_CATEGORY_BUCKETS)).alias("word")
-    repeated = F.array_repeat(F.col("word").cast("string"), (1 + F.log2("count")).cast("int"))
     return (
         sales_with(star, "product_category", how="inner")
         .where(F.isnotnull("product_category"))
-        .groupBy("customer_id", word)
-        .count()
+        .groupBy("customer_id", "product_category")
+        .agg((1 + F.log2(F.count("*"))).cast("int").alias("weight"))
+    )
+
+
+def fit(labelled: DataFrame) -> DataFrame:
+    """The model of ``purchases`` with a ``pet_type``.
+
+    With add-one smoothing, a ``label`` gives a category the probability ``seen`` + 1 in ``mass``.
+    """
+    rows = labelled.withColumnRenamed("pet_type", "label")
+    categories = rows.agg(F.count_distinct("product_category")).scalar()
+    labels = rows.groupBy("label").agg(
+        F.count_distinct("customer_id").alias("customers"), F.sum("weight").alias("mass")
+    )
+    together = rows.groupBy("label", "product_category").agg(F.sum("weight").alias("seen"))
+    return splittable_join(together, labels.withColumn("mass", F.col("mass") + categories), "label")
+
+
+def predict(bought: DataFrame, model: DataFrame) -> DataFrame:
+    """``customer_id`` and ``predicted_pet_type`` for rows of ``purchases``.
+
+    It is the likeliest of the labels seen with any of the customer's categories, the lowest of
+    equals. If there is none, it is the commonest label.
+    """
+    bought = bought.select("customer_id", "product_category", "weight")
+    evidence = (
+        bought.join(model, "product_category")
+        .groupBy("customer_id", "label", "customers", "mass")
+        .agg(F.sum(F.col("weight") * F.log1p("seen")).alias("evidence"))
+    )
+    log_posterior = F.log("customers") + F.col("evidence") - F.col("weight") * F.log("mass")
+    best = F.min(F.struct(F.round(-log_posterior, 9), "label")).label
+    return (
+        bought.groupBy("customer_id")
+        .agg(F.sum("weight").alias("weight"))
+        .join(evidence, "customer_id", "left")
         .groupBy("customer_id")
-        .agg(F.flatten(F.collect_list(repeated)).alias("words"))
+        .agg(F.ifnull(best, F.lit(_commonest_label(model))).alias("predicted_pet_type"))
     )
 
 
-def _fit(train: DataFrame, labels: list[str]) -> PipelineModel:
-    label = F.array_position(F.lit(labels), F.col("pet_type")) - 1
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(modelType="multinomial"),
-        IndexToString(inputCol="prediction", outputCol="predicted_pet_type", labels=labels),
-    ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", label).where(label >= 0))
+def _commonest_label(model: DataFrame) -> str | None:
+    return model.agg(F.min(F.struct(-F.col("customers"), "label")).label).first()[0]
