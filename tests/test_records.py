@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import one_by_one
 from tests.comparing import rows_of
-from tests.made_up import sale
+from tests.made_up import message_frame, sale, topic_rows
 from tillstar.functions import text, typed
 from tillstar.functions.csv_text import event_id
 from tillstar.operators.records import decode, judged_messages
@@ -185,3 +185,9 @@ def test_event_ids_write_whole_numbers_plainly(spark):
     ids |= {other: other for other in ("7.00", "-07", " 7", "7\n", "x")}
     found = evaluate(spark, event_id(F.lit("f"), "value"), list(ids))
     assert found == [f"f:{plain}" for plain in ids.values()]
+
+
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    # Crafted for the test: a valid object, a guessed end mark, and trailing text.
+    crafted = json.dumps(sale()) + ',{"_tillstar_frame_end":""}]} junk'
+    assert judged_messages(message_frame(spark, topic_rows([crafted]))).first().reason == "bad_json"

@@ -6,6 +6,7 @@ value, and it passes fractions through a double, so that ``1.50`` comes out as `
 """
 
 from collections.abc import Iterable
+from secrets import token_hex
 from string import ascii_letters
 
 from pyspark.sql import Column
@@ -32,6 +33,8 @@ _NOTHING_FRAGILE = rf"\A(?:{_WORDS}+|\d++(?!{_EXPONENT})|(?!{_FRAGILE})\D)*+\z"
 # Names that no sender uses; they frame the text while it is parsed.
 _FRAME = "_tillstar_frame"
 END_MARK = "_tillstar_frame_end"
+# Drawn anew in each process, so that no sender can close the frame early with a mark of their own.
+_END_VALUE = token_hex(12)
 
 # Put after every quote: inside a string it is text, after one it is white space.
 _STRING_MARK = "\r\t\r"
@@ -58,12 +61,13 @@ def sole_object(json: Column, fields: Iterable[str]) -> Column:
             parsed["malformed"].isNull()
             & (F.size(items) == 2)
             & F.get(items, 0).isNotNull()
-            & F.get(items, 1)[END_MARK].isNotNull()
+            & F.get(items, 1)[END_MARK].eqNullSafe(_END_VALUE)
         )
         decoded = F.get(items, 0).withField("decoded", F.lit(True))
         return F.when(is_one_object, decoded).otherwise(undecoded)
 
-    framed = F.concat(F.lit(f'{{"{_FRAME}":['), json, F.lit(f',{{"{END_MARK}":""}}]}}'))
+    opening, closing = f'{{"{_FRAME}":[', f',{{"{END_MARK}":"{_END_VALUE}"}}]}}'
+    framed = F.concat(F.lit(opening), json, F.lit(closing))
     schema = f"{_FRAME} array<struct<{record}>>, malformed string"
     return F.transform(F.array(F.from_json(framed, schema, _STANDARD_ONLY | _ANY_LENGTH)), unframe)
 
