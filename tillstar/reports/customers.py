@@ -81,19 +81,22 @@ def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair each return with the customer's latest purchase of the product up to that day.
 
     A return is a fact with a negative quantity. One without any such purchase has nulls in its
-    place, and deserves a look. Of several purchases on one day the last loaded is taken.
+    place, and deserves a look; so has one that lacks a customer, a product or a date. Of several
+    purchases on one day the last loaded is taken.
     """
     item, quantity = ["customer_id", "product_id"], F.col("sale_quantity")
     lines = (
-        sales_with(Tables(spark, tables_dir), "sale_date", how="inner")
+        sales_with(Tables(spark, tables_dir), "sale_date")
         .where(quantity != 0)
         .select("fact_id", *item, "sale_date", quantity, (quantity < 0).alias("is_return"))
     )
-    returned = materialize(lines.where("is_return").select(item).distinct())
-    line = in_order(lines.join(returned, item), *item, "sale_date", "is_return", "fact_id")
+    returns = materialize(lines.where("is_return"))
+    is_placed = F.isnotnull("customer_id") & F.isnotnull("product_id") & F.isnotnull("sale_date")
+    placed = lines.where(is_placed).join(returns, item, "left_semi")
+    line = in_order(placed, *item, "sale_date", "is_return", "fact_id")
     purchase = F.when(quantity > 0, F.struct("fact_id", "sale_date", quantity))
     matched = last_before(line, item, "purchase", purchase).where("is_return")
-    return matched.select(
+    return matched.unionByName(returns.where(~is_placed), allowMissingColumns=True).select(
         "fact_id",
         *item,
         F.col("sale_date").alias("return_date"),

@@ -1,7 +1,6 @@
 WITH lines AS (
     SELECT fact_id, customer_id, product_id, full_date, sale_quantity
-    FROM fact_sales JOIN dim_date ON date_id = sale_date_id
-    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
+    FROM fact_sales LEFT JOIN dim_date ON date_id = sale_date_id
 )
 SELECT back.fact_id, back.customer_id, back.product_id, back.full_date AS return_date,
     -back.sale_quantity::BIGINT AS returned_units,
