@@ -110,6 +110,13 @@ def test_broken_files_fail_the_job(folder_of, content, complaint):
         folder_of({NAME: content}).records().collect()
 
 
+@pytest.mark.parametrize("read", [CsvFiles.records, CsvFiles.record_counts])
+def test_surplus_cells_fail_even_if_no_cell_is_selected(folder_of, read):
+    files = folder_of({NAME: 'id,store_name\n1,"a,"",b"\n2,"c"d,\n'})
+    with pytest.raises(PySparkException, match="record 2 has surplus cells"):
+        read(files).count()
+
+
 def test_a_folder_without_matching_file_is_an_error(folder_of):
     with pytest.raises(FileNotFoundError):
         folder_of({"MOCK_DATA.csv": "id\n1\n"})

@@ -34,7 +34,9 @@ MISSING_TOKENS = (
 _IN_QUOTES = r'(?>[^"]+|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _PLAIN_QUOTE = r'(?<=[^,\n])"'
-_RECORD = rf'(?!\r(?:\n|\z))(?>[^"\n]+|{_OPENING_QUOTE}{_IN_QUOTES}"?|{_PLAIN_QUOTE})++'
+_RECORD_PART = rf'(?>[^"\n]+|{_OPENING_QUOTE}{_IN_QUOTES}"?|{_PLAIN_QUOTE})'
+_RECORD = rf"(?!\r(?:\n|\z)){_RECORD_PART}++"
+_REST_OF_RECORD = rf'\A{_IN_QUOTES}(?:"{_RECORD_PART}*+)?'
 _ALL_CLOSED = rf'(?>[^"]+|{_OPENING_QUOTE}{_IN_QUOTES}"|{_PLAIN_QUOTE})*+\z'
 _CELL = rf'\G((?:"{_IN_QUOTES}")?+[^,]*),'
 _QUOTED_PART = rf'\A"({_IN_QUOTES})"'
@@ -44,12 +46,27 @@ _WHOLE_NUMBER = r"\A0*([0-9]+)(?:\.0)?\z"
 def split_records(content: Column) -> Column:
     """The records of a whole file, header first, without byte-order mark and empty lines."""
     has_mark = content.startswith("\N{BYTE ORDER MARK}")
-    text = F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content)
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return records_in(F.when(has_mark, F.substr(content, F.lit(2))).otherwise(content))
 
 
-def is_empty_line(line: Column) -> Column:
-    return line.isin("", "\r")
+def records_in(lines: Column) -> Column:
+    """The records of some lines that begin outside quotes."""
+    return F.regexp_extract_all(lines, F.lit(_RECORD), 0)
+
+
+def rest_of_record(lines: Column) -> Column:
+    """The beginning of some lines that start inside quotes, up to the end of that record."""
+    return F.regexp_extract(lines, _REST_OF_RECORD, 0)
+
+
+def has_more_cells(record: Column, width: Column) -> Column:
+    """Whether a record has more than ``width`` cells. Only one with too many commas is parsed."""
+
+    def commas(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+
+    unquoted = F.regexp_replace(record, rf'"(?<![^,]"){_IN_QUOTES}"', "")
+    return (commas(record) >= width) & (F.transform(F.array(unquoted), commas)[0] >= width)
 
 
 def ends_in_quotes(text: Column, starts_in_quotes: bool = False) -> Column:

@@ -1,104 +1,131 @@
 """Finding the records of large CSV files whose lines were read by many tasks.
 
-A task cannot know whether its block of lines begins inside a quoted cell. So each block is traced
-under both assumptions, in columns that end in ``_outside`` and ``_inside``. One row per block then
-settles which of the two holds.
+Each task joins its lines into pieces of a few megabytes. It cannot know whether a piece begins
+inside a quoted cell, so it sums the piece up for both cases, ``outside`` and ``inside``. One small
+row per piece then settles which case holds. The text is written once and not shuffled; only a
+record that crosses a border between pieces is gathered from its fragments.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from functools import cached_property
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
-from tillstar.sources.workspace import materialize
-
-_STARTS_IN_QUOTES = {"outside": False, "inside": True}
-
-
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn lines (``source_file``, ``block``, ``line_no``, ``text``) into whole records.
-
-    Gives ``source_file``, ``row_no`` and ``text``, the header being row 0.
+from tillstar.sources.workspace import WIDE_ROWS, materialize
+
+_PLACE = ["source_file", "block", "line_no"]
+_CASES = {"outside": False, "inside": True}
+
+
+class SplitFiles:
+    """Files given as lines: ``source_file``, ``block``, a rising ``line_no``, and ``text``."""
+
+    def __init__(self, lines: DataFrame):
+        summaries = {case: _summary(F.col("text"), inside) for case, inside in _CASES.items()}
+        self._pieces = materialize(_joined_lines(lines).withColumns(summaries), WIDE_ROWS)
+        self._settled = materialize(_settle(self._pieces))
+
+    def record_counts(self) -> DataFrame:
+        """``source_file`` and its ``rows``, the header included."""
+        return self._settled.groupBy("source_file").agg(F.sum("begun").alias("rows"))
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """``source_file`` and its ``header``."""
+        early = self._runs(self._settled.where(F.col("first_row") <= 1))
+        first = early.where((F.col("first_row") == 0) & (F.size("texts") > 0))
+        return materialize(first.select("source_file", F.get("texts", 0).alias("header")))
+
+    def runs(self) -> DataFrame:
+        """``source_file``, the ``texts`` of consecutive records, and the ``first_row`` from 0."""
+        return self._runs(self._settled)
+
+    def _runs(self, settled: DataFrame) -> DataFrame:
+        pieces = self._pieces.join(settled, _PLACE)
+        text, inside, own = F.col("text"), F.col("starts_inside"), _as_settled()
+        after_head = F.when(inside, F.substr(text, F.length("inside.head") + 1)).otherwise(text)
+        whole = F.greatest(own.begun - own.open.cast("int"), F.lit(0))
+        texts = F.slice(csv_text.records_in(after_head), 1, whole).alias("texts")
+
+        def fragment(row: Column, piece: Column) -> Column:
+            return F.struct(row.alias("first_row"), piece.alias("piece"))
+
+        head = F.when(inside, fragment(F.col("first_row") - 1, own.head))
+        tail = F.when(own.begun > whole, fragment(F.col("first_row") + whole, own.tail))
+        in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "piece")))
+        crossing = (
+            pieces.select(*_PLACE, F.inline(F.array_compact(F.array(head, tail))))
+            .groupBy("source_file", "first_row")
+            .agg(F.array(F.array_join(in_order["piece"], "\n")).alias("texts"))
+        )
+        return pieces.select("source_file", "first_row", texts).union(crossing)
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join the consecutive lines of each Arrow batch. An aggregate would have to shuffle them."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = map(pc.run_end_encode, (batch["source_file"], batch["block"]))
+            ends = (each.run_ends.to_pylist() for each in runs)
+            cuts = sorted({0}.union(*ends))
+            texts = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["text"]), "\n")
+            yield batch.drop_columns("text").take(cuts[:-1]).append_column("text", texts)
+
+    ordered = lines.select(*_PLACE, "text")
+    return ordered.mapInArrow(join, "source_file string, block long, line_no long, text string")
+
+
+def _summary(text: Column, starts_inside: bool) -> Column:
+    """The ``head`` that ends an earlier record, how many records are ``begun`` after it, the last
+    of them as ``tail``, and whether a quote is ``open`` at the end.
     """
-    traced = materialize(_trace_blocks(lines))
-    located = traced.join(materialize(_settle_blocks(traced)), ["source_file", "block"])
-    located = located.withColumn("row_no", F.col("begun_before") + _as_settled("begun") - 1)
-    is_partial = _as_settled("partial")
-
-    one_liners = located.where(~is_partial & ~csv_text.is_empty_line(F.col("text")))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "text")))
-    rejoined = (
-        located.where(is_partial)
-        .groupBy("source_file", "row_no")
-        .agg(F.array_join(pieces["text"], "\n").alias("text"))
-    )
-    return one_liners.select(*rejoined.columns).union(rejoined)
+    head = csv_text.rest_of_record(text) if starts_inside else F.lit("")
 
+    def sum_up(records: Column) -> Column:
+        tail = F.try_element_at(records, F.lit(-1))
+        is_open = F.nvl2(
+            tail, csv_text.ends_in_quotes(tail), csv_text.ends_in_quotes(head, starts_inside)
+        )
+        fields = {"head": head, "begun": F.size(records), "tail": tail, "open": is_open}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-def _trace_blocks(lines: DataFrame) -> DataFrame:
-    """Per line and assumption: is a quote ``open`` after it, is it only a ``partial`` record, and
-    how many records has the block ``begun`` so far?
-    """
-    text = F.col("text")
-    in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
-    alone = {
-        f"open_{start}": csv_text.ends_in_quotes(text, in_quotes)
-        for start, in_quotes in _STARTS_IN_QUOTES.items()
-    }
-    continues, counts = {}, {}
-    for start, in_quotes in _STARTS_IN_QUOTES.items():
-        continues[f"continues_{start}"] = F.lag(f"open_{start}", 1, in_quotes).over(in_block)
-        begins = ~F.col(f"continues_{start}") & ~csv_text.is_empty_line(text)
-        counts[f"begun_{start}"] = F.count_if(begins).over(_so_far(in_block))
-        counts[f"partial_{start}"] = F.col(f"open_{start}") | F.col(f"continues_{start}")
-    chained = _chain(lines.withColumns(alone), in_block)
-    return chained.withColumns(continues).withColumns(counts).drop(*continues)
-
-
-def _settle_blocks(traced: DataFrame) -> DataFrame:
-    """Per block: whether it ``starts_inside`` quotes, and the records ``begun_before`` it."""
-    at_end = [f"{name}_{start}" for name in ("open", "begun") for start in _STARTS_IN_QUOTES]
-    blocks = traced.groupBy("source_file", "block").agg(
-        *(F.max_by(column, "line_no").alias(column) for column in at_end)
-    )
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    open_at_end_of_file = F.col("open_outside") & F.lead("block").over(in_file).isNull()
-    starts_inside = F.when(
-        open_at_end_of_file, csv_text.unclosed_quote_error("source_file")
-    ).otherwise(F.lag("open_outside", 1, False).over(in_file))
-    begun_before = F.sum(_as_settled("begun")).over(_so_far(in_file)) - _as_settled("begun")
-    return (
-        _chain(blocks, in_file)
-        .withColumn("starts_inside", starts_inside)
-        .select("source_file", "block", "starts_inside", begun_before.alias("begun_before"))
-    )
+    after_head = F.substr(text, F.length(head) + 1) if starts_inside else text
+    return F.transform(F.array(csv_text.records_in(after_head)), sum_up)[0]
 
 
-def _chain(pieces: DataFrame, order: WindowSpec) -> DataFrame:
-    """Make the ``open`` columns, which describe each piece of text alone, cover all pieces so far.
+def _settle(pieces: DataFrame) -> DataFrame:
+    """Per piece: whether it ``starts_inside`` quotes, its ``first_row``, and the rows ``begun``.
 
     A piece keeps the state of the quotes, flips it, or forces it whatever it was. So the state is
-    the last forced one, or the assumed start, plus the flips since.
+    the last forced one, plus the flips since.
     """
-    from_outside, from_inside = F.col("open_outside"), F.col("open_inside")
-    flipped = F.count_if(from_outside & ~from_inside).over(_so_far(order)) % 2 == 1
+    in_file = Window.partitionBy("source_file").orderBy("block", "line_no")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    from_outside, from_inside = F.col("outside.open"), F.col("inside.open")
+    flipped = F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1
     forces = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
-    states = {
-        f"open_{start}": F.ifnull("forced", F.lit(in_quotes)) != F.col("flipped")
-        for start, in_quotes in _STARTS_IN_QUOTES.items()
-    }
+    forced = F.ifnull(F.last(forces, ignorenulls=True).over(so_far), F.lit(False))
+    never_closed = F.col("ends_inside") & F.lead("block").over(in_file).isNull()
+    starts_inside = F.when(never_closed, csv_text.unclosed_quote_error("source_file")).otherwise(
+        F.lag("ends_inside", 1, False).over(in_file)
+    )
+    without_text = (F.col(case).dropFields("head", "tail").alias(case) for case in _CASES)
     return (
-        pieces.withColumn("flipped", flipped)
-        .withColumn("forced", F.last(forces, ignorenulls=True).over(_so_far(order)))
-        .withColumns(states)
-        .drop("flipped", "forced")
+        pieces.select(*_PLACE, *without_text)
+        .withColumn("flipped", flipped)
+        .withColumn("ends_inside", forced != F.col("flipped"))
+        .withColumn("starts_inside", starts_inside)
+        .withColumn("begun", _as_settled().begun)
+        .withColumn("first_row", F.sum("begun").over(so_far) - F.col("begun"))
+        .select(*_PLACE, "starts_inside", "first_row", "begun")
     )
 
 
-def _as_settled(name: str) -> Column:
-    """The traced column of that name under the assumption that holds for the block."""
-    inside, outside = F.col(f"{name}_inside"), F.col(f"{name}_outside")
-    return F.when(F.col("starts_inside"), inside).otherwise(outside)
-
-
-def _so_far(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _as_settled() -> Column:
+    """The summary for the case that holds."""
+    return F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))

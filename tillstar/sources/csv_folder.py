@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import csv_text
-from tillstar.operators.csv_lines import assemble_records
+from tillstar.operators.csv_lines import SplitFiles
 from tillstar.operators.ordered import in_order, sum_before
 from tillstar.schema import LINEAGE_FIELDS, RECORD_SCHEMA
 from tillstar.sources.files import Location
+from tillstar.sources.workspace import materialize
 
 FILE_PATTERN = "MOCK_DATA (*.csv"
 # The least and the most text that one task should parse. A file that fits a task is read whole,
@@ -33,13 +34,13 @@ class CsvFiles:
     """Sales files, ready to be parsed. Surplus cells and unclosed quotes fail the job that does.
 
     ``small_files`` holds a ``source_file`` and its ``content`` per row. ``large_files``, if there
-    are any, holds their lines as ``assemble_records`` takes them.
+    are any, holds their lines as ``SplitFiles`` takes them.
     """
 
     def __init__(self, small_files: DataFrame, large_files: DataFrame | None):
         self.spark = small_files.sparkSession
         self._whole_files = _with_record_texts(small_files)
-        self._split_files = None if large_files is None else assemble_records(large_files)
+        self._split_files = None if large_files is None else SplitFiles(large_files)
 
     def records(self) -> DataFrame:
         """One row per record: ``source_file``, ``row_no`` from 1, and the ``RECORD_SCHEMA``.
@@ -71,16 +72,16 @@ class CsvFiles:
 
     def record_counts(self) -> DataFrame:
         """``source_file`` and its number of ``records``, for every file that is not empty."""
-        last_row = F.greatest(F.size("texts") - 1, F.lit(0)).cast("bigint")
-        last_rows = self._whole_files.select("source_file", last_row.alias("row_no"))
-        if self._split_files is not None:
-            last_rows = last_rows.union(self._split_files.select("source_file", "row_no"))
-        return last_rows.groupBy("source_file").agg(F.max("row_no").alias("records"))
+        rows = self._checked_runs().select("source_file", F.explode_outer("texts").alias("text"))
+        return _without_header(rows.groupBy("source_file").agg(F.count("text").alias("rows")))
 
     @cached_property
     def index(self) -> DataFrame:
-        """The ``record_counts`` as a written table, with the records in all ``earlier`` files."""
-        by_name = in_order(self.record_counts(), "source_file")
+        """The ``record_counts``, unchecked and written, with the records in ``earlier`` files."""
+        rows = self._whole_files.select("source_file", F.size("texts").cast("bigint").alias("rows"))
+        if self._split_files is not None:
+            rows = rows.union(self._split_files.record_counts())
+        by_name = in_order(materialize(_without_header(rows)), "source_file")
         placed = sum_before(by_name, [], "earlier", F.col("records"))
         return placed.select("source_file", "records", "earlier")
 
@@ -92,27 +93,33 @@ class CsvFiles:
 
     def _cells(self, **layout: Column) -> DataFrame:
         """Each record's ``cells``, beside ``layout`` columns computed once from its ``header``."""
-        layout = {"width": F.size("header"), **layout}
+        texts = self._checked_runs().withColumns(layout)
+        row_no = (F.col("first_row") + F.col("pos")).alias("row_no")
+        cells = F.transform(csv_text.split_cells(F.col("col")), csv_text.null_if_missing)
+        return (
+            texts.select("source_file", "first_row", *layout, F.posexplode_outer("texts"))
+            .where(row_no > 0)
+            .select("source_file", row_no, *layout, cells.alias("cells"))
+        )
 
-        def with_layout(files: DataFrame, header: Column) -> DataFrame:
-            return files.withColumn("header", csv_text.split_cells(header)).withColumns(layout)
+    def _checked_runs(self) -> DataFrame:
+        """The ``texts`` of consecutive records from ``first_row``, beside their ``header`` cells.
 
-        texts = with_layout(self._whole_files, F.get("texts", 0)).select(
-            "source_file", *layout, F.posexplode_outer("texts").alias("row_no", "text")
-        )
+        The check for surplus cells is part of ``texts``, so no choice of columns can skip it.
+        """
+        at_start = {"first_row": F.lit(0).cast("bigint"), "header": F.get("texts", 0)}
+        runs = self._whole_files.withColumns(at_start)
         if self._split_files is not None:
-            headers = with_layout(self._split_files.where(F.col("row_no") == 0), F.col("text"))
-            layouts = headers.select("source_file", *layout)
-            texts = texts.unionByName(self._split_files.join(layouts, "source_file"))
-        surplus = F.format_string("%s: record %d has surplus cells", "source_file", "row_no")
-        cells = F.when(F.size("written") > F.col("width"), F.raise_error(surplus)).otherwise(
-            F.transform("written", csv_text.null_if_missing)
-        )
-        return (
-            texts.where(F.col("row_no") > 0)
-            .withColumn("written", csv_text.split_cells(F.col("text")))
-            .select("source_file", F.col("row_no").cast("bigint"), *layout, cells.alias("cells"))
-        )
+            split = self._split_files
+            runs = runs.unionByName(split.runs().join(split.headers, "source_file"))
+
+        def checked(text: Column, place: Column) -> Column:
+            where = "source_file", F.col("first_row") + place
+            surplus = F.raise_error(F.format_string("%s: record %d has surplus cells", *where))
+            return F.when(csv_text.has_more_cells(text, F.size("header")), surplus).otherwise(text)
+
+        with_header = runs.withColumn("header", csv_text.split_cells(F.col("header")))
+        return with_header.withColumn("texts", F.transform("texts", checked))
 
 
 def read_csv_folder(
@@ -167,6 +174,10 @@ def read_arrived(batch: DataFrame, folder: str) -> CsvFiles:
     return CsvFiles(files.where(~is_large), lines)
 
 
+def _without_header(counts: DataFrame) -> DataFrame:
+    return counts.select("source_file", F.greatest(F.col("rows") - 1, F.lit(0)).alias("records"))
+
+
 def _contents(files: DataFrame) -> DataFrame:
     return files.select(_source_file(), F.col("content").cast("string"))
 

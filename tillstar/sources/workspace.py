@@ -16,6 +16,9 @@ from tillstar.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for rows of megabytes, of which a reader would otherwise buffer hundreds.
+WIDE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -69,7 +72,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _temporary_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: dict | None = None) -> DataFrame:
     """Compute ``rows`` once into a working table and read it back.
 
     This cuts the lineage, and the planner learns the size of the result. Dictionary encoding is
@@ -77,7 +80,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark, temporary = rows.sparkSession, _temporary_folder.get()
     path = f"{temporary}/{uuid4().hex}" if temporary else work_folder(spark, "table")
-    writer_of(rows).option("parquet.enable.dictionary", False).parquet(path)
+    writer_of(rows).options(**{"parquet.enable.dictionary": False} | (options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
