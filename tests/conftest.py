@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up import message_frame, odd_tables, write_tables
+from tests.made_up import in_offset_order, message_frame, odd_tables, write_tables
 from tillstar.session import build_session
 from tillstar.sources.topics import FolderTopic
 from tillstar.sources.warehouse import Transaction, Warehouse
@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables, one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -86,7 +88,10 @@ def deliver(spark, topic):
     """Add rows of messages to ``topic``, to be streamed in a given number of batches."""
 
     def append(rows: list[dict], batches: int = 1) -> None:
-        topic.append(message_frame(spark, rows), batches)
+        rows = in_offset_order(rows)
+        for batch in range(batches):
+            part = rows[len(rows) * batch // batches : len(rows) * (batch + 1) // batches]
+            topic.append(message_frame(spark, part).coalesce(1))
 
     return append
 

@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows
@@ -10,7 +11,7 @@ from tests.made_up import message_frame, sale, topic_rows
 from tests.one_by_one import OneByOneStar, assert_same_star
 from tillstar.plans.loading import load_messages
 from tillstar.plans.star import QUARANTINE, set_up_star
-from tillstar.sources.database import STATE_TABLE, embedded_database
+from tillstar.sources.database import STATE_TABLE, DatabaseTransaction, embedded_database
 from tillstar.sources.dialects import dialect_of
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import ConcurrentCommit
@@ -38,7 +39,7 @@ def test_a_streamed_load_equals_a_one_by_one_load(
 ):
     set_up_star(database, Tables(spark, odd_dir))
     deliver(odd["topic_messages"], batches=2)
-    load_stream(topic.stream(), database, progress)
+    load_stream(topic, database, progress)
     expected = OneByOneStar(odd).load(odd["topic_messages"])
     assert_same_star(database, expected, odd)
     set_aside = database.read(QUARANTINE).select("msg_offset", "reason")
@@ -91,3 +92,30 @@ def test_the_standard_statements_upsert_and_look_up(spark):
     found = connection.sql(dialect.lookup("kinds", "stage", key, columns[1:])).fetchall()
     assert_same_rows(found, [(2, None, None), (3, "new", None)])
     assert_same_rows(connection.table("kinds").fetchall(), [(1, "kept", None), *found])
+
+
+def test_a_key_that_derby_would_cut_short_is_refused(spark, database):
+    with pytest.raises(PySparkException, match="customer_email is longer than the 32672"):
+        padded = topic_rows([sale(customer_email="a" + " " * 32_672)])
+        load_messages(message_frame(spark, padded), database)
+
+
+def test_only_a_fresh_star_is_constrained(spark, odd_dir, database, monkeypatch):
+    declared = []
+    monkeypatch.setattr(DatabaseTransaction, "declare", lambda _, some: declared.extend(some))
+    monkeypatch.setattr(DatabaseTransaction, "commit", lambda _: None)
+    set_up_star(database, Tables(spark, odd_dir))
+    assert not declared
+    set_up_star(database)
+    script = "\n".join(dialect_of("jdbc:postgresql:sales").declaring(declared))
+    for clause in ("PRIMARY KEY", "FOREIGN KEY", "DEFAULT CURRENT_TIMESTAMP", "AS IDENTITY"):
+        assert script.count(clause) == 7
+    assert 'fact_sales ADD FOREIGN KEY ("sale_date_id") REFERENCES dim_date ("date_id")' in script
+
+
+def test_ids_are_taken_from_a_sequence_that_others_have_moved(spark, database, monkeypatch):
+    lock, query = dialect_of("jdbc:postgresql:sales").reservation("dim_date", "date_id", 40, 2)
+    assert lock.startswith("LOCK TABLE dim_date") and query.endswith(", 41) + 2, false) - 3")
+    monkeypatch.setattr(database.dialect, "reservation", lambda *_: ["VALUES 700"])
+    load_messages(message_frame(spark, topic_rows([sale(1), sale(2)])), database)
+    assert_same_rows(database.read("fact_sales").select("fact_id"), [(701,), (702,)])

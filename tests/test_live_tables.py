@@ -39,11 +39,11 @@ def test_a_stop_and_a_crash_count_nothing_twice(
     follow, result = FOLLOWERS[name]
     messages = in_offset_order(odd["topic_messages"])
     deliver(messages[:150])
-    follow(topic.stream(), warehouse, progress)
+    follow(topic, warehouse, progress)
     deliver(messages[150:], batches=2)
     with crash_after_next_commit():
-        follow(topic.stream(), warehouse, progress)
-    follow(topic.stream(), warehouse, progress)
+        follow(topic, warehouse, progress)
+    follow(topic, warehouse, progress)
     assert_same_rows(result(warehouse.snapshot()), duck(odd_dir).sql(plain_sql(name)).fetchall())
 
 
@@ -72,7 +72,7 @@ def test_a_monitor_reads_a_stored_topic_in_a_warehouse(spark, warehouse):
 
 def test_a_batch_writes_only_the_profiles_it_changes(spark, topic, deliver, warehouse, progress):
     deliver(topic_rows([sale(1, customer_email="a"), sale(2, customer_email="b")]), batches=2)
-    live_tables.follow_customers(topic.stream(), warehouse, progress)
+    live_tables.follow_customers(topic, warehouse, progress)
     newest = spark.read.parquet(warehouse.snapshot().folders(live_tables.PROFILES)[-1])
     assert [row.customer_email for row in newest.collect()] == ["b"]
 
@@ -81,7 +81,7 @@ def test_a_late_message_joins_two_runs(topic, deliver, warehouse, progress):
     def runs_after(first_offset: int, *minutes: int) -> list[int]:
         rows = topic_rows([sale()] * len(minutes), first_offset)
         deliver([r | {"published_at": START + timedelta(minutes=m)} for r, m in zip(rows, minutes)])
-        monitors.monitor_sending(topic.stream(), warehouse, progress)
+        monitors.monitor_sending(topic, warehouse, progress)
         runs = monitors.sending_runs(warehouse.snapshot().read(monitors.SENDING_SLOTS))
         return [run.messages for run in runs.collect()]
 
@@ -94,9 +94,9 @@ def test_a_redone_batch_writes_no_alert_twice(
 ):
     star, folder = Tables(spark, odd_dir), str(tmp_path / "alerts")
     deliver(odd["topic_messages"], batches=2)
-    monitors.monitor_prices(topic.stream(), star, folder, progress)
+    monitors.monitor_prices(topic, star, folder, progress)
     # As if the job had died between writing its last batch and noting that.
     for note in Path(progress.checkpoint, "commits").glob("*1*"):
         note.unlink()
-    alerts = monitors.monitor_prices(topic.stream(), star, folder, progress)
+    alerts = monitors.monitor_prices(topic, star, folder, progress)
     assert_same_rows(alerts, duck(odd_dir).sql(plain_sql("stream_price_alerts")).fetchall())

@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.made_up import message_frame
+from tests.made_up import message_frame, sale, topic_rows, write_tables
 from tests.one_by_one import OneByOneStar
 from tillstar.operators.star_joins import loaded_sales, sales_with
 from tillstar.plans import compaction, daily_summary, exports, identity, repairs
 from tillstar.plans.loading import load_messages
 from tillstar.plans.star import set_up_star
 from tillstar.quality.constraints import dangling_references, fk_violations
+from tillstar.quality.member_audits import customer_email_variants
 from tillstar.schema import DIM_PRODUCT, FACT_SALES, MESSAGE_FIELDS, STAR
 from tillstar.sources.tables import Tables
 from tillstar.sources.warehouse import ConcurrentCommit, Warehouse
@@ -57,6 +58,24 @@ def test_a_compaction_that_changes_a_row_is_not_committed(spark, odd_dir, wareho
     assert warehouse.snapshot().version == 1
 
 
+def test_a_customer_merge_survives_the_next_load(spark, warehouse):
+    def load(offset: int, *emails: str) -> None:
+        numbered = enumerate(emails, offset)
+        sales = [sale(n, customer_email=email, customer_age=n) for n, email in numbered]
+        load_messages(message_frame(spark, topic_rows(sales, offset)), warehouse)
+
+    folder = warehouse.root.path
+    load(1, "ada@x", " ADA@x")
+    for _ in range(2):
+        identity.merge_customer_variants(spark, folder, folder)
+    assert customer_email_variants(spark, folder).isEmpty()
+    load(3, " ADA@x")
+    star = warehouse.snapshot()
+    customers = star.read("dim_customer").select("customer_id", "customer_email", "age")
+    assert_same_rows(customers, [(1, "ada@x", 3)])
+    assert_same_rows(star.read("fact_sales").select("customer_id"), [(1,)] * 3)
+
+
 @pytest.mark.parametrize("job", [daily_summary.refresh_daily_summary, exports.export_flat_sales])
 def test_a_second_run_doubles_nothing(spark, odd_dir, warehouse, job):
     first = rows_of(job(spark, odd_dir, warehouse.root.path))
@@ -112,6 +131,21 @@ def test_exported_messages_rebuild_the_same_sales(spark, odd, warehouse, tmp_pat
     assert_same_rows(rebuilt.select(*MESSAGE_FIELDS), original.select(*MESSAGE_FIELDS))
 
 
+def test_each_fact_is_exported_as_loadable_or_reported(spark, odd, warehouse, tmp_path):
+    sound = next(fact for fact in reversed(odd["fact_sales"]) if None not in fact.values())
+    facts = [*odd["fact_sales"], sound | {"fact_id": 10**9}]
+    tables_dir = write_tables(tmp_path / "in", **odd | {"fact_sales": facts})
+    output = tmp_path / "out"
+    exported = exports.export_star_messages(spark, tables_dir, str(output)).collect()
+    assert {row.msg_offset for row in exported} == {fact["fact_id"] for fact in facts}
+    assert {row.reason for row in exported} == {None, "missing_key", "repeated_event"}
+    assert all(row.published_at for row in exported)
+    load_messages(Tables(spark, str(output)).messages(), warehouse)
+    star = warehouse.snapshot()
+    assert star.read("fact_sales").count() == sum(row.reason is None for row in exported)
+    assert star.read("rejected_messages").isEmpty()
+
+
 def test_the_change_feed_lists_what_a_one_by_one_load_changes(spark, odd, odd_dir):
     loaded = OneByOneStar(odd).load(odd["topic_messages"]).tables
     updates, inserts = [], []
@@ -122,6 +156,8 @@ def test_the_change_feed_lists_what_a_one_by_one_load_changes(spark, odd, odd_di
             changed = ",".join(column for column in table.columns if old[column] != new[column])
             if changed:
                 updates.append((table.name, old[table.id], str(old[table.key]), "updated", changed))
-    feed = exports.star_change_feed(spark, odd_dir).collect()
+    changes = exports.star_change_feed(spark, odd_dir)
+    assert not any(file.endswith("fact_sales.parquet") for file in changes.inputFiles())
+    feed = changes.collect()
     assert_same_rows([row for row in feed if row.change != "inserted"], updates)
     assert_same_rows([row[:1] for row in feed if row.change == "inserted"], inserts)

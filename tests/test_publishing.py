@@ -10,17 +10,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, duck, rows_of
 from tillstar.functions.csv_text import MISSING_TOKENS
+from tillstar.plain_sql import plain_sql
 from tillstar.plans import publishing
 from tillstar.sources.csv_folder import arriving_files, read_arrived, read_csv_folder
+from tillstar.sources.file_archive import restored_folder
 from tillstar.sources.topics import (
     FolderTopic,
     from_kafka_records,
     open_topic,
     to_kafka_records,
 )
-from tillstar.streaming.csv_feed import watch_folder
+from tillstar.streaming.csv_feed import round_trip, watch_folder
 from tillstar.streaming.drills import PlannedCrash
 from tillstar.streaming.runner import for_each_batch
 
@@ -65,6 +67,12 @@ def test_every_record_is_published_in_order(spark, odd, odd_dir, warehouse, as_i
         assert row[:-1] == (*lineage, *counts, message["customer_email"], None)
     report = dict(warehouse.snapshot().read(publishing.SENT_COUNTS).collect())
     assert report.pop(publishing.TOTAL) == sum(report.values()) == len(messages)
+    assert report["MOCK_DATA (0).csv"] == 0
+
+
+def test_a_round_trip_finds_every_message(spark, odd_dir, topic):
+    compared = round_trip(restored_folder(spark, odd_dir), topic)
+    assert_same_rows(compared, duck(odd_dir).sql(plain_sql("round_trip")).fetchall())
 
 
 def test_a_second_run_continues_the_offsets(spark, inbox, topic):
@@ -142,7 +150,7 @@ def test_messages_survive_the_shape_of_kafka_records(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     sent = spark.createDataFrame([(3, "c"), (1, "é"), (2, None)], "seq long, payload string")
     seq = F.col("headers")[0]["value"].cast("string")
-    stored = to_kafka_records(sent, count=3).withColumn("seq", seq)
+    stored = to_kafka_records(sent, partitions=1).withColumn("seq", seq)
     assert [record.seq for record in stored.collect()] == ["1", "2", "3"]
     placed = stored.withColumns(
         {

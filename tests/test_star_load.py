@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import in_offset_order, message_frame, sale, topic_rows
 from tests.one_by_one import OneByOneStar, assert_same_star
 from tillstar.jobs import JOBS
+from tillstar.operators.merge import NUMBERING_SETTING
 from tillstar.plans import loading, upserts
 from tillstar.plans.messages import validate_messages
 from tillstar.plans.star import QUARANTINE, set_up_star
@@ -70,7 +71,7 @@ def test_incremental_load_shows_each_fact_with_its_members_final_values(spark, d
 @pytest.mark.parametrize("batches", [1, 9])
 def test_batch_boundaries_do_not_matter(odd, topic, deliver, warehouse, progress, batches):
     deliver(odd["topic_messages"], batches)
-    load_stream(topic.stream(), warehouse, progress)
+    load_stream(topic, warehouse, progress)
     star = warehouse.snapshot()
     expected = OneByOneStar().load(odd["topic_messages"])
     assert star.version == 1 + batches
@@ -82,16 +83,16 @@ def test_batch_boundaries_do_not_matter(odd, topic, deliver, warehouse, progress
 def test_a_crash_in_mid_write_is_invisible_and_made_good(odd, topic, deliver, warehouse, progress):
     messages = in_offset_order(odd["topic_messages"])
     deliver(messages[:200])
-    load_stream(topic.stream(), warehouse, progress)
+    load_stream(topic, warehouse, progress)
     stopped = warehouse.snapshot()
 
     deliver(messages[200:], batches=2)
-    drills.crash_in_next_batch(topic.stream(), warehouse, progress)
+    drills.crash_in_next_batch(topic, warehouse, progress)
     assert len(warehouse.begin().folders("dim_store")) == 1
     assert len(list(Path(warehouse.root.path, "dim_store").iterdir())) == 2
     assert contents(warehouse.snapshot()) == contents(stopped)
 
-    load_stream(topic.stream(), warehouse, progress)
+    load_stream(topic, warehouse, progress)
     resumed = warehouse.snapshot()
     assert resumed.version == stopped.version + 2
     assert_same_star(resumed, OneByOneStar().load(messages))
@@ -107,8 +108,8 @@ def test_a_batch_committed_just_before_a_crash_is_not_applied_again(
     set_up_star(warehouse)
     deliver(topic_rows([sale(1), sale(2)]))
     with crash_after_next_commit():
-        load_stream(topic.stream(), warehouse, progress)
-    load_stream(topic.stream(), warehouse, progress)
+        load_stream(topic, warehouse, progress)
+    load_stream(topic, warehouse, progress)
     assert warehouse.snapshot().version == 2
     assert warehouse.snapshot().read("fact_sales").count() == 2
 
@@ -132,20 +133,23 @@ def test_the_strict_load_halts_at_the_same_message_until_a_lenient_load_takes_ov
     deliver(messages[2:])
     for _ in range(2):
         with pytest.raises(UnloadableMessage, match="offset 4 .* bad_date"):
-            load_stream_strictly(topic.stream(), warehouse, progress)
+            load_stream_strictly(topic, warehouse, progress)
         assert warehouse.snapshot().version == 3
     assert_same_star(warehouse.snapshot(), OneByOneStar().load(messages[:3]))
 
-    load_stream(topic.stream(), warehouse, progress)
+    load_stream(topic, warehouse, progress)
     later = topic_rows([sale(7)], first_offset=7)
     deliver(later)
-    load_stream_strictly(topic.stream(), warehouse, progress)
+    load_stream_strictly(topic, warehouse, progress)
     assert_same_star(warehouse.snapshot(), OneByOneStar().load(messages + later))
 
 
-def test_offsets_may_span_the_whole_number_range(spark, warehouse):
+def test_offsets_may_span_the_whole_number_range_if_numbered_by_rank(spark, warehouse, configure):
     messages = topic_rows([sale(1)], first_offset=-(2**63))
     messages += topic_rows([sale(2, sale_date="1/1/0001")], first_offset=2**63 - 1)
+    with pytest.raises(OverflowError, match=NUMBERING_SETTING):
+        loading.load_messages(message_frame(spark, messages), warehouse)
+    configure({NUMBERING_SETTING: "rank"})
     loading.load_messages(message_frame(spark, messages), warehouse)
     assert_same_star(warehouse.snapshot(), OneByOneStar().load(messages))
 
@@ -203,6 +207,6 @@ def test_upsert_of_products_settles_suppliers_first(spark, odd, odd_dir, warehou
 
 def test_reports_read_a_loaded_warehouse(spark, topic, deliver, warehouse, progress):
     deliver(topic_rows([sale(1), sale(2, store_name=" Paw Stop")]), batches=2)
-    load_stream(topic.stream(), warehouse, progress)
+    load_stream(topic, warehouse, progress)
     [store] = JOBS["store_sales_report"](spark, warehouse.root.path).collect()
     assert (store.store_name, store.facts, store.revenue) == (" Paw Stop", 2, 10)

@@ -21,6 +21,7 @@ from tillstar.sources.targets import open_star, open_target
 from tillstar.sources.topics import open_topic
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming import csv_feed, live_tables, monitors, star_load
+from tillstar.streaming.ordering import OutOfOrder
 from tillstar.streaming.runner import Progress
 
 LIVE_TABLES = {
@@ -41,6 +42,7 @@ OPTIONS = {
     "--tables": {"required": True, "help": "a warehouse folder, or a folder of NAME.parquet"},
     "--checkpoint": {"required": True, "help": "the shared folder for this stream's progress"},
     "--continuous": {"action": "store_true", "help": "go on, with a batch every 10 seconds"},
+    "--drain": {"action": "store_true", "help": "at the end, stop waiting for lagging partitions"},
     "--strict": {"action": "store_true", "help": "halt at the first unloadable message"},
     "--take-over": {"help": "a folder with an existing star whose rows are copied in"},
     "--pace": {"type": float, "help": "the most messages to send per second"},
@@ -71,10 +73,16 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     csv_feed.watch_folder(spark, args.data, topic, _progress(args), args.files_per_batch)
 
 
+def probe(spark: SparkSession, args: Namespace) -> None:
+    """Send a CSV folder to an empty topic and read it back, to see that a broker loses nothing."""
+    files, topic = read_csv_folder(spark, args.data), open_topic(spark, args.topic)
+    csv_feed.round_trip(files, topic).orderBy("source_file").show(args.show, truncate=False)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the star."""
     job = star_load.load_stream_strictly if args.strict else star_load.load_stream
-    job(open_topic(spark, args.topic).stream(), open_target(spark, args.star), _progress(args))
+    job(open_topic(spark, args.topic), open_target(spark, args.star), _progress(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -93,14 +101,13 @@ def check(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the topic."""
     target = Warehouse(spark, args.warehouse)
-    LIVE_TABLES[args.table](open_topic(spark, args.topic).stream(), target, _progress(args))
+    LIVE_TABLES[args.table](open_topic(spark, args.topic), target, _progress(args))
 
 
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Append the sales of the topic whose totals are far off the stored list prices."""
-    messages = open_topic(spark, args.topic).stream()
-    star = open_star(spark, args.star)
-    monitors.monitor_prices(messages, star, args.alerts, _progress(args))
+    topic, star = open_topic(spark, args.topic), open_star(spark, args.star)
+    monitors.monitor_prices(topic, star, args.alerts, _progress(args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -129,10 +136,11 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     init: "--star --take-over",
     publish: "--data --topic --pace --show",
     watch: "--data --topic --checkpoint --continuous --files-per-batch",
-    load: "--topic --star --checkpoint --continuous --strict",
+    probe: "--data --topic --show",
+    load: "--topic --star --checkpoint --continuous --drain --strict",
     backfill: "--data --star --show",
     check: "--star --show",
-    follow: "table --topic --warehouse --checkpoint --continuous",
+    follow: "table --topic --warehouse --checkpoint --continuous --drain",
     alert: "--topic --star --alerts --checkpoint --continuous",
     compact: "--warehouse",
     unused: "--warehouse --versions-kept",
@@ -164,14 +172,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("py4j").setLevel(logging.CRITICAL)
     try:
         args.command(build_session(f"tillstar {args.command.__name__}"), args)
-    except (FileNotFoundError, star_load.UnloadableMessage) as failure:
+    except (FileNotFoundError, OutOfOrder, star_load.UnloadableMessage) as failure:
         print(f"tillstar: {failure}", file=sys.stderr)
         return 1
     return 0
 
 
 def _progress(args: Namespace) -> Progress:
-    return Progress(args.checkpoint, args.continuous)
+    return Progress(args.checkpoint, args.continuous, getattr(args, "drain", False))
 
 
 def _print_jobs() -> None:

@@ -47,3 +47,9 @@ def calendar_parts(date: Column | str) -> dict[str, Column]:
         "quarter_num": F.quarter(date),
         "day_of_week_num": F.weekday(date) + 1,
     }
+
+
+def in_utc(instant: Column) -> Column:
+    """The time on a UTC clock, whatever the session's time zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -14,13 +14,17 @@ from tillstar.models import (
 from tillstar.plans import (
     compaction,
     daily_summary,
+    database_bundle,
     exports,
     history,
     identity,
     loading,
     messages,
     publishing,
+    reloading,
     repairs,
+    restatement,
+    retention,
     upserts,
 )
 from tillstar.quality import (
@@ -40,7 +44,6 @@ JOBS_BY_SUBJECT = {
         publishing.publish_csv_messages,
         publishing.scan_csv_files,
         publishing.sent_counts,
-        csv_feed.broker_round_trip,
         csv_feed.stream_csv_folder,
     ),
     "Loading": (
@@ -78,11 +81,15 @@ JOBS_BY_SUBJECT = {
         identity.supplier_identity_clusters,
         identity.merge_split_stores,
         identity.merge_customer_variants,
+        reloading.reload_rejected_messages,
+        restatement.restate_redelivered_files,
+        retention.erase_lapsed_customers,
     ),
     "Exports": (
         exports.export_flat_sales,
         exports.export_star_messages,
         exports.star_change_feed,
+        database_bundle.export_database_bundle,
     ),
     "Checks and audits": (
         counts.star_counts,

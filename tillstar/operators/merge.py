@@ -17,9 +17,8 @@ from tillstar.operators.ordered import in_order, number_rows
 from tillstar.operators.star_joins import with_member_ids
 from tillstar.schema import DIM_DATE, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, StarTable
 
-# Offsets are used as they are while they span less than this, or leave gaps no wider on average.
-_HARMLESS_SPAN = 1 << 32
-_HARMLESS_GAP = 1 << 17
+# The session setting that says how arrivals are numbered: by "offset", the default, or by "rank".
+NUMBERING_SETTING = "spark.tillstar.numbering"
 
 
 @dataclass(frozen=True)
@@ -48,12 +47,16 @@ def number_arrivals(
 ) -> tuple[DataFrame, int]:
     """Add ``arrival``, which rises with ``msg_offset`` from 1, and say how high it may go.
 
-    It is the distance from the first offset, or the rank if that would waste too many ids.
+    It is the distance from the first offset, which costs nothing but skips an id for each missing
+    offset. Numbering by rank skips none, at the price of sorting each batch.
     """
-    span = last_offset - first_offset + 1
-    if span <= max(_HARMLESS_SPAN, count * _HARMLESS_GAP):
-        return sales.withColumn("arrival", F.col("msg_offset") - first_offset + 1), span
-    return number_rows(in_order(sales, "msg_offset"), "arrival"), count
+    numbering = sales.sparkSession.conf.get(NUMBERING_SETTING, "offset")
+    if numbering == "rank":
+        return number_rows(in_order(sales, "msg_offset"), "arrival"), count
+    if numbering != "offset":
+        raise ValueError(f"{NUMBERING_SETTING} must be offset or rank, not {numbering}")
+    distance = F.col("msg_offset") - first_offset + 1
+    return sales.withColumn("arrival", distance), last_offset - first_offset + 1
 
 
 def members_sent(sales: DataFrame, table: StarTable) -> DataFrame:

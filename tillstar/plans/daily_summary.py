@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import fact_count, total_revenue, total_units
-from tillstar.operators.groups import absent_from
+from tillstar.functions.measures import MONEY
+from tillstar.operators.groups import absent_from, union_all
 from tillstar.operators.records import keyed_sales
-from tillstar.operators.star_joins import Star, sales_with
+from tillstar.operators.star_joins import with_members
 from tillstar.plans.running_totals import add_to_totals, enter_new_events, first_sales
 from tillstar.schema import FACT_SALES
 from tillstar.session import side_by_side
@@ -15,11 +15,16 @@ from tillstar.sources.warehouse import Transaction, output_warehouse
 from tillstar.sources.workspace import materialize, temporary_tables
 
 DAILY_SUMMARY = "daily_store_summary"
+# The events that were counted from a message, and whether a stored fact has since ``replaced`` it.
 SUMMARIZED_SALES = "daily_store_summary_sales"
 
-# The entry of the saved state with the highest fact id that the summary was first built from.
-_BASE = "daily_store_summary_base"
+# The entry of the saved state with the highest fact id and the highest offset that were read.
+_READ_UP_TO = "daily_store_summary_read"
 _KEY = ["sale_date", "store_key"]
+_SCHEMA = (
+    "sale_date date, store_key string, facts bigint, new_facts bigint, units bigint, "
+    f"revenue {MONEY}"
+)
 
 
 def refresh_daily_summary(
@@ -27,45 +32,60 @@ def refresh_daily_summary(
 ) -> DataFrame:
     """Bring ``daily_store_summary`` up to date with the waiting messages, late sales included.
 
-    The first run summarises the stored facts. Every run then rewrites only the days and stores of
-    events that are not counted yet, so the same messages never count twice, whether or not the
-    star has been loaded with them in the meantime.
+    A run reads only the facts and messages added since the last, and rewrites only their days and
+    stores. A message counts among ``new_facts`` until its event is loaded; then the fact takes its
+    place. The summary thus always equals one built from scratch, as long as facts are only added.
     """
     star, transaction = Tables(spark, tables_dir), output_warehouse(spark, output).begin()
-    if _BASE not in transaction.state:
-        [transaction.state[_BASE]] = star.read(FACT_SALES.name).agg(F.max("fact_id")).first()
+    transaction.create(DAILY_SUMMARY, _SCHEMA)
+    read_up_to = transaction.state.setdefault(_READ_UP_TO, {})
+    facts, messages = side_by_side(
+        spark,
+        lambda: _unread(star.read(FACT_SALES.name), FACT_SALES.id, read_up_to),
+        lambda: _unread(star.messages(), "msg_offset", read_up_to),
+    )
     with temporary_tables(spark):
-        events, _ = side_by_side(
-            spark,
-            lambda: materialize(_events_after(star, transaction.state[_BASE])),
-            lambda: _start_summary(transaction, star),
-        )
-        additions = (
-            enter_new_events(transaction, SUMMARIZED_SALES, events)
-            .groupBy(_KEY)
-            .agg(fact_count(), F.count("*").alias("new_facts"), total_units(), total_revenue())
-        )
-    add_to_totals(transaction, DAILY_SUMMARY, additions, _KEY)
+        changes = [_change(with_members(facts, star, *_KEY, how="inner"), sign=1, is_new=False)]
+        if SUMMARIZED_SALES in transaction:
+            changes.append(_change(_replaced_by(facts, transaction), sign=-1, is_new=True))
+        waiting = enter_new_events(transaction, SUMMARIZED_SALES, _not_loaded(messages, star))
+        changes.append(_change(waiting, sign=1, is_new=True))
+        add_to_totals(transaction, DAILY_SUMMARY, union_all(changes), _KEY)
     transaction.commit()
-    return transaction.read(DAILY_SUMMARY)
+    return transaction.read(DAILY_SUMMARY).where(F.col("facts") > 0)
+
+
+def _unread(rows: DataFrame, order: str, read_up_to: dict) -> DataFrame:
+    """The rows beyond the saved value of ``order``, which moves on to the last of them."""
+    last = read_up_to.get(order)
+    unread = rows if last is None else rows.where(F.col(order) > last)
+    [read_up_to[order]] = unread.agg(F.ifnull(F.max(order), F.lit(last))).first()
+    return unread
+
+
+def _not_loaded(messages: DataFrame, star: Tables) -> DataFrame:
+    """The first sale of each event among the messages that the star has no fact for."""
+    columns = "_event_id", "msg_offset", *_KEY, "sale_quantity", "sale_total_price"
+    events = materialize(first_sales(keyed_sales(messages).select(*columns)))
+    stored = star.read(FACT_SALES.name).select(F.col("event_id").alias("_event_id"))
+    loaded = stored.join(events, "_event_id", "left_semi")
+    return absent_from(events, loaded).withColumn("replaced", F.lit(False))
 
 
-def _start_summary(transaction: Transaction, star: Star) -> None:
-    """Summarise the stored facts, unless an earlier run did."""
-    if DAILY_SUMMARY not in transaction:
-        no_new_facts = F.lit(0).cast("bigint").alias("new_facts")
-        summary = (
-            sales_with(star, *_KEY, how="inner")
-            .groupBy(_KEY)
-            .agg(fact_count(), no_new_facts, total_units(), total_revenue())
-        )
-        transaction.replace(DAILY_SUMMARY, summary)
+def _replaced_by(facts: DataFrame, transaction: Transaction) -> DataFrame:
+    """Mark and return the counted messages whose events are among these facts."""
+    events = facts.select(F.col("event_id").alias("_event_id"))
+    counted = transaction.read(SUMMARIZED_SALES, events).where(~F.col("replaced"))
+    replaced = counted.join(events, "_event_id", "left_semi").withColumn("replaced", F.lit(True))
+    return transaction.upsert(SUMMARIZED_SALES, replaced, ["_event_id"])
 
 
-def _events_after(star: Tables, last_fact_id: int | None) -> DataFrame:
-    """The first sale of each waiting event that is not among the facts up to ``last_fact_id``."""
-    sales = keyed_sales(star.messages()).select(
-        "_event_id", "msg_offset", *_KEY, "sale_quantity", "sale_total_price"
+def _change(sales: DataFrame, sign: int, is_new: bool) -> DataFrame:
+    """What each sale adds to the summary, or with a ``sign`` of -1 takes from it."""
+    return sales.select(
+        *_KEY,
+        F.lit(sign).alias("facts"),
+        F.lit(sign * is_new).alias("new_facts"),
+        (F.col("sale_quantity").cast("bigint") * sign).alias("units"),
+        (F.col("sale_total_price") * sign).alias("revenue"),
     )
-    base = star.read(FACT_SALES.name).where(F.col("fact_id") <= F.lit(last_fact_id))
-    return absent_from(first_sales(sales), base.select("event_id").toDF("_event_id"))

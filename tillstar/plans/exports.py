@@ -1,19 +1,25 @@
 """Handing the star on: as one wide table, as messages for another star, and as a change feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import month_label
-from tillstar.functions.typed import date_text
-from tillstar.operators.groups import union_all
+from tillstar.functions.typed import date_text, in_utc
+from tillstar.operators.groups import union_all, with_group_totals
+from tillstar.operators.records import judged_messages
 from tillstar.operators.star_joins import Star, sales_with
-from tillstar.plans.loading import load_messages
-from tillstar.plans.star import set_up_star
-from tillstar.schema import DATE_FIELDS, FACT_SALES, MESSAGE_FIELDS, STAR, StarTable
+from tillstar.plans.star import merge_messages, set_up_star
+from tillstar.schema import DATE_FIELDS, FACT_SALES, MESSAGE_FIELDS, StarTable
 from tillstar.sources.tables import STORED_TOPIC, Tables
 from tillstar.sources.warehouse import output_warehouse, save_table
+from tillstar.sources.workspace import materialize, temporary_tables
+
+log = logging.getLogger(__name__)
 
 FLAT_SALES = "flat_sales"
+UNLOADABLE_FACTS = "unloadable_facts"
 
 _FLAT_FACT_COLUMNS = "fact_id event_id sale_date sale_month sale_quantity sale_total_price".split()
 _FLAT_ATTRIBUTES = """
@@ -41,8 +47,10 @@ def export_star_messages(
 ) -> DataFrame:
     """Turn every fact back into a sale message, to seed another star once the topic has expired.
 
-    The messages are written as ``topic_messages``, so ``stream_star_load`` can run on ``output``.
-    They carry the members' current attributes, and the fact's id and load time as offset and time.
+    The messages carry the members' current attributes, the fact's id as offset, and its load time,
+    or else the present. Those that a load would turn into facts are written as ``topic_messages``,
+    so ``stream_star_load`` can run on ``output``. The others, such as a fact without a customer or
+    one that repeats an event, go to ``unloadable_facts``. Gives both, the latter with a ``reason``.
     """
     dates = {field: date_text(field) for field in DATE_FIELDS}
     payload = F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"})
@@ -50,46 +58,67 @@ def export_star_messages(
         sales_with(Tables(spark, tables_dir), *MESSAGE_FIELDS)
         .withColumnsRenamed(FACT_SALES.sources)
         .withColumns(dates)
-        .select("fact_id", "created_at", payload)
+        .select("fact_id", F.ifnull("created_at", in_utc(F.current_timestamp())), payload)
         .toDF("msg_offset", "published_at", "payload")
     )
-    return save_table(messages, STORED_TOPIC, output)
+    transaction = output_warehouse(spark, output).begin()
+    with temporary_tables(spark):
+        judged = _with_reasons(messages)
+        sound = judged.where(F.isnull("reason")).drop("reason")
+        loadable = transaction.replace(STORED_TOPIC, sound)
+        unloadable = transaction.replace(UNLOADABLE_FACTS, judged.where(F.isnotnull("reason")))
+    transaction.state[UNLOADABLE_FACTS] = dict(unloadable.groupBy("reason").count().collect())
+    log.info("facts that cannot be loaded again: %s", transaction.state[UNLOADABLE_FACTS])
+    transaction.commit()
+    return union_all([loadable, unloadable])
 
 
 def star_change_feed(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load the waiting messages and list each row that this inserts or updates, for consumers.
 
-    Without ``output`` the load is thrown away, which makes this a preview.
+    ``changed_columns`` names what differs in an updated row, joined by commas. The feed is made of
+    the rows that the load wrote, so no stored fact is read for it. Without ``output`` the load is
+    thrown away, which makes this a preview.
     """
     given, target = Tables(spark, tables_dir), output_warehouse(spark, output)
     set_up_star(target, given, copy=False)
-    before = target.snapshot()
-    load_messages(given.messages(), target)
-    return changes_between(before, target.snapshot())
-
-
-def changes_between(before: Star, after: Star) -> DataFrame:
-    """The rows ``inserted``, ``updated`` or ``deleted`` between two states of a star.
-
-    ``changed_columns`` names what differs in an updated row, joined by commas.
-    """
-    return union_all(_table_changes(table, before, after) for table in STAR)
-
-
-def _table_changes(table: StarTable, before: Star, after: Star) -> DataFrame:
-    columns = table.columns[1:]
-    old = before.read(table.name).select(table.id, F.struct(*columns).alias("old"))
-    new = after.read(table.name).select(table.id, F.struct(*columns).alias("new"))
-    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
-    differing = (F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in columns)
-    return (
-        old.join(new, table.id, "full")
-        .where(~F.equal_null("old", "new"))
-        .select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.id).alias("row_id"),
-            F.ifnull("new", "old")[table.key].cast("string").alias("natural_key"),
-            change.otherwise("updated").alias("change"),
-            F.when(change.isNull(), F.concat_ws(",", *differing)).alias("changed_columns"),
-        )
+    transaction = target.begin()
+    before = target.snapshot(transaction.version)
+    with temporary_tables(spark):
+        _, written = merge_messages(transaction, given.messages())
+    transaction.commit()
+    facts = written.pop(FACT_SALES, before.read(FACT_SALES.name).limit(0))
+    inserted = _feed(FACT_SALES, facts, F.lit(None).cast("string"))
+    return union_all([inserted, *(_member_changes(*each, before) for each in written.items())])
+
+
+def _with_reasons(messages: DataFrame) -> DataFrame:
+    """Add the loader's ``reason`` to reject each message, or ``repeated_event``."""
+    judged = materialize(judged_messages(messages).select(*messages.columns, "_event_id", "reason"))
+    accepted = judged.where(F.isnull("reason")).select("_event_id", "msg_offset")
+    repeats = (
+        with_group_totals(accepted, "_event_id", F.min("msg_offset").alias("first"))
+        .where(F.col("msg_offset") > F.col("first"))
+        .select("msg_offset", F.lit("repeated_event").alias("repeat"))
+    )
+    marked = judged.join(materialize(repeats), "msg_offset", "left")
+    return marked.select(*messages.columns, F.ifnull("reason", "repeat").alias("reason"))
+
+
+def _member_changes(table: StarTable, touched: DataFrame, before: Star) -> DataFrame:
+    attributes = F.struct(*table.attributes)
+    stored = before.read(table.name).join(touched, table.id, "left_semi")
+    compared = touched.join(stored.select(table.id, attributes.alias("old")), table.id, "left")
+    differing = (F.when(~F.equal_null(f"old.{name}", name), name) for name in table.attributes)
+    changed_columns = F.when(F.isnotnull("old"), F.concat_ws(",", *differing))
+    return _feed(table, compared.where(~F.equal_null("old", attributes)), changed_columns)
+
+
+def _feed(table: StarTable, rows: DataFrame, changed_columns: Column) -> DataFrame:
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.id).alias("row_id"),
+        F.col(table.key).cast("string").alias("natural_key"),
+        F.nvl2(changed_columns, F.lit("updated"), F.lit("inserted")).alias("change"),
+        changed_columns.alias("changed_columns"),
     )

@@ -8,6 +8,7 @@ from tillstar.functions.text import comparable
 from tillstar.operators.components import cluster_by_shared_values
 from tillstar.operators.groups import with_group_totals
 from tillstar.operators.star_joins import with_figures
+from tillstar.plans.star import MERGED_CUSTOMERS
 from tillstar.schema import DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER, FACT_SALES, StarTable
 from tillstar.sources.tables import Tables
 from tillstar.sources.targets import begin_repair
@@ -49,7 +50,9 @@ def merge_customer_variants(
     """Merge the customers whose e-mails differ only in case or padding into the lowest id.
 
     Commits ``customer_survivors`` together with a ``fact_sales`` in which only ``customer_id`` is
-    changed. Blank e-mails merge with nothing. Gives each survivor's figures.
+    changed. The other variants move from ``dim_customer`` to ``merged_customers``, through which
+    later loads send their sales to the survivor. Blank e-mails merge with nothing. Gives each
+    survivor's figures.
     """
     star, transaction = begin_repair(spark, tables_dir, output)
     email = comparable("customer_email")
@@ -64,7 +67,9 @@ def _merge_clusters(
 ) -> DataFrame:
     """Point the facts of each ``cluster`` to its lowest id, and sum them up with ``figures``."""
     mapping = with_group_totals(clustered, "cluster", F.min(table.id).alias("survivor_id"))
-    survivors = transaction.replace(f"{table.noun}_survivors", mapping.drop("cluster"))
+    survivors = transaction.upsert(f"{table.noun}_survivors", mapping.drop("cluster"), [table.id])
+    if table is DIM_CUSTOMER:
+        _retire_customers(star, transaction, survivors)
     facts = star.read(FACT_SALES.name).join(survivors, table.id, "left")
     repaired = facts.withColumn(table.id, F.ifnull("survivor_id", table.id))
     transaction.replace(FACT_SALES.name, repaired.select(FACT_SALES.columns))
@@ -76,6 +81,21 @@ def _merge_clusters(
     return with_figures(members, sales, "survivor_id").withColumnRenamed("survivor_id", table.id)
 
 
+def _retire_customers(star: Tables, transaction: Transaction, survivors: DataFrame) -> None:
+    survives = F.col("customer_id") == F.col("survivor_id")
+    emails = survivors.where(survives).select("survivor_id", "customer_email")
+    merged = (
+        survivors.where(~survives)
+        .join(emails.toDF("survivor_id", "survivor_email"), "survivor_id")
+        .select("customer_id", "customer_email", "survivor_email")
+    )
+    if MERGED_CUSTOMERS in star:
+        merged = merged.union(star.read(MERGED_CUSTOMERS))
+    retired = transaction.replace(MERGED_CUSTOMERS, merged)
+    remaining = star.read(DIM_CUSTOMER.name).join(retired, "customer_id", "left_anti")
+    transaction.replace(DIM_CUSTOMER.name, remaining)
+
+
 def _cluster_by_contacts(star: Tables, table: StarTable, detail: str) -> DataFrame:
     """The id of each member, one more ``detail`` of it, and its ``cluster``."""
     contacts = [comparable("email"), comparable("phone")]

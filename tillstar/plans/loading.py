@@ -15,7 +15,7 @@ from tillstar.session import side_by_side
 from tillstar.sources.csv_folder import CsvFiles
 from tillstar.sources.file_archive import restored_folder
 from tillstar.sources.tables import Tables
-from tillstar.sources.targets import Target
+from tillstar.sources.targets import Target, TargetTransaction
 from tillstar.sources.warehouse import output_warehouse
 from tillstar.sources.workspace import temporary_tables
 
@@ -85,7 +85,7 @@ def load_messages(messages: DataFrame, target: Target) -> int:
     set_up_star(target)
     transaction = target.begin()
     with temporary_tables(target.spark):
-        batch = merge_messages(transaction, messages)
+        batch, _ = merge_messages(transaction, messages)
         transaction.commit()
     return batch.accepted
 
@@ -98,21 +98,31 @@ def load_csv_files(files: CsvFiles, target: Target) -> int:
     """
     set_up_star(target)
     transaction = target.begin()
-    transaction.create(REJECTED_RECORDS, _REJECTED_SCHEMA, unique=["record"])
-    records = with_keys(judged_records(files.in_arrival_order(files.records())))
     with temporary_tables(files.spark):
-        batch = Batch.of(records.withColumnRenamed("seq", "msg_offset").drop("product_ref"))
-        record = F.concat_ws(":", "source_file", "row_no").alias("record")
-        rejects = batch.rejects.select("row_no", "source_file", "reason", record)
+        batch = batch_of_files(files)
         side_by_side(
             files.spark,
             lambda: merge_sales(transaction, batch),
-            lambda: transaction.upsert(REJECTED_RECORDS, rejects, ["record"]),
+            lambda: set_aside_records(transaction, batch),
         )
         transaction.commit()
     return batch.accepted
 
 
+def batch_of_files(files: CsvFiles) -> Batch:
+    """The files' records, judged and keyed, with their place in the arrival order as offset."""
+    records = with_keys(judged_records(files.in_arrival_order(files.records())))
+    return Batch.of(records.withColumnRenamed("seq", "msg_offset").drop("product_ref"))
+
+
+def set_aside_records(transaction: TargetTransaction, batch: Batch) -> None:
+    """List the rejects of a ``batch_of_files`` in ``rejected_records``, once per file and row."""
+    transaction.create(REJECTED_RECORDS, _REJECTED_SCHEMA, unique=["record"])
+    record = F.concat_ws(":", "source_file", "row_no").alias("record")
+    rejects = batch.rejects.select("row_no", "source_file", "reason", record)
+    transaction.upsert(REJECTED_RECORDS, rejects, ["record"])
+
+
 def _describe(table: StarTable, rows: DataFrame) -> DataFrame:
     parents = {key.column: key.parent.name for key in FOREIGN_KEYS if key.child is table}
     types = dict(rows.dtypes)

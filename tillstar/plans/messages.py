@@ -8,7 +8,14 @@ from tillstar.operators.groups import absent_from, first_per_key
 from tillstar.operators.ordered import in_order, number_rows, sum_before
 from tillstar.operators.records import accepted_sales, decode, judged_messages, keyed_sales
 from tillstar.operators.star_joins import stored_ids, with_member_ids
-from tillstar.plans.star import QUARANTINE, QUARANTINE_SCHEMA, Batch, set_aside, verdict_columns
+from tillstar.plans.star import (
+    QUARANTINE,
+    QUARANTINE_SCHEMA,
+    Batch,
+    set_aside,
+    verdict_columns,
+    with_surviving_customers,
+)
 from tillstar.schema import (
     DIM_PRODUCT,
     DIM_SUPPLIER,
@@ -86,7 +93,7 @@ def lookup_dimension_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = star.read(FACT_SALES.name).select(F.col("event_id").alias("_event_id"), "fact_id")
     member_ids = [key.column for key in FACT_FOREIGN_KEYS]
     return (
-        with_member_ids(keyed_sales(star.messages()), members)
+        with_member_ids(with_surviving_customers(star, keyed_sales(star.messages())), members)
         .join(events.hint("merge"), "_event_id", "left")
         .groupBy("msg_offset")
         .agg(*(F.min(column).alias(column) for column in (*member_ids, "fact_id")))

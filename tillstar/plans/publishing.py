@@ -32,10 +32,7 @@ def scan_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sent_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the messages that each archived CSV file yields, with their sum as ``TOTAL``."""
-    archive = sales_files(Tables(spark, tables_dir).read(FILE_ARCHIVE))
-    counts = restored_folder(spark, tables_dir).record_counts()
-    # A scan passes over files of no bytes, so each name is also listed with no records.
-    return sent_report(counts.union(archive.select("file_name", F.lit(0))))
+    return _report_on_archive(restored_folder(spark, tables_dir).record_counts(), tables_dir)
 
 
 def publish_csv_messages(
@@ -50,7 +47,7 @@ def publish_csv_messages(
     files, topic = restored_folder(spark, tables_dir), FolderTopic(spark, f"{output}/topic")
     seq = F.col("msg_offset") - (topic.last_offset() or 0)
     publish_files(files, topic)
-    save_table(sent_report(files.index), SENT_COUNTS, output)
+    save_table(_report_on_archive(files.index, tables_dir), SENT_COUNTS, output)
 
     members = F.col("members")
     published = topic.read().where(seq > 0).withColumn("members", json_text.members("payload"))
@@ -78,7 +75,7 @@ def publish_files(
     if messages_per_second:
         _publish_paced(materialize(messages), total, topic, messages_per_second)
     elif total:
-        topic.publish(messages, total, delivery)
+        topic.publish(messages, delivery)
     log.info("%d messages sent", total)
     return total
 
@@ -100,10 +97,17 @@ def sent_report(record_counts: DataFrame) -> DataFrame:
     return counted_twice.groupBy("source_file").agg(F.sum("records").alias("messages_sent"))
 
 
+def _report_on_archive(record_counts: DataFrame, tables_dir: str) -> DataFrame:
+    """A scan passes over files of no bytes, so each name is also listed with no records."""
+    archive = sales_files(Tables(record_counts.sparkSession, tables_dir).read(FILE_ARCHIVE))
+    counts = record_counts.select("source_file", "records")
+    return sent_report(counts.union(archive.select("file_name", F.lit(0))))
+
+
 def _publish_paced(outbox: DataFrame, total: int, topic: Topic, messages_per_second: float) -> None:
     portion = math.ceil(messages_per_second * PACE_STEP_SECONDS)
     started = monotonic()
     for sent in range(0, total, portion):
         sleep(max(started + sent / messages_per_second - monotonic(), 0))
         due = outbox.where(F.col("seq").between(sent + 1, sent + portion))
-        topic.publish(due.withColumn("seq", F.col("seq") - sent), min(portion, total - sent))
+        topic.publish(due.withColumn("seq", F.col("seq") - sent))

@@ -27,7 +27,8 @@ def clear_dangling_references(
     dangling = materialize(dangling_references(star))
     children = (DIM_PRODUCT, FACT_SALES)
     broken = union_all(_rows_holding(dangling, child, star.read(child.name)) for child in children)
-    cleared = transaction.append(CLEARED_REFERENCES, broken)
+    place = ["child_table", "child_id", "child_column"]
+    cleared = transaction.upsert(CLEARED_REFERENCES, broken, place)
 
     def repair(child: StarTable) -> None:
         transaction.replace(child.name, _without(cleared, child, star.read(child.name)))

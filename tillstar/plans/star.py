@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators import merge
-from tillstar.operators.groups import union_all
+from tillstar.operators.groups import first_per_key, union_all
 from tillstar.operators.records import IDENTITY_FIELDS, judged_messages, with_keys
 from tillstar.schema import (
+    DIM_CUSTOMER,
     DIM_PRODUCT,
     DIM_SUPPLIER,
     FACT_SALES,
@@ -24,18 +26,33 @@ from tillstar.schema import (
     StarTable,
 )
 from tillstar.session import side_by_side
+from tillstar.sources.database import DatabaseTransaction
+from tillstar.sources.declarations import DECLARATIONS
 from tillstar.sources.tables import Tables
 from tillstar.sources.targets import Target, TargetTransaction
-from tillstar.sources.workspace import materialize_and_measure
+from tillstar.sources.workspace import materialize, materialize_and_measure
 
 QUARANTINE = "rejected_messages"
 QUARANTINE_SCHEMA = f"{TOPIC_SCHEMA}, reason string"
 
+# Where in a partitioned topic each fact's message, and each rejected one, can be found.
+ORIGINS = "message_origins"
+ORIGINS_SCHEMA = (
+    "msg_offset bigint, topic_partition int, partition_offset bigint, "
+    "event_id string, reason string"
+)
+
+# The customers that were merged into others: their ids and e-mails, and the survivors' e-mails.
+MERGED_CUSTOMERS = "merged_customers"
+MERGED_SCHEMA = "customer_id bigint, customer_email string, survivor_email string"
+
 # The entry of the saved state that holds, per table, a number that no id or foreign key exceeds.
 LAST_IDS = "last_ids"
 
 # A task with fewer rows spends more time on generating its code than on them.
 _MIN_TASK_ROWS = 10_000
+_POSITION = ["topic_partition", "partition_offset"]
+_HIGHEST_ID = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -67,7 +84,8 @@ class Batch:
         fields = list(dict.fromkeys(field for table in tables for field in table.message_fields))
         keyed = with_keys(judged_messages(messages, [*fields, *IDENTITY_FIELDS]))
         keys = ["store_key", "supplier_key", "article"]
-        return cls.of(keyed.select(*verdict_columns(), *keys, *fields))
+        position = [column for column in _POSITION if column in messages.columns]
+        return cls.of(keyed.select(*verdict_columns(), *position, *keys, *fields))
 
     @property
     def sales(self) -> DataFrame:
@@ -82,6 +100,13 @@ class Batch:
         return replace(self, records=earlier, accepted=earlier.count(), rejected=0)
 
 
+class Merged(NamedTuple):
+    """A batch, and per table the rows that merging it wrote."""
+
+    batch: Batch
+    written: dict[StarTable, DataFrame]
+
+
 def verdict_columns() -> list[Column | str]:
     """What the quarantine needs of a judged message; the payload of an accepted one is left out."""
     payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
@@ -117,25 +142,33 @@ def set_up_star(
     if existing is not None:
         side_by_side(target.spark, *(partial(take_over, table) for table in absent))
         transaction.state.pop(LAST_IDS, None)
+        if DIM_CUSTOMER in absent and MERGED_CUSTOMERS in existing:
+            transaction.create(MERGED_CUSTOMERS, MERGED_SCHEMA)
+            transaction.append(MERGED_CUSTOMERS, existing.read(MERGED_CUSTOMERS))
     elif len(absent) == len(STAR):
         transaction.state[LAST_IDS] = {table.name: 0 for table in STAR}
+        # Only a fresh star is constrained, since one that is taken over may hold dangling ids.
+        if isinstance(transaction, DatabaseTransaction):
+            transaction.declare(DECLARATIONS)
     transaction.commit()
 
 
 def merge_messages(
     transaction: TargetTransaction, messages: DataFrame, tables: Sequence[StarTable] = STAR
-) -> Batch:
+) -> Merged:
     """Merge the accepted messages into ``tables`` and set the others aside."""
     spark = transaction.spark
     batch, _ = side_by_side(
         spark, lambda: Batch.of_messages(messages, tables), lambda: last_ids(transaction)
     )
-    side_by_side(
+    written, _ = side_by_side(
         spark,
         lambda: merge_sales(transaction, batch, tables),
         lambda: set_aside(transaction, batch),
     )
-    return batch
+    if set(_POSITION) <= set(messages.columns):
+        _record_origins(transaction, batch, written.get(FACT_SALES))
+    return Merged(batch, written)
 
 
 def set_aside(transaction: TargetTransaction, batch: Batch) -> None:
@@ -145,27 +178,42 @@ def set_aside(transaction: TargetTransaction, batch: Batch) -> None:
 
 
 def merge_sales(
-    transaction: TargetTransaction, batch: Batch, tables: Sequence[StarTable] = STAR
-) -> None:
-    """Upsert the dimensions, supplier before product, then insert the facts that are absent."""
+    transaction: TargetTransaction,
+    batch: Batch,
+    tables: Sequence[StarTable] = STAR,
+    is_latest: dict[StarTable, Column] | None = None,
+) -> dict[StarTable, DataFrame]:
+    """Upsert the dimensions, supplier before product, then insert the facts that are absent.
+
+    Gives the rows written to each table. If some sales are older than what the star holds,
+    ``is_latest`` says per dimension which of them may write.
+    """
     if not batch.accepted:
-        return
+        return {}
     sales, arrivals = merge.number_arrivals(
         batch.sales, batch.accepted, batch.first_offset, batch.last_offset
     )
+    if DIM_CUSTOMER in tables:
+        sales = with_surviving_customers(transaction, sales)
     new_rows = reserve_ids(transaction, tables, arrivals)
-    members = {}
+    written, members = {}, {}
 
-    def upsert(table: StarTable) -> None:
+    def sent_by(some: DataFrame, table: StarTable) -> DataFrame:
         if table is DIM_PRODUCT:
-            sent = merge.products_sent(sales, members[DIM_SUPPLIER])
-        else:
-            sent = merge.members_sent(sales, table)
+            return merge.products_sent(some, members[DIM_SUPPLIER])
+        return merge.members_sent(some, table)
+
+    def upsert(table: StarTable) -> None:
+        sent = sent_by(sales, table)
         stored = transaction.look_up(table.name, sent.select(table.key), table.id, "created_at")
-        touched = merge.touched_members(sent, table, stored, new_rows[table])
-        members[table] = transaction.upsert(
+        writing = sent_by(sales.where(is_latest[table]), table) if is_latest else sent
+        touched = merge.touched_members(writing, table, stored, new_rows[table])
+        members[table] = written[table] = transaction.upsert(
             table.name, touched, key=[table.id], constant=[table.key, "created_at"]
         )
+        if is_latest:
+            ids = union_all([written[table], stored]).groupBy(table.key)
+            members[table] = materialize(ids.agg(F.min(table.id).alias(table.id)))
         if table is DIM_SUPPLIER and DIM_PRODUCT in tables:
             upsert(DIM_PRODUCT)
 
@@ -175,7 +223,18 @@ def merge_sales(
         events = sales.select(FACT_SALES.key_field).toDF(FACT_SALES.key)
         stored = transaction.look_up(FACT_SALES.name, events)
         facts = merge.new_facts(sales, members, stored, new_rows[FACT_SALES])
-        transaction.append(FACT_SALES.name, facts)
+        written[FACT_SALES] = transaction.append(FACT_SALES.name, facts)
+    return written
+
+
+def with_surviving_customers(star: Tables | TargetTransaction, sales: DataFrame) -> DataFrame:
+    """Give sales to a customer that was merged away the e-mail of its survivor."""
+    if MERGED_CUSTOMERS not in star:
+        return sales
+    aliases = materialize(star.read(MERGED_CUSTOMERS).drop("customer_id").distinct())
+    email = F.ifnull("survivor_email", "customer_email")
+    renamed = sales.join(aliases, "customer_email", "left").withColumn("customer_email", email)
+    return renamed.drop("survivor_email")
 
 
 def reserve_ids(
@@ -183,6 +242,12 @@ def reserve_ids(
 ) -> dict[StarTable, merge.NewRows]:
     """Take the next ``count`` ids of each table for the rows that this transaction may add."""
     last, now = last_ids(transaction), datetime.now(timezone.utc)
+    if max(last[table.name] for table in tables) + count > _HIGHEST_ID:
+        advice = f"if the offsets have wide gaps, set {merge.NUMBERING_SETTING} to rank"
+        raise OverflowError(f"there are no {count} more ids; {advice}")
+    if isinstance(transaction, DatabaseTransaction):
+        for table in tables:
+            last[table.name] = transaction.take_ids(table.name, table.id, last[table.name], count)
     transaction.state[LAST_IDS] = last | {table.name: last[table.name] + count for table in tables}
     return {table: merge.NewRows(last[table.name], now) for table in tables}
 
@@ -190,11 +255,12 @@ def reserve_ids(
 def last_ids(transaction: TargetTransaction) -> dict[str, int]:
     """The ``LAST_IDS``. For a star that was taken over, the first load has to look them up."""
     if LAST_IDS not in transaction.state:
-        transaction.state[LAST_IDS] = _highest_ids(transaction)
+        present = [table for table in STAR if table.name in transaction]
+        transaction.state[LAST_IDS] = highest_ids(transaction, present)
     return transaction.state[LAST_IDS]
 
 
-def _highest_ids(transaction: TargetTransaction) -> dict[str, int]:
+def highest_ids(star: Tables | TargetTransaction, tables: Sequence[StarTable]) -> dict[str, int]:
     """Per table the highest id that it holds or that points to it.
 
     Counting foreign keys keeps a new member from inheriting the facts of one that went missing.
@@ -203,8 +269,21 @@ def _highest_ids(transaction: TargetTransaction) -> dict[str, int]:
 
     def ids_in(table: StarTable) -> DataFrame:
         owners = {column: parent.name for child, column, parent in holders if child is table}
-        return transaction.read(table.name).select(*owners).toDF(*owners.values())
+        return star.read(table.name).select(*owners).toDF(*owners.values())
 
-    ids = union_all(ids_in(table) for table in STAR if table.name in transaction)
+    retired = [star.read(MERGED_CUSTOMERS)] if MERGED_CUSTOMERS in star else []
+    retired_ids = (rows.select(DIM_CUSTOMER.id).toDF(DIM_CUSTOMER.name) for rows in retired)
+    ids = union_all([*map(ids_in, tables), *retired_ids])
     highest = dict(zip(ids.columns, ids.agg(*map(F.max, ids.columns)).first()))
     return {table.name: max(highest.get(table.name) or 0, 0) for table in STAR}
+
+
+def _record_origins(transaction: TargetTransaction, batch: Batch, facts: DataFrame | None) -> None:
+    event = F.col(FACT_SALES.key_field).alias(FACT_SALES.key)
+    located = batch.records.select("msg_offset", *_POSITION, event, "reason")
+    origins = located.where(F.isnotnull("reason"))
+    if facts is not None:
+        firsts = first_per_key(located.where(F.isnull("reason")), [FACT_SALES.key], "msg_offset")
+        origins = origins.unionByName(firsts.join(facts, FACT_SALES.key, "left_semi"))
+    transaction.create(ORIGINS, ORIGINS_SCHEMA, unique=["msg_offset"])
+    transaction.upsert(ORIGINS, origins, ["msg_offset"])

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from tillstar.operators import merge
 from tillstar.operators.records import accepted_sales, keyed_sales
 from tillstar.operators.star_joins import with_members
-from tillstar.plans.star import Batch, last_ids, reserve_ids, set_up_star
+from tillstar.plans.star import (
+    Batch,
+    last_ids,
+    reserve_ids,
+    set_up_star,
+    with_surviving_customers,
+)
 from tillstar.schema import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -93,6 +99,8 @@ def _upsert(given: Tables, output: str | None, table: StarTable) -> DataFrame:
     offsets, _ = side_by_side(given.spark, extent.first, lambda: last_ids(transaction))
     prepare = accepted_sales if table.key_field in MESSAGE_FIELDS else keyed_sales
     accepted = prepare(given.messages(), table.message_fields)
+    if table is DIM_CUSTOMER:
+        accepted = with_surviving_customers(transaction, accepted)
     sales, arrivals = merge.number_arrivals(accepted, *offsets)
     merged = _rewrite(transaction, table, merge.members_sent(sales, table), arrivals)
     transaction.commit()

@@ -14,10 +14,9 @@ from tillstar.operators.records import (
     keyed_sales,
 )
 from tillstar.schema import FACT_SALES
-from tillstar.sources.csv_folder import read_csv_folder
-from tillstar.sources.file_archive import restore_files, sales_files
-from tillstar.sources.tables import FILE_ARCHIVE, Tables, read_messages
-from tillstar.sources.workspace import materialize, work_folder
+from tillstar.sources.file_archive import redelivered_files
+from tillstar.sources.tables import Tables, read_messages
+from tillstar.sources.workspace import materialize
 
 _SALE_ITEMS = ("customer_email", "product_ref", "sale_date", "sale_quantity", "sale_total_price")
 
@@ -120,20 +119,15 @@ def redelivered_file_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     the added ones. Files that no fact came from are not even parsed.
     """
     tables = Tables(spark, tables_dir)
-    facts, archive = tables.read(FACT_SALES.name), sales_files(tables.read(FILE_ARCHIVE))
-    loaded_names = facts.select(F.col("source_file").alias("file_name")).distinct()
-    names = materialize(archive.select("file_name").join(loaded_names, "file_name", "left_semi"))
-    folder = work_folder(spark, "csv")
-    restore_files(archive.join(names, "file_name", "left_semi"), folder)
+    facts = tables.read(FACT_SALES.name)
+    names, files = redelivered_files(tables, facts)
 
     sale, figures = ["source_file", "event_id"], F.struct("sale_quantity", "sale_total_price")
-    records = judged_records(read_csv_folder(spark, folder, may_be_empty=True).records())
+    records = judged_records(files.records())
     new = records.where(F.isnull("reason")).select(
         "source_file", F.col("_event_id").alias("event_id"), "row_no", figures.alias("new")
     )
-    old = facts.join(names.toDF("source_file"), "source_file", "left_semi").select(
-        *sale, figures.alias("old")
-    )
+    old = facts.join(names, "source_file", "left_semi").select(*sale, figures.alias("old"))
     difference = (
         F.when(F.isnull("old"), "added").when(F.isnull("new"), "withdrawn").otherwise("corrected")
     )

@@ -9,7 +9,7 @@ The database's JDBC jar must be on the class path of every Spark process.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, suppress
 from functools import partial
 from typing import NamedTuple
@@ -19,9 +19,11 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.session import side_by_side
+from tillstar.sources.declarations import Declaration
 from tillstar.sources.dialects import dialect_of
 from tillstar.sources.files import Location
 from tillstar.sources.warehouse import ConcurrentCommit
@@ -79,10 +81,11 @@ class Database:
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=_ROWS_PER_CALL)
         return reader.options(**options, **self.options).jdbc(self.url, f"({select}) wanted")
 
-    def numbers(self, select: str) -> list[int]:
-        """The one row of whole numbers that a query gives, with 0 for null."""
+    def numbers(self, *statements: str) -> list[int]:
+        """The one row of whole numbers that the last statement gives, with 0 for null."""
         with self.connect() as connection:
-            found = connection.createStatement().executeQuery(select)
+            _run(connection, statements[:-1])
+            found = connection.createStatement().executeQuery(statements[-1])
             found.next()
             return [found.getLong(no + 1) for no in range(found.getMetaData().getColumnCount())]
 
@@ -148,6 +151,7 @@ class DatabaseTransaction:
         self._dialect = database.dialect
         self._existing = database.table_names()
         self._creations: list[str] = []
+        self._unique: dict[str, Sequence[str]] = {}
         self._writes: list[_Write] = []
         self.version, self.state = self._saved_state()
 
@@ -159,16 +163,31 @@ class DatabaseTransaction:
 
     def look_up(self, name: str, keys: DataFrame, *columns: str) -> DataFrame:
         """The key and ``columns`` of the rows with these ``keys``, found through an index."""
-        with self._database.staged(materialize(keys.distinct())) as stage:
+        wanted = materialize(self._checked(keys.distinct(), keys.columns))
+        with self._database.staged(wanted) as stage:
             select = self._dialect.lookup(name, stage, keys.schema, columns)
             return materialize(self._database.query(select))
 
     def create(self, name: str, schema: str, unique: Sequence[str] = ()) -> None:
         if name not in self:
             self._existing.add(name)
+            self._unique[name] = unique
             self._creations += self._dialect.creation(name, StructType.fromDDL(schema), unique)
 
+    def declare(self, declarations: Iterable[Declaration]) -> None:
+        """Add keys, references, defaults and sequences to tables that are being created."""
+        self._creations += self._dialect.declaring(declarations)
+
+    def take_ids(self, name: str, column: str, last_id: int, count: int) -> int:
+        """Reserve ``count`` ids above ``last_id``, at once, and give the id before them.
+
+        If the column has a sequence they come from it, so other writers' ids never collide.
+        """
+        statements = self._dialect.reservation(name, column, last_id, count)
+        return max(last_id, *self._database.numbers(*statements)) if statements else last_id
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        rows = self._checked(rows, self._unique.get(name, ()))
         return self._write(rows, lambda stage: self._dialect.insertion(name, stage, rows.columns))
 
     def upsert(
@@ -190,6 +209,15 @@ class DatabaseTransaction:
                     _run(connection, write.statements(stage))
         self.version += 1
 
+    def _checked(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Fail on a text key that the database would cut short. It counts UTF-16 units."""
+        longest = self._dialect.longest_key
+        for key in (key for key in keys if longest and dict(rows.dtypes)[key] == "string"):
+            too_long = F.octet_length(F.encode(key, "UTF-16BE")) > 2 * longest
+            failure = F.raise_error(f"a {key} is longer than the {longest} characters of a key")
+            rows = rows.withColumn(key, F.when(too_long, failure).otherwise(F.col(key)))
+        return rows
+
     def _write(self, rows: DataFrame, statements: Callable[[str], list[str]]) -> DataFrame:
         written = materialize(rows)
         self._writes.append(_Write(written, statements))

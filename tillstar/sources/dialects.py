@@ -4,10 +4,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillstar.sources.declarations import Declaration, take_ids
+
 
 class Dialect:
     """Standard SQL, as PostgreSQL 15 and later takes it."""
 
+    longest_key: int | None = None
+
     def creation(self, name: str, schema: StructType, unique: Sequence[str] = ()) -> list[str]:
         """Create a table whose ``unique`` columns are required and indexed."""
         columns = (
@@ -22,6 +26,16 @@ class Dialect:
         )
         return [f"CREATE TABLE {name} ({', '.join(columns)})", *indexes]
 
+    def declaring(self, declarations: Iterable[Declaration]) -> list[str]:
+        """Make those declarations that ``creation`` has not."""
+        return [each.statement for each in declarations if each.kind not in ("unique", "not_null")]
+
+    def reservation(self, name: str, column: str, last_id: int, count: int) -> list[str]:
+        """Take ids from the column's sequence; the last statement gives the id before them."""
+        # The lock keeps other writers from drawing an id while the sequence is being moved.
+        lock = f"LOCK TABLE {name} IN SHARE ROW EXCLUSIVE MODE"
+        return [lock, take_ids(name, column, last_id, count)]
+
     def lookup(self, name: str, stage: str, key: StructType, columns: Sequence[str]) -> str:
         """Select the ``key`` and ``columns`` of the rows whose key is in ``stage``."""
         selected = _listed([*key.fieldNames(), *columns], "kept.")
@@ -61,6 +75,15 @@ class Dialect:
 class DerbyDialect(Dialect):
     """Derby, which comes with Spark. Its only text of any length, CLOB, cannot be compared."""
 
+    longest_key = 32_672
+
+    def declaring(self, declarations: Iterable[Declaration]) -> list[str]:
+        """References are left out, since an upsert here deletes the rows that it replaces."""
+        return [each.statement for each in declarations if each.kind in ("primary_key", "default")]
+
+    def reservation(self, name: str, column: str, last_id: int, count: int) -> list[str]:
+        return []
+
     def upsert(
         self, name: str, stage: str, columns: Sequence[str], key: StructType, updated: Sequence[str]
     ) -> list[str]:
@@ -72,7 +95,7 @@ class DerbyDialect(Dialect):
         return "CLOB" if _is_text(column) else super()._type(column)
 
     def _key_type(self, column: StructField) -> str:
-        return "VARCHAR(32672)" if _is_text(column) else super()._key_type(column)
+        return f"VARCHAR({self.longest_key})" if _is_text(column) else super()._key_type(column)
 
     def _index(self, column: StructField) -> str:
         """Derby ignores trailing spaces when it compares, so it cannot guard a text key."""

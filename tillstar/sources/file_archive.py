@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.sources.csv_folder import COLON_STAND_IN, FILE_PATTERN, CsvFiles, read_csv_folder
 from tillstar.sources.files import Location
 from tillstar.sources.tables import FILE_ARCHIVE, Tables
-from tillstar.sources.workspace import work_folder
+from tillstar.sources.workspace import materialize, work_folder
 
 
 def sales_files(archive: DataFrame) -> DataFrame:
@@ -52,3 +52,13 @@ def restored_folder(spark: SparkSession, tables_dir: str) -> CsvFiles:
     folder = work_folder(spark, "csv")
     restore_files(sales_files(Tables(spark, tables_dir).read(FILE_ARCHIVE)), folder)
     return read_csv_folder(spark, folder)
+
+
+def redelivered_files(tables: Tables, facts: DataFrame) -> tuple[DataFrame, CsvFiles]:
+    """The archived sales files that some fact came from: their names, and their content."""
+    archive = sales_files(tables.read(FILE_ARCHIVE))
+    loaded_names = facts.select(F.col("source_file").alias("file_name")).distinct()
+    names = materialize(archive.select("file_name").join(loaded_names, "file_name", "left_semi"))
+    folder = work_folder(tables.spark, "csv")
+    restore_files(archive.join(names, "file_name", "left_semi"), folder)
+    return names.toDF("source_file"), read_csv_folder(tables.spark, folder, may_be_empty=True)

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import os
 import re
 from functools import cached_property
 
@@ -51,12 +52,6 @@ class Location:
         matches = self._matches(pattern)
         return self / matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
-    def modified_millis(self) -> int:
-        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
-
-    def set_modified_millis(self, millis: int) -> None:
-        self._file_system.setTimes(self._hadoop_path, millis, -1)
-
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -85,8 +80,13 @@ class Location:
         """Rename to ``target``, which must not exist."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        if self._file_system.getUri().getScheme() == "file" and self.is_file():
+            # A local rename would overwrite a file that has just appeared; a link refuses to.
+            os.link(self._local_path, target._local_path)
+            self.remove()
+        elif not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            failure = FileExistsError if target.exists() else OSError
+            raise failure(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
@@ -98,6 +98,10 @@ class Location:
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @property
+    def _local_path(self) -> str:
+        return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -34,6 +34,9 @@ class Tables:
         self._committed = Warehouse(spark, folder).snapshot()
         self._cores = spark.sparkContext.defaultParallelism
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._committed or self._plain_location(name).exists()
+
     def plain_path(self, name: str) -> str | None:
         """Where a table lies as plain Parquet; ``None`` for a warehouse table."""
         return None if name in self._committed else self._plain_location(name).path

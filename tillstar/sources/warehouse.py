@@ -11,6 +11,7 @@ Nothing is ever deleted here. A warehouse takes one writer at a time and any num
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
@@ -18,8 +19,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstar.operators.groups import last_per_key
+from tillstar.operators.groups import last_per_key, union_all
 from tillstar.sources.files import Location
+from tillstar.sources.key_ranges import in_key_ranges, sorted_copy
 from tillstar.sources.workspace import work_folder, writer_of
 
 # Small layers are folded into one once this many have piled up, so reads list few folders.
@@ -27,7 +29,9 @@ FOLD_AT_LAYERS = 8
 # Layers of this size stay as they are, which bounds the work that a fold adds to a commit.
 SETTLED_BYTES = 32 << 30
 # A table of up to this size is cheaper to read whole than to search for the keys of a batch.
-SMALL_TABLE_BYTES = 16 << 20
+SMALL_TABLE_BYTES = 8 << 20
+
+_SORTED_COPIES = "_sorted"
 
 
 class ConcurrentCommit(RuntimeError):
@@ -73,11 +77,16 @@ class Snapshot:
         """The folders that hold a table, oldest first."""
         return [self._resolve(layer) for layer in self._tables[name].layers]
 
+    def sorted_copies(self) -> list[str]:
+        """The folders in which searches keep sorted copies of the layers."""
+        layers = (layer for table in self._tables.values() for layer in table.layers)
+        return [self._copies_of(layer).path for layer in layers]
+
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """The current rows of a table; given ``keys``, at least those that have one of them.
 
-        Keys spare a large table its shuffle when a small batch is merged into it. While they are
-        under Spark's broadcast threshold they filter the scan; beyond it both sides are shuffled.
+        A large layer is not scanned for them. It gets a copy that is sorted by key, once, and only
+        the pages around the wanted keys are read.
         """
         table = self._tables[name]
         return self._current_rows(table, table.layers, keys)
@@ -85,8 +94,7 @@ class Snapshot:
     def look_up(self, name: str, keys: DataFrame, *columns: str) -> DataFrame:
         """Like ``read``, for ``columns`` that never change. A row may come once per write of it."""
         table = self._tables[name]
-        rows = self._current_rows(_Table(table.schema), table.layers, keys)
-        return rows.select(*keys.columns, *columns)
+        return self._search(table, table.layers, keys, [*keys.columns, *columns])
 
     def _current_rows(
         self, table: _Table, layers: list[Layer], keys: DataFrame | None = None
@@ -95,22 +103,43 @@ class Snapshot:
         columns = StructType.fromDDL(table.schema).fieldNames()
 
         def scan(part: list[Layer], *extras: str) -> DataFrame:
-            rows = self._scan(table, part).selectExpr(*columns, *extras)
-            if keys is None or sum(layer.size for layer in part) <= SMALL_TABLE_BYTES:
-                return rows
-            return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+            return self._search(table, part, keys, [*columns, *extras])
 
         oldest, newer = layers[:1], layers[1:]
-        if not newer:
-            return scan(oldest)
-        if not table.key:
-            return scan(oldest).union(scan(newer))
+        if not newer or not table.key:
+            return scan(layers)
         # Layer names begin with their version, so the highest path is the newest write.
         writes = scan(newer, "_metadata.file_path AS _path")
         latest = writes if len(newer) == 1 else last_per_key(writes, table.key, "_path")
         kept = scan(oldest).join(writes, table.key, "left_anti")
         return kept.selectExpr(*columns).union(latest.selectExpr(*columns))
 
+    def _search(
+        self, table: _Table, layers: list[Layer], keys: DataFrame | None, columns: list[str]
+    ) -> DataFrame:
+        """Every write in the layers; given ``keys``, at least those of these keys."""
+
+        def scan(part: list[Layer]) -> DataFrame:
+            # Only the first layer can be laid out in subfolders, and it must then be read alone.
+            reads = [part[:1], part[1:]] if part[1:] else [part]
+            return union_all(self._scan(table, each).selectExpr(*columns) for each in reads)
+
+        if keys is None or sum(layer.size for layer in layers) <= SMALL_TABLE_BYTES:
+            return scan(layers)
+        large = [layer for layer in layers if layer.size > SMALL_TABLE_BYTES]
+        key, near_keys = keys.columns[0], in_key_ranges(keys) if large else None
+        if near_keys is None:
+            rows = scan(layers)
+        else:
+            homes = (self._copies_of(layer) / _digest(key, *columns) for layer in large)
+            copies = (sorted_copy(scan([layer]), key, home) for layer, home in zip(large, homes))
+            small = scan([layer for layer in layers if layer not in large])
+            rows = union_all(copies).where(near_keys).union(small)
+        return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+    def _copies_of(self, layer: Layer) -> Location:
+        return self._root / _SORTED_COPIES / _digest(self._resolve(layer), str(layer.size))
+
     def _scan(self, table: _Table, layers: list[Layer]) -> DataFrame:
         rows = self.spark.read.schema(table.schema).parquet(*map(self._resolve, layers))
         return rows if layers else rows.limit(0)
@@ -212,6 +241,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.root = Location(spark, folder)
+        self._latest_seen: Location | None = None
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The latest commit, or an earlier one."""
@@ -236,12 +266,15 @@ class Warehouse:
         files = (_commit_file(self.root, version) for version in versions)
         kept = [latest, *(Snapshot(self.root, file) for file in files if file.exists())]
         used = {folder for each in kept for name in each for folder in each.folders(name)}
-        return [
-            layer.path
+        used |= {folder for each in kept for folder in each.sorted_copies()}
+        layers = [
+            layer
             for name in latest
             for layer in (self.root / name).children("[0-9]*")
-            if layer.path not in used and int(layer.name.partition("-")[0]) <= latest.version
+            if int(layer.name.partition("-")[0]) <= latest.version
         ]
+        copies = (self.root / _SORTED_COPIES).children()
+        return [folder.path for folder in layers + copies if folder.path not in used]
 
     def old_commits(self, versions_kept: int = 1) -> list[str]:
         """The commit files before the latest ones, for a retention policy to remove."""
@@ -249,7 +282,15 @@ class Warehouse:
         return [file.path for file in commits[: -max(versions_kept, 1)]]
 
     def _latest_commit(self) -> Location | None:
-        return (self.root / "_commits").last_child("*.json")
+        """The commits are listed once; after that, only the next version is asked for."""
+        if self._latest_seen is None or not self._latest_seen.exists():
+            self._latest_seen = (self.root / "_commits").last_child("*.json")
+        while self._latest_seen:
+            newer = _commit_file(self.root, int(self._latest_seen.name.removesuffix(".json")) + 1)
+            if not newer.exists():
+                break
+            self._latest_seen = newer
+        return self._latest_seen
 
 
 def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
@@ -269,3 +310,7 @@ def save_table(
 
 def _commit_file(root: Location, version: int) -> Location:
     return root / "_commits" / f"{version:012d}.json"
+
+
+def _digest(*parts: str) -> str:
+    return sha256(json.dumps(parts).encode()).hexdigest()[:24]

@@ -11,14 +11,15 @@ from tillstar.operators.star_joins import with_figures
 from tillstar.plans.publishing import outgoing_messages, publish_files
 from tillstar.plans.star import QUARANTINE
 from tillstar.quality.counts import facts_per_file
-from tillstar.sources.csv_folder import arriving_files, read_arrived
+from tillstar.sources.csv_folder import CsvFiles, arriving_files, read_arrived
 from tillstar.sources.file_archive import restore_files, restored_folder, sales_files
 from tillstar.sources.tables import FILE_ARCHIVE, Tables
-from tillstar.sources.topics import FolderTopic, Topic, open_topic
+from tillstar.sources.topics import FolderTopic, Topic
 from tillstar.sources.warehouse import output_warehouse
 from tillstar.sources.workspace import scratch_folder, work_folder
 from tillstar.streaming.runner import Progress, for_each_batch, fresh_progress
 from tillstar.streaming.star_load import load_stream
+from tillstar.streaming.stored_topic import stream_home
 
 FILES_PER_BATCH = 10_000
 
@@ -27,28 +28,28 @@ def stream_csv_folder(spark: SparkSession, tables_dir: str, output: str | None =
     """Let the archived CSV files arrive in a watched folder, and publish each one once.
 
     The older half arrives first, and the watcher is restarted for the newer half. Gives what the
-    topic then holds per file.
+    topic then holds per file. With an ``output``, the watched folder and the progress are kept
+    beside the messages, so a later run publishes only new files.
     """
     archive = sales_files(Tables(spark, tables_dir).read(FILE_ARCHIVE))
     [middle] = archive.agg(F.percentile_approx("modified_at", 0.5).cast("string")).first()
     is_older = F.col("modified_at") <= F.lit(middle).cast("timestamp_ntz")
     topic = FolderTopic(spark, output or work_folder(spark, "topic"))
-    with scratch_folder(spark, "csv") as folder, fresh_progress(spark) as progress:
+    with stream_home(spark, "csv", output) as home:
+        folder, progress = f"{home}/files", Progress(f"{home}/progress")
         for has_arrived in (is_older, ~is_older):
             restore_files(archive.where(has_arrived), folder)
             watch_folder(spark, folder, topic, progress)
     return published_per_file(topic.read())
 
 
-def broker_round_trip(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the archived CSV records to a topic, consume it from the start, and compare.
+def round_trip(files: CsvFiles, topic: Topic) -> DataFrame:
+    """Publish the files' records to an empty topic, consume it from the start, and compare.
 
-    ``output`` is the address of an empty topic, such as ``kafka://host:9092/sales?group=check``;
-    without one, a message folder takes the broker's place. Gives per file the messages ``sent`` and
-    ``received``, and how many were ``lost`` or came in ``surplus``, comparing whole payloads.
+    Gives per file the messages ``sent`` and ``received``, and how many were ``lost`` or came in
+    ``surplus``, comparing whole payloads.
     """
-    files = restored_folder(spark, tables_dir)
-    topic = open_topic(spark, output or work_folder(spark, "topic"))
+    spark = files.spark
     publish_files(files, topic)
 
     digest = F.sha2("payload", 256).alias("digest")
@@ -86,7 +87,7 @@ def stream_csv_to_star(
     with scratch_folder(spark, "topic") as folder, fresh_progress(spark) as progress:
         topic = FolderTopic(spark, folder)
         publish_files(files, topic)
-        load_stream(topic.stream(), target, progress)
+        load_stream(topic, target, progress)
     star = target.snapshot()
     rejected = (
         decode(star.read(QUARANTINE), ["_source_file"])

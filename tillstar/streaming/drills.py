@@ -1,6 +1,7 @@
 """Recovery drills: proof on real messages that the streaming load survives stops and replays."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from tillstar.schema import (
     STAR,
     StarTable,
 )
-from tillstar.sources.tables import STORED_TOPIC, Tables
-from tillstar.sources.topics import FolderTopic
+from tillstar.sources.tables import Tables
+from tillstar.sources.topics import FolderTopic, Source
 from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse
 from tillstar.sources.workspace import scratch_folder
-from tillstar.streaming.runner import Progress, commit_each_batch, fresh_progress
+from tillstar.streaming.ordering import commit_in_order
+from tillstar.streaming.runner import Progress, fresh_progress
 from tillstar.streaming.star_load import load_stream
-from tillstar.streaming.stored_topic import restore_topic
+from tillstar.streaming.stored_topic import stored_topic
 
 
 class PlannedCrash(Exception):
@@ -43,18 +45,17 @@ def stream_star_restart(
     arrived, it dies with only some of a batch's tables written, and is restarted again. Gives the
     facts and revenue of every member, which must be those of an undisturbed load.
     """
-    messages = Tables(spark, tables_dir).read(STORED_TOPIC)
-    count, middle = messages.agg(F.count("*"), F.percentile_approx("msg_offset", 0.5)).first()
+    messages = Tables(spark, tables_dir).messages()
+    [middle] = messages.agg(F.percentile_approx("msg_offset", 0.5)).first()
     in_first_half = F.col("msg_offset") <= F.lit(middle)
     target = output_warehouse(spark, output)
     with scratch_folder(spark, "topic") as folder, fresh_progress(spark) as progress:
         topic = FolderTopic(spark, folder)
-        segments = topic.segments_for(count // 2)
-        topic.append(messages.where(in_first_half), segments)
-        load_stream(topic.stream(), target, progress)
-        topic.append(messages.where(~in_first_half), segments)
-        crash_in_next_batch(topic.stream(), target, progress)
-        load_stream(topic.stream(), target, progress)
+        topic.append(messages.where(in_first_half))
+        load_stream(topic, target, progress)
+        topic.append(messages.where(~in_first_half))
+        crash_in_next_batch(topic, target, progress)
+        load_stream(topic, target, progress)
     return member_totals(target.snapshot())
 
 
@@ -69,18 +70,15 @@ def stream_star_replay(
     given, target = Tables(spark, tables_dir), output_warehouse(spark, output)
     set_up_star(target, given, copy=False)
     passes = []
-    with scratch_folder(spark, "topic") as folder:
-        topic = restore_topic(given, folder)
-        for _ in range(2):
-            with fresh_progress(spark) as progress:
-                load_stream(topic.stream(), target, progress)
-            passes.append(target.snapshot())
-            # The replay cuts its batches elsewhere, as a real one would.
-            topic.segments_per_batch *= 2
+    # The replay cuts its batches elsewhere, as a real one would.
+    for portions in (2, 1):
+        with stored_topic(given, "replay") as (topic, progress):
+            load_stream(topic, target, replace(progress, portions=portions))
+        passes.append(target.snapshot())
     return union_all(_compare_passes(table, given, *passes) for table in STAR)
 
 
-def crash_in_next_batch(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
+def crash_in_next_batch(topic: Source, target: Warehouse, progress: Progress) -> None:
     """Resume the load, but fail once the customers and stores of its next batch are written."""
 
     def write_part(transaction: Transaction, batch: DataFrame) -> None:
@@ -88,7 +86,7 @@ def crash_in_next_batch(messages: DataFrame, target: Warehouse, progress: Progre
         raise PlannedCrash("drill: stopping before the other tables are written")
 
     with suppress(PlannedCrash):
-        commit_each_batch(messages, target, progress, write_part)
+        commit_in_order(topic, target, progress, write_part)
 
 
 def member_totals(star: Star) -> DataFrame:

@@ -14,9 +14,11 @@ from tillstar.operators.ordered import in_order, last_before
 from tillstar.operators.records import accepted_sales
 from tillstar.plans.running_totals import add_to_totals, enter_new_events, first_sales
 from tillstar.sources.tables import Tables
+from tillstar.sources.topics import Source
 from tillstar.sources.warehouse import Transaction, Warehouse
 from tillstar.sources.workspace import materialize
-from tillstar.streaming.runner import Progress, commit_each_batch
+from tillstar.streaming.ordering import commit_in_order
+from tillstar.streaming.runner import Progress
 from tillstar.streaming.stored_topic import run_on_stored_topic
 
 PROFILES = "customer_profiles"
@@ -46,19 +48,19 @@ def stream_daily_revenue(
     return tables.read(DAILY_REVENUE)
 
 
-def follow_customers(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
+def follow_customers(topic: Source, target: Warehouse, progress: Progress) -> None:
     """Keep ``customer_profiles`` current, writing only the profiles that a batch changes.
 
     A move is a country that differs from the last one known; messages without one are passed over.
     """
     target.create_tables({PROFILES: _PROFILE_SCHEMA})
-    commit_each_batch(messages, target, progress, _update_profiles)
+    commit_in_order(topic, target, progress, _update_profiles)
 
 
-def follow_revenue(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
+def follow_revenue(topic: Source, target: Warehouse, progress: Progress) -> None:
     """Keep ``daily_revenue`` current with the first message of each event, however late it is."""
     target.create_tables({DAILY_REVENUE: _REVENUE_SCHEMA})
-    commit_each_batch(messages, target, progress, _update_revenue)
+    commit_in_order(topic, target, progress, _update_revenue)
 
 
 def _update_profiles(transaction: Transaction, messages: DataFrame) -> None:

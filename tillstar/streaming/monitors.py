@@ -15,10 +15,11 @@ from tillstar.quality.fact_audits import LATE_AFTER_DAYS
 from tillstar.schema import DIM_PRODUCT, DIM_SUPPLIER
 from tillstar.session import side_by_side
 from tillstar.sources.tables import Tables
+from tillstar.sources.topics import Source
 from tillstar.sources.warehouse import Transaction, Warehouse
 from tillstar.sources.workspace import materialize, work_folder
 from tillstar.streaming.runner import Progress, commit_each_batch
-from tillstar.streaming.stored_topic import run_on_stored_topic, stored_stream
+from tillstar.streaming.stored_topic import run_on_stored_topic, stored_topic
 
 HOURLY_INGEST = "hourly_ingest"
 SENDING_SLOTS = "sending_slots"
@@ -50,15 +51,15 @@ def stream_price_alerts(
     """Stream the stored topic past the stored list prices; gives the sales that are far off."""
     tables = Tables(spark, tables_dir)
     folder = f"{output or work_folder(spark, 'output')}/{PRICE_ALERTS}"
-    with stored_stream(tables, PRICE_ALERTS, output, ordered=False) as (messages, progress):
-        return monitor_prices(messages, tables, folder, progress)
+    with stored_topic(tables, PRICE_ALERTS, output, ordered=False) as (topic, progress):
+        return monitor_prices(topic, tables, folder, progress)
 
 
-def monitor_hours(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
+def monitor_hours(topic: Source, target: Warehouse, progress: Progress) -> None:
     """Keep ``hourly_ingest`` current, counting each message in the hour it was published."""
     delay_days = F.when(F.isnull("reason"), F.datediff(F.to_date("published_at"), "sale_date"))
     hours = (
-        judged_messages(messages)
+        judged_messages(topic.stream())
         .groupBy(F.window("published_at", "1 hour")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("messages"),
@@ -71,7 +72,7 @@ def monitor_hours(messages: DataFrame, target: Warehouse, progress: Progress) ->
     _keep_current(hours, HOURLY_INGEST, ["window_start"], target, progress)
 
 
-def monitor_sending(messages: DataFrame, target: Warehouse, progress: Progress) -> None:
+def monitor_sending(topic: Source, target: Warehouse, progress: Progress) -> None:
     """Keep ``sending_slots`` current: what each file sent in each slot as long as ``RUN_GAP``.
 
     No run can break inside such a slot, so slots hold all that ``sending_runs`` needs. Unlike a
@@ -79,7 +80,7 @@ def monitor_sending(messages: DataFrame, target: Warehouse, progress: Progress)
     """
     slot = F.window("published_at", RUN_GAP)["start"].alias("slot")
     slots = (
-        decode(messages, ["_source_file"])
+        decode(topic.stream(), ["_source_file"])
         .where(F.isnotnull("_source_file"))
         .groupBy(F.col("_source_file").alias("source_file"), slot)
         .agg(
@@ -112,12 +113,12 @@ def sending_runs(slots: DataFrame) -> DataFrame:
     )
 
 
-def monitor_prices(messages: DataFrame, star: Star, folder: str, progress: Progress) -> DataFrame:
+def monitor_prices(topic: Source, star: Star, folder: str, progress: Progress) -> DataFrame:
     """Append the ``price_alerts`` to ``folder``, and give all that it holds once the stream ends.
 
     The file sink's own log makes sure that no alert is written twice after a restart.
     """
-    alerts = price_alerts(messages, star)
+    alerts = price_alerts(topic.stream(), star)
     progress.run(alerts.writeStream.format("parquet").option("path", folder))
     return star.spark.read.schema(alerts.schema).parquet(folder)
 
