@@ -1,5 +1,6 @@
 import random
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -16,8 +17,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tillstar.llm.divide_skip import InvertedIndex
-from tillstar.llm.jaccard_join import keep_one_per_group, link_documents
+from tillstar.llm.jaccard_join import keep_one_per_group, link_documents, near_duplicate_components
 from tillstar.llm.set_join import SetJoin, WorkSizes
+from tillstar.plain_sql import plain_sql
 
 SMALL_PARTS = WorkSizes(rarity_cells=256, longest_list=25, tile_sets=9)
 
@@ -79,6 +81,13 @@ def test_equals_comparing_all_pairs(spark, as_if_large, texts, width, percent, s
     assert found == brute_force(texts, width, percent)
 
 
+def test_the_sample_documents_match_plain_sql(spark, data_dir):
+    connection, folder = duckdb.connect(), data_dir / "sf0.01"
+    connection.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+    expected = sorted(connection.sql(plain_sql("near_duplicate_components")).fetchall())
+    assert by_id(near_duplicate_components(spark, str(folder))) == expected
+
+
 def test_components_are_the_same_without_counting_links(spark, texts):
     linked = link_documents(documents(spark, texts), count_links=False, sizes=SMALL_PARTS)
     expected = [component for _, component, _ in brute_force(texts, 5, 80)]
