@@ -51,9 +51,10 @@ def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(vocabulary, librar
     assert vocabulary.decode(ids).values.tobytes() == text.encode()
 
 
-def test_a_full_cache_changes_nothing(vocabulary, library, monkeypatch):
-    monkeypatch.setattr("tillstar.llm.piece_cache._CAPACITY_BYTES", 1000)
-    for text in map(prose, range(5)):
+def test_a_crowded_cache_changes_nothing(library, monkeypatch):
+    monkeypatch.setattr("tillstar.llm.piece_cache._ENTRIES", 200)
+    vocabulary = byte_bpe.multilingual_vocabulary()
+    for text in [prose(seed // 2) for seed in range(20)] + [prose(0, 2000)] * 2:
         assert vocabulary.encode(Texts(pa.array([text]))).values.tolist() == library(text)
 
 

@@ -16,7 +16,7 @@ from tillstar.llm.arrays import Ragged, Texts, bounds_of, find_in_sorted
 from tillstar.llm.inputs import read_documents, tokenizer_path
 from tillstar.llm.keys import with_fields
 from tillstar.llm.perfect_hash import PerfectHash
-from tillstar.llm.piece_cache import PieceCache, join_pieces
+from tillstar.llm.piece_cache import PieceCache, interleave, join_pieces
 from tillstar.llm.tasks import CHUNK_BYTES, Columns, per_text, per_value
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -36,7 +36,7 @@ class ByteBpe:
         self._tokens = pa.array(tokens, pa.large_binary())
         self._whole = PerfectHash(tokens)
         self._pattern = regex.compile(pattern)
-        self._merged = PieceCache(self._merge_each)
+        self._merged = PieceCache()
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
@@ -52,11 +52,11 @@ class ByteBpe:
             bounds.append(len(pieces))
         coded = pa.array(pieces, pa.binary()).dictionary_encode()
         positions = self._whole.find(coded.dictionary)
-        hits, misses = np.flatnonzero(positions >= 0), np.flatnonzero(positions < 0)
-        whole = Ragged(self._ids[positions[hits]], np.arange(len(hits) + 1)).to_binary()
-        merged = self._merged.packed_ids(coded.dictionary.take(misses))
-        order = np.argsort(np.concatenate([hits, misses]))[coded.indices.to_numpy()]
-        return join_pieces(pa.concat_arrays([whole, merged]), order, np.array(bounds), np.uint32)
+        hits = positions >= 0
+        whole = Ragged(self._ids[positions[hits]], np.arange(hits.sum() + 1)).to_binary()
+        merged = self._merged.packed_ids(coded.dictionary.filter(~hits), self._merge_each)
+        packed = interleave(hits, whole, merged)
+        return join_pieces(packed, coded.indices, np.array(bounds), np.uint32)
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes of each row of ids. An id outside the vocabulary raises ``ValueError``."""

@@ -4,31 +4,75 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillstar.llm.arrays import Ragged
+from tillstar.llm.arrays import Ragged, hash_strings
 
-_CAPACITY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+_ENTRIES = 1_500_000
+_BYTES_PER_ENTRY = 20
+_SLOTS_PER_ENTRY = 4
 
 
 class PieceCache:
-    """The packed ids of pieces of text. It starts afresh when full, so its memory is bounded."""
-
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
-
-    def packed_ids(self, distinct: pa.Array) -> pa.Array:
-        if self._bytes > _CAPACITY_BYTES:
-            self._known, self._bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, pieces))
-        gaps = [index for index, ids in enumerate(packed) if ids is None]
-        for index, ids in zip(gaps, self._encode([pieces[index] for index in gaps]), strict=True):
-            packed[index] = self._known[pieces[index]] = ids
-            self._bytes += _BYTES_PER_ENTRY + len(pieces[index]) + len(ids)
-        return pa.array(packed, pa.large_binary())
+    """The packed ids of pieces of text, in about 100 MB of arrays. It starts afresh when full.
+
+    A piece's hash names one slot, which points to the last entry made for it. The entry's bytes
+    are compared, so a collision only costs a miss.
+    """
+
+    def __init__(self):
+        self._slots: np.ndarray | None = None
+
+    def packed_ids(
+        self, distinct: pa.Array, encode: Callable[[list[bytes]], Iterable[bytes]]
+    ) -> pa.Array:
+        """The ids of each piece; ``encode`` gives those of the pieces that are not known."""
+        if self._slots is None:
+            self._slots = np.full(_ENTRIES * _SLOTS_PER_ENTRY, -1, np.int32)
+            self._pieces, self._ids = _Shelf(), _Shelf()
+        distinct = distinct.cast(pa.large_binary())
+        slots = (hash_strings(distinct) % len(self._slots)).view(np.intp)
+        entries = self._slots[slots]
+        known = entries >= 0
+        same = pc.equal(self._pieces.take(entries[known]), distinct.filter(known))
+        known[known] = same.to_numpy(zero_copy_only=False)
+
+        missing = distinct.filter(~known)
+        made = pa.array(encode(missing.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        packed = interleave(known, self._ids.take(entries[known]), made)
+        self._slots[slots[~known]] = self._pieces.count + np.arange(len(missing))
+        if not (self._pieces.add(missing) and self._ids.add(made)):
+            self._slots = None
+        return packed
+
+
+class _Shelf:
+    """Binary values, appended to buffers of a fixed size."""
+
+    def __init__(self):
+        self.count = 0
+        self._data = np.empty(_ENTRIES * _BYTES_PER_ENTRY, np.uint8)
+        self._bounds = np.zeros(_ENTRIES + 1, np.int64)
+
+    def add(self, values: pa.Array) -> bool:
+        """Append the values, if they all fit."""
+        cells, used = Ragged.from_binary(values), self._bounds[self.count]
+        if self.count + len(cells) > _ENTRIES or used + len(cells.values) > len(self._data):
+            return False
+        self._data[used : used + len(cells.values)] = cells.values
+        self._bounds[self.count : self.count + len(cells) + 1] = used + cells.bounds
+        self.count += len(cells)
+        return True
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), self.count, buffers).take(entries)
+
+
+def interleave(flags: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """One array of two, each of which holds, in order, the values for its own places."""
+    places = np.where(flags, np.cumsum(flags), len(where_true) + np.cumsum(~flags)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
 
 
 def join_pieces(packed: pa.Array, order: pa.Array, bounds: np.ndarray, dtype: type) -> Ragged:

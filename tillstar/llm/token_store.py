@@ -34,7 +34,7 @@ from tillstar.llm.tasks import (
 )
 from tillstar.llm.word_tokenizer import ChunkTokenizer
 from tillstar.sources.files import Location
-from tillstar.sources.workspace import materialize, work_folder
+from tillstar.sources.workspace import WIDE_ROWS, materialize, work_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -56,11 +56,11 @@ def write_token_store(
         raise ValueError(f"end_id {end_id} is not an id of the tokenizer")
     spark = docs.sparkSession
     with working_space(spark):
-        plain = materialize(_plain_blocks(docs, tokenizer, end_id))
+        plain = materialize(_plain_blocks(docs, tokenizer, end_id), WIDE_ROWS)
         lengths = limited_code_lengths(_count_ids(plain, tokenizer), max_code_bits)
         blocks = _coded_blocks(_placed_in_corpus(plain), HuffmanCode(lengths), tokenizer.id_type)
         writer = blocks.sortWithinPartitions("shard", "first_token").write.partitionBy("shard")
-        writer.option("parquet.enable.dictionary", False).parquet(f"{folder}/blocks")
+        writer.options(**WIDE_ROWS).parquet(f"{folder}/blocks")
     # The code goes last, so that a store which was cut short cannot be read.
     (Location(spark, folder) / _CODE_FILE).write_bytes(lengths.tobytes())
 
@@ -80,7 +80,7 @@ def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
-    """The ids from ``start`` up to ``end`` of the corpus: per block its ``start``, ``token_ids``."""
+    """The ids from ``start`` up to ``end``: per block its ``start`` and ``token_ids``."""
     code = _read_code(spark, folder)
 
     def decode(batches: Batches) -> Iterator[Columns]:
@@ -99,7 +99,10 @@ def read_token_range(spark: SparkSession, folder: str, start: int, end: int) ->
 
 
 def token_store_round_trip(
-    spark: SparkSession, tables_dir: str, output: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Store every document's ids in ``output`` and read them back; gives places and checksums."""
     folder = output or work_folder(spark, "tokens")
@@ -124,7 +127,8 @@ def _plain_blocks(docs: DataFrame, tokenizer: ChunkTokenizer, end_id: int) -> Da
 
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), "text")
-    ordered = texts.repartitionByRange(shards, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    order = "doc_id", "tie"
+    ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     return map_batches(ordered, tokenize, f"{_PLACE}, ids binary")
 
 

@@ -25,7 +25,7 @@ class ChunkTokenizer:
     def __init__(self, path: str, drops_white_space: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._drops_white_space = drops_white_space
-        self._words = PieceCache(self._encode_words)
+        self._words = PieceCache()
         self.id_count = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
         self.id_type = np.min_scalar_type(self.id_count - 1)
 
@@ -35,7 +35,7 @@ class ChunkTokenizer:
             packed = [self._ids(text).tobytes() for text in whole]
             return Ragged.from_binary(pa.array(packed, pa.binary()), self.id_type)
         coded = texts.words.to_binary().dictionary_encode()
-        packed = self._words.packed_ids(coded.dictionary)
+        packed = self._words.packed_ids(coded.dictionary, self._encode_words)
         return join_pieces(packed, coded.indices, texts.words.bounds, self.id_type)
 
     @cached_property
@@ -46,7 +46,9 @@ class ChunkTokenizer:
         return tokenizer
 
     def _ids(self, text: bytes) -> np.ndarray:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        # Unlike ``encode``, this call does not track offsets. A batch of one takes one thread.
+        texts = [text.decode(errors="replace")]
+        [encoding] = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.array(encoding.ids, self.id_type)
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
@@ -55,8 +57,8 @@ class ChunkTokenizer:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             ids = self._ids(_SEPARATOR.join([*some, b""]))
-            ends = (np.flatnonzero(np.isin(ids, mark)) * ids.itemsize).tolist()
-            if len(mark) == 1 and len(ends) == len(some):
+            ends = (np.flatnonzero(ids == mark) * ids.itemsize).tolist() if len(mark) == 1 else []
+            if len(ends) == len(some):
                 packed, starts = ids.tobytes(), [0, *(end + ids.itemsize for end in ends)]
                 yield from [packed[first:end] for first, end in zip(starts, ends)]
             else:
