@@ -18,7 +18,7 @@ from tests.llm.corpus import (
 )
 from tillstar.llm.divide_skip import InvertedIndex
 from tillstar.llm.jaccard_join import keep_one_per_group, link_documents, near_duplicate_components
-from tillstar.llm.set_join import SetJoin, WorkSizes
+from tillstar.llm.set_join import WorkSizes
 from tillstar.plain_sql import plain_sql
 
 SMALL_PARTS = WorkSizes(rarity_cells=256, longest_list=25, tile_sets=9)
@@ -94,14 +94,7 @@ def test_components_are_the_same_without_counting_links(spark, texts):
     assert [row.component_id for row in by_id(linked)] == expected
 
 
-def test_close_copies_are_counted_without_visiting_each_other(spark, monkeypatch):
-    travellers, visits = [], SetJoin.visits
-
-    def counting(join, residents, visitors):
-        travellers.append(visitors.count())
-        return visits(join, residents, visitors)
-
-    monkeypatch.setattr(SetJoin, "visits", counting)
+def test_close_copies_are_counted_without_visiting_each_other(spark, travellers):
     copies = [f"{prose(7, 200)} {word}" for word in RARE[:1500]]
     linked = link_documents(documents(spark, copies), 3, 90).select("component_id", "n_links")
     assert linked.distinct().collect() == [(0, 1499)]

@@ -5,6 +5,7 @@ import pytest
 from tests.llm.corpus import (
     COMMON,
     ODD_TEXTS,
+    RARE,
     by_id,
     documents,
     edited,
@@ -47,6 +48,12 @@ def test_equals_comparing_every_line_with_all_earlier_ones(spark, as_if_large, p
     assert [(row.text, row.removed_lines) for row in cleaned] == brute_force(texts, percent)
 
 
+def test_of_many_near_copies_only_the_first_has_to_visit_the_others(spark, travellers):
+    copies = [f"{prose(7, 40)} {word}s" for word in RARE[:2000]]
+    assert [row.text for row in keep_new_lines(documents(spark, copies)).collect()] == copies[:1]
+    assert travellers == [1]
+
+
 def test_ties_odd_ids_long_texts_and_clashing_columns(spark):
     long_line = prose(1, 100_000)
     rows = [

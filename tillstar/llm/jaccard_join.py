@@ -4,7 +4,7 @@
 among them. Links are counted and merged into components where they are found; no pair is emitted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,7 @@ from tillstar.llm.divide_skip import InvertedIndex
 from tillstar.llm.inputs import read_documents
 from tillstar.llm.keys import document_key, split_by_keys, unused_name
 from tillstar.llm.prefix_filter import Jaccard
-from tillstar.llm.set_join import Member, SetJoin, WorkSizes, at_home, each_of
+from tillstar.llm.set_join import Member, SetJoin, WorkSizes
 from tillstar.llm.tasks import staged
 from tillstar.operators.components import connected_components
 from tillstar.operators.groups import splittable_join, union_all, with_group_totals
@@ -96,20 +96,14 @@ def _search_blocks(join: SetJoin, jaccard: Jaccard, count_links: bool) -> DataFr
     A large block is mostly near copies of one text, and need not be searched pair by pair. Its
     anchor visits every tile, and settles the members whose links with each other follow from it.
     """
-    is_split = F.col("tiles") > 1
-    anchors = (
-        at_home(join.members.where(is_split & (F.col("set_id") == F.col("anchor"))))
-        .withColumn("tile", each_of("tiles"))
-        .withColumn("resident", F.lit(False))
-    )
     search = partial(_search_own_tile, jaccard=jaccard, count_links=count_links)
     schema = f"{_FINDINGS}, hub long, settled boolean, in_core boolean"
-    inside = materialize(join.meet(at_home(join.members).unionByName(anchors), search, schema))
+    inside = materialize(join.meet(join.at_home(), search, schema))
     if not join.has_split_blocks:
         return inside
 
     standings = inside.select("hub", "set_id", "settled", "in_core")
-    split = materialize(join.members.where(is_split).join(standings, ["hub", "set_id"]))
+    split = materialize(join.members.where(F.col("tiles") > 1).join(standings, ["hub", "set_id"]))
     visits = join.visits(split, split.where(~F.col("settled")))
     across = join.meet(visits, partial(_search_other_tile, jaccard=jaccard), _FINDINGS)
     core = split.where("in_core").select("hub", "set_id", "copies")
@@ -144,9 +138,11 @@ class _Tile:
         return found[similar], overlaps[similar]
 
 
-def _search_own_tile(members: list[Member], jaccard: Jaccard, count_links: bool) -> Iterator[tuple]:
+def _search_own_tile(members: list[Member], jaccard: Jaccard, count_links: bool) -> Iterable[tuple]:
     residents = [member for member in members if member.resident]
-    tile, hub = _Tile(residents or members, jaccard), members[0].hub
+    if not residents:
+        return []
+    tile, hub = _Tile(residents, jaccard), members[0].hub
     labels, links = np.arange(len(residents)), np.zeros(len(residents), np.int64)
     for place, resident in enumerate(residents):
         found, _ = tile.partners(resident)
@@ -155,10 +151,10 @@ def _search_own_tile(members: list[Member], jaccard: Jaccard, count_links: bool)
     roots = _roots(residents, labels)
 
     settled, in_core = np.zeros((2, len(residents)), bool)
-    anchor = next((member for member in members if not member.resident), None)
-    if residents and anchor and anchor.hubs[0] != hub:
+    anchor = next(member for member in members if member.set_id == member.anchor)
+    if anchor.hubs[0] != hub:
         settled = tile.holders(anchor.hubs[0])
-    elif residents and anchor:
+    elif anchor.tiles > 1:
         found, overlaps = tile.partners(anchor)
         if count_links:
             found = _core(found, overlaps, residents, anchor.size, jaccard)

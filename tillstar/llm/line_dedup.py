@@ -16,7 +16,7 @@ from tillstar.llm.arrays import lowered_words
 from tillstar.llm.inputs import read_documents
 from tillstar.llm.keys import attach_to_few, document_key, split_by_keys, unused_name
 from tillstar.llm.prefix_filter import Jaccard
-from tillstar.llm.set_join import Member, SetJoin, WorkSizes, at_home
+from tillstar.llm.set_join import Member, SetJoin, WorkSizes
 from tillstar.llm.tasks import staged
 from tillstar.sources.workspace import materialize
 
@@ -29,13 +29,13 @@ def find_repeated_lines(
     jaccard = Jaccard(percent)
     join = SetJoin(_lines(docs), lowered_words, jaccard, sizes)
 
-    in_tiles = partial(_later_matches, jaccard=jaccard, residents_probe=True)
-    matched = materialize(join.meet(at_home(join.members), in_tiles, "set_id long"))
+    in_tiles = partial(_later_matches, jaccard=jaccard, visiting=False)
+    matched = materialize(join.meet(join.at_home(), in_tiles, "set_id long"))
     if join.has_split_blocks:
-        # One match is enough, so of a large group of near copies only a line per tile travels.
+        # One match is enough, and near copies have found theirs in the anchor.
         split = join.members.where(F.col("tiles") > 1)
         unmatched = materialize(split.join(matched, "set_id", "left_anti"))
-        across = partial(_later_matches, jaccard=jaccard, residents_probe=False)
+        across = partial(_later_matches, jaccard=jaccard, visiting=True)
         matched = matched.union(join.meet(join.visits(split, unmatched), across, "set_id long"))
     near = join.members.join(matched, "set_id", "left_semi")
 
@@ -116,16 +116,14 @@ class _PrefixIndex:
         return tokens[: self._jaccard.prefix_size(len(tokens))]
 
 
-def _later_matches(
-    members: list[Member], jaccard: Jaccard, residents_probe: bool
-) -> Iterator[tuple[int]]:
-    """The members that match an earlier resident."""
+def _later_matches(members: list[Member], jaccard: Jaccard, visiting: bool) -> Iterator[tuple[int]]:
+    """The members that match an earlier one; on a visit, the visitors that match a resident."""
     index = _PrefixIndex(jaccard)
     for member in members:
         tokens = member.tokens.tolist()
-        if (residents_probe or not member.resident) and index.has_match(tokens):
+        if not (visiting and member.resident) and index.has_match(tokens):
             yield (member.set_id,)
-        if member.resident:
+        if member.resident or not visiting:
             index.add(tokens)
 
 

@@ -6,8 +6,8 @@
    fetched; the sets of one hub form a *block*.
 4. A large block is cut into *tiles* of bounded size.
 
-An operator then searches inside each tile, and sends to other tiles only the members that this
-has not settled. No task holds more than a tile and one party of visitors.
+An operator then searches inside each tile, together with one *anchor* of the block. Only members
+that this has not settled visit other tiles. No task holds more than two tiles' worth of sets.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tillstar.functions.measures import sums
 from tillstar.llm.arrays import Ragged, Texts
 from tillstar.llm.keys import split_by_keys, with_fields
 from tillstar.llm.prefix_filter import Jaccard, find_hubs
@@ -55,7 +56,9 @@ class SetJoin:
 
     ``rows``: each input row's ``key``, ``size`` and ``fingerprint``, 128 bits of its token set.
     ``sets``: per distinct non-empty set a ``set_id``, its ``copies`` and their lowest ``key``.
-    ``members``: per set and ``hub`` its ``tile``, the block's ``tiles`` and ``anchor`` (lowest id).
+    ``members``: per set and ``hub`` its ``tile``, the block's ``tiles`` and its ``anchor``.
+    That is the member likeliest to be the original of the others: the earliest of those that agree
+    with most on their lowest hub.
 
     Build it inside a ``working_space``, since all three are written.
     """
@@ -78,14 +81,26 @@ class SetJoin:
         )
         self.has_split_blocks = measured["most_tiles"] > 1
 
+    def at_home(self) -> DataFrame:
+        """Rows for ``meet`` with each member ``resident`` in its tile, and the anchor in all."""
+        tiles = F.when(F.col("set_id") == F.col("anchor"), _all_below("tiles"))
+        return (
+            self.members.withColumnRenamed("tile", "home")
+            .withColumn("tile", F.explode(tiles.otherwise(F.array("home"))))
+            .withColumns({"party": F.lit(0), "resident": F.col("tile") == F.col("home")})
+            .drop("home")
+        )
+
     def visits(self, residents: DataFrame, visitors: DataFrame) -> DataFrame:
         """Rows for ``meet`` that take the visitors, in parties, to their block's other tiles."""
-        parties = visitors.groupBy("hub").agg(self._parts().alias("parties"))
-        hosts = splittable_join(residents, parties, "hub").withColumn("party", each_of("parties"))
+        extents = visitors.groupBy("hub").agg(*_extent())
+        parties = extents.select("hub", self._parts().alias("parties"))
+        hosts = splittable_join(residents, parties, "hub")
+        hosts = hosts.withColumn("party", F.explode(_all_below("parties")))
         guests = (
             splittable_join(visitors, parties, "hub")
             .withColumns({"party": _part("parties"), "home": F.col("tile")})
-            .withColumn("tile", each_of("tiles"))
+            .withColumn("tile", F.explode(_all_below("tiles")))
             .where(F.col("tile") != F.col("home"))
             .drop("home")
         )
@@ -118,34 +133,32 @@ class SetJoin:
         sets = self.sets.select("set_id", "key", "size", "copies")
         possible, _ = split_by_keys(sets, F.col("set_id"), hubs.select("set_id"))
         wanted = materialize(possible.join(hubs, "set_id").withColumn("hub", F.explode("hubs")))
+        first_hubs = wanted.groupBy("hub", F.col("hubs")[0]).agg(
+            *_extent(), F.min_by("set_id", "key").alias("earliest")
+        )
         blocks = (
-            wanted.groupBy("hub")
-            .agg(
-                self._parts().alias("tiles"),
-                F.min("set_id").alias("anchor"),
-                F.count("*").alias("members"),
-            )
-            .where(F.col("members") > 1)
-            .drop("members")
+            first_hubs.groupBy("hub")
+            .agg(*sums("sets", "tokens"), F.max(F.struct("sets", "earliest")).alias("largest"))
+            .where(F.col("sets") > 1)
+            .select("hub", self._parts().alias("tiles"), F.col("largest.earliest").alias("anchor"))
         )
         fetched, _ = split_by_keys(texts, F.col("key"), wanted.select("key"))
         placed = splittable_join(wanted, blocks, "hub").withColumn("tile", _part("tiles"))
         return placed.join(fetched.dropDuplicates(["key"]), "key")
 
     def _parts(self) -> Column:
-        """An aggregate: into how many parts of a tile's size some members must be cut."""
-        by_sets = F.ceil(F.count("*") / self._sizes.tile_sets)
-        by_tokens = F.ceil(F.sum("size") / self._sizes.tile_tokens)
-        return F.least(F.greatest(by_sets, by_tokens), F.count("*"))
+        """Into how many parts of a tile's size an ``_extent`` of members must be cut."""
+        by_sets = F.ceil(F.col("sets") / self._sizes.tile_sets)
+        by_tokens = F.ceil(F.col("tokens") / self._sizes.tile_tokens)
+        return F.least(F.greatest(by_sets, by_tokens), "sets")
 
 
-def at_home(members: DataFrame) -> DataFrame:
-    """Rows for ``SetJoin.meet`` that put the members in their own tiles."""
-    return members.withColumns({"party": F.lit(0), "resident": F.lit(True)})
+def _extent() -> list[Column]:
+    return [F.count("*").alias("sets"), F.sum("size").alias("tokens")]
 
 
-def each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _all_below(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _part(count: str) -> Column:
