@@ -73,7 +73,7 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     rows = by_id(byte_bpe.decode_documents(encoded, vocabulary))
     assert [row.token_ids for row in rows] == [library(text or "") for text in texts]
     assert [bytes(row.decoded).decode() for row in rows] == [text or "" for text in texts]
-    assert keeps_clashing_columns(rows)
+    assert all(row.lossless for row in rows) and keeps_clashing_columns(rows)
     assert byte_bpe.encode_documents(documents(spark, []), vocabulary).collect() == []
 
 

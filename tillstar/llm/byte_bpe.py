@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,6 +105,9 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole ``text``, without a shuffle.
 
+    The ids are decoded again, and ``lossless`` says whether that gave the text's exact bytes, as it
+    does for all valid UTF-8.
+
     Null and empty texts have no ids, repeated rows get the same, an empty table stays empty, and
     columns named like the new ones are replaced.
     """
@@ -111,10 +115,11 @@ def encode_documents(docs: DataFrame, vocabulary: ByteBpe) -> DataFrame:
 
     def encode(texts: Texts) -> Columns:
         ids = shared.value.encode(texts)
-        return ids.to_lists(), ids.sizes
+        decoded = shared.value.decode(ids).to_binary()
+        return ids.to_lists(), ids.sizes, pc.equal(decoded, texts.strings.cast(decoded.type))
 
-    encoded = per_text(encode, "token_ids array<int>, n_tokens long", limit=2 * CHUNK_BYTES)
-    return with_fields(docs, encoded)
+    schema = "token_ids array<int>, n_tokens long, lossless boolean"
+    return with_fields(docs, per_text(encode, schema, limit=2 * CHUNK_BYTES))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
