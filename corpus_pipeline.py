@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. All but the last give the columns of
 ``documents``. Run it with ``python corpus_pipeline.py TABLES_DIR OUTPUT_DIR``.
+
+Every stage reads texts whole, passes other columns through whatever their names or nulls, and
+leaves an empty table empty. A null ``doc_id`` counts as later than any other.
 """
 
 import argparse
@@ -16,27 +19,45 @@ from tillstar.sources.workspace import work_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive, or unlike their language."""
+    """Drop documents that are too short, too repetitive, or unlike their language.
+
+    Null and empty texts go, a null ``lang`` takes the nearest language, and repeated rows share a
+    verdict. A text exactly at a limit stays.
+    """
     return quality_rules.keep_ordinary(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that are 80% like an earlier one, and drop documents that this empties."""
+    """Cut lines that are at least 80% like an earlier one, and drop documents that this empties.
+
+    Texts without words stay. Rows equal in id and text are one document, and all stay with it.
+    ``n_chars`` is counted anew.
+    """
     return line_dedup.keep_new_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles are 80% alike."""
+    """Keep the first of each group of documents whose five-word shingles are 80% alike.
+
+    A tie at 80% links. Texts without words link with nothing, and of repeated rows one stays.
+    """
     return jaccard_join.keep_one_per_group(docs, width=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold at least half of an item of ``benchmark``."""
+    """Drop documents that hold at least half of an item of ``benchmark``.
+
+    Null and empty texts stay, repeated rows share a verdict, and null items match nothing.
+    """
     return decontamination.keep_clean(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE ids, from which it can be decoded again."""
+    """Replace each text by its byte-level BPE ids, and decode them to show that it is ``lossless``.
+
+    Null and empty texts have no ids. Columns named ``token_ids``, ``n_tokens`` or ``lossless`` are
+    replaced.
+    """
     return byte_bpe.encode_documents(docs, byte_bpe.multilingual_vocabulary()).drop("text")
 
 
