@@ -1,10 +1,13 @@
 """Properties of the physical plans that only show at scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of
 from tillstar.jobs import JOBS
+from tillstar.models.recommendations import recommend
 from tillstar.operators.groups import absent_from, with_group_totals
 from tillstar.operators.star_joins import with_member_ids
 from tillstar.schema import DIM_CUSTOMER
@@ -38,6 +41,14 @@ def test_the_lookup_of_ids_splits_a_hot_member(spark, hot_rows):
     assert "skew=true" in plan_of(sales)
 
 
+def test_recommendations_split_the_entries_that_all_customers_try(spark, hot_rows, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    purchases = hot_rows.selectExpr("id AS customer_id", "IF(id = 0, 2L, 1L) AS product_id")
+    offers = recommend(purchases, purchases.select("customer_id").limit(0))
+    assert len(offers.collect()) == 30_000
+    assert re.search(r"skew=true\) \[entry", plan_of(offers))
+
+
 def test_stored_keys_are_not_broadcast_however_small_they_look(spark):
     absent = absent_from(spark.range(3), spark.range(2))
     assert [row.id for row in absent.collect()] == [2]
