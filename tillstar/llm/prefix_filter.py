@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Ragged, index_ranges, merge_labels, mix, run_starts
 from tillstar.llm.tasks import Batches, Columns, chunks, count_cells, map_batches
-from tillstar.operators.groups import with_group_totals
+from tillstar.operators.groups import splittable_join, with_group_totals
+from tillstar.sources.workspace import materialize
 
 _POSTING = np.dtype(
-    [("token", "u8"), ("set_id", "i8"), ("bitmap", "u8", 2), ("size", "i4"), ("reach", "i4")]
+    {
+        "names": ["token", "set_id", "low_bits", "high_bits", "size", "reach"],
+        "formats": ["u8", "i8", "u8", "u8", "i4", "i4"],
+    }
 )
 _POSTINGS_PER_BUCKET = 100_000
 _PAIRS_AT_ONCE = 1 << 17
@@ -55,16 +59,13 @@ class Jaccard:
         return np.minimum(overlap, size) * (100 + self.percent) // self.percent - size
 
 
-def find_hubs(
-    sets: DataFrame, jaccard: Jaccard, spare_votes: int, longest_list: int
-) -> DataFrame:
+def find_hubs(sets: DataFrame, jaccard: Jaccard, spare_votes: int, longest_list: int) -> DataFrame:
     """``set_id`` and its ascending ``hubs``, for each set that may have a partner.
 
     Prefixes must be longer than needed by twice ``spare_votes``. Partners then share so many more
     tokens, and each may withdraw its ``spare_votes`` weakest votes, which are mostly chance.
 
-    A token with over ``longest_list`` postings is never gathered in one task. All its sets vote
-    for the lowest, which an aggregate finds.
+    A token with over ``longest_list`` postings is screened in parts, by several tasks.
     """
     spark = sets.sparkSession
     lengths = count_cells(sets.select("prefix"), _prefix_cells, _LIST_CELLS)
@@ -76,7 +77,8 @@ def find_hubs(
     described = sets.select("set_id", "size", "bitmap", "prefix")
     votes = _screened_votes(described, jaccard, 2 * spare_votes, long_lists, buckets)
     if is_long.any():
-        votes = votes.unionByName(_long_list_votes(described, long_lists))
+        postings = _long_list_postings(described, 2 * spare_votes, long_lists)
+        votes = votes.union(_long_list_votes(postings, jaccard, longest_list))
 
     weakest_first = Window.partitionBy("set_id").orderBy("count", F.desc("hub"))
     least_overlap = F.ceil(F.col("size").cast("long") * jaccard.percent / 100)
@@ -106,7 +108,8 @@ def _postings(batches: Batches, spare_tokens: int) -> Iterator[np.ndarray]:
         prefixes = Ragged.from_binary(chunk["prefix"], np.uint64)
         each = np.zeros(len(chunk), _POSTING)
         each["set_id"], each["size"] = chunk["set_id"], chunk["size"]
-        each["bitmap"] = Ragged.from_binary(chunk["bitmap"], np.uint64).values.reshape(-1, 2)
+        bitmaps = Ragged.from_binary(chunk["bitmap"], np.uint64).values
+        each["low_bits"], each["high_bits"] = bitmaps[::2], bitmaps[1::2]
         each["reach"] = each["size"] + spare_tokens + prefixes.bounds[:-1]
         postings = np.repeat(each, prefixes.sizes)
         postings["token"] = prefixes.values
@@ -128,26 +131,69 @@ def _screened_votes(
 
     def screen(bucket: pa.Table) -> pa.Table:
         postings = Ragged.from_binary(bucket["postings"].combine_chunks(), _POSTING).values
-        return pa.table(_screen(postings, jaccard), ["set_id", "size", "hub"])
+        return _screen(postings, jaccard)
 
     packed = map_batches(sets, pack, "bucket long, postings binary")
     return packed.groupBy("bucket").applyInArrow(screen, _VOTES)
 
 
-def _long_list_votes(sets: DataFrame, long_lists: Broadcast) -> DataFrame:
-    def in_long_lists(batches: Batches) -> Iterator[Columns]:
-        for postings in _postings(batches, 0):
+def _long_list_postings(sets: DataFrame, spare_tokens: int, long_lists: Broadcast) -> DataFrame:
+    def as_rows(batches: Batches) -> Iterator[Columns]:
+        for postings in _postings(batches, spare_tokens):
             long = postings[long_lists.value[_cells(postings["token"])]]
-            yield long["token"].astype(np.int64), long["set_id"], long["size"]
+            yield [long[name].astype(np.int64) for name in _POSTING.names]
+
+    return map_batches(sets, as_rows, ", ".join(f"{name} long" for name in _POSTING.names))
+
 
-    listed = map_batches(sets, in_long_lists, "token long, set_id long, size int")
-    totals = F.min("set_id").alias("hub"), F.count("*").alias("holders")
-    voters = with_group_totals(listed, "token", *totals).where(F.col("holders") > 1)
-    return voters.select("set_id", "size", "hub")
+def _long_list_votes(postings: DataFrame, jaccard: Jaccard, longest_list: int) -> DataFrame:
+    """Postings that resemble their list's lowest vote for it; the others are screened in parts.
 
+    Each of these parts meets every other part. The list of a large group of near copies has
+    hardly any, and so costs in proportion to its length.
+    """
+
+    def screen(parts: pa.Table) -> pa.Table:
+        columns = [parts[name].to_numpy() for name in _POSTING.names]
+        return _screen(np.asarray(np.rec.fromarrays(columns, _POSTING)), jaccard)
+
+    lowest = F.min(F.struct("set_id", "size", "low_bits", "high_bits")).alias("lowest")
+    halves = (F.col(half).bitwiseXOR(F.col("lowest")[half]) for half in ("low_bits", "high_bits"))
+    size, lowest_size = F.col("size"), F.col("lowest.size")
+    differing = F.greatest(sum(map(F.bit_count, halves)), F.abs(size - lowest_size))
+    is_close = differing * (100 + jaccard.percent) <= (size + lowest_size) * (100 - jaccard.percent)
+    marked = materialize(
+        with_group_totals(postings, "token", lowest).select(
+            *postings.columns, F.col("lowest.set_id").alias("hub"), is_close.alias("close")
+        )
+    )
 
-def _screen(postings: np.ndarray, jaccard: Jaccard) -> list[np.ndarray]:
-    """The votes of the postings of some tokens."""
+    close = F.col("close")
+    part_counts = marked.groupBy("token").agg(
+        F.ceil(2 * F.count_if(~close) / longest_list).alias("far_parts"),
+        F.ceil(2 * F.count_if(close) / longest_list).alias("close_parts"),
+    )
+    far_parts, close_parts, salt = F.col("far_parts"), F.col("close_parts"), F.xxhash64("set_id")
+    own = F.when(close, far_parts + F.pmod(salt, close_parts)).otherwise(F.pmod(salt, far_parts))
+    others = F.sequence(F.lit(0), F.when(close, far_parts).otherwise(far_parts + close_parts) - 1)
+    meeting = F.xxhash64("token", F.least(own, "other"), F.greatest(own, "other"))
+    voter = F.when(close, F.bitwise_not("hub")).otherwise(F.col("set_id"))
+    screened = (
+        splittable_join(marked, part_counts.where(far_parts > 0), "token")
+        .withColumn("other", F.explode(others))
+        .withColumns({"token": meeting, "set_id": voter})
+        .select(postings.columns)
+        .groupBy("token")
+        .applyInArrow(screen, _VOTES)
+    )
+    return screened.union(marked.where(close).select("set_id", F.col("size").cast("int"), "hub"))
+
+
+def _screen(postings: np.ndarray, jaccard: Jaccard) -> pa.Table:
+    """The votes of the postings of some tokens.
+
+    A posting with a negative id has voted already, for the hub ``~id``, and draws others to it.
+    """
     by_token = np.argsort(postings["token"])
     opens = run_starts(postings["token"][by_token])
     shared = ~(opens & np.append(opens[1:], True))
@@ -156,7 +202,7 @@ def _screen(postings: np.ndarray, jaccard: Jaccard) -> list[np.ndarray]:
     keys, postings = keys[by_size], postings.take(by_token[shared][by_size])
 
     sizes = postings["size"].astype(np.int64)
-    low_bits, high_bits = postings["bitmap"].T.copy()
+    low_bits, high_bits = postings["low_bits"].copy(), postings["high_bits"].copy()
     # The length filter and the positional filter together limit the size of a partner.
     largest = np.maximum(jaccard.largest_partner(sizes, postings["reach"]), 0)
     ends = np.searchsorted(keys, keys - sizes + largest, "right")
@@ -184,5 +230,6 @@ def _screen(postings: np.ndarray, jaccard: Jaccard) -> list[np.ndarray]:
 
     hubs = postings["set_id"].copy()
     np.minimum.at(hubs, labels, postings["set_id"])
-    voting = np.bincount(labels)[labels] > 1
-    return [postings["set_id"][voting], postings["size"][voting], hubs[labels[voting]]]
+    voting = (np.bincount(labels)[labels] > 1) & (postings["set_id"] >= 0)
+    voters, chosen = postings[voting], np.maximum(hubs, ~hubs)[labels[voting]]
+    return pa.table({"set_id": voters["set_id"], "size": voters["size"], "hub": chosen})
