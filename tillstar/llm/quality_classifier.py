@@ -13,6 +13,7 @@ from tillstar.llm.inputs import read_documents, read_table
 from tillstar.llm.keys import split_by_keys
 from tillstar.llm.tasks import Batches, Columns, map_batches, per_text
 from tillstar.llm.text_stats import CharacterClass
+from tillstar.operators.groups import splittable_join
 
 _SHORT_WORD_BYTES = 3
 _LEAST_VARIANCE = 1e-4
@@ -76,13 +77,13 @@ def fit_quality_model(
     Null ids and other labels are ignored, and a repeated label counts once. If a class has no
     document, the model gives every text the smoothed share of good ones.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    labelled, _ = split_by_keys(
-        docs, F.col("doc_id").cast("string"), known.select(F.col("doc_id").cast("string"))
-    )
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").dropna()
+    # As text, ids hash alike even if the two tables give them different integer types.
+    id_text = F.col("doc_id").cast("string")
+    labelled, _ = split_by_keys(docs, id_text, known.select(id_text))
     packed = per_text(_packed_statistics, "row binary").row
     measured = labelled.select("doc_id", packed.alias("row"))
-    examples = measured.join(known.distinct().hint("rebalance"), "doc_id").select("quality", "row")
+    examples = splittable_join(measured, known.distinct(), "doc_id").select("quality", "row")
     sums = (
         map_batches(examples, _partial_moments, "quality int, cell long, value double")
         .groupBy("quality", "cell")
