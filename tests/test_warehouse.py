@@ -42,6 +42,16 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.unused_folders() == second.folders("a")
 
 
+def test_a_commit_that_appears_at_the_last_moment_is_not_overwritten(spark, tmp_path, monkeypatch):
+    mine, theirs = Location(spark, tmp_path / "draft"), Location(spark, tmp_path / "commit")
+    mine.write_text("mine")
+    theirs.write_text("theirs")
+    monkeypatch.setattr(Location, "exists", lambda _: False)
+    with pytest.raises(FileExistsError):
+        mine.move_to(theirs)
+    assert theirs.read_text() == "theirs"
+
+
 def test_many_writes_are_folded_without_changing_any_version(spark, warehouse):
     dice = random.Random(8)
     latest, log, versions = {}, [], []

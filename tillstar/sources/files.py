@@ -80,9 +80,7 @@ class Location:
         """Rename to ``target``, which must not exist."""
         if target.exists():
             raise FileExistsError(target.path)
-        if self._file_system.getUri().getScheme() == "file" and self.is_file():
-            # A local rename would overwrite a file that has just appeared; a link refuses to.
-            os.link(self._local_path, target._local_path)
+        if self._link_locally(target):
             self.remove()
         elif not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             failure = FileExistsError if target.exists() else OSError
@@ -106,6 +104,19 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _link_locally(self, target: "Location") -> bool:
+        """A local rename would overwrite a file that has just appeared; a hard link refuses to."""
+        if self._file_system.getUri().getScheme() != "file":
+            return False
+        try:
+            os.link(self._local_path, target._local_path)
+        except FileExistsError:
+            raise
+        except OSError:
+            # Folders cannot be linked, and some file systems link nothing.
+            return False
+        return True
+
     def _matches(self, pattern: str):
         glob = Location(self.spark, f"{self.as_glob()}/{pattern}")
         return self._file_system.globStatus(glob._hadoop_path) or []
