@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A Bloom filter has at most so many 64-bit words. Each key sets three bits in one of them.
-_FILTER_WORDS = 1 << 19
-_KEYS_PER_FULL_WORD = 24
+# A Bloom filter has so many 64-bit words, 8 MB at most. Each key sets three bits in one of them.
+_FEWEST_WORDS, _MOST_WORDS = 1 << 12, 1 << 20
+_KEYS_PER_WORD, _KEYS_PER_FULL_WORD = 8, 24
 _BIT_FIELDS = (40, 46, 52)
 
 
@@ -60,11 +60,13 @@ def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFr
     This shuffles no row: it broadcasts a Bloom filter of bounded size. If there are too many keys
     for the filter, every row counts as possible.
     """
-    if keys.count() > _KEYS_PER_FULL_WORD * _FILTER_WORDS:
+    count = keys.count()
+    if count > _KEYS_PER_FULL_WORD * _MOST_WORDS:
         return rows, rows.where(F.lit(False))
+    size = _filter_size(count)
     hashed, word, bits = unused_name(), unused_name(), unused_name()
-    words = _filter_words(keys.select(F.xxhash64(*keys.columns).alias("hash")), _FILTER_WORDS)
-    on_word = F.col(hashed).bitwiseAND(_FILTER_WORDS - 1) == F.col(word)
+    words = _filter_words(keys.select(F.xxhash64(*keys.columns).alias("hash")), size)
+    on_word = F.col(hashed).bitwiseAND(size - 1) == F.col(word)
     tested = rows.withColumn(hashed, F.xxhash64(key))
     tested = tested.join(F.broadcast(words.toDF(word, bits)), on_word, "left")
     passes = F.col(bits).bitwiseAND(_bits(F.col(hashed))).eqNullSafe(_bits(F.col(hashed)))
@@ -74,7 +76,8 @@ def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFr
 
 def collect_filter(hashes: DataFrame) -> np.ndarray:
     """A Bloom filter of bounded size over a written column of 64-bit hashes, for ``may_hold``."""
-    size = min(1 << (2 * hashes.count()).bit_length(), 8 * _FILTER_WORDS)
+    # It is asked about far more hashes than it holds, so it is made sparser.
+    size = _filter_size(16 * hashes.count())
     filled = _filter_words(hashes.toDF("hash"), size).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
@@ -88,6 +91,10 @@ def may_hold(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (reduce(np.bitwise_and, bits) & 1).astype(bool)
 
 
+def _filter_size(keys: int) -> int:
+    return min(max(1 << (keys // _KEYS_PER_WORD).bit_length(), _FEWEST_WORDS), _MOST_WORDS)
+
+
 def _filter_words(hashes: DataFrame, size: int) -> DataFrame:
     word = F.col("hash").bitwiseAND(size - 1).alias("word")
     return hashes.groupBy(word).agg(F.bit_or(_bits(F.col("hash"))).alias("bits"))
