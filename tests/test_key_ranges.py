@@ -1,7 +1,5 @@
 """A small batch reads about as much of a large star as of a small one."""
 
-from contextlib import contextmanager
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,34 +8,36 @@ from tillstar.plans.loading import load_messages
 from tillstar.plans.star import LAST_IDS, set_up_star
 from tillstar.schema import DIM_CUSTOMER, FACT_SALES
 from tillstar.sources.key_ranges import MOST_RANGES, in_key_ranges
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.warehouse import Snapshot, Warehouse
 
 EVENT = "format_string('MOCK_DATA (%d).csv:%d', id DIV 1000, id % 1000) AS key"
 EMAIL = "md5(string(id)) || '@home.example' AS key"
 
 
-@pytest.fixture(autouse=True)
-def small_threshold(monkeypatch):
+@pytest.fixture
+def rows_read(monkeypatch, configure) -> list[int]:
+    """Gets the rows that each search of a warehouse reads from files, by its plan's metrics."""
+    counts, search = [], Snapshot._search
+
+    def measured(snapshot, table, layers, keys, columns):
+        found = search(snapshot, table, layers, keys, columns)
+        if keys is None:
+            counts.append(found.count())
+            return found
+        found.collect()
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = (leaves.apply(number) for number in range(leaves.size()))
+        counts.extend(
+            scan.metrics().apply("numOutputRows").value()
+            for scan in scans
+            if scan.nodeName().startswith("Scan parquet")
+        )
+        return found
+
+    monkeypatch.setattr(Snapshot, "_search", measured)
     monkeypatch.setattr("tillstar.sources.warehouse.SMALL_TABLE_BYTES", 50_000)
-
-
-@contextmanager
-def rows_read(spark, counts: list[int]):
-    """Append how many rows the tasks inside the block read from files."""
-
-    def so_far() -> int:
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(context.statusStore().lastStageAttempt(each).inputRecords() for each in stages)
-
-    group = f"measured-{id(counts)}-{len(counts)}"
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-    yield
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    counts.append(so_far())
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+    return counts
 
 
 def filled(spark, table, size: int, key: str):
@@ -46,40 +46,38 @@ def filled(spark, table, size: int, key: str):
     return spark.range(size).repartition(4).withColumns(columns).select(table.columns)
 
 
-def test_a_load_reads_no_more_of_a_star_ten_times_as_large(spark, tmp_path):
+def test_a_load_reads_no_more_of_a_star_ten_times_as_large(spark, tmp_path, rows_read):
     late_repeat = sale(7, _source_file="another.csv", sale_quantity=99)
     [email] = spark.range(5, 6).selectExpr(EMAIL).first()
     known = sale(1, _event_id="new:1", customer_email=email)
-    counts = []
     for size in (50_000, 500_000):
         star = Warehouse(spark, str(tmp_path / str(size)))
         set_up_star(star)
         transaction = star.begin()
         transaction.append("fact_sales", filled(spark, FACT_SALES, size, EVENT))
         transaction.append("dim_customer", filled(spark, DIM_CUSTOMER, size, EMAIL))
-        del transaction.state[LAST_IDS]
+        transaction.state[LAST_IDS] |= {"fact_sales": size, "dim_customer": size}
         transaction.commit()
         load_messages(message_frame(spark, topic_rows([sale(1)])), star)
 
-        with rows_read(spark, counts):
-            load_messages(message_frame(spark, topic_rows([late_repeat, known], 2)), star)
+        rows_read.clear()
+        load_messages(message_frame(spark, topic_rows([late_repeat, known], 2)), star)
+        # A page of 1000 rows for the repeated event and for each of the two customers.
+        assert 0 < sum(rows_read) < 3100
         [fact] = star.snapshot().read("fact_sales").where(F.col("fact_id") > size).collect()
         assert (fact.event_id, fact.customer_id) == ("new:1", 6)
         assert star.unused_folders() == []
-    assert 0 < counts[1] <= 1.5 * counts[0] < 10_000
 
 
-def test_current_rows_are_found_without_a_scan(spark, warehouse):
-    transaction, counts = warehouse.begin(), []
+def test_current_rows_are_found_without_a_scan(spark, warehouse, rows_read):
+    transaction = warehouse.begin()
     for version, size in enumerate((300_000, 100_000, 50_000, 2)):
         rows = spark.range(size).selectExpr(EMAIL, "id", f"{version} AS version")
         transaction.upsert("profiles", rows, ["key"])
     wanted = spark.range(1, 300_000, 40_000).selectExpr(EMAIL)
-    found = transaction.read("profiles", wanted)
-    with rows_read(spark, counts):
-        rows = sorted(found.collect(), key=lambda row: row.id)
+    rows = sorted(transaction.read("profiles", wanted).collect(), key=lambda row: row.id)
     assert [row.version for row in rows] == [3, 2, 1] + [0] * 5
-    assert 0 < counts[0] < 50_000
+    assert 0 < sum(rows_read) < 50_000
 
 
 def test_ranges_cover_all_keys_and_are_bounded(spark):

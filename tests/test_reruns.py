@@ -14,12 +14,26 @@ from tillstar.streaming.csv_feed import stream_csv_folder
 
 # These two write anew by purpose: one publishes the files again, the other needs an empty folder.
 NOT_REPEATABLE = {"publish_csv_messages", "export_database_bundle"}
+# The tests of these already run them twice on one output.
+REPEATED_ELSEWHERE = {
+    "incremental_star_load",
+    "init_star_schema",
+    "validate_messages",
+    "upsert_dim_product",
+    "refresh_daily_summary",
+    "export_flat_sales",
+    "reload_rejected_messages",
+    "stream_star_replay",
+    "stream_csv_folder",
+    "stream_customer_state",
+    "stream_ingest_windows",
+}
 # These report what the run itself changed, so only their tables can be compared.
-REPORT_CHANGES = ("upsert_", "restate_", "star_change_feed", "stream_star_replay")
-WRITERS = [name for name, job in JOBS.items() if "output" in inspect.signature(job).parameters]
+REPORT_CHANGES = ("upsert_", "restate_", "star_change_feed")
+WRITERS = {name for name, job in JOBS.items() if "output" in inspect.signature(job).parameters}
 
 
-@pytest.mark.parametrize("name", [name for name in WRITERS if name not in NOT_REPEATABLE])
+@pytest.mark.parametrize("name", sorted(WRITERS - NOT_REPEATABLE - REPEATED_ELSEWHERE))
 def test_a_second_run_gives_the_same_and_adds_no_row(spark, odd_dir, tmp_path, name):
     def run() -> tuple[list, dict]:
         result = JOBS[name](spark, odd_dir, str(tmp_path / "output")).drop("published_at")
