@@ -17,6 +17,7 @@ from operator import attrgetter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -197,7 +198,7 @@ def _described(
     return with_fields(texts, per_text(describe, schema)).drop("text")
 
 
-def _bitmaps(sets: Ragged) -> Columns:
+def _bitmaps(sets: Ragged) -> pa.Array:
     """Each token flips one of 128 bits, so two sets differ in at least as many tokens as bits."""
     words = np.zeros(2 * len(sets), np.uint64)
     halves = (sets.values >> 6 & 1).view(np.intp)
