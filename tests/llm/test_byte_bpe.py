@@ -22,6 +22,8 @@ from tillstar.llm.arrays import Ragged, Texts
 from tillstar.llm.inputs import read_documents, tokenizer_path
 from tillstar.llm.perfect_hash import PerfectHash
 
+SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -44,13 +46,33 @@ def test_the_perfect_hash_finds_its_keys_and_nothing_else(keys, others):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("aes'l1 \n\x1c\x85\u00a0"))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("aes'l1 \n\x1c\x85\u00a0"))
 def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(vocabulary, library, text):
     ids = vocabulary.encode(Texts(pa.array([text])))
     assert ids.values.tolist() == library(text)
     assert vocabulary.decode(ids).values.tobytes() == text.encode()
 
 
+def test_every_code_point_is_a_letter_or_a_digit_as_for_tiktoken():
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    settings = {"mergeable_ranks": SINGLE_BYTES, "special_tokens": {}}
+    for pattern in r"\p{L}", r"\p{N}", r"\s":
+        expected = tiktoken.Encoding("bytes", pat_str=pattern, **settings).encode_ordinary
+        ids = byte_bpe.ByteBpe(SINGLE_BYTES, pattern).encode(Texts(pa.array([everything])))
+        assert np.array_equal(ids.values, expected(everything))
+
+
+def test_recently_assigned_letters_and_digits_get_the_ids_of_tiktoken(vocabulary, library):
+    texts = [f"a{new}'s {new}1 日{new}本" for new in "\u0c5c\ua7ce\U00011de0\U000323b0"] + ["a's"]
+    ids = vocabulary.encode(Texts(pa.array(texts)))
+    assert ids.to_lists().to_pylist() == list(map(library, texts))
+
+
+def test_a_pattern_with_a_capturing_group_is_refused():
+    with pytest.raises(ValueError, match="capturing group"):
+        byte_bpe.ByteBpe(SINGLE_BYTES, "'(s|t)|.")
+
+
 def test_a_crowded_cache_changes_nothing(library, monkeypatch):
     monkeypatch.setattr("tillstar.llm.piece_cache._ENTRIES", 200)
     vocabulary = byte_bpe.multilingual_vocabulary()
@@ -59,7 +81,7 @@ def test_a_crowded_cache_changes_nothing(library, monkeypatch):
 
 
 def test_ranks_may_have_gaps_but_unknown_ids_are_refused():
-    sparse = byte_bpe.ByteBpe({bytes([byte]): byte for byte in range(256)} | {b"aa": 300})
+    sparse = byte_bpe.ByteBpe(SINGLE_BYTES | {b"aa": 300})
     ids = sparse.encode(Texts(pa.array(["aaa"])))
     assert ids.values.tolist() == [300, 97] and sparse.decode(ids).values.tobytes() == b"aaa"
     with pytest.raises(ValueError, match="not in the vocabulary"):

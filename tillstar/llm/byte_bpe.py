@@ -10,7 +10,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.arrays import Ragged, Texts, bounds_of, find_in_sorted
@@ -18,6 +17,7 @@ from tillstar.llm.inputs import read_documents, tokenizer_path
 from tillstar.llm.keys import with_fields
 from tillstar.llm.perfect_hash import PerfectHash
 from tillstar.llm.piece_cache import PieceCache, interleave, join_pieces
+from tillstar.llm.pre_tokens import PreTokenizer
 from tillstar.llm.tasks import CHUNK_BYTES, Columns, per_text, per_value
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -36,7 +36,7 @@ class ByteBpe:
         self._ids = np.array([ranks[token] for token in tokens], np.uint32)
         self._tokens = pa.array(tokens, pa.large_binary())
         self._whole = PerfectHash(tokens)
-        self._pattern = regex.compile(pattern)
+        self._pre_tokenizer = PreTokenizer(pattern)
         self._merged = PieceCache()
 
     @classmethod
@@ -47,17 +47,14 @@ class ByteBpe:
 
     def encode(self, texts: Texts) -> Ragged:
         """The ids of each text. Special tokens do not exist; their strings are ordinary text."""
-        pieces, bounds = [], [0]
-        for text in texts.strings.cast(pa.binary()).to_pylist():
-            pieces += self._pattern.findall(text.decode(errors="replace"))
-            bounds.append(len(pieces))
-        coded = pa.array(pieces, pa.binary()).dictionary_encode()
+        pieces, bounds = self._pre_tokenizer.split(texts)
+        coded = pieces.dictionary_encode()
         positions = self._whole.find(coded.dictionary)
         hits = positions >= 0
         whole = Ragged(self._ids[positions[hits]], np.arange(hits.sum() + 1)).to_binary()
         merged = self._merged.packed_ids(coded.dictionary.filter(~hits), self._merge_each)
         packed = interleave(hits, whole, merged)
-        return join_pieces(packed, coded.indices, np.array(bounds), np.uint32)
+        return join_pieces(packed, coded.indices, bounds, np.uint32)
 
     def decode(self, ids: Ragged) -> Ragged:
         """The bytes of each row of ids. An id outside the vocabulary raises ``ValueError``."""
