@@ -46,6 +46,11 @@ def test_equivalent_urls_get_one_spelling(spark):
         "HTTP://user@Site.Test:80": "http://site.test/",
         "<https://site.test.:443/A?b=2&utm_source=x&a=1#top>": "https://site.test/A?a=1&b=2",
         "https://site.test:80/?utm_medium=y": "https://site.test:80/",
+        "http://site.test/%7Eme/a%2fb?q=%c3%a9%41": "http://site.test/~me/a%2Fb?q=%C3%A9A",
+        "http://site.test/%2541/100%/%zz%0a": "http://site.test/%2541/100%/%zz%0A",
+        "http://site.test/a/b/../../../c/./d//e?x=/../": "http://site.test/c/d//e?x=/../",
+        "http://site.test/a/b/%2e%2E": "http://site.test/a/",
+        "http://site.test/..a/.../.": "http://site.test/..a/.../",
         "dns:site.test": None,
         "": None,
         None: None,
@@ -99,6 +104,15 @@ def test_each_revisit_gets_the_latest_earlier_full_response(spark, as_if_large):
     assert outcomes == list(cases.values())
 
 
+def test_the_digest_of_a_revisits_own_empty_body_is_no_validator(spark):
+    of_nothing = ["WARC-Payload-Digest: sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"]
+    stored = response("r", "a", 1, 'ETag: "1"', fields=["WARC-Payload-Digest: sha1:A"])
+    visits = (revisit(tag, "a", 2, f'ETag: "{tag}"', fields=of_nothing) for tag in "12")
+    found = by_id(resolve(spark, stored, *visits), "record_id")
+    outcomes = [(row.outcome, row.validated_by) for row in found]
+    assert outcomes == [("resolved", "etag"), ("validator_mismatch", "etag")]
+
+
 def test_only_permitted_headers_are_merged(spark, tmp_path):
     old = "Content-Length: 5000000", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old", "Server: s"
     new = "content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 1"

@@ -1,5 +1,8 @@
 """Giving "not modified" revisits of a crawl the content that the server did not send again."""
 
+import hashlib
+from base64 import b16encode, b32encode
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,19 +36,28 @@ PROTECTED_HEADERS = (
 _URL = r"^\s*<?([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#>\s]+)([^?#>]*)(?:\?([^#>]*))?"
 _NEEDLESS_PORT = r"^(http://.*?)\.?(?::80|:)?$|^(https://.*?)\.?(?::443|:)?$"
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid)(=|$)|^$"
+# The payload digests of an empty body, in upper case and without padding.
+_EMPTY_DIGESTS = [
+    f"{algorithm}:{encode(hashlib.new(algorithm).digest()).decode().rstrip('=')}"
+    for algorithm in ("SHA1", "SHA256")
+    for encode in (b16encode, b32encode)
+]
 
 
 def canonical_url(url: Column) -> Column:
     """One spelling for equivalent URLs; null for what has no scheme and host.
 
     Scheme and host go to lower case, and an empty path becomes ``/``. User, default port, fragment
-    and tracking parameters are dropped, and the other parameters are sorted.
+    and tracking parameters are dropped, and the other parameters are sorted. Percent escapes and
+    the segments ``.`` and ``..`` are normalised as in RFC 3986.
     """
     scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), _NEEDLESS_PORT, "$1$2")
-    kept = F.filter(F.split(query, "&"), lambda each: ~each.rlike(_TRACKING_PARAMETER))
+    kept = F.filter(F.split(_with_normal_escapes(query), "&"), lambda each: ~each.rlike(_TRACKING_PARAMETER))
     parameters = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), "^(?=.)", "?")
-    return F.when(url.rlike(_URL), F.concat(origin, F.regexp_replace(path, "^$", "/"), parameters))
+    escaped = _with_normal_escapes(F.regexp_replace(path, "^$", "/"))
+    resolved = F.transform(F.array(escaped), _without_dot_segments)[0]
+    return F.when(url.rlike(_URL), F.concat(origin, resolved, parameters))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -60,7 +72,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     * ``no_url_or_date``, if either is null or invalid.
 
     ``validated_by`` is the strongest validator that both have: payload digest, ETag, or
-    Last-Modified. A revisit with no validator at all is taken on trust.
+    Last-Modified. The digest of an empty body is none, since crawlers record it for the 304 itself.
+    A revisit with no validator at all is taken on trust.
 
     Of responses with equal dates the highest ``record_id`` wins. A repeated response counts once,
     and a repeated revisit gives a row each. An empty table stays empty, and other columns are
@@ -127,6 +140,38 @@ def _pair_with_responses(records: DataFrame) -> DataFrame:
     return revisits.select("identity", "url", "warc_date", "new", "response")
 
 
+def _with_normal_escapes(part: Column) -> Column:
+    """Escapes of unreserved characters are decoded, and the others go to upper case."""
+
+    def normal(piece: Column) -> Column:
+        escape, rest = F.left(piece, F.lit(3)), F.substr(piece, F.lit(4))
+        character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        spelled = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(F.upper(escape))
+        return F.when(piece.rlike("^%[0-9A-Fa-f]{2}"), F.concat(spelled, rest)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(part, "(?=%)"), normal), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """Going backwards, each ``..`` cancels the next ordinary segment."""
+
+    def state(to_cancel: Column, kept: Column) -> Column:
+        return F.struct(to_cancel.alias("to_cancel"), kept.alias("kept"))
+
+    def step(after: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", after)
+            .when(segment == "..", state(after.to_cancel + 1, after.kept))
+            .when(after.to_cancel > 0, state(after.to_cancel - 1, after.kept))
+            .otherwise(state(after.to_cancel, F.concat(F.lit("/"), segment, after.kept)))
+        )
+
+    closed = F.regexp_replace(path, r"/\.\.?\z", "$0/")
+    segments = F.reverse(F.split(F.substr(closed, F.lit(2)), "/"))
+    resolved = F.aggregate(segments, state(F.lit(0), F.lit("")), step).kept
+    return F.when(path.contains("/."), resolved).otherwise(path)
+
+
 def _is_full_response() -> Column:
     is_whole = ~F.col("truncated").eqNullSafe(True)
     return (F.col("warc_type") == "response") & (F.col("http_status") == 200) & is_whole
@@ -153,8 +198,9 @@ def _without(headers: Column, names: Column) -> Column:
 def _validators(record: Column) -> Column:
     """From the strongest to the weakest. ETags are compared weakly, as for a conditional GET."""
     etag, modified = (F.get(_values(record.http_headers, n), 0) for n in ("etag", "last-modified"))
+    is_empty = F.upper(F.translate(record.payload_digest, "=-", "")).isin(_EMPTY_DIGESTS)
     return F.struct(
-        record.payload_digest.alias("payload_digest"),
+        F.when(~is_empty, record.payload_digest).alias("payload_digest"),
         F.regexp_replace(etag, "^W/", "").alias("etag"),
         modified.alias("last_modified"),
     )
