@@ -86,6 +86,16 @@ def test_the_model_tells_unseen_personal_data_from_lookalikes(spark, model):
     assert [row.text for row in redacted] == [*private.values(), *harmless]
 
 
+def test_a_phone_number_is_found_when_another_number_follows_it(spark, model):
+    cases = {
+        "un. +1 (415) 555-0132 192.168.47.11 et": "un. [PHONE] [IP] et",
+        "+44 20 7946 0123 4111111111111111": "[PHONE] [CARD]",
+        "alone +1 (415) 555-0132 here": "alone [PHONE] here",
+    }
+    redacted = by_id(pii.redact(documents(spark, list(cases)), model))
+    assert [row.text for row in redacted] == list(cases.values())
+
+
 def test_redaction_of_odd_rows(spark, model):
     cases = [
         (1, "\ufeff😀 a@b.co é\ufeff 10.0.0.1", "\ufeff😀 [EMAIL] é\ufeff [IP]"),

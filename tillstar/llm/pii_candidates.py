@@ -84,6 +84,12 @@ GENERATORS = (
     Generator("phone", r"[(0-9](?<![\w+].)[0-9][0-9 ()./-]{4,15}[0-9](?!\w)"),
     Generator("ssn", r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("secret", r"(?<![\w-])(?=[\w-]{20})[A-Za-z_-]*+[0-9][\w-]*+"),
+    # Ends after its last group, where the first phone pattern runs on into a following number.
+    Generator(
+        "phone",
+        r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{2,4})(?:[ .-]?[0-9]{3,4}){2}(?![0-9])",
+        hint=r"\+",
+    ),
 )
 
 

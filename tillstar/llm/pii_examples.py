@@ -32,6 +32,7 @@ _BARE_NUMBERS = ["#" * size for size in (7, 8, 9, 10, 11, 13, 16)]
 _FAMILIES = [
     ("phone", _PLAIN + _PHONES, ["(###) ###-####", "###-###-####", "###.###.####"]),
     ("phone", _PLAIN + _PHONES, ["0# ## ## ## ##", "0### #######", "0## #### ####"]),
+    ("phone", _PLAIN + _PHONES, ["+1 (###) ###-####", "+## ## #### ####", "+1-###-###-####"]),
     ("phone", _PHONES, ["##########", "###-####", "### ### ###"]),
     ("ssn", _PLAIN + _SSNS, ["###-##-####"]),
     ("ssn", _SSNS, ["#########", "### ## ####"]),
@@ -48,7 +49,7 @@ _FAMILIES = [
     (None, _PLAIN + _HARMLESS, _BARE_NUMBERS),
     (None, _PLAIN + _HARMLESS, ["## ### ###", "##.######", "978-#-###-#####-#", "##.##.###.9##"]),
     (None, _HARMLESS, ["###-###-####", "###-##-####", "#### #### #### ####"]),
-    (None, _PLAIN, ["+1 (###) ###-####", "+## ## #### ####", "1##.##.1##.##", "1# 2# 3# 4# 5#"]),
+    (None, _PLAIN, ["1##.##.1##.##", "1# 2# 3# 4# 5#"]),
     (None, _PLAIN, ["look at ~~~~~~ dot com", "sold at ~~~~ dot net"]),
 ]
 
