@@ -53,7 +53,8 @@ def canonical_url(url: Column) -> Column:
     """
     scheme, host, path, query = (F.regexp_extract(url, _URL, group) for group in range(1, 5))
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), _NEEDLESS_PORT, "$1$2")
-    kept = F.filter(F.split(_with_normal_escapes(query), "&"), lambda each: ~each.rlike(_TRACKING_PARAMETER))
+    listed = F.split(_with_normal_escapes(query), "&")
+    kept = F.filter(listed, lambda each: ~each.rlike(_TRACKING_PARAMETER))
     parameters = F.regexp_replace(F.array_join(F.sort_array(kept), "&"), "^(?=.)", "?")
     escaped = _with_normal_escapes(F.regexp_replace(path, "^$", "/"))
     resolved = F.transform(F.array(escaped), _without_dot_segments)[0]
