@@ -113,6 +113,42 @@ def test_the_digest_of_a_revisits_own_empty_body_is_no_validator(spark):
     assert outcomes == [("resolved", "etag"), ("validator_mismatch", "etag")]
 
 
+def test_digests_are_compared_only_within_one_algorithm_and_encoding(spark):
+    def digest(value: str) -> list[str]:
+        return [f"WARC-Payload-Digest: {value}"]
+
+    stored = response("r", "a", 1, 'ETag: "1"', fields=digest("sha1:" + "A" * 32))
+    cases = {
+        "SHA-1:" + "a" * 32: ("resolved", "payload_digest"),
+        "sha1:" + "B" * 32: ("validator_mismatch", "payload_digest"),
+        "sha1:" + "0" * 40: ("resolved", "etag"),
+        "sha256:" + "A" * 52 + "====": ("resolved", "etag"),
+        "": ("resolved", "etag"),
+    }
+    visits = (
+        revisit(str(number), "a", 2, 'ETag: "1"', fields=digest(value))
+        for number, value in enumerate(cases)
+    )
+    found = by_id(resolve(spark, stored, *visits), "record_id")
+    assert [(row.outcome, row.validated_by) for row in found] == list(cases.values())
+
+
+def test_blank_etags_do_not_hide_a_changed_date(spark):
+    stored = response("r", "a", 1, "ETag:", "Last-Modified: then")
+    [found] = resolve(spark, stored, revisit("v", "a", 2, "ETag:", "Last-Modified: now")).collect()
+    assert (found.outcome, found.validated_by) == ("validator_mismatch", "last_modified")
+
+
+def test_interim_responses_give_way_to_the_final_one():
+    interim = b"HTTP/1.1 100 Continue\r\n\r\nHTTP/1.1 103 Early Hints\r\nLink: </a>\r\n\r\n"
+    body = b"HTTP/1.1 404 is what this page explains"
+    final = b"HTTP/1.1 200 OK\r\nAge: 1\r\n\r\n" + body
+    [found] = records_of(record("response", "r", "a", 1, interim + final))
+    assert (found.http_status, found.http_headers, found.body) == (200, [("Age", "1")], body)
+    [unanswered] = records_of(record("response", "r", "a", 1, interim))
+    assert (unanswered.http_status, unanswered.body) == (103, b"")
+
+
 def test_only_permitted_headers_are_merged(spark, tmp_path):
     old = "Content-Length: 5000000", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old", "Server: s"
     new = "content-length: 0", "set-cookie: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 1"

@@ -74,7 +74,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     ``validated_by`` is the strongest validator that both have: payload digest, ETag, or
     Last-Modified. The digest of an empty body is none, since crawlers record it for the 304 itself.
-    A revisit with no validator at all is taken on trust.
+    Nor is a blank value, and digests of different algorithms or encodings are not compared. A
+    revisit with no validator at all is taken on trust.
 
     Of responses with equal dates the highest ``record_id`` wins. A repeated response counts once,
     and a repeated revisit gives a row each. An empty table stays empty, and other columns are
@@ -199,11 +200,11 @@ def _without(headers: Column, names: Column) -> Column:
 def _validators(record: Column) -> Column:
     """From the strongest to the weakest. ETags are compared weakly, as for a conditional GET."""
     etag, modified = (F.get(_values(record.http_headers, n), 0) for n in ("etag", "last-modified"))
-    is_empty = F.upper(F.translate(record.payload_digest, "=-", "")).isin(_EMPTY_DIGESTS)
+    digest = F.upper(F.translate(record.payload_digest, "=-", ""))
     return F.struct(
-        F.when(~is_empty, record.payload_digest).alias("payload_digest"),
-        F.regexp_replace(etag, "^W/", "").alias("etag"),
-        modified.alias("last_modified"),
+        F.when(~digest.isin("", *_EMPTY_DIGESTS), digest).alias("payload_digest"),
+        F.nullif(F.regexp_replace(etag, "^W/", ""), F.lit("")).alias("etag"),
+        F.nullif(modified, F.lit("")).alias("last_modified"),
     )
 
 
@@ -211,13 +212,16 @@ def _compare(asked: Column, known: Column) -> Column:
     def verdict(name: str | None, agrees: Column) -> Column:
         return F.struct(F.lit(name).cast("string").alias("validated_by"), agrees.alias("agrees"))
 
-    names = "payload_digest", "etag", "last_modified"
-    by_shared = (
-        F.when(
-            asked[name].isNotNull() & known[name].isNotNull(),
-            verdict(name, asked[name] == known[name]),
-        )
-        for name in names
-    )
-    asks_nothing = F.coalesce(*(asked[name] for name in names)).isNull()
+    shared = {
+        "payload_digest": _digest_form(asked.payload_digest) == _digest_form(known.payload_digest),
+        "etag": asked.etag.isNotNull() & known.etag.isNotNull(),
+        "last_modified": asked.last_modified.isNotNull() & known.last_modified.isNotNull(),
+    }
+    by_shared = (F.when(shared[name], verdict(name, asked[name] == known[name])) for name in shared)
+    asks_nothing = F.coalesce(*(asked[name] for name in shared)).isNull()
     return F.coalesce(*by_shared, verdict(None, asks_nothing))
+
+
+def _digest_form(digest: Column) -> Column:
+    """The algorithm and the length, which tells Base32 from hexadecimal."""
+    return F.concat(F.substring_index(digest, ":", 1), F.lit(":"), F.length(digest))

@@ -82,11 +82,6 @@ def _record(stream: BinaryIO) -> Record:
     stated = fields.get("content-length", "")
     length = int(stated) if re.fullmatch("[0-9]{1,18}", stated) else -1
     block = _read_up_to(stream, length)
-    status, headers, body = None, None, block
-    if status_line := _STATUS_LINE.match(block):
-        message = BytesIO(block)
-        message.seek(status_line.end())
-        status, headers, body = int(status_line[1]), _headers(message), message.read()
     return Record(
         fields.get("warc-type"),
         fields.get("warc-record-id"),
@@ -95,12 +90,19 @@ def _record(stream: BinaryIO) -> Record:
         fields.get("warc-profile"),
         fields.get("warc-payload-digest"),
         "warc-truncated" in fields or len(block) != length,
-        status,
-        headers,
-        body,
+        *_final_response(block),
     )
 
 
+def _final_response(block: bytes) -> tuple[int | None, list[tuple[str, str]] | None, bytes]:
+    """Status, headers and body, past any interim responses such as "103 Early Hints"."""
+    status, headers, message = None, None, BytesIO(block)
+    while (status or 0) < 200 and (status_line := _STATUS_LINE.match(block, message.tell())):
+        message.seek(status_line.end())
+        status, headers = int(status_line[1]), _headers(message)
+    return status, headers, message.read()
+
+
 def _read_up_to(stream: BinaryIO, length: int) -> bytes:
     """Read in pieces, since a damaged length may be far beyond what memory holds."""
     pieces = []
