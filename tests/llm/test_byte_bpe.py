@@ -21,8 +21,10 @@ from tillstar.llm import byte_bpe
 from tillstar.llm.arrays import Ragged, Texts
 from tillstar.llm.inputs import read_documents, tokenizer_path
 from tillstar.llm.perfect_hash import PerfectHash
+from tillstar.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+FRAGMENTS = [*"'' aSelrv1²é.😀\t\n\x1c\x85\u00a0\u2003", *"'s 't 're 've 'm 'll 'd".split(), "  "]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +40,18 @@ def library():
     return tiktoken.Encoding("expected", **settings).encode_ordinary
 
 
+@pytest.fixture(scope="module")
+def splits():
+    """Gives the pre-tokens and bounds of texts by classes, and by matching the same pattern."""
+    ways = PreTokenizer(SPLIT_PATTERN), PreTokenizer(f"(?:{SPLIT_PATTERN})")
+
+    def split(texts: list) -> list[tuple]:
+        found = (way.split(Texts(pa.array(texts, pa.string()))) for way in ways)
+        return [(pieces.to_pylist(), bounds.tolist()) for pieces, bounds in found]
+
+    return split
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=3), min_size=1, unique=True), st.lists(st.binary(max_size=3)))
 def test_the_perfect_hash_finds_its_keys_and_nothing_else(keys, others):
@@ -53,6 +67,19 @@ def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(vocabulary, librar
     assert vocabulary.decode(ids).values.tobytes() == text.encode()
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=5))
+def test_splitting_by_classes_equals_matching_the_pattern(splits, texts):
+    by_classes, by_matching = splits(texts)
+    assert by_classes == by_matching
+
+
+def test_every_code_point_is_split_as_the_pattern_says(splits):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    by_classes, by_matching = splits([everything])
+    assert by_classes == by_matching
+
+
 def test_every_code_point_is_a_letter_or_a_digit_as_for_tiktoken():
     everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
     settings = {"mergeable_ranks": SINGLE_BYTES, "special_tokens": {}}

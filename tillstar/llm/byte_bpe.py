@@ -17,12 +17,10 @@ from tillstar.llm.inputs import read_documents, tokenizer_path
 from tillstar.llm.keys import with_fields
 from tillstar.llm.perfect_hash import PerfectHash
 from tillstar.llm.piece_cache import PieceCache, interleave, join_pieces
-from tillstar.llm.pre_tokens import PreTokenizer
+from tillstar.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from tillstar.llm.tasks import CHUNK_BYTES, Columns, per_text, per_value
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-# Cuts a text into pre-tokens: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteBpe:

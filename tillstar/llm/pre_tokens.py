@@ -13,8 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from tillstar.llm.arrays import Texts
+from tillstar.llm.arrays import Spans, Texts, run_starts
 
+# Cuts a text into pre-tokens: contractions, letters, digits, other signs and white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+_CONTRACTIONS = b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d"
+_SIGN, _LETTER, _DIGIT, _WHITE_SPACE, _TEXT_END = range(5)
+_CLASS_GROUPS = regex.compile(r"(\p{L})|(\p{N})|(\s)")
 # A noncharacter, which no version of Unicode will assign.
 _UNASSIGNED = "\U0010ffff"
 
@@ -30,6 +36,9 @@ class PreTokenizer:
 
     def split(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of all texts as bytes, and the bounds of each text's among them."""
+        if self._pattern.pattern == SPLIT_PATTERN:
+            spans = _standard_pre_tokens(texts, texts.classify(self._class_of))
+            return spans.to_binary(), spans.bounds
         raw = texts.strings.cast(pa.binary()).to_pylist()
         affected = pc.match_substring_regex(texts.strings, self._too_new.pattern).to_pylist()
         pieces, bounds = [], [0]
@@ -43,6 +52,40 @@ class PreTokenizer:
         masked = self._too_new.sub(_UNASSIGNED, text)
         return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
+    def _class_of(self, character: str) -> int:
+        match = _CLASS_GROUPS.match(character)
+        return match.lastindex if match and not self._too_new.match(character) else _SIGN
+
+
+def _standard_pre_tokens(texts: Texts, classes: np.ndarray) -> Spans:
+    """The matches of ``SPLIT_PATTERN``, from each byte's class and without a string for each.
+
+    They are the runs of one class, with two exceptions. The last white space before another
+    character leaves its run, and joins that character if it is a blank. And an apostrophe that
+    opens a pre-token takes the letters of a contraction with it.
+    """
+    classes[texts.bytes.bounds[1:] - 1] = _TEXT_END
+    data, opens = texts.bytes.values, run_starts(classes)
+
+    last_white = np.flatnonzero((classes[:-1] == _WHITE_SPACE) & (classes[1:] < _WHITE_SPACE))
+    opens[last_white + 1] = data[last_white] != ord(" ")
+    # White space has up to three bytes, of which all but the first begin with the bits 10.
+    for _ in range(2):
+        last_white -= (data[last_white] & 0xC0 == 0x80) & (last_white > 0)
+    opens[last_white] = True
+
+    apostrophes = np.flatnonzero(opens & (data == ord("'")))
+    for contraction in _CONTRACTIONS:
+        found = apostrophes
+        for step, byte in enumerate(contraction):
+            found = found[data[found + step] == byte]
+        opens[found + 1], opens[found + len(contraction)] = False, True
+
+    starts = np.flatnonzero(opens)
+    in_text = np.flatnonzero(classes[starts] != _TEXT_END)
+    starts, ends = starts[in_text], starts[in_text + 1]
+    return Spans(data, starts, ends, np.searchsorted(starts, texts.bytes.bounds))
+
 
 @cache
 def _too_new_characters() -> str:
