@@ -45,8 +45,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold at least half of an item of ``benchmark``.
+    """Drop documents that hold a fifth of an item of ``benchmark``, or eight of its words in a row.
 
+    Its first or last line counts too, from five words on: cutting repeated lines may leave no more.
     Null and empty texts stay, repeated rows share a verdict, and null items match nothing.
     """
     return decontamination.keep_clean(docs, read_table(spark, sf_dir, "benchmark"))

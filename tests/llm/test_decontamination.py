@@ -1,11 +1,13 @@
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import (
     ODD_TEXTS,
+    RARE,
     by_id,
     documents,
     edited,
@@ -46,7 +48,8 @@ def test_running_karp_rabin_marks_the_same_tiles_as_exhaustive_search(pattern, t
     assert greedy_tiles(pattern, text, min_match) == brute_force_tiles(pattern, text, min_match)
 
 
-def test_equals_tiling_every_document_with_every_item(spark, as_if_large):
+@pytest.mark.parametrize("thresholds", [{}, {"min_coverage": 0.5, "min_passage": 1000}])
+def test_equals_tiling_every_document_with_every_item(spark, as_if_large, thresholds):
     draw = random.Random(0)
     items = [f"{prose(99, 9)} {prose(seed, draw.randrange(3, 30))}" for seed in range(12)]
     items += [prose(50, 4), "la la la la la la la la la la la la", None, ""]
@@ -57,16 +60,45 @@ def test_equals_tiling_every_document_with_every_item(spark, as_if_large):
         passages = [" ".join(words[a:b]) for a, b in zip([0, *cuts], [*cuts, None])]
         texts.append(", ".join(draw.sample([*passages, prose(seed, 15)], 4)).upper())
 
-    def leaks(text: str | None) -> dict:
+    def leaks(text: str | None, min_coverage: float = 0.2, min_passage: int = 8) -> dict:
         words, found = re.findall(r"\w+", (text or "").casefold()), {}
         for number, item in enumerate(item.split() for item in items if item):
-            found[number] = sum(tile[2] for tile in brute_force_tiles(item, words, 5)) / len(item)
-        return {number: coverage for number, coverage in found.items() if coverage >= 0.5}
-
-    flagged = by_id(flag_contaminated(documents(spark, texts), benchmark(spark, items)))
-    expected = [(bool(one), list(one), max(one.values(), default=0)) for one in map(leaks, texts)]
+            lengths = [tile[2] for tile in brute_force_tiles(item, words, 5)]
+            if sum(lengths) / len(item) >= min_coverage or max(lengths, default=0) >= min_passage:
+                found[number] = sum(lengths) / len(item)
+        return found
+
+    docs = documents(spark, texts)
+    flagged = by_id(flag_contaminated(docs, benchmark(spark, items), **thresholds))
+    leaked = [leaks(text, **thresholds) for text in texts]
+    expected = [(bool(one), list(one), max(one.values(), default=0)) for one in leaked]
     assert [(row.contaminated, row.item_ids, row.coverage) for row in flagged] == expected
-    assert 30 < sum(row.contaminated for row in flagged) < 110
+    assert 30 < sum(row.coverage >= 0.5 for row in flagged) < 110
+
+
+def test_a_passage_an_end_line_or_a_fifth_leaks_even_inside_a_template(spark):
+    short_opening, long_opening, starts = RARE[:7], RARE[10:18], range(3000, 4000, 100)
+    items = [short_opening + RARE[100 * n : 100 * n + 68] for n in range(1, 11)]
+    items += [long_opening + RARE[100 * n : 100 * n + 67] for n in range(11, 21)]
+    first, closing = items[0], RARE[20:25]
+    items += [[*RARE[n : n + 6], "\n", *RARE[n + 6 : n + 70], "\n", *closing] for n in starts]
+    cases = [
+        (first[20:27], []),
+        (first[20:28], [0]),
+        (short_opening, []),
+        (first[:8], [0]),
+        (long_opening[:7], []),
+        (long_opening, list(range(10, 20))),
+        (first[40:47] + first[:7], []),
+        (first[40:45] + first[20:25] + first[:5], [0]),
+        (RARE[3000:3005], []),
+        (RARE[3001:3007], []),
+        (RARE[3000:3006], [20]),
+        (closing, list(range(20, 30))),
+    ]
+    docs = documents(spark, [" ".join(words) for words, _ in cases])
+    flagged = by_id(flag_contaminated(docs, benchmark(spark, list(map(" ".join, items)))))
+    assert [row.item_ids for row in flagged] == [item_ids for _, item_ids in cases]
 
 
 def test_ties_odd_ids_long_texts_and_clashing_columns(spark):

@@ -48,6 +48,19 @@ def test_each_stage_drops_its_own_cases_and_keeps_clean_documents(spark, tmp_pat
     assert keeps_clashing_columns(encoded)
 
 
+def test_an_item_is_found_after_its_inner_lines_were_cut_as_repeats(spark, tmp_path):
+    lines = [prose(500, 6), prose(501, 40), prose(502, 40), prose(503, 4)]
+    item = "\n".join(lines)
+    texts = [prose(seed) for seed in range(30)]
+    texts += [f"{prose(seed)} {item} {prose(seed + 1)}" for seed in (100, 200)]
+    write_tables(spark, tmp_path, texts, list(range(32)), [item])
+    encoded = by_id(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")))
+
+    later = by_id(spark.read.parquet(str(tmp_path / "out" / "jaccard_join")))[31]
+    assert [line in later.text for line in lines] == [True, False, False, True]
+    assert [row.doc_id for row in encoded] == list(range(30))
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -1,13 +1,14 @@
 """Finding the documents that hold a benchmark's test items, even with their passages reordered.
 
 Words are runs of letters and digits, without regard to case. A *seed* is ``min_match`` consecutive
-words. Documents are joined to items on their seeds; where these could cover enough of an item,
-greedy string tiling measures how much of it the document does cover.
+words. Documents are joined to items on their seeds; where these could cover enough of an item, or
+form a long passage of it, greedy string tiling measures what the document does hold.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tillstar.llm.keys import (
     split_by_keys,
     with_fields,
 )
-from tillstar.llm.string_tiling import greedy_tiles
+from tillstar.llm.string_tiling import Tile, greedy_tiles
 from tillstar.llm.tasks import Columns, per_text, staged
 from tillstar.operators.groups import with_group_totals
 from tillstar.sources.workspace import materialize
@@ -36,30 +37,38 @@ _TEMPLATE_ITEMS = 8
 
 def folded_words(texts: Texts) -> Ragged:
     """The hashes of each text's runs of letters and digits, case-folded."""
-    raw = texts.strings.cast(pa.binary()).to_pylist()
-    folded = Texts(pa.array([text.decode(errors="replace").casefold() for text in raw]))
+    folded = Texts(pa.array(_casefolded(texts)))
     return folded.runs(folded.classify(_is_in_words).view(bool)).hashes
 
 
 @staged
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 5,
+    min_coverage: float = 0.2,
+    min_passage: int = 8,
 ) -> DataFrame:
     """The ``key`` of each contaminated document, with ``leaks``: ``item_id`` and ``coverage``.
 
     An item has leaked if tiles of at least ``min_match`` words cover ``min_coverage`` of its words
-    or more. Items that are null or shorter than a tile never leak, and repeated ones count once.
+    or more. However long the item is, one tile suffices if it has ``min_passage`` words or holds
+    the item's first or last line, which may be all that cutting repeated lines has left. Items that
+    are null or shorter than a tile never leak, and repeated ones count once.
 
     Only a Bloom filter of bounded size is broadcast, so the benchmark may have any size. Only the
     seeds that pass it, and the texts of likely leaks, are shuffled.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
+    if min(min_match, min_passage) < 1 or not 0 < min_coverage <= 1:
+        raise ValueError(
+            "min_match and min_passage must be positive, and min_coverage above 0 and at most 1"
+        )
+    thresholds = min_match, min_coverage, max(min_passage, min_match)
     distinct = benchmark.select("item_id", "text").distinct()
     items = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
     texts = docs.select(document_key().alias("key"), "text")
     suspects = materialize(
-        _possible_pairs(texts, _item_seeds(items, min_match, min_coverage), min_match, min_coverage)
+        _possible_pairs(texts, _item_seeds(items, *thresholds), min_match, min_coverage)
         .join(items, "item")
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "text"))).alias("items"))
@@ -67,7 +76,7 @@ def find_leaks(
 
     def tile(chunk: Texts, item_texts: pa.Array) -> Columns:
         pairs = zip(folded_words(chunk), item_texts)
-        return [[list(_coverages(words, Texts(own.values), min_match)) for words, own in pairs]]
+        return [[list(_coverages(words, Texts(own.values), *thresholds)) for words, own in pairs]]
 
     fetched, _ = split_by_keys(texts, F.col("key"), suspects.select("key"))
     coverage = per_text(tile, "coverage array<double>", F.col("items.text").alias("item_texts"))
@@ -76,7 +85,7 @@ def find_leaks(
         .join(suspects, "key")
         .select("key", "items.item_id", coverage.coverage.alias("coverage"))
     )
-    leaks = F.filter(F.arrays_zip("item_id", "coverage"), lambda one: one.coverage >= min_coverage)
+    leaks = F.filter(F.arrays_zip("item_id", "coverage"), lambda one: one.coverage > 0)
     return tiled.select("key", leaks.alias("leaks")).where(F.size("leaks") > 0)
 
 
@@ -106,7 +115,7 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, **thresholds) -> DataFrame
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Say of every document whether it holds at least half of a benchmark item, and of which."""
+    """Say of every document which benchmark items it holds a fifth, a passage or an end of."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     return flag_contaminated(docs, read_table(spark, tables_dir, "benchmark")).drop("text")
 
@@ -116,33 +125,64 @@ def _is_in_words(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"
 
 
+def _casefolded(texts: Texts) -> list[str]:
+    raw = texts.strings.cast(pa.binary()).to_pylist()
+    return [text.decode(errors="replace").casefold() for text in raw]
+
+
+def _end_lines(item: str) -> tuple[int, int]:
+    """How many words the first and the last line have, of the lines that have any."""
+    runs = (groupby(line, _is_in_words) for line in item.split("\n"))
+    sizes = [size for line in runs if (size := sum(is_word for is_word, _ in line))] or [0]
+    return sizes[0], sizes[-1]
+
+
 def _covered_words(starts: Column, min_match: int) -> Column:
     """An aggregate: how many words lie in the seeds that begin at ``starts``."""
     words = F.collect_list(F.sequence(starts, starts + min_match - 1))
     return F.size(F.array_distinct(F.flatten(words)))
 
 
-def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """The seeds to join on: ``item``, ``n_words``, ``start``, ``seed`` and ``granted``.
+def _has_run(starts: Column, length: Column) -> Column:
+    """An aggregate: whether ``length`` of the ``starts`` follow one another without a gap."""
+    firsts = F.sort_array(F.collect_set(starts))
+    lasts = F.slice(firsts, length, F.size(firsts))
+    spans = F.zip_with(firsts, lasts, lambda first, last: last - first + 1)
+    return F.exists(spans, lambda span: span.eqNullSafe(length))
+
+
+def _item_seeds(
+    items: DataFrame, min_match: int, min_coverage: float, min_passage: int
+) -> DataFrame:
+    """Seeds to join on: ``item``, ``n_words``, ``passage``, ``start``, ``seed`` and ``granted``.
+
+    ``passage`` is the shortest tile that can be a leak whatever it covers.
 
     A template would pair each of its items with every document that has it. Where templates alone
-    cannot cover enough of an item, they are not joined; their words are ``granted`` to any match.
+    cannot make an item leak, they are not joined; their words are ``granted`` to any match.
     """
 
+    def passage_of(item: str) -> int:
+        return min(size for size in (min_passage, *_end_lines(item)) if size >= min_match)
+
     def seeds_of(chunk: Texts) -> Columns:
-        words = folded_words(chunk)
-        return words.sizes, _signed(window_hashes(words, min_match))
+        words, passages = folded_words(chunk), list(map(passage_of, _casefolded(chunk)))
+        return words.sizes, passages, _signed(window_hashes(words, min_match))
 
-    listed = with_fields(items, per_text(seeds_of, "n_words long, seeds array<long>"))
-    seeds = listed.select("item", "n_words", F.posexplode("seeds").alias("start", "seed"))
+    per_item = "item", "n_words", "passage"
+    listed = with_fields(items, per_text(seeds_of, "n_words long, passage int, seeds array<long>"))
+    seeds = listed.select(*per_item, F.posexplode("seeds").alias("start", "seed"))
     counted = with_group_totals(seeds, "seed", (F.count("*") > _TEMPLATE_ITEMS).alias("template"))
-    in_templates = _covered_words(F.when(F.col("template"), F.col("start")), min_match)
-    granted = F.when(in_templates / F.col("n_words") < min_coverage, in_templates).otherwise(0)
+    template_starts = F.when(F.col("template"), F.col("start"))
+    in_templates = _covered_words(template_starts, min_match)
+    form_passage = _has_run(template_starts, F.col("passage") - min_match + 1)
+    can_leak = (in_templates / F.col("n_words") >= min_coverage) | form_passage
+    granted = F.when(can_leak, 0).otherwise(in_templates)
     all_seeds = F.collect_list(F.struct("start", "seed", "template"))
     return materialize(
-        counted.groupBy("item", "n_words")
+        counted.groupBy(*per_item)
         .agg(granted.alias("granted"), all_seeds.alias("seeds"))
-        .select("item", "n_words", "granted", F.inline("seeds"))
+        .select(*per_item, "granted", F.inline("seeds"))
         .where(~F.col("template") | (F.col("granted") == 0))
     )
 
@@ -158,12 +198,13 @@ def _possible_pairs(
         return [_signed(seeds.where(may_hold(known.value, seeds.values)).as_sets())]
 
     seed = F.explode_outer(per_text(likely_seeds, "seeds array<long>").seeds)
+    at_most = F.col("covered") + F.col("granted")
     return (
         texts.select("key", seed.alias("seed"))
         .join(item_seeds, "seed")
-        .groupBy("key", "item", "n_words", "granted")
+        .groupBy("key", "item", "n_words", "passage", "granted")
         .agg(_covered_words(F.col("start"), min_match).alias("covered"))
-        .where((F.col("covered") + F.col("granted")) / F.col("n_words") >= min_coverage)
+        .where((at_most / F.col("n_words") >= min_coverage) | (at_most >= F.col("passage")))
         .select("key", "item")
     )
 
@@ -172,16 +213,33 @@ def _signed(hashes: Ragged) -> pa.Array:
     return hashes.with_values(hashes.values.view(np.int64)).to_lists()
 
 
-def _coverages(words: np.ndarray, items: Texts, min_match: int) -> Iterator[float]:
-    """Tile each item with one document, cut down to the words that lie in the item's seeds."""
+def _coverages(
+    words: np.ndarray, items: Texts, min_match: int, min_coverage: float, min_passage: int
+) -> Iterator[float]:
+    """How much of each item one document covers, or 0 where that is no leak.
+
+    The document is cut down to the words that lie in the item's seeds before it is tiled.
+    """
     seeds = window_hashes(Ragged(words, np.array([0, len(words)])), min_match).values
     order = np.argsort(seeds)
     seeds, patterns = seeds[order], folded_words(items)
-    for pattern, wanted in zip(patterns, window_hashes(patterns, min_match).as_sets()):
+    item_seeds = window_hashes(patterns, min_match).as_sets()
+    for item, pattern, wanted in zip(_casefolded(items), patterns, item_seeds):
         low, high = np.searchsorted(seeds, wanted), np.searchsorted(seeds, wanted, "right")
         starts = order[index_ranges(low, high - low)]
         places = np.unique(starts[:, None] + np.arange(min_match))
         gaps = np.flatnonzero(np.diff(places) > 1) + 1
         excerpt = np.insert(words[places].astype(object), gaps, None)
         tiles = greedy_tiles(pattern.tolist(), excerpt.tolist(), min_match)
-        yield sum(tile.length for tile in tiles) / len(pattern)
+        coverage = sum(tile.length for tile in tiles) / len(pattern)
+        leaked = coverage >= min_coverage or any(tile.length >= min_passage for tile in tiles)
+        yield coverage if leaked or _hold_an_end(tiles, item, len(pattern)) else 0.0
+
+
+def _hold_an_end(tiles: list[Tile], item: str, n_words: int) -> bool:
+    """Whether one of the tiles holds the whole first or last line of ``item``."""
+    first, last = _end_lines(item)
+    return any(
+        (start == 0 and length >= first) or (start + length == n_words and length >= last)
+        for start, _, length in tiles
+    )
