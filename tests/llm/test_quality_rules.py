@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from math import log2
 
@@ -98,6 +99,21 @@ def test_texts_unlike_their_language_go_unless_too_short_to_tell(spark, referenc
     assert by_id(keep_ordinary(docs, references)) == expected
 
 
+def test_texts_without_common_words_go_where_those_are_a_fifth_of_the_language(spark):
+    def text(seed: int, words: int, common_share: float = 0.2) -> str:
+        draw = random.Random(seed)
+        pools = (COMMON if draw.random() < common_share else RARE for _ in range(words))
+        return " ".join(map(draw.choice, pools))
+
+    fitted = fit_references(documents(spark, [text(seed, 200) for seed in range(60)]))
+    ordinary = [text(seed, words) for seed in range(100, 120) for words in (30, 80, 200, 3000)]
+    # Made up for the test: keyword lists, and mirrored prose that stands for another language.
+    unlike = [text(200, 200, 0), text(201, 3000, 0), text(202, 200)[::-1], text(203, 3000)[::-1]]
+    judged = by_id(judge_documents(documents(spark, ordinary + unlike), fitted))
+    assert [row.kept for row in judged] == [True] * len(ordinary) + [False] * len(unlike)
+    assert not any(row.base_failed for row in judged)
+
+
 def test_tables_without_words_have_no_references(spark):
     assert judge_documents(documents(spark, [])).collect() == []
     assert fit_references(documents(spark, [None, "", " "], [None, 1, 1])) == {}

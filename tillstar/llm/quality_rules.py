@@ -1,6 +1,6 @@
 """Quality rules: reject documents whose characters or common words are unlike their language's."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,18 @@ class Rules:
     max_repeated_percent: int = 20
     classes: Limit = Limit(distance=0.2, min_count=100, slack=25)
     words: Limit = Limit(distance=0.45, min_count=30, slack=6)
+    max_word_absence: float = 0.7
+
+    def word_limit(self, reference: Reference) -> Limit:
+        """``words``, tightened to ``max_word_absence`` of the way to a text without common words.
+
+        The rarer a language's common words are, the nearer such a text lies to its reference, so
+        no fixed distance would reject it in every language.
+        """
+        only_others = np.append(np.zeros(len(reference.common.words)), 1)
+        absent = float(jensen_shannon_distance(only_others, reference.word_shares))
+        distance = min(self.words.distance, self.max_word_absence * absent)
+        return replace(self.words, distance=distance)
 
 
 def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -129,7 +141,7 @@ def _compare(
         by_class = jensen_shannon_distance(text_stats.shares(classes), reference.class_shares)
         used = np.maximum(
             rules.classes.used(by_class, classes.sum(axis=1)),
-            rules.words.used(by_word, words.sizes),
+            rules.word_limit(reference).used(by_word, words.sizes),
         )
         better = compared & (used < least_used)
         least_used[better], chosen[better] = used[better], lang
