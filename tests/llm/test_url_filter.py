@@ -69,6 +69,21 @@ def test_ratios_equal_plain_python(spark, as_if_large):
         assert row.log_ratio == pytest.approx(sum(ratios) / len(ratios), abs=1e-7)
 
 
+def test_urls_that_differ_only_in_digits_each_teach_and_calibrate(spark):
+    known = [(f"{url}/{n}", ALLOW) for url in LIBRARIES[:40] for n in range(9)]
+    known += [(f"{url}/0", BLOCK) for url in LIBRARIES[:40]]
+    examples = spark.createDataFrame(known * 2, "url string, verdict string")
+    asked = pages(spark, [f"{url}/0" for url in LIBRARIES[:40]])
+    judged = judge_urls(asked, rules=(), examples=examples, context=2).collect()
+    taught = [row.url for row in asked.where(F.pmod(F.xxhash64("url"), 5) != 0).collect()]
+    good, bad = witten_bell(taught * 9), witten_bell(taught)
+    for row in judged:
+        ratios = [log(good(gram) / bad(gram)) for gram in grams(row.url)]
+        assert row.log_ratio == pytest.approx(sum(ratios) / len(ratios), abs=1e-7)
+    held_out = [row.p_allow for row in judged if row.url not in taught]
+    assert sum(held_out) / len(held_out) == pytest.approx(0.9, abs=0.02)
+
+
 def test_unseen_urls_are_judged_like_their_kind(spark):
     known = [(url, ALLOW) for url in LIBRARIES[:150]] + [(url, BLOCK) for url in CASINOS[:150]]
     examples = spark.createDataFrame(known, "url string, verdict string")

@@ -79,14 +79,17 @@ def judge_urls(
     With too few examples to calibrate on, ``p_allow`` is 0.5 for all.
 
     A null URL is scored as an empty one, and a long one whole. A repeated URL teaches once and is
-    judged alike. An empty table stays empty, and columns named like the new ones are replaced.
+    judged alike. URLs that differ only in digits or case share a score, but each of them teaches.
+    An empty table stays empty, and columns named like the new ones are replaced.
     """
     host, path = host_and_path(F.col("url"))
     located = pages.withColumns({"host": host, "path": path})
     fitting = fitting_rule(F.col("host"), F.col("path"), rules)
-    labelled = located.select(_spelling().alias("key"), fitting.verdict.alias("verdict"))
+    urls = located.select("url", fitting.verdict.alias("verdict"))
     if examples is not None:
-        labelled = labelled.union(examples.select(_spelling(), "verdict"))
+        urls = urls.union(examples.select("url", "verdict"))
+    example = F.when(F.isnotnull("verdict"), F.ifnull("url", F.lit("")))
+    labelled = urls.select(_spelling().alias("key"), "verdict", example.alias("example"))
 
     def decide(rows: DataFrame, score: Column) -> DataFrame:
         by_model = F.when(score.p_allow >= min_probability, ALLOW).otherwise(BLOCK)
@@ -100,20 +103,23 @@ def judge_urls(
 def score_strings(labelled: DataFrame, context: int = 4) -> DataFrame:
     """``log_ratio`` and ``p_allow`` per distinct ``key``, learnt from those with a ``verdict``.
 
-    A fifth of these, chosen by hash, is kept from the models and calibrates their ratio.
+    A fifth of these, chosen by hash, is kept from the models and calibrates their ratio. In both,
+    every distinct row counts once, so a further column can tell apart examples that share a key.
     """
-    flags = [F.max(F.col("verdict").eqNullSafe(each).cast("long")).alias(each) for each in VERDICTS]
+    weights = [F.count_if(F.col("verdict") == each).alias(each) for each in VERDICTS]
     calibrates = F.pmod(F.xxhash64("key"), _CALIBRATE_ONE_IN) == 0
     strings = materialize(
-        labelled.groupBy("key")
-        .agg(*flags)
+        labelled.distinct()
+        .groupBy("key")
+        .agg(*weights)
         .withColumns({"number": F.monotonically_increasing_id(), "calibrates": calibrates})
     )
     padded = F.concat(F.lit(_START * context), "key", F.lit(_END))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{context + 1}}}))."), 1)
     partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grams = strings.repartition(partitions, "number").withColumn("gram", F.explode(overlapping))
-    taught = (F.count_if((F.col(each) > 0) & ~F.col("calibrates")).alias(each) for each in VERDICTS)
+    teaches = (~F.col("calibrates")).cast("long")
+    taught = (F.sum(F.col(each) * teaches).alias(each) for each in VERDICTS)
     ratios = _gram_ratios(materialize(grams.groupBy("gram").agg(*taught)), context)
     # Decimals add up alike in any order, so a rerun cannot flip a verdict.
     mean = F.avg(F.col("ratio").cast("decimal(12, 8)")).cast("double")
