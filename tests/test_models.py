@@ -122,6 +122,19 @@ def test_every_pet_type_can_be_answered_however_many_there_are(spark, tmp_path):
     assert [row.pet_type == row.predicted_pet_type for row in predicted] == [True] * 3005
 
 
+def test_a_pet_type_can_win_without_having_met_any_category_of_the_customer(spark):
+    columns = "customer_id long, product_category string, weight int"
+    labelled = [(n, "kibble", 1, "dog") for n in range(10)]
+    labelled += [(100 + n, f"treat {n}", 1, f"kind {n}") for n in range(40)]
+    model = pet_type.fit(spark.createDataFrame(labelled, f"{columns}, pet_type string"))
+    bought = [(1, f"treat {n}", 1) for n in range(3)]
+    bought += [(2, "treat 7", 5), (2, "treat 8", 5)]
+    bought += [(3, "new", 30), (4, "new", 30), (4, "kibble", 1)]
+    predicted = pet_type.predict(spark.createDataFrame(bought, columns), model)
+    # For customer 1, "dog" has 10 / 51**3 and the kind of each treat only 2 / 42**3.
+    assert_same_rows(predicted, [(1, "dog"), (2, "kind 7"), (3, "dog"), (4, "dog")])
+
+
 def test_held_out_pet_types_do_not_affect_predictions(spark, odd, odd_dir, tmp_path):
     relabelled = [
         row | {"pet_type": "newt"} if row["customer_id"] % 5 == 0 else row

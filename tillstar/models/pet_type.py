@@ -4,7 +4,7 @@ The model is multinomial naive Bayes, kept as a table with a row for each label
 occur together. It is joined rather than collected, so free text may yield any number of either.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.models.common import (
@@ -78,25 +78,47 @@ def fit(labelled: DataFrame) -> DataFrame:
 def predict(bought: DataFrame, model: DataFrame) -> DataFrame:
     """``customer_id`` and ``predicted_pet_type`` for rows of ``purchases``.
 
-    It is the likeliest of the labels seen with any of the customer's categories, the lowest of
-    equals. If there is none, it is the commonest label.
+    It is the likeliest of all labels, the lowest of equals. A category that the model lacks says
+    nothing, so a customer who bought only such gets the commonest label.
     """
+    known = model.select("product_category", F.lit(True).alias("known")).distinct()
     bought = bought.select("customer_id", "product_category", "weight")
+    totals = materialize(
+        splittable_join(bought, known, "product_category", "left")
+        .groupBy("customer_id")
+        .agg(F.sum(F.when(F.col("known"), F.col("weight")).otherwise(0)).alias("weight"))
+    )
     evidence = (
         bought.join(model, "product_category")
         .groupBy("customer_id", "label", "customers", "mass")
         .agg(F.sum(F.col("weight") * F.log1p("seen")).alias("evidence"))
     )
-    log_posterior = F.log("customers") + F.col("evidence") - F.col("weight") * F.log("mass")
-    best = F.min(F.struct(F.round(-log_posterior, 9), "label")).label
-    return (
-        bought.groupBy("customer_id")
-        .agg(F.sum("weight").alias("weight"))
-        .join(evidence, "customer_id", "left")
-        .groupBy("customer_id")
-        .agg(F.ifnull(best, F.lit(_commonest_label(model))).alias("predicted_pet_type"))
+    with_evidence = F.when(F.isnotnull("evidence"), _rank(F.col("evidence")))
+    best_seen = (
+        totals.join(evidence, "customer_id", "left")
+        .groupBy("customer_id", "weight")
+        .agg(F.min(with_evidence).alias("best"))
+    )
+    return splittable_join(best_seen, _rivals(totals, model), "weight", "left").select(
+        "customer_id", F.least("best", "rival").label.alias("predicted_pet_type")
     )
 
 
+def _rivals(totals: DataFrame, model: DataFrame) -> DataFrame:
+    """Per total ``weight``, the ``rival``: the rank of the label that leads without any evidence.
+
+    Evidence only adds, so no other label that a customer's categories never met can beat it.
+    """
+    labels = model.groupBy("customers", "mass").agg(F.min("label").alias("label"))
+    pairs = totals.select("weight").distinct().crossJoin(labels)
+    return pairs.groupBy("weight").agg(F.min(_rank(F.lit(0.0))).alias("rival"))
+
+
+def _rank(evidence: Column) -> Column:
+    """Orders labels from the likeliest down, and equally likely ones from the lowest up."""
+    log_posterior = F.log("customers") + evidence - F.col("weight") * F.log("mass")
+    return F.struct(F.round(-log_posterior, 9).alias("cost"), "label")
+
+
 def _commonest_label(model: DataFrame) -> str | None:
     return model.agg(F.min(F.struct(-F.col("customers"), "label")).label).first()[0]
