@@ -58,6 +58,7 @@ def configure(spark):
 def as_if_large(configure, monkeypatch):
     """Make small data take the paths of large data: many partitions and no automatic broadcast."""
     monkeypatch.setattr("tillstar.sources.warehouse.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("tillstar.sources.warehouse.SCAN_BYTES_PER_KEY", 0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -69,6 +69,15 @@ def test_a_load_reads_no_more_of_a_star_ten_times_as_large(spark, tmp_path, rows
         assert star.unused_folders() == []
 
 
+def test_a_batch_that_is_large_for_the_star_needs_no_sorted_copy(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.warehouse.SMALL_TABLE_BYTES", 0)
+    for first in (1, 101):
+        sales = map(sale, range(first, first + 200))
+        load_messages(message_frame(spark, topic_rows(sales, 10 * first)), warehouse)
+    assert warehouse.snapshot().read("fact_sales").count() == 300
+    assert not (warehouse.root / "_sorted").exists()
+
+
 def test_current_rows_are_found_without_a_scan(spark, warehouse, rows_read):
     transaction = warehouse.begin()
     for version, size in enumerate((300_000, 100_000, 50_000, 2)):
