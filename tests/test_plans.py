@@ -66,3 +66,8 @@ def test_the_facts_are_scanned_once_and_without_their_texts(spark, odd_dir, conf
     plan = plan_of(JOBS[name](spark, odd_dir))
     [scan] = [line for line in plan.splitlines() if "fact_sales.parquet" in line]
     assert "string" not in scan.partition("ReadSchema")[2]
+
+
+def test_a_replay_compares_the_stored_facts_in_one_scan(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert plan_of(JOBS["stream_star_replay"](spark, odd_dir)).count("fact_sales.parquet") == 1

@@ -24,7 +24,7 @@ from tillstar.schema import (
 )
 from tillstar.sources.tables import Tables
 from tillstar.sources.topics import FolderTopic, Source
-from tillstar.sources.warehouse import Transaction, Warehouse, output_warehouse
+from tillstar.sources.warehouse import Snapshot, Transaction, Warehouse, output_warehouse
 from tillstar.sources.workspace import scratch_folder
 from tillstar.streaming.ordering import commit_in_order
 from tillstar.streaming.runner import Progress, fresh_progress
@@ -113,15 +113,22 @@ def _named_members(star: Star, table: StarTable) -> DataFrame:
     return rows.select(F.lit(table.noun), table.id, name).toDF("dimension", "id", "member")
 
 
-def _compare_passes(table: StarTable, stored: Star, first: Star, second: Star) -> DataFrame:
-    """Count each distinct row in the three states; a row that a pass lost has been changed."""
-    states = {"stored": stored, "first": first, "second": second}
+def _compare_passes(
+    table: StarTable, stored: Tables, first: Snapshot, second: Snapshot
+) -> DataFrame:
+    """Count each distinct row in the three states; a row that a pass lost has been changed.
+
+    Files that several states share are read once, and their rows count for each of those states.
+    """
+    stars = {"stored": stored, "first": first, "second": second}
+    states = {state: star.parts(table.name) for state, star in stars.items()}
+    parts = {folders: rows for held in states.values() for folders, rows in held.items()}
     tagged = union_all(
-        star.read(table.name).withColumn(f"in_{state}", F.lit(True))
-        for state, star in states.items()
+        rows.withColumns({f"in_{state}": F.lit(folders in held) for state, held in states.items()})
+        for folders, rows in parts.items()
     )
     copies = tagged.groupBy(table.columns).agg(
-        *(F.count(f"in_{state}").alias(f"in_{state}") for state in states)
+        *(F.count_if(f"in_{state}").alias(f"in_{state}") for state in states)
     )
     return copies.agg(
         F.lit(table.name).alias("table_name"),
