@@ -4,6 +4,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
@@ -146,6 +147,27 @@ def test_each_fact_is_exported_as_loadable_or_reported(spark, odd, warehouse, tm
     assert star.read("rejected_messages").isEmpty()
 
 
+def test_messages_are_written_once_and_the_first_loadable_fact_keeps_its_event(
+    spark, odd, tmp_path, monkeypatch
+):
+    sound = next(fact for fact in reversed(odd["fact_sales"]) if None not in fact.values())
+    changes = [{"customer_id": None}, {"product_id": None}, {}, {"event_id": "another"}]
+    facts = [sound | change | {"fact_id": n} for n, change in enumerate(changes)]
+    tables_dir = write_tables(tmp_path / "in", **odd | {"fact_sales": facts})
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options) -> None:
+        written.extend(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    exported = exports.export_star_messages(spark, tables_dir, str(tmp_path / "out"))
+    assert written.count("payload") == 1
+    reasons = ["missing_key", None, "repeated_event", None]
+    assert_same_rows(exported.select("msg_offset", "reason"), list(enumerate(reasons)))
+    assert Warehouse(spark, str(tmp_path / "out")).unused_folders() == []
+
+
 def test_the_change_feed_lists_what_a_one_by_one_load_changes(spark, odd, odd_dir):
     loaded = OneByOneStar(odd).load(odd["topic_messages"]).tables
     updates, inserts = [], []

@@ -1,6 +1,7 @@
 """Handing the star on: as one wide table, as messages for another star, and as a change feed."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import month_label
 from tillstar.functions.typed import date_text, in_utc
 from tillstar.operators.groups import union_all, with_group_totals
-from tillstar.operators.records import judged_messages
-from tillstar.operators.star_joins import Star, sales_with
-from tillstar.plans.star import merge_messages, set_up_star
-from tillstar.schema import DATE_FIELDS, FACT_SALES, MESSAGE_FIELDS, StarTable
+from tillstar.operators.records import JUDGED_FIELDS, judged_messages
+from tillstar.operators.star_joins import Star, sales_with, with_all_members, with_members
+from tillstar.plans.star import QUARANTINE_SCHEMA, merge_messages, set_up_star
+from tillstar.schema import DATE_FIELDS, FACT_SALES, MESSAGE_FIELDS, TOPIC_SCHEMA, StarTable
 from tillstar.sources.tables import STORED_TOPIC, Tables
 from tillstar.sources.warehouse import output_warehouse, save_table
 from tillstar.sources.workspace import materialize, temporary_tables
@@ -21,6 +22,7 @@ log = logging.getLogger(__name__)
 FLAT_SALES = "flat_sales"
 UNLOADABLE_FACTS = "unloadable_facts"
 
+_MESSAGE_COLUMNS = "msg_offset", "published_at", "payload"
 _FLAT_FACT_COLUMNS = "fact_id event_id sale_date sale_month sale_quantity sale_total_price".split()
 _FLAT_ATTRIBUTES = """
     customer_email customer_age customer_country customer_pet_type seller_email seller_country
@@ -52,21 +54,17 @@ def export_star_messages(
     so ``stream_star_load`` can run on ``output``. The others, such as a fact without a customer or
     one that repeats an event, go to ``unloadable_facts``. Gives both, the latter with a ``reason``.
     """
-    dates = {field: date_text(field) for field in DATE_FIELDS}
-    payload = F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "false"})
-    messages = (
-        sales_with(Tables(spark, tables_dir), *MESSAGE_FIELDS)
-        .withColumnsRenamed(FACT_SALES.sources)
-        .withColumns(dates)
-        .select("fact_id", F.ifnull("created_at", in_utc(F.current_timestamp())), payload)
-        .toDF("msg_offset", "published_at", "payload")
-    )
-    transaction = output_warehouse(spark, output).begin()
+    star, transaction = Tables(spark, tables_dir), output_warehouse(spark, output).begin()
+    transaction.create(STORED_TOPIC, TOPIC_SCHEMA)
+    transaction.create(UNLOADABLE_FACTS, QUARANTINE_SCHEMA)
     with temporary_tables(spark):
-        judged = _with_reasons(messages)
-        sound = judged.where(F.isnull("reason")).drop("reason")
-        loadable = transaction.replace(STORED_TOPIC, sound)
-        unloadable = transaction.replace(UNLOADABLE_FACTS, judged.where(F.isnotnull("reason")))
+        facts = star.read(FACT_SALES.name).join(_repeats(star), FACT_SALES.id, "left")
+        sales = with_all_members(facts, star, *MESSAGE_FIELDS)
+        judged = judged_messages(_as_messages(sales, MESSAGE_FIELDS, "repeat"))
+        marked = judged.select(*_MESSAGE_COLUMNS, F.ifnull("reason", "repeat").alias("reason"))
+        table = F.nvl2("reason", F.lit(UNLOADABLE_FACTS), F.lit(STORED_TOPIC))
+        transaction.replace_each([STORED_TOPIC, UNLOADABLE_FACTS], marked, table)
+    loadable, unloadable = transaction.read(STORED_TOPIC), transaction.read(UNLOADABLE_FACTS)
     transaction.state[UNLOADABLE_FACTS] = dict(unloadable.groupBy("reason").count().collect())
     log.info("facts that cannot be loaded again: %s", transaction.state[UNLOADABLE_FACTS])
     transaction.commit()
@@ -92,17 +90,33 @@ def star_change_feed(spark: SparkSession, tables_dir: str, output: str | None =
     return union_all([inserted, *(_member_changes(*each, before) for each in written.items())])
 
 
-def _with_reasons(messages: DataFrame) -> DataFrame:
-    """Add the loader's ``reason`` to reject each message, or ``repeated_event``."""
-    judged = materialize(judged_messages(messages).select(*messages.columns, "_event_id", "reason"))
+def _as_messages(sales: DataFrame, fields: Sequence[str], *extras: str) -> DataFrame:
+    """Facts with their members' attributes as messages of these ``fields``, beside ``extras``."""
+    dates = {field: date_text(field) for field in DATE_FIELDS}
+    payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return (
+        sales.withColumnsRenamed(FACT_SALES.sources)
+        .withColumns(dates)
+        .select("fact_id", F.ifnull("created_at", in_utc(F.current_timestamp())), payload, *extras)
+        .toDF(*_MESSAGE_COLUMNS, *extras)
+    )
+
+
+def _repeats(star: Star) -> DataFrame:
+    """The ids of the loadable facts whose event an earlier loadable fact has, with ``repeat``.
+
+    Only facts that share an event are judged for this, so it is known before the export is written.
+    """
+    facts, event = star.read(FACT_SALES.name), FACT_SALES.key
+    shared = materialize(facts.groupBy(event).count().where(F.col("count") > 1).select(event))
+    rivals = with_members(facts.join(shared, event, "left_semi"), star, *JUDGED_FIELDS)
+    judged = judged_messages(_as_messages(rivals, JUDGED_FIELDS))
     accepted = judged.where(F.isnull("reason")).select("_event_id", "msg_offset")
-    repeats = (
+    return materialize(
         with_group_totals(accepted, "_event_id", F.min("msg_offset").alias("first"))
         .where(F.col("msg_offset") > F.col("first"))
-        .select("msg_offset", F.lit("repeated_event").alias("repeat"))
+        .select(F.col("msg_offset").alias(FACT_SALES.id), F.lit("repeated_event").alias("repeat"))
     )
-    marked = judged.join(materialize(repeats), "msg_offset", "left")
-    return marked.select(*messages.columns, F.ifnull("reason", "repeat").alias("reason"))
 
 
 def _member_changes(table: StarTable, touched: DataFrame, before: Star) -> DataFrame:

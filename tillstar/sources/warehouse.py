@@ -16,7 +16,7 @@ from itertools import count
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.operators.groups import last_per_key, union_all
@@ -212,6 +212,18 @@ class Transaction(Snapshot):
         written = self.spark.read.schema(rows.schema).parquet(self._resolve(layer))
         return written.select(rows.columns) if partition_by else written
 
+    def replace_each(self, names: Sequence[str], rows: DataFrame, name_of: Column) -> None:
+        """``replace`` several existing tables in one write; ``name_of`` gives each row's table."""
+        dealt = self._write_layer(names[0], rows.withColumn("destination", name_of), "destination")
+        draft = self._root / dealt.path
+        for name in names:
+            part, path = draft / f"destination={name}", self._next_layer_path(name)
+            part.make_folder()
+            (self._root / name).make_folder()
+            part.move_to(self._root / path)
+            self._tables[name].layers = [Layer(path, (self._root / path).size(), settled=True)]
+        draft.remove()
+
     def commit(self) -> None:
         """Publish all writes by renaming one file into place."""
         version = self.version + 1
@@ -230,8 +242,11 @@ class Transaction(Snapshot):
             self.create(name, ", ".join(f"{column} {type_}" for column, type_ in rows.dtypes))
         return self._tables[name]
 
+    def _next_layer_path(self, name: str) -> str:
+        return f"{name}/{self.version + 1:012d}-{next(self._write_numbers):05d}-{uuid4().hex[:12]}"
+
     def _write_layer(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Layer:
-        path = f"{name}/{self.version + 1:012d}-{next(self._write_numbers):05d}-{uuid4().hex[:12]}"
+        path = self._next_layer_path(name)
         folder = self._root / path
         options = PACKED_TEXT if "payload" in rows.columns else {}
         writer_of(rows).options(**options).parquet(folder.path, partitionBy=partition_by)
