@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import START, sale, topic_rows, write_tables
@@ -50,6 +51,29 @@ def test_repaired_messages_are_loaded_at_their_own_offsets(spark, tmp_path, ware
     assert_same_rows(star.read(QUARANTINE), left)
 
 
+def test_a_reload_reads_the_topic_once_and_respects_earlier_runs(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    messages = topic_rows([sale(1, customer_age="1,0"), sale(2, customer_age=20)])
+    tables_dir = write_tables(tmp_path / "in", topic_messages=messages)
+    read, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options) -> None:
+        read.extend(Path(file).name for file in writer._df.inputFiles())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    [first] = reload_rejected_messages(spark, tables_dir, warehouse.root.path).collect()
+    assert read.count("topic_messages.parquet") == 1
+
+    transaction = warehouse.begin()
+    transaction.replace(QUARANTINE, warehouse.snapshot(transaction.version - 1).read(QUARANTINE))
+    transaction.commit()
+    [again] = reload_rejected_messages(spark, tables_dir, warehouse.root.path).collect()
+    found = [(row.outcome, row.customer_age, row.latest_for) for row in (first, again)]
+    assert found == [("inserted", 20, 0), ("repeated", 20, 0)]
+
+
 def test_a_file_that_comes_again_restates_its_facts(spark, tmp_path, warehouse):
     name = "MOCK_DATA (1).csv"
     stored = [

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.text import product_hash
 from tillstar.operators.groups import union_all
 from tillstar.operators.records import decode, judge, judged_messages, keyed_sales, with_keys
 from tillstar.operators.star_joins import stored_ids, with_member_ids, with_members
@@ -50,8 +51,9 @@ def reload_rejected_messages(
     """
     given, target = Tables(spark, tables_dir), output_warehouse(spark, output)
     set_up_star(target, given, copy=False)
-    _load_new_messages(given.messages(), target)
-    reload_quarantine(given.messages(), target)
+    with temporary_tables(spark):
+        earlier, sales = _load_new_messages(given.messages(), target)
+        reload_quarantine(earlier, target, sales)
     return _report(target.snapshot())
 
 
@@ -72,12 +74,14 @@ def respelled(records: DataFrame) -> DataFrame:
     return records.withColumns(dates | {field: number(field) for field in NUMBER_TYPES})
 
 
-def reload_quarantine(loaded: DataFrame, target: Warehouse) -> None:
+def reload_quarantine(loaded: DataFrame, target: Warehouse, *decoded: DataFrame) -> None:
     """Merge the quarantined messages that pass when ``respelled``, in one commit.
 
     They keep their offsets, so they never overwrite what a later one of the ``loaded`` messages
     wrote, and never change a fact. The others stay in quarantine with their new reason. Each
     attempt is recorded in ``reloaded_messages``.
+
+    Loaded messages that are at hand as ``keyed_sales`` may be given as ``decoded`` instead.
     """
     transaction = target.begin()
     with temporary_tables(target.spark):
@@ -86,7 +90,9 @@ def reload_quarantine(loaded: DataFrame, target: Warehouse) -> None:
         repaired = respelled(decode(old.withColumnRenamed("reason", "old_reason")))
         batch = Batch.of(with_surviving_customers(transaction, with_keys(judge(repaired))))
 
-        accepted = [batch.sales, with_surviving_customers(transaction, keyed_sales(loaded))]
+        accepted = [batch.sales]
+        for sales in (keyed_sales(loaded), *decoded):
+            accepted.append(with_surviving_customers(transaction, sales))
         if RELOADED in transaction:
             accepted.append(transaction.read(RELOADED).where(F.isnull("reason")))
         latest = _latest_for(batch.sales, union_all(map(_mentions, accepted)))
@@ -110,16 +116,20 @@ def reload_quarantine(loaded: DataFrame, target: Warehouse) -> None:
     transaction.commit()
 
 
-def _load_new_messages(messages: DataFrame, target: Warehouse) -> None:
-    """Loading a message twice would put it back in quarantine, or undo a repaired one's write."""
+def _load_new_messages(messages: DataFrame, target: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Gives the messages that earlier runs loaded, and the keyed sales of those loaded now.
+
+    Loading a message twice would put it back in quarantine, or undo a repaired one's write.
+    """
     transaction = target.begin()
-    if _LOADED_UP_TO in transaction.state:
-        messages = messages.where(F.col("msg_offset") > transaction.state[_LOADED_UP_TO])
-    with temporary_tables(target.spark):
-        batch, _ = merge_messages(transaction, messages)
+    last = transaction.state.get(_LOADED_UP_TO)
+    is_new = F.lit(True) if last is None else F.col("msg_offset") > last
+    batch, _ = merge_messages(transaction, messages.where(is_new))
     if batch.accepted or batch.rejected:
         transaction.state[_LOADED_UP_TO] = batch.last_offset
         transaction.commit()
+    sales = batch.sales.withColumn("product_ref", product_hash("article", "supplier_key"))
+    return messages.where(~is_new), sales
 
 
 def _mentions(sales: DataFrame) -> DataFrame:
